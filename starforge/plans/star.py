@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starforge.cleaning.catalog import PRODUCT_RULES, each_day
 from starforge.functions.dates import date_of_key
+from starforge.operators.dedup import reject_taken_values
 from starforge.operators.history import versions_from_states
 from starforge.operators.validation import passed, screen
 from starforge.plans.transform import HistoryTransform, Parents
@@ -109,7 +110,10 @@ class DerivedStar(Star):
             return attach_keys(rows, references, self._members, columns)
 
         rows = keyed(self.transform.clean(table, Parents(self.transform, keyed)))
-        return screen(rows, key_rules(references, table.dates))
+        rows = screen(rows, key_rules(references, table.dates))
+        if table.unique:
+            rows = reject_taken_values(rows, rows.limit(0), table.key[0], table.unique)
+        return rows
 
     def _members(self, reference: Reference, rows: DataFrame) -> DataFrame:
         """A dimension with a mere marker where its surrogate key would be."""
