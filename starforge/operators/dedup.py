@@ -6,15 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup
-from starforge.operators.ordered import totals_before
+from starforge.operators.ordered import repeat_rows, totals_before
 from starforge.operators.validation import RULE, VERDICT, Rule, passed, screen
-from starforge.runtime.session import shuffle_partitions
 
 DEDUP = "dedup"
 REPEATED = "_repeated"
 
-_COPIES_PER_CHUNK = 100_000
-
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *extras: Column) -> DataFrame:
     """Per key, the row with the greatest `order`, plus any aggregates in `extras`.
@@ -64,8 +61,7 @@ def _occurrences(
 ) -> DataFrame:
     """Number each key's rows and count the valid ones before each.
 
-    Rows equal in key and moment must be copies. They are counted rather than sorted, and dealt out
-    again in chunks so that no task has to expand a huge group of them.
+    Rows equal in key and moment must be copies. They are counted rather than sorted.
     """
     columns = rows.columns
     distinct = latest_per_key(rows, [*key, moment], moment, F.expr("count(*) AS _copies"))
@@ -77,18 +73,10 @@ def _occurrences(
         slices=[f"to_date({moment})"],
         totals={"_before": "_copies", "_valid_before": "_copies * _valid"},
     )
-    return (
-        counted.selectExpr("*", f"explode(sequence(0, _copies - 1, {_COPIES_PER_CHUNK})) AS _chunk")
-        .repartition(shuffle_partitions(rows.sparkSession), *key, moment, "_chunk")
-        .selectExpr(
-            "*",
-            f"explode(sequence(_chunk, least(_copies, _chunk + {_COPIES_PER_CHUNK}) - 1)) AS _copy",
-        )
-        .selectExpr(
-            *columns,
-            "_before + _copy + 1 AS occurrence",
-            "_valid_before + _copy * _valid AS _valid_before",
-        )
+    return repeat_rows(counted, [*key, moment], "_copies", "_copy").selectExpr(
+        *columns,
+        "_before + _copy + 1 AS occurrence",
+        "_valid_before + _copy * _valid AS _valid_before",
     )
 
 

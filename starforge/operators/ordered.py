@@ -10,8 +10,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starforge.runtime.session import shuffle_partitions
+
 # A slice of distinct integers that share all but these low bits has about four million at most.
 _SLICE_BITS = 22
+_COPIES_PER_CHUNK = 100_000
 
 
 def integer_slices(column: str) -> list[str]:
@@ -69,3 +72,18 @@ def with_previous(
         .withColumn("previous", F.coalesce(same_day, "_overnight"))
         .drop("_day", "_values", "_overnight")
     )
+
+
+def repeat_rows(rows: DataFrame, key: Sequence[str], times: str, number: str) -> DataFrame:
+    """Repeat each row `times` (at least once), numbering the repeats from 0 in `number`.
+
+    Rows are first dealt out in chunks, so that no task has to expand a huge count alone.
+    """
+    chunks = f"sequence(0, {times} - 1, {_COPIES_PER_CHUNK})"
+    numbers = f"sequence(_chunk, least({times}, _chunk + {_COPIES_PER_CHUNK}) - 1)"
+    return (
+        rows.selectExpr("*", f"explode({chunks}) AS _chunk")
+        .repartition(shuffle_partitions(rows.sparkSession), *key, "_chunk")
+        .selectExpr("*", f"explode({numbers}) AS {number}")
+        .drop("_chunk")
+    )
