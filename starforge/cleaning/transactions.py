@@ -16,7 +16,7 @@ from starforge.functions.text import (
     smart_title,
     tidy,
 )
-from starforge.operators.allocation import allocate
+from starforge.operators.allocation import Allocation
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, screen
 from starforge.sources import labels
@@ -52,6 +52,13 @@ LINE_RULES = [
     ),
 ]
 
+_DISCOUNT_SHARES = Allocation(
+    group="order_id",
+    key="order_item_id",
+    amount="order_discount",
+    weight="subtotal",
+    share="allocated_discount",
+)
 _SHARE_FITS = Rule("type_cast", "allocated_discount IS NULL", "the discount share is out of range")
 
 ORDER_COUPON_RULES = [
@@ -129,26 +136,28 @@ def order_discounts(order_coupons: DataFrame) -> DataFrame:
 
 def clean_order_lines(lines: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Order lines with their order and seller. Cancelled orders and zero or negative lines pass."""
-    own = lines.selectExpr(
-        "id AS order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"
-    )
-    related = lookup(lookup(own, sellers, "product_id"), headers, "order_id")
-    return screen(_as_of_order(related), LINE_RULES)
+    return _screen_lines(lookup(_lines_with_sellers(lines, sellers), headers, "order_id"))
 
 
 def clean_sales(
-    lines: DataFrame, headers: DataFrame, sellers: DataFrame, order_coupons: DataFrame
+    lines: DataFrame,
+    headers: DataFrame,
+    sellers: DataFrame,
+    discounts: DataFrame,
+    orders_are_small: bool = False,
 ) -> DataFrame:
-    """Order lines, the valid ones with their `allocated_discount` out of the `order_discount`."""
-    discounted = headers.join(order_discounts(order_coupons), "order_id", "left")
-    sales = allocate(
-        clean_order_lines(lines, discounted, sellers),
-        group="order_id",
-        key="order_item_id",
-        amount="order_discount",
-        weight="subtotal",
-        share="allocated_discount",
-    )
+    """Order lines, the valid ones with their `allocated_discount` out of the `order_discount`.
+
+    If the caller has checked that `orders_are_small`, one shuffle by order serves both joins and the
+    allocation. Otherwise every step is one that can split an order over many tasks.
+    """
+    rows = _lines_with_sellers(lines, sellers)
+    if orders_are_small:
+        rows = rows.join(headers, "order_id", "left").join(discounts, "order_id", "left")
+        sales = _DISCOUNT_SHARES.by_window(_screen_lines(rows))
+    else:
+        rows = lookup(rows, headers.join(discounts, "order_id", "left"), "order_id")
+        sales = _DISCOUNT_SHARES.by_aggregates(_screen_lines(rows))
     return screen(sales, [_SHARE_FITS])
 
 
@@ -224,6 +233,17 @@ def clean_cart_items(cart_items: DataFrame) -> DataFrame:
     return screen(_dated(cart_items, "added_at"), CART_ITEM_RULES)
 
 
+def _lines_with_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    own = lines.selectExpr(
+        "id AS order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"
+    )
+    return lookup(own, sellers, "product_id")
+
+
+def _screen_lines(related: DataFrame) -> DataFrame:
+    return screen(_as_of_order(related), LINE_RULES)
+
+
 def _dated(rows: DataFrame, moment: str) -> DataFrame:
     return rows.withColumn("day", F.to_date(moment)).withColumn("date_key", date_key("day"))
 

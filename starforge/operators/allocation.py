@@ -1,52 +1,75 @@
 """Spreading a group's amount over its rows, exact to the cent."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.money import MONEY, proportional_share
 from starforge.operators.joins import lookup
-from starforge.operators.validation import RULE, passed
+from starforge.operators.validation import RULE
+from starforge.runtime.scratch import materialize
+
+# The most rows of one group that a window may bring together in one task.
+WINDOW_ROW_LIMIT = 20_000
+
 
+def groups_fit_a_window(rows: DataFrame, group: str) -> bool:
+    """Whether no value of the column `group` occurs more often than `WINDOW_ROW_LIMIT`."""
+    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0]
+    return (largest or 0) <= WINDOW_ROW_LIMIT
 
-def allocate(
-    screened: DataFrame, group: str, key: str, amount: str, weight: str, share: str
-) -> DataFrame:
-    """Add the money column `share`: each passing row's part of its group's `amount`, by `weight`.
 
-    `amount` is the same in all rows of a group. Shares are rounded half to even, and the row with
+@dataclass(frozen=True)
+class Allocation:
+    """Gives each passing row the money column `share`: its part of `amount`, by `weight`.
+
+    `amount` is the same in all rows of a `group`. Shares are rounded half to even, and the row with
     the highest `key` takes the remainder, so that they add up exactly. Rejected rows get nothing,
     nor do groups whose weights sum to zero. A share too large for a money column is null.
 
-    Totals come from aggregates rather than a window, so a huge group never meets in one task.
+    Both methods give the same result.
     """
-    weights = (
-        passed(screened)
-        .where(f"{amount} != 0")
-        .groupBy(group, amount, weight)
-        .agg(F.expr("count(*) AS _rows"), F.expr(f"max({key}) AS _highest"))
-    )
-    totals = weights.groupBy(group).agg(
-        F.expr(f"CAST(sum({weight} * _rows) AS decimal(24,2)) AS _total")
-    )
-    rounded = proportional_share(amount, weight, "_total")
-    settlements = (
-        lookup(weights, totals, group)
-        .withColumn("_rounded", rounded)
-        .groupBy(group)
-        .agg(
-            F.expr("max(_total) AS _total"),
-            F.expr("max(_highest) AS _last"),
-            F.expr(f"max({amount}) - CAST(sum(_rounded * _rows) AS decimal(28,2)) AS _remainder"),
+
+    group: str
+    key: str
+    amount: str
+    weight: str
+    share: str
+
+    def by_window(self, screened: DataFrame) -> DataFrame:
+        """Allocate in one pass. Only for groups that are known to be small."""
+        group = Window.partitionBy(self.group)
+        total = F.sum(F.expr(f"IF({self._takes_part}, {self.weight}, NULL)")).over(group)
+        last = F.max(F.expr(f"IF({self._takes_part}, {self.key}, NULL)")).over(group)
+        rounded = self._rounded(screened.withColumns({"_total": total, "_last": last}))
+        return self._settled(rounded.withColumn("_given", F.sum("_rounded").over(group)))
+
+    def by_aggregates(self, screened: DataFrame) -> DataFrame:
+        """Allocate from partial sums, so that no task ever holds a group, however large."""
+        rows = materialize(screened)
+        parts = rows.where(self._takes_part)
+        totals = parts.groupBy(self.group).agg(F.expr(f"sum({self.weight}) AS _total"))
+        settlements = (
+            self._rounded(lookup(parts, totals, self.group))
+            .groupBy(self.group, "_total")
+            .agg(F.expr(f"max({self.key}) AS _last"), F.expr("sum(_rounded) AS _given"))
         )
-    )
-    settled = f"""
-        CASE WHEN {RULE} IS NOT NULL OR _rounded IS NULL THEN 0
-             WHEN {key} = _last THEN _rounded + _remainder
-             ELSE _rounded END
-    """
-    return (
-        lookup(screened, settlements, group)
-        .withColumn("_rounded", rounded)
-        .withColumn(share, F.expr(f"try_cast({settled} AS {MONEY})"))
-        .drop("_total", "_last", "_remainder", "_rounded")
-    )
+        return self._settled(self._rounded(lookup(rows, materialize(settlements), self.group)))
+
+    @property
+    def _takes_part(self) -> str:
+        return f"{RULE} IS NULL AND {self.amount} != 0"
+
+    def _rounded(self, rows: DataFrame) -> DataFrame:
+        share = proportional_share(self.amount, self.weight, "_total")
+        return rows.withColumn("_rounded", F.when(F.expr(self._takes_part), share))
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        share = f"""
+            CASE WHEN _rounded IS NULL THEN 0
+                 WHEN {self.key} != _last THEN _rounded
+                 ELSE _rounded + {self.amount} - CAST(_given AS decimal(30,2)) END
+        """
+        settled = rows.withColumn(self.share, F.expr(f"try_cast({share} AS {MONEY})"))
+        return settled.drop("_total", "_last", "_rounded", "_given")

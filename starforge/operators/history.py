@@ -29,32 +29,31 @@ def versions_from_states(
     """Build every version at once from all observed states of each member.
 
     States are first folded into one row per member and day, so no window is longer than the
-    calendar, however many states a member has.
+    calendar, however many states a member has. They are compared by fingerprint, so a tracked
+    column that nobody reads is never shuffled.
     """
-    values = F.struct(*tracked)
-    fingerprint = row_fingerprint(*tracked)
-    days = states.groupBy(key, F.to_date(moment).alias("day")).agg(
-        F.min_by(values, moment).alias("opening"),
-        F.max_by(values, moment).alias("closing"),
-        (F.min(fingerprint) != F.max(fingerprint)).alias("varied"),
+    carried = [*tracked, "fingerprint"]
+    days = (
+        states.withColumn("fingerprint", row_fingerprint(*tracked))
+        .groupBy(key, F.expr(f"date({moment}) AS day"))
+        .agg(
+            F.expr("min(fingerprint) != max(fingerprint) AS varied"),
+            *(F.expr(f"min_by({name}, {moment}) AS opening_{name}") for name in carried),
+            *(F.expr(f"max_by({name}, {moment}) AS closing_{name}") for name in carried),
+        )
     )
-    starts = f"""
-        inline(array(
-            named_struct('opens', eve IS NULL, 'effective_from', DATE '{BEGINNING}',
-                         'state', opening),
-            named_struct('opens', varied OR eve != opening, 'effective_from', day,
-                         'state', closing)
-        ))
-    """
+    eve = F.lag("closing_fingerprint").over(Window.partitionBy(key).orderBy("day"))
+    opens = "IF(is_first, eve IS NULL, varied OR eve != opening_fingerprint)"
     successor = F.lead("effective_from").over(Window.partitionBy(key).orderBy("effective_from"))
     return (
-        days.withColumn("eve", F.lag("closing").over(Window.partitionBy(key).orderBy("day")))
-        .selectExpr(key, starts)
-        .where("opens")
+        days.withColumn("eve", eve)
+        .selectExpr("*", "explode(array(true, false)) AS is_first")
+        .where(opens)
+        .withColumn("effective_from", F.expr(f"IF(is_first, DATE '{BEGINNING}', day)"))
         .withColumn("successor", successor)
         .selectExpr(
             key,
-            "state.*",
+            *(f"IF(is_first, opening_{name}, closing_{name}) AS {name}" for name in tracked),
             "effective_from",
             f"coalesce(date_sub(successor, 1), DATE '{FOREVER}') AS effective_to",
             "successor IS NULL AS is_current",

@@ -1,11 +1,13 @@
 """Loading warehouse tables from the source's whole polled history."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from starforge.plans.load import Loader
-from starforge.plans.transform import HistoryTransform
+from starforge.plans.transform import INPUTS, HistoryTransform
 from starforge.runtime.parallel import together
+from starforge.runtime.scratch import scratch_scope
 from starforge.sources.base import Source
 from starforge.warehouse.constraints import verify
 from starforge.warehouse.schema import DIM_DATE, DIMENSIONS, STAR_TABLES
@@ -13,21 +15,39 @@ from starforge.warehouse.store import Snapshot, Warehouse
 from starforge.warehouse.table import Table
 
 
-def backfill(source: Source, warehouse: Warehouse, tables: Iterable[Table] = STAR_TABLES) -> Snapshot:
-    """Load `tables` and the dimensions they refer to in one run, and return what it published.
+def backfill(
+    source: Source, warehouse: Warehouse, tables: Iterable[Table] = STAR_TABLES
+) -> Snapshot:
+    """Load `tables` and the dimensions they refer to, and return what was published.
 
     Unlike a refresh, this reads every record, dates product versions by when each change was
     polled, and fills in the stock of every day. It therefore also repairs what incremental capture
     missed. Rows that are already right stay untouched, and surrogate keys never change.
+
+    It takes one run, or two if stored facts first have to follow a rewritten product history.
     """
     wanted = _with_dimensions(tables)
-    transform = HistoryTransform(source)
+    facts = [table for table in wanted if table not in DIMENSIONS]
+    inputs = list({each for table in wanted for each in INPUTS.get(table, ())})
+    with source.snapshot(inputs) as stable, scratch_scope(source.spark):
+        transform = HistoryTransform(stable)
+        with _verified_run(warehouse) as loader:
+            loader.load_dimensions(transform, [table for table in wanted if table in DIMENSIONS])
+            repointed = loader.repoint_facts()
+            if not repointed:
+                loader.load_facts(transform, facts)
+        if repointed and facts:
+            with _verified_run(warehouse) as loader:
+                loader.load_facts(transform, facts)
+    return loader.run
+
+
+@contextmanager
+def _verified_run(warehouse: Warehouse) -> Iterator[Loader]:
     with warehouse.start() as run:
         loader = Loader(run)
-        loader.load_dimensions(transform, [table for table in wanted if table in DIMENSIONS])
-        loader.load_facts(transform, [table for table in wanted if table not in DIMENSIONS])
+        yield loader
         together(run.spark, partial(verify, run), loader.write_logs)
-    return run
 
 
 def _with_dimensions(tables: Iterable[Table]) -> list[Table]:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starforge.cleaning.catalog import coupon_definitions
 from starforge.functions.digests import row_fingerprint, table_digest
-from starforge.operators.capture import above_watermark, changed_rows, lowest_ids, since_watermark
+from starforge.operators.capture import changed_rows, lowest_ids, since_watermark
 from starforge.operators.dedup import latest_noting_copies
 from starforge.operators.joins import priority_union
 from starforge.plans.metrics import EXTRACT, Metric
@@ -130,7 +130,7 @@ def new_and_open(
     batch_size: int | None = None,
 ) -> DataFrame:
     """Current rows of the records above the watermark and of the open ones at or below it."""
-    states = above_watermark(source.states(table), watermark)
+    states = source.states_above(table, watermark)
     if batch_size:
         states = source.states_with(table, "id", land_keys(lowest_ids(states, batch_size)))
     if watermark is not None and open_ids is not None:

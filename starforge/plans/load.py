@@ -14,13 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.cleaning.catalog import each_day
+from starforge.functions.dates import date_of_key
 from starforge.functions.text import ignoring_case_and_accents
 from starforge.operators import merge
 from starforge.operators.dedup import DEDUP, latest_per_key, reject_taken_values
 from starforge.operators.history import merge_snapshot, versions_from_states
+from starforge.operators.joins import lookup
 from starforge.operators.validation import RULE, failed, passed
 from starforge.plans.metrics import LOAD, TRANSFORM, Metric, metrics_frame
-from starforge.plans.transform import Parents, Transform
+from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
 from starforge.runtime.scratch import materialize
@@ -88,7 +90,7 @@ class Loader:
 
     def with_parent_keys(self, rows: DataFrame) -> DataFrame:
         """Resolve the customer and place of orders, or the seller of products."""
-        return attach_keys(rows, (schema.CUSTOMER, schema.GEOGRAPHY, schema.SELLER), self._members)
+        return attach_keys(rows, PARENT_REFERENCES, self._members)
 
     def seed(self, table: Table) -> None:
         """Fill the calendar or a label dimension, unless an earlier run has."""
@@ -130,6 +132,31 @@ class Loader:
         )
         self._store(DIM_PRODUCT, _with_rejects(self._numbered(DIM_PRODUCT, changes), screened_states))
 
+    def repoint_facts(self) -> list[Table]:
+        """After `rebuild_versions`, move stored facts to the version that now covers their day.
+
+        Tag links of removed versions are removed with them. Returns the tables that were written.
+        """
+        run, part = self.run, self.run.written(DIM_PRODUCT)
+        if not part or not (part.updated or part.deleted):
+            return []
+        altered = run.changes(DIM_PRODUCT, run.published.run_id).where(
+            f"action != '{merge.INSERTED}'"
+        )
+        owners = altered.select("product_key", "product_id", "action")
+
+        def repoint(table: Table) -> None:
+            rows = lookup(run.read(table).drop("product_id"), owners, "product_key", "inner")
+            if table.dates:
+                dated = rows.drop("product_key").withColumn("day", date_of_key("date_key"))
+                self.upsert_rows(table, attach_keys(dated, [schema.PRODUCT], self._members))
+            else:
+                gone = rows.where(f"action = '{merge.DELETED}'")
+                run.write(table, gone.withColumnRenamed("action", merge.ACTION))
+
+        referring = [table for table in schema.STAR_TABLES if schema.PRODUCT in table.references]
+        return list(for_each(run.spark, filter(run.row_count, referring), repoint))
+
     def upsert_fact(self, table: Table, screened: DataFrame) -> None:
         """Resolve a fact's keys and store the rows that are new or differ."""
         resolved = resolve_keys(table, screened, self._members)

@@ -5,6 +5,7 @@ attributes of its dimensions such as `country`. Only the joins that supply them
 """
 
 from abc import ABC, abstractmethod
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from starforge.cleaning.catalog import PRODUCT_RULES, each_day
 from starforge.functions.dates import date_of_key
 from starforge.operators.dedup import reject_taken_values
-from starforge.operators.history import versions_from_states
+from starforge.operators.history import VALIDITY, versions_from_states
 from starforge.operators.validation import passed, screen
-from starforge.plans.transform import HistoryTransform, Parents
+from starforge.plans.transform import PARENT_REFERENCES, HistoryTransform, Parents
+from starforge.runtime.parallel import together
+from starforge.runtime.scratch import materialize
 from starforge.sources.base import Source
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import POLLED_AT, PRODUCTS
@@ -77,16 +80,22 @@ class StoredStar(Star):
 
 
 class DerivedStar(Star):
-    """The star that a backfill would store, computed on the fly and never written."""
+    """The star that a backfill would store, computed on the fly.
+
+    Only the narrow lookups are landed. Facts share them, and Spark learns whether they are small
+    enough to broadcast before it shuffles a fact.
+    """
 
     def __init__(self, source: Source):
         self._source = source
         self.transform = HistoryTransform(source)
+        self._parents = cache(self._prepare_parents)
+        self._versions = cache(self._prepare_versions)
 
     def dimension(self, table: Table) -> DataFrame:
         if table in FIXED_DIMENSIONS:
             return fixed_members(self._source.spark, table)
-        members = passed(self.transform.clean(table))
+        members = passed(self.transform.clean(table, self._parents()))
         if table is DIM_PRODUCT:
             tracked = list(TRACKED_PRODUCT_COLUMNS)
             members = versions_from_states(members, "product_id", POLLED_AT, tracked)
@@ -105,17 +114,33 @@ class DerivedStar(Star):
         references = table.references
         if table.dates and not attributes_of(PRODUCT, columns):
             references = [_ANY_VERSION if each is PRODUCT else each for each in references]
+        inherited = [name for each in PARENT_REFERENCES for name in attributes_of(each, columns)]
+        steps = [partial(self.transform.clean, table, self._parents(*inherited))]
+        if PRODUCT in references:
+            steps.append(partial(self._versions, *attributes_of(PRODUCT, columns, VALIDITY)))
+        rows, *versions = together(self._source.spark, *steps)
 
-        def keyed(rows: DataFrame) -> DataFrame:
-            return attach_keys(rows, references, self._members, columns)
+        def members(reference: Reference, _: DataFrame) -> DataFrame:
+            return versions[0] if reference is PRODUCT else self._members(reference)
 
-        rows = keyed(self.transform.clean(table, Parents(self.transform, keyed)))
+        rows = attach_keys(rows.drop(PRODUCT.key) if versions else rows, references, members, columns)
         rows = screen(rows, key_rules(references, table.dates))
         if table.unique:
             rows = reject_taken_values(rows, rows.limit(0), table.key[0], table.unique)
         return rows
 
-    def _members(self, reference: Reference, rows: DataFrame) -> DataFrame:
+    def _prepare_parents(self, *attributes: str) -> Parents:
+        def keyed(rows: DataFrame) -> DataFrame:
+            references = (*PARENT_REFERENCES, _ANY_VERSION)
+            return attach_keys(rows, references, lambda each, _: self._members(each), attributes)
+
+        return Parents(self.transform, lambda rows: materialize(keyed(rows)))
+
+    def _prepare_versions(self, *attributes: str) -> DataFrame:
+        columns = (PRODUCT.key, PRODUCT.natural, *VALIDITY, *attributes)
+        return materialize(self._members(PRODUCT).select(*columns))
+
+    def _members(self, reference: Reference) -> DataFrame:
         """A dimension with a mere marker where its surrogate key would be."""
         if reference is _ANY_VERSION:
             priced = passed(screen(self._source.states(PRODUCTS), PRODUCT_RULES))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.cleaning import catalog, parties, transactions
+from starforge.operators.allocation import groups_fit_a_window
 from starforge.operators.dedup import DEDUP, REPEATED
 from starforge.operators.history import FOREVER, VALIDITY, version_open_at
 from starforge.operators.validation import Rule, passed, quarantine, record_id, screen
 from starforge.plans.extract import Batch
-from starforge.runtime.parallel import once
-from starforge.runtime.scratch import Landed
+from starforge.runtime.parallel import once, together
+from starforge.runtime.scratch import Landed, materialize
 from starforge.sources.base import Source
 from starforge.sources.tables import (
     ADDRESSES,
@@ -37,29 +38,33 @@ from starforge.warehouse.table import Table
 
 CLEANED_TABLES = tuple(table for table in schema.STAR_TABLES if table.origin)
 
-_MAIN_INPUT = {
-    schema.DIM_CUSTOMER: USERS,
-    schema.DIM_SELLER: PRODUCTS,
-    schema.DIM_GEOGRAPHY: ADDRESSES,
-    schema.DIM_COUPON: ORDER_COUPONS,
-    schema.DIM_TAG: PRODUCTS,
-    schema.DIM_CARRIER: SHIPMENTS,
-    schema.DIM_PRODUCT: PRODUCTS,
-    schema.BRIDGE_PRODUCT_TAG: PRODUCTS,
-    schema.FACT_SALES: ORDER_ITEMS,
-    schema.FACT_ORDER_COUPON: ORDER_COUPONS,
-    schema.FACT_PAYMENT: PAYMENTS,
-    schema.FACT_SHIPMENT: SHIPMENTS,
-    schema.FACT_RETURN: RETURNS,
-    schema.FACT_REVIEW: REVIEWS,
-    schema.FACT_INVENTORY_DAILY: PRODUCTS,
-    schema.FACT_CART_ITEM: CART_ITEMS,
+# The references that facts inherit from their order or their product.
+PARENT_REFERENCES = (schema.CUSTOMER, schema.GEOGRAPHY, schema.SELLER)
+
+# The source tables that each warehouse table is cleaned from, its own records first.
+INPUTS = {
+    schema.DIM_CUSTOMER: (USERS,),
+    schema.DIM_SELLER: (PRODUCTS, USERS),
+    schema.DIM_GEOGRAPHY: (ADDRESSES,),
+    schema.DIM_COUPON: (ORDER_COUPONS,),
+    schema.DIM_TAG: (PRODUCTS,),
+    schema.DIM_CARRIER: (SHIPMENTS, ORDERS),
+    schema.DIM_PRODUCT: (PRODUCTS, CATEGORIES),
+    schema.BRIDGE_PRODUCT_TAG: (PRODUCTS, CATEGORIES),
+    schema.FACT_SALES: (ORDER_ITEMS, ORDERS, PRODUCTS, ORDER_COUPONS),
+    schema.FACT_ORDER_COUPON: (ORDER_COUPONS, ORDERS),
+    schema.FACT_PAYMENT: (PAYMENTS, ORDERS),
+    schema.FACT_SHIPMENT: (SHIPMENTS, ORDERS),
+    schema.FACT_RETURN: (RETURNS, ORDER_ITEMS, ORDERS, PRODUCTS),
+    schema.FACT_REVIEW: (REVIEWS,),
+    schema.FACT_INVENTORY_DAILY: (PRODUCTS,),
+    schema.FACT_CART_ITEM: (CART_ITEMS,),
 }
 
 
 def main_input(table: Table) -> SourceTable:
     """The source table whose records become the rows of a warehouse table."""
-    return _MAIN_INPUT[table]
+    return INPUTS[table][0]
 
 
 def clean_columns(table: Table) -> list[str]:
@@ -121,8 +126,7 @@ class Transform(ABC):
             case schema.BRIDGE_PRODUCT_TAG:
                 return self._tag_links(rows)
             case schema.FACT_SALES:
-                coupons = self.related(ORDER_COUPONS)
-                return transactions.clean_sales(rows, parents.headers(), parents.sellers(), coupons)
+                return self._sales(rows, parents)
             case schema.FACT_ORDER_COUPON:
                 return transactions.clean_order_coupons(rows, parents.headers())
             case schema.FACT_PAYMENT:
@@ -130,8 +134,8 @@ class Transform(ABC):
             case schema.FACT_SHIPMENT:
                 return transactions.clean_shipments(rows, parents.headers())
             case schema.FACT_RETURN:
-                lines = self.related(ORDER_ITEMS)
-                return transactions.clean_returns(rows, lines, parents.headers(), parents.sellers())
+                lookups = together(rows.sparkSession, parents.headers, parents.sellers)
+                return transactions.clean_returns(rows, self.related(ORDER_ITEMS), *lookups)
             case schema.FACT_REVIEW:
                 return transactions.clean_reviews(rows)
             case schema.FACT_INVENTORY_DAILY:
@@ -140,6 +144,20 @@ class Transform(ABC):
                 return transactions.clean_cart_items(rows)
         raise ValueError(f"{table.name} is not loaded from the source")
 
+    def _sales(self, lines: DataFrame, parents: Parents) -> DataFrame:
+        prepared = together(
+            lines.sparkSession,
+            parents.headers,
+            parents.sellers,
+            lambda: materialize(transactions.order_discounts(self.related(ORDER_COUPONS))),
+            lambda: groups_fit_a_window(self._line_states(), "order_id"),
+        )
+        return transactions.clean_sales(lines, *prepared)
+
+    @abstractmethod
+    def _line_states(self) -> DataFrame:
+        """At least one row for each order line, at the cost of a plain scan."""
+
     @abstractmethod
     def _tag_links(self, products: DataFrame) -> DataFrame:
         """Links from products to tags, with a `day` that picks the product's version."""
@@ -164,6 +182,9 @@ class HistoryTransform(Transform):
     def related(self, table: SourceTable) -> DataFrame:
         return self._source.current(table)
 
+    def _line_states(self) -> DataFrame:
+        return self._source.states(ORDER_ITEMS)
+
     def _tag_links(self, products: DataFrame) -> DataFrame:
         states = passed(self.clean(schema.DIM_PRODUCT))
         tracked = list(schema.TRACKED_PRODUCT_COLUMNS)
@@ -202,6 +223,9 @@ class CurrentTransform(SnapshotTransform):
     def related(self, table: SourceTable) -> DataFrame:
         return self._source.current(table)
 
+    def _line_states(self) -> DataFrame:
+        return self._source.states(ORDER_ITEMS)
+
 
 class BatchTransform(SnapshotTransform):
     """The records of one extracted batch."""
@@ -243,6 +267,9 @@ class BatchTransform(SnapshotTransform):
             entries.append(quarantine(twice, bridge.origin.source_table, bridge.origin.source_id))
         return entries
 
+    def _line_states(self) -> DataFrame:
+        return self._batch.selected[ORDER_ITEMS].rows
+
     def _landed(self, table: Table) -> Landed:
         match table:
             case schema.DIM_COUPON:

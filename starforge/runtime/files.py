@@ -3,6 +3,8 @@
 import os
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -65,13 +67,25 @@ class Folder:
         """Time since a file was last written."""
         return time.time() - self._fs.getFileStatus(self._path(name)).getModificationTime() / 1000
 
-    def temporary_child(self, label: str) -> str:
+    def session_child(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the Spark application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        path = self._path(name)
-        self._fs.mkdirs(path)
-        self._fs.deleteOnExit(path)
+        name = self._new_child(label)
+        self._fs.deleteOnExit(self._path(name))
         return f"{self.location}/{name}"
 
+    @contextmanager
+    def temporary_child(self, label: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        name = self._new_child(label)
+        try:
+            yield f"{self.location}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)
+
+    def _new_child(self, label: str) -> str:
+        name = f"{label}-{uuid.uuid4().hex}"
+        self.make_folder(name)
+        return name
+
     def _path(self, name: str):
         return self._hadoop_path(f"{self.location}/{name}")

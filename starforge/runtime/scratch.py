@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive lost executors."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -9,15 +13,34 @@ from pyspark.sql import functions as F
 
 from starforge.runtime.files import Folder
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
+    """An unused folder that lasts until the enclosing `scratch_scope`, or the application, ends."""
+    if scope := _scope.get():
+        return f"{scope}/{label}-{uuid.uuid4().hex}"
+    return _shared_folder(spark).session_child(f"starforge-{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of the block afterwards, so that repeated runs leave none."""
+    with _shared_folder(spark).temporary_child("starforge-run") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Folder(spark, shared).temporary_child(f"starforge-{label}")
+    return Folder(spark, shared)
 
 
 @dataclass(frozen=True)

@@ -7,15 +7,16 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.capture import above_watermark
 from starforge.operators.dedup import latest_per_key
 from starforge.runtime.scratch import Landed, land
 from starforge.sources.tables import POLLED_AT, SOURCE_TABLES, SourceTable
 
 
-def land_keys(keys: DataFrame, location: str | None = None) -> Landed:
+def land_keys(keys: DataFrame) -> Landed:
     """Store a one-column frame as distinct `key` values with their range, for `states_with`."""
     distinct = keys.toDF("key").distinct()
-    return land(distinct, location, lowest=F.min("key"), highest=F.max("key"))
+    return land(distinct, lowest=F.min("key"), highest=F.max("key"))
 
 
 class Source(ABC):
@@ -37,10 +38,19 @@ class Source(ABC):
         """The latest state of each record."""
         return latest_per_key(self.states(table), table.key, POLLED_AT)
 
+    def states_above(self, table: SourceTable, watermark: int | None) -> DataFrame:
+        """The states whose id exceeds the watermark, or all without one."""
+        return above_watermark(self.states(table), watermark)
+
     def states_with(self, table: SourceTable, column: str, keys: Landed) -> DataFrame:
-        """The states whose `column` is among `keys`. Their range is pushed down to the scan."""
-        states = self.states(table)
+        """The states whose `column` is among `keys`."""
         if not keys.count:
-            return states.limit(0)
-        in_range = f"{column} BETWEEN {keys.figures['lowest']} AND {keys.figures['highest']}"
-        return states.where(in_range).join(keys.rows, F.expr(f"{column} = key"), "left_semi")
+            return self.states(table).limit(0)
+        candidates = self._states_around(table, column, keys)
+        return candidates.join(keys.rows, F.expr(f"{column} = key"), "left_semi")
+
+    def _states_around(self, table: SourceTable, column: str, keys: Landed) -> DataFrame:
+        """A superset of `states_with`, chosen by a filter that reaches the scan."""
+        return self.states(table).where(
+            f"{column} >= {keys.figures['lowest']} AND {column} <= {keys.figures['highest']}"
+        )

@@ -1,5 +1,6 @@
 """The warehouse as an exactly-once sink: each micro-batch is one run."""
 
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -7,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans.load import Loader
-from starforge.runtime.scratch import scratch_dir
+from starforge.runtime.scratch import scratch_dir, scratch_scope
 from starforge.streaming.feed import Feed
-from starforge.warehouse.runs import STREAM
-from starforge.warehouse.store import Warehouse
+from starforge.warehouse.runs import STREAM, RunInProgressError
+from starforge.warehouse.store import Run, Warehouse
 
 BatchHandler = Callable[[Loader, DataFrame], None]
 
+_RETRY_SECONDS = 1
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,15 +58,24 @@ def apply_once(
     The batch is landed first. That runs its stateful operators exactly once, and lets `handle` plan
     with the batch's true size and with adaptive execution, which stateful streams run without.
     """
-    spark = warehouse.spark
-    location = f"{scratch_dir(spark, 'micro-batch')}/rows"
-    batch.write.parquet(location)
-    marker = f"stream:{name}"
-    if warehouse.snapshot().state.get(marker) == batch_name:
-        return
-    with warehouse.start(STREAM) as run:
-        handle(Loader(run), spark.read.schema(batch.schema).parquet(location))
-        run.state[marker] = batch_name
+    spark, marker = warehouse.spark, f"stream:{name}"
+    with scratch_scope(spark):
+        location = scratch_dir(spark, "micro-batch")
+        batch.write.parquet(location)
+        if warehouse.snapshot().state.get(marker) == batch_name:
+            return
+        with _next_turn(warehouse) as run:
+            handle(Loader(run), spark.read.schema(batch.schema).parquet(location))
+            run.state[marker] = batch_name
+
+
+def _next_turn(warehouse: Warehouse) -> Run:
+    """Wait for any other writer. Unlike a scheduled refresh, a micro-batch cannot be skipped."""
+    while True:
+        try:
+            return warehouse.start(STREAM)
+        except RunInProgressError:
+            time.sleep(_RETRY_SECONDS)
 
 
 @contextmanager

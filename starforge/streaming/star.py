@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starforge.cleaning import catalog, transactions
 from starforge.functions.dates import date_key
+from starforge.operators.allocation import groups_fit_a_window
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, quarantine, screen
@@ -60,7 +61,7 @@ def start_product_versions(feed: Feed, warehouse: Warehouse, tree: DataFrame) ->
     """Maintain the product dimension from product states, under a fixed, flattened category tree.
 
     Valid states are logged, and each micro-batch rebuilds the versions of the products it touches
-    from that log. So a late state can add, correct or remove past versions.
+    from that log. So a late state can add, correct or remove past versions; stored facts follow.
     """
 
     def repair(loader: Loader, arrived: DataFrame) -> None:
@@ -72,6 +73,7 @@ def start_product_versions(feed: Feed, warehouse: Warehouse, tree: DataFrame) ->
             lambda: run.append(PRODUCT_STATES, passed(screened)),
             lambda: loader.rebuild_versions(union_all([screened, known])),
         )
+        loader.repoint_facts()
         loader.write_logs()
 
     states = feed.states(PRODUCTS).drop("tags")
@@ -93,6 +95,7 @@ class FactStream:
             PRODUCTS: transactions.product_sellers(source.current(PRODUCTS)),
         }
         self._static = for_each(source.spark, lookups, lambda table: materialize(lookups[table]))
+        self._orders_are_small = groups_fit_a_window(self._static[ORDER_ITEMS], "order_id")
         self._warehouse = warehouse
 
     def start(self, feed: Feed) -> StreamingQuery:
@@ -135,8 +138,13 @@ class FactStream:
         def best(rules: list[Rule]) -> DataFrame:
             return latest_per_key(passed(screen(states, rules)), ["order_id"], "order_polled_at")
 
-        sellers = self._static[PRODUCTS]
-        sales = transactions.clean_sales(lines, best(_ORDER_RULES_FOR_LINES), sellers, coupons)
+        sales = transactions.clean_sales(
+            lines,
+            best(_ORDER_RULES_FOR_LINES),
+            self._static[PRODUCTS],
+            transactions.order_discounts(coupons),
+            self._orders_are_small,
+        )
         uses = transactions.clean_order_coupons(coupons, best(_ORDER_RULES_FOR_COUPONS))
         # The children of an order without a loadable state are covered by that order's reject.
         brought_in = "order_polled_at IS NOT NULL"

@@ -64,6 +64,14 @@ class Snapshot:
         rows = self._standing(table, self.parts.get(table.name, ()), (INSERTED, UPDATED))
         return rows.drop("action", "run_id") if table.key else rows.drop("action")
 
+    def changed_since(self, table: Table, run_id: int) -> bool:
+        """Whether a later run than `run_id` wrote to the table."""
+        return any(part.run_id > run_id for part in self.parts.get(table.name, ()))
+
+    def rewritten_since(self, table: Table, run_id: int) -> bool:
+        """Whether nothing is left of the table as of `run_id`, so that `changes` is all of it."""
+        return all(part.run_id > run_id for part in self.parts.get(table.name, ()))
+
     def changes(self, table: Table, after_run: int) -> DataFrame:
         """The last change to each key since run `after_run`, with its `run_id` and `action`."""
         parts = [part for part in self.parts.get(table.name, ()) if part.run_id > after_run]
