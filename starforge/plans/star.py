@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starforge.cleaning.catalog import PRODUCT_RULES, each_day
 from starforge.functions.dates import date_of_key
 from starforge.operators.dedup import reject_taken_values
-from starforge.operators.history import VALIDITY, versions_from_states
+from starforge.operators.history import BEGINNING, FOREVER, VALIDITY, versions_from_states
 from starforge.operators.validation import passed, screen
 from starforge.plans.transform import PARENT_REFERENCES, HistoryTransform, Parents
 from starforge.runtime.parallel import together
@@ -22,7 +22,7 @@ from starforge.sources.base import Source
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import POLLED_AT, PRODUCTS
 from starforge.warehouse.fixed import fixed_members
-from starforge.warehouse.keys import attach_keys, attributes_of, key_rules, restore_keys
+from starforge.warehouse.keys import attach_keys, attributes_of, resolve_keys, restore_keys
 from starforge.warehouse.schema import (
     DIM_PRODUCT,
     FACT_INVENTORY_DAILY,
@@ -34,7 +34,8 @@ from starforge.warehouse.schema import (
 from starforge.warehouse.store import Snapshot, Warehouse
 from starforge.warehouse.table import Reference, Table
 
-# Versions cover the whole calendar, so a product that ever had a valid state has one on any day.
+# Versions leave no gaps. Unless it matters which one applies, it is enough that a product has any,
+# and neither its history nor the category tree needs building.
 _ANY_VERSION = Reference(PRODUCT.role, DIM_PRODUCT, PRODUCT.natural, PRODUCT.key)
 
 
@@ -111,20 +112,22 @@ class DerivedStar(Star):
 
     def screened(self, table: Table, *columns: str) -> DataFrame:
         """Every source record of a fact with its final verdict and at least the given columns."""
-        references = table.references
-        if table.dates and not attributes_of(PRODUCT, columns):
-            references = [_ANY_VERSION if each is PRODUCT else each for each in references]
         inherited = [name for each in PARENT_REFERENCES for name in attributes_of(each, columns)]
-        steps = [partial(self.transform.clean, table, self._parents(*inherited))]
-        if PRODUCT in references:
-            steps.append(partial(self._versions, *attributes_of(PRODUCT, columns, VALIDITY)))
-        rows, *versions = together(self._source.spark, *steps)
+        clean = partial(self.transform.clean, table, self._parents(*inherited))
+        versions = partial(self._versions, *attributes_of(PRODUCT, columns, VALIDITY))
 
         def members(reference: Reference, _: DataFrame) -> DataFrame:
-            return versions[0] if reference is PRODUCT else self._members(reference)
+            return versions() if reference is PRODUCT else self._members(reference)
 
-        rows = attach_keys(rows.drop(PRODUCT.key) if versions else rows, references, members, columns)
-        rows = screen(rows, key_rules(references, table.dates))
+        if PRODUCT not in table.references:
+            rows = clean()
+        elif attributes_of(PRODUCT, columns):
+            rows = together(self._source.spark, clean, versions)[0].drop(PRODUCT.key)
+        else:
+            covered = f"IF(day BETWEEN DATE '{BEGINNING}' AND DATE '{FOREVER}', {PRODUCT.key}, NULL)"
+            rows = attach_keys(clean(), [_ANY_VERSION], members)
+            rows = rows.withColumn(PRODUCT.key, F.expr(covered))
+        rows = resolve_keys(table, rows, members, columns)
         if table.unique:
             rows = reject_taken_values(rows, rows.limit(0), table.key[0], table.unique)
         return rows
