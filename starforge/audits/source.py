@@ -109,13 +109,12 @@ def early_arriving_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 def _checks(table: SourceTable) -> list[Check]:
     checks = []
     for column in table.fields:
-        target = f"{table.name}.{column}"
         if column in PARENT_OF:
-            checks.append(Check(FOREIGN_KEY, table.name, target, column, PARENT_OF[column].name))
+            checks.append(Check(FOREIGN_KEY, table.name, (column,), PARENT_OF[column].name))
         if column in REQUIRED_COLUMNS:
-            checks.append(Check(NOT_NULL, table.name, target, column))
+            checks.append(Check(NOT_NULL, table.name, (column,)))
         if column == UNIQUE_COLUMN.get(table):
-            checks.append(Check(UNIQUE, table.name, target, "nullif(comparable, '')"))
+            checks.append(Check(UNIQUE, table.name, ("comparable",), alias=column))
     return checks
 
 
@@ -128,7 +127,7 @@ def _checked_columns(source: Source, table: SourceTable) -> Landed:
     columns = [*dict.fromkeys([*table.key, *checked]), "surplus"]
     if table in UNIQUE_COLUMN:
         as_text = F.col(UNIQUE_COLUMN[table]).cast("string")
-        columns.append(F.lower(tidy(as_text)).alias("comparable"))
+        columns.append(F.nullif(F.lower(tidy(as_text)), F.lit("")).alias("comparable"))
     current = latest_per_key(states, table.key, POLLED_AT).select(*columns)
     return land(current, surplus=F.expr("coalesce(sum(surplus), 0)"))
 

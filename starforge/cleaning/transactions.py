@@ -4,7 +4,7 @@ Each result has `day`, the date that picks a product version, wherever the recor
 of the parents are carried along, so keys resolved once per order need no lookup per child.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import date_key
@@ -182,10 +182,11 @@ def clean_payments(payments: DataFrame, headers: DataFrame) -> DataFrame:
 
 def clean_shipments(shipments: DataFrame, headers: DataFrame) -> DataFrame:
     """Parcels with their three milestone dates and the signed calendar days between them."""
-    own = shipments.withColumnRenamed("id", "shipment_id").withColumns(
+    renamed = shipments.withColumnsRenamed({"id": "shipment_id", "carrier_name": "raw_carrier"})
+    own = renamed.withColumns(
         {
             "tracking_number": tidy("tracking_number"),
-            "carrier_name": or_unknown(smart_title("carrier_name")),
+            "carrier_name": _carrier_name(),
             "shipment_status": canonical_label("status", labels.SHIPMENT_STATUSES),
         }
     )
@@ -202,8 +203,9 @@ def clean_shipments(shipments: DataFrame, headers: DataFrame) -> DataFrame:
 
 def discover_carriers(screened_shipments: DataFrame) -> DataFrame:
     """The carriers of valid parcels, each under the smallest of its spellings."""
-    spellings = passed(screened_shipments).select("carrier_name").distinct()
-    carriers = spellings.groupBy(ignoring_case_and_accents("carrier_name").alias("folded"))
+    spellings = passed(screened_shipments).select("raw_carrier").distinct()
+    names = spellings.withColumn("carrier_name", _carrier_name())
+    carriers = names.groupBy(ignoring_case_and_accents("carrier_name").alias("folded"))
     return screen(carriers.agg(F.expr("min(carrier_name) AS carrier_name")))
 
 
@@ -233,6 +235,10 @@ def clean_cart_items(cart_items: DataFrame) -> DataFrame:
     return screen(_dated(cart_items, "added_at"), CART_ITEM_RULES)
 
 
+def _carrier_name() -> Column:
+    return or_unknown(smart_title("raw_carrier"))
+
+
 def _lines_with_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
     own = lines.selectExpr(
         "id AS order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"

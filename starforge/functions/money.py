@@ -45,21 +45,27 @@ def _wide_decimal(text: ColumnOrName) -> Column:
 
 
 def proportional_share(amount: str, part: str, whole: str) -> Column:
-    """`amount * part / whole` in cents, for three money columns. Null where `whole` is zero.
+    """`amount * part / whole` for three columns of whole cents, rounded once, halves to even.
 
-    Spark rounds a decimal quotient to six places, and rounding that again can be off by a cent.
-    Dividing whole cents with a remainder is exact.
+    Null where `whole` is zero or the result does not fit. Spark rounds a decimal quotient to six
+    places, and rounding that again can be off by a cent; dividing with a remainder is exact.
     """
-    dividend = f"(CAST({amount} * 100 AS decimal(22,0)) * CAST({part} * 100 AS decimal(12,0)))"
-    divisor = f"abs(CAST({whole} * 100 AS decimal(24,0)))"
-    # Within each span of two cents, a result rounds up past one half and again from three halves.
-    rest = f"(abs({dividend}) % (2 * {divisor}))"
-    cents = f"""
-        CAST((abs({dividend}) - {rest}) / {divisor} AS decimal(32,0))
-        + CAST(2 * {rest} > {divisor} AS int) + CAST(2 * {rest} >= 3 * {divisor} AS int)
+
+    def rounded(kind: str) -> str:
+        dividend = f"abs(CAST({amount} AS {kind}) * CAST({part} AS {kind}))"
+        divisor = f"abs({whole})"
+        # In each span of two cents, a result rounds up past one half and again from three halves.
+        rest = f"2 * ({dividend} % (2 * {divisor}))"
+        steps = f"int({rest} > {divisor}) + int({rest} >= 3 * {divisor})"
+        return f"2 * ({dividend} div (2 * {divisor})) + {steps}"
+
+    product = f"double({amount}) * {part}"
+    magnitude = f"""
+        CASE WHEN {whole} = 0 OR abs({product} / {whole}) > 1e18 THEN NULL
+             WHEN abs({product}) < 1e18 THEN {rounded("bigint")}
+             ELSE {rounded("decimal(19,0)")} END
     """
-    unit = f"IF(({dividend} < 0) = ({whole} < 0), 0.01, -0.01)"
-    return F.expr(f"CASE WHEN {whole} != 0 THEN CAST(({cents}) * {unit} AS decimal(28,2)) END")
+    return F.expr(f"{magnitude} * bigint(sign({product} * {whole}))")
 
 
 def money_total(expression: str, name: str) -> Column:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.functions.money import MONEY, proportional_share
@@ -40,36 +40,42 @@ class Allocation:
     def by_window(self, screened: DataFrame) -> DataFrame:
         """Allocate in one pass. Only for groups that are known to be small."""
         group = Window.partitionBy(self.group)
-        total = F.sum(F.expr(f"IF({self._takes_part}, {self.weight}, NULL)")).over(group)
-        last = F.max(F.expr(f"IF({self._takes_part}, {self.key}, NULL)")).over(group)
-        rounded = self._rounded(screened.withColumns({"_total": total, "_last": last}))
-        return self._settled(rounded.withColumn("_given", F.sum("_rounded").over(group)))
+        totals = {"_total": F.sum("_weight").over(group), "_last": self._last().over(group)}
+        rounded = _rounded(self._in_cents(screened).withColumns(totals))
+        return self._settled(rounded.withColumn("_given", F.try_sum("_rounded").over(group)))
 
     def by_aggregates(self, screened: DataFrame) -> DataFrame:
         """Allocate from partial sums, so that no task ever holds a group, however large."""
-        rows = materialize(screened)
-        parts = rows.where(self._takes_part)
-        totals = parts.groupBy(self.group).agg(F.expr(f"sum({self.weight}) AS _total"))
+        rows = materialize(self._in_cents(screened))
+        parts = rows.where("_weight IS NOT NULL")
+        totals = parts.groupBy(self.group).agg(F.expr("sum(_weight) AS _total"))
         settlements = (
-            self._rounded(lookup(parts, totals, self.group))
+            _rounded(lookup(parts, materialize(totals), self.group))
             .groupBy(self.group, "_total")
-            .agg(F.expr(f"max({self.key}) AS _last"), F.expr("sum(_rounded) AS _given"))
+            .agg(self._last().alias("_last"), F.expr("try_sum(_rounded) AS _given"))
+        )
+        return self._settled(_rounded(lookup(rows, materialize(settlements), self.group)))
+
+    def _in_cents(self, screened: DataFrame) -> DataFrame:
+        """Add amount and weight as whole cents; the weight is null in rows that get nothing."""
+        takes_part = f"{RULE} IS NULL AND {self.amount} != 0"
+        return screened.withColumns(
+            {
+                "_amount": F.expr(f"bigint({self.amount} * 100)"),
+                "_weight": F.expr(f"IF({takes_part}, bigint({self.weight} * 100), NULL)"),
+            }
         )
-        return self._settled(self._rounded(lookup(rows, materialize(settlements), self.group)))
-
-    @property
-    def _takes_part(self) -> str:
-        return f"{RULE} IS NULL AND {self.amount} != 0"
 
-    def _rounded(self, rows: DataFrame) -> DataFrame:
-        share = proportional_share(self.amount, self.weight, "_total")
-        return rows.withColumn("_rounded", F.when(F.expr(self._takes_part), share))
+    def _last(self) -> Column:
+        return F.expr(f"max(IF(_weight IS NULL, NULL, {self.key}))")
 
     def _settled(self, rows: DataFrame) -> DataFrame:
-        share = f"""
-            CASE WHEN _rounded IS NULL THEN 0
-                 WHEN {self.key} != _last THEN _rounded
-                 ELSE _rounded + {self.amount} - CAST(_given AS decimal(30,2)) END
-        """
-        settled = rows.withColumn(self.share, F.expr(f"try_cast({share} AS {MONEY})"))
-        return settled.drop("_total", "_last", "_rounded", "_given")
+        remainder = f"IF({self.key} = _last, try_subtract(_amount, _given), 0)"
+        share = f"try_cast(try_add(_rounded, {remainder}) * 0.01 AS {MONEY})"
+        nothing = "_weight IS NULL OR _total = 0"
+        settled = rows.withColumn(self.share, F.expr(f"IF({nothing}, 0.00, {share})"))
+        return settled.drop("_amount", "_weight", "_total", "_last", "_rounded", "_given")
+
+
+def _rounded(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_rounded", proportional_share("_amount", "_weight", "_total"))

@@ -1,10 +1,11 @@
 """Counting violations of the constraints that Parquet does not enforce.
 
-Checks of one kind share a single scan per table and a single shuffle, however many there are.
+Checks of the same kind and value types share one scan per table and one shuffle, however many there
+are.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,101 +20,103 @@ FOREIGN_KEY = "foreign_key"
 
 @dataclass(frozen=True)
 class Check:
-    """A constraint on the SQL expression `value` in `table`, reported under the name `target`.
+    """A constraint on `columns` of `table`. Only a unique check may have several.
 
     Unique and foreign key checks ignore nulls. A foreign key is an integer found among the keys of
-    its `parent`.
+    its `parent`. An `alias` replaces the columns in the report.
     """
 
     kind: str
     table: str
-    target: str
-    value: str
+    columns: tuple[str, ...]
     parent: str | None = None
+    alias: str | None = None
+
+    @property
+    def target(self) -> str:
+        """The name under which the check is reported."""
+        return f"{self.table}.{self.alias or '+'.join(self.columns)}"
 
 
 def count_violations(
     checks: Sequence[Check], tables: Mapping[str, DataFrame], parent_keys: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """One row per check with its number of `violations`, zero included.
+    """One row per check with its `check_kind`, `target` and number of `violations`, zero included.
 
     `parent_keys` holds a one-column frame for each parent that a foreign key names.
     """
-    spark = tables[checks[0].table].sparkSession
+    suite = _Suite(checks, tables)
     by_kind = _grouped(checks, lambda check: check.kind)
-    counts = [
-        literal_rows(
-            spark,
-            [(check.kind, check.target, 0) for check in checks],
-            "check_kind string, target string, violations bigint",
-        )
-    ]
-    if NOT_NULL in by_kind:
-        counts.append(_nulls(by_kind[NOT_NULL], tables))
-    if UNIQUE in by_kind:
-        counts.append(_repeats(by_kind[UNIQUE], tables))
-    if FOREIGN_KEY in by_kind:
-        counts.append(_orphans(by_kind[FOREIGN_KEY], tables, parent_keys))
-    return union_all(counts).groupBy("check_kind", "target").agg(
-        F.expr("sum(violations) AS violations")
+    counts = [suite.nulls(own) for own in _grouped(by_kind[NOT_NULL], _table).values()]
+    counts += [suite.repeats(alike) for alike in _grouped(by_kind[UNIQUE], suite.types).values()]
+    if by_kind[FOREIGN_KEY]:
+        counts.append(suite.orphans(by_kind[FOREIGN_KEY], parent_keys))
+    totals = union_all(counts).groupBy("number").agg(F.expr("sum(violations) AS violations"))
+    names = literal_rows(
+        totals.sparkSession,
+        [(number, check.kind, check.target) for number, check in enumerate(checks)],
+        "number int, check_kind string, target string",
     )
+    return names.join(totals, "number", "left").drop("number").fillna(0)
 
 
-def _nulls(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    # Parquet's null counts let this filter skip every file without a violation.
-    suspects = {
-        name: tables[name].where(" OR ".join(f"{check.value} IS NULL" for check in own))
-        for name, own in _grouped(checks, lambda check: check.table).items()
-    }
-    return (
-        _values(checks, suspects, "{} IS NULL")
-        .where("value")
-        .selectExpr(f"'{NOT_NULL}' AS check_kind", "target", "1L AS violations")
-    )
+class _Suite:
+    """Turns checks into rows of `violations` per check `number`, which is cheap to shuffle."""
 
+    def __init__(self, checks: Sequence[Check], tables: Mapping[str, DataFrame]):
+        self._numbers = {check: number for number, check in enumerate(checks)}
+        self._tables = tables
 
-def _repeats(checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    return (
-        _values(checks, tables, "CAST({} AS string)")
-        .groupBy("target", "value")
-        .count()
-        .selectExpr(f"'{UNIQUE}' AS check_kind", "target", "count - 1 AS violations")
-    )
+    def types(self, check: Check) -> tuple[str, ...]:
+        types = dict(self._tables[check.table].dtypes)
+        return tuple(types[column] for column in check.columns)
 
+    def nulls(self, checks: Sequence[Check]) -> DataFrame:
+        tests = {self._numbers[check]: f"{check.columns[0]} IS NULL" for check in checks}
+        cells = ", ".join(f"{number}, bigint({test})" for number, test in tests.items())
+        # Parquet's null counts let this filter skip every file without a violation.
+        suspects = self._tables[checks[0].table].where(" OR ".join(tests.values()))
+        return suspects.selectExpr(f"stack({len(tests)}, {cells}) AS (number, violations)")
 
-def _orphans(
-    checks: Sequence[Check], tables: Mapping[str, DataFrame], parent_keys: Mapping[str, DataFrame]
-) -> DataFrame:
-    known = union_all(
-        parent_keys[parent].toDF("key").selectExpr(f"'{parent}' AS parent", "bigint(key) AS value")
-        for parent in sorted({check.parent for check in checks})
-    )
-    return (
-        _values(checks, tables, "bigint({})")
-        .groupBy("target", "parent", "value")
-        .count()
-        .join(known.withColumn("known", F.lit(True)), ["parent", "value"], "left")
-        .where("known IS NULL")
-        .selectExpr(f"'{FOREIGN_KEY}' AS check_kind", "target", "count AS violations")
-    )
-
+    def repeats(self, checks: Sequence[Check]) -> DataFrame:
+        counted = self._value_counts(checks, "{}")
+        return counted.selectExpr("number", "count - 1 AS violations")
 
-def _values(checks: Sequence[Check], tables: Mapping[str, DataFrame], template: str) -> DataFrame:
-    """One row per check and table row in which the check's value, put in `template`, is not null."""
-    frames = []
-    for name, own in _grouped(checks, lambda check: check.table).items():
-        cells = ", ".join(
-            f"'{check.target}', '{check.parent or ''}', {template.format(check.value)}"
-            for check in own
+    def orphans(self, checks: Sequence[Check], parent_keys: Mapping[str, DataFrame]) -> DataFrame:
+        parents = sorted({check.parent for check in checks})
+        known = union_all(
+            parent_keys[name].toDF("known").selectExpr(f"{at} AS parent", "bigint(known) AS known")
+            for at, name in enumerate(parents)
+        )
+        parent_of = " ".join(
+            f"WHEN {self._numbers[check]} THEN {parents.index(check.parent)}" for check in checks
         )
-        frames.append(
-            tables[name].selectExpr(f"stack({len(own)}, {cells}) AS (target, parent, value)")
+        return (
+            self._value_counts(checks, "bigint({})")
+            .join(known, F.expr(f"parent = CASE number {parent_of} END AND known = col1"), "left")
+            .where("known IS NULL")
+            .selectExpr("number", "count AS violations")
         )
-    return union_all(frames).where("value IS NOT NULL")
+
+    def _value_counts(self, checks: Sequence[Check], template: str) -> DataFrame:
+        """How often each check's values occur, as the columns `col1`, `col2` and so on."""
+        frames = []
+        for name, own in _grouped(checks, _table).items():
+            cells = ", ".join(
+                ", ".join([str(self._numbers[check]), *map(template.format, check.columns)])
+                for check in own
+            )
+            frames.append(self._tables[name].selectExpr(f"stack({len(own)}, {cells})"))
+        values = union_all(frames).withColumnRenamed("col0", "number").dropna()
+        return values.groupBy(*values.columns).count()
+
+
+def _table(check: Check) -> str:
+    return check.table
 
 
-def _grouped(checks: Sequence[Check], by: Callable[[Check], str]) -> dict[str, list[Check]]:
+def _grouped(checks: Iterable[Check], by: Callable[[Check], Hashable]) -> dict:
     groups = defaultdict(list)
     for check in checks:
         groups[by(check)].append(check)
-    return dict(groups)
+    return groups

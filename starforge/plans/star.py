@@ -5,7 +5,8 @@ attributes of its dimensions such as `country`. Only the joins that supply them
 """
 
 from abc import ABC, abstractmethod
-from functools import cache, partial
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,13 @@ from starforge.operators.dedup import reject_taken_values
 from starforge.operators.history import BEGINNING, FOREVER, VALIDITY, versions_from_states
 from starforge.operators.validation import passed, screen
 from starforge.plans.transform import PARENT_REFERENCES, HistoryTransform, Parents
-from starforge.runtime.parallel import together
+from starforge.runtime.parallel import once, together
 from starforge.runtime.scratch import materialize
 from starforge.sources.base import Source
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import POLLED_AT, PRODUCTS
 from starforge.warehouse.fixed import fixed_members
-from starforge.warehouse.keys import attach_keys, attributes_of, resolve_keys, restore_keys
+from starforge.warehouse.keys import attach_keys, attributes_of, key_rules, restore_keys
 from starforge.warehouse.schema import (
     DIM_PRODUCT,
     FACT_INVENTORY_DAILY,
@@ -90,8 +91,8 @@ class DerivedStar(Star):
     def __init__(self, source: Source):
         self._source = source
         self.transform = HistoryTransform(source)
-        self._parents = cache(self._prepare_parents)
-        self._versions = cache(self._prepare_versions)
+        self._parents = once(self._keyed_parents)
+        self._lookup = once(self._land_lookup)
 
     def dimension(self, table: Table) -> DataFrame:
         if table in FIXED_DIMENSIONS:
@@ -112,45 +113,50 @@ class DerivedStar(Star):
 
     def screened(self, table: Table, *columns: str) -> DataFrame:
         """Every source record of a fact with its final verdict and at least the given columns."""
+        needs_version = bool(attributes_of(PRODUCT, columns))
+        references = [
+            _ANY_VERSION if each is PRODUCT and not needs_version else each
+            for each in table.references
+        ]
+        members = partial(self._members, columns)
         inherited = [name for each in PARENT_REFERENCES for name in attributes_of(each, columns)]
-        clean = partial(self.transform.clean, table, self._parents(*inherited))
-        versions = partial(self._versions, *attributes_of(PRODUCT, columns, VALIDITY))
-
-        def members(reference: Reference, _: DataFrame) -> DataFrame:
-            return versions() if reference is PRODUCT else self._members(reference)
-
-        if PRODUCT not in table.references:
-            rows = clean()
-        elif attributes_of(PRODUCT, columns):
-            rows = together(self._source.spark, clean, versions)[0].drop(PRODUCT.key)
-        else:
-            covered = f"IF(day BETWEEN DATE '{BEGINNING}' AND DATE '{FOREVER}', {PRODUCT.key}, NULL)"
-            rows = attach_keys(clean(), [_ANY_VERSION], members)
-            rows = rows.withColumn(PRODUCT.key, F.expr(covered))
-        rows = resolve_keys(table, rows, members, columns)
+        rows, *_ = together(
+            self._source.spark,
+            partial(self.transform.clean, table, self._parents(*inherited)),
+            *(partial(members, each) for each in references if not each.dimension.labels),
+        )
+        if needs_version:
+            rows = rows.drop(PRODUCT.key)
+        rows = attach_keys(rows, references, members, columns)
+        if _ANY_VERSION in references:
+            covered = F.expr(f"day BETWEEN DATE '{BEGINNING}' AND DATE '{FOREVER}'")
+            rows = rows.withColumn(PRODUCT.key, F.when(covered, F.col(PRODUCT.key)))
+        rows = screen(rows, key_rules(references, table.dates))
         if table.unique:
             rows = reject_taken_values(rows, rows.limit(0), table.key[0], table.unique)
         return rows
 
-    def _prepare_parents(self, *attributes: str) -> Parents:
-        def keyed(rows: DataFrame) -> DataFrame:
-            references = (*PARENT_REFERENCES, _ANY_VERSION)
-            return attach_keys(rows, references, lambda each, _: self._members(each), attributes)
-
-        return Parents(self.transform, lambda rows: materialize(keyed(rows)))
+    def _keyed_parents(self, *attributes: str) -> Parents:
+        references, members = (*PARENT_REFERENCES, _ANY_VERSION), partial(self._members, attributes)
+        return Parents(
+            self.transform,
+            lambda rows: materialize(attach_keys(rows, references, members, attributes)),
+        )
 
-    def _prepare_versions(self, *attributes: str) -> DataFrame:
-        columns = (PRODUCT.key, PRODUCT.natural, *VALIDITY, *attributes)
-        return materialize(self._members(PRODUCT).select(*columns))
+    def _members(self, wanted: Sequence[str], reference: Reference, *_: DataFrame) -> DataFrame:
+        attributes = [] if reference is _ANY_VERSION else attributes_of(reference, wanted, VALIDITY)
+        return self._lookup(reference, *attributes)
 
-    def _members(self, reference: Reference) -> DataFrame:
-        """A dimension with a mere marker where its surrogate key would be."""
+    def _land_lookup(self, reference: Reference, *attributes: str) -> DataFrame:
+        """A dimension's keys and attributes, with a mere marker in place of its surrogate key."""
+        dimension = reference.dimension
         if reference is _ANY_VERSION:
             priced = passed(screen(self._source.states(PRODUCTS), PRODUCT_RULES))
             members = priced.selectExpr("id AS product_id").distinct()
         else:
-            members = self.dimension(reference.dimension)
-        return members.withColumn(reference.dimension.surrogate, F.lit(True))
+            validity = VALIDITY if reference is PRODUCT else ()
+            members = self.dimension(dimension).select(dimension.key[0], *validity, *attributes)
+        return materialize(members.withColumn(dimension.surrogate, F.lit(True)))
 
 
 def open_star(spark: SparkSession, location: str) -> Star:

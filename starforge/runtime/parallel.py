@@ -37,12 +37,12 @@ def for_each(
     return dict(zip(items, together(spark, *(partial(step, item) for item in items))))
 
 
-def once(step: Callable[[], Result]) -> Callable[[], Result]:
-    """Defer `step` until its result is first needed; concurrent callers wait and share it."""
-    lock, remembered = Lock(), cache(step)
+def once(step: Callable[..., Result]) -> Callable[..., Result]:
+    """Run `step` once for the same arguments; concurrent callers wait and share its result."""
+    locks, remembered = {}, cache(step)
 
-    def result() -> Result:
-        with lock:
-            return remembered()
+    def result(*arguments) -> Result:
+        with locks.setdefault(arguments, Lock()):
+            return remembered(*arguments)
 
     return result

@@ -10,6 +10,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Join without sorting wherever every partition of the smaller side is measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Describing a large plan in full, again after each of its stages, takes longer than many do.
+    "spark.sql.ui.explainMode": "simple",
     # One refresh compiles several hundred stages, and the next one needs the same again.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording a Python call site for every column operation triples the time to build a plan.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from starforge.operators.history import BEGINNING, FOREVER
 from starforge.operators.integrity import FOREIGN_KEY, NOT_NULL, UNIQUE, Check, count_violations
 from starforge.operators.merge import DELETED
-from starforge.operators.validation import record_id
 from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, STAR_TABLES
 from starforge.warehouse.store import Run, Snapshot
 from starforge.warehouse.table import Table
@@ -70,13 +69,11 @@ def _checks(table: Table) -> list[Check]:
     name = table.name
     unique = [table.key, *((column,) for column in (table.surrogate, table.unique) if column)]
     required = [column for column in table.columns if column not in table.optional]
+    foreign = _foreign_keys(table).items()
     return [
-        *(Check(UNIQUE, name, f"{name}.{'+'.join(key)}", record_id(key)) for key in unique),
-        *(Check(NOT_NULL, name, f"{name}.{column}", column) for column in required),
-        *(
-            Check(FOREIGN_KEY, name, f"{name}.{column}", column, parent.name)
-            for column, parent in _foreign_keys(table).items()
-        ),
+        *(Check(UNIQUE, name, columns) for columns in unique),
+        *(Check(NOT_NULL, name, (column,)) for column in required),
+        *(Check(FOREIGN_KEY, name, (column,), parent.name) for column, parent in foreign),
     ]
 
 

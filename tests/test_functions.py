@@ -112,12 +112,11 @@ CENTS = st.integers(-20, 20) | st.integers(1 - 10**12, 10**12 - 1)
 @few_batches
 @given(st.lists(st.tuples(CENTS, CENTS, CENTS), min_size=60))
 def test_proportional_share_is_exact(spark, triples):
-    triples = [*triples, (1, 500001, 1000001)]
-    rows = [[Decimal(cents) / 100 for cents in triple] for triple in triples]
+    triples = [*triples, (1, 500001, 1000001), (10**12 - 1, 10**12 - 1, 2 * (10**12 - 1))]
     share = money.proportional_share("value[0]", "value[1]", "value[2]")
-    expected = [round(Fraction(a * b, c)) if c else None for a, b, c in triples]
-    shares = evaluate(spark, rows, f"array<{money.MONEY}>", share)
-    assert [each and each.scaleb(2) for each in shares] == expected
+    exact = [round(Fraction(a * b, c)) if c else None for a, b, c in triples]
+    expected = [cents if abs(cents or 0) <= 10**18 else None for cents in exact]
+    assert evaluate(spark, map(list, triples), "array<bigint>", share) == expected
 
 
 def test_date_keys_round_trip(spark):

@@ -229,10 +229,10 @@ def test_priority_union_prefers_the_batch(spark):
 def test_violations_are_counted_per_check(spark):
     rows = literal_rows(spark, [(1, 1), (1, 9), (1, 9), (2, None)], "id int, parent int")
     checks = [
-        integrity.Check(integrity.UNIQUE, "t", "t.id", "id"),
-        integrity.Check(integrity.NOT_NULL, "t", "t.id", "id"),
-        integrity.Check(integrity.NOT_NULL, "t", "t.parent", "parent"),
-        integrity.Check(integrity.FOREIGN_KEY, "t", "t.parent", "parent", parent="t"),
+        integrity.Check(integrity.UNIQUE, "t", ("id",)),
+        integrity.Check(integrity.NOT_NULL, "t", ("id",)),
+        integrity.Check(integrity.NOT_NULL, "t", ("parent",)),
+        integrity.Check(integrity.FOREIGN_KEY, "t", ("parent",), parent="t"),
     ]
     assert rows_of(integrity.count_violations(checks, {"t": rows}, {"t": rows.select("id")})) == [
         ("foreign_key", "t.parent", 2),
