@@ -51,19 +51,22 @@ def ignoring_case_and_accents(text: ColumnOrName) -> Column:
 
 def label_key(text: ColumnOrName, labels: Sequence[str]) -> Column:
     """Position, from 1, of the label that the text spells in any case and spacing, else null."""
-    spellings = F.lit([label.lower() for label in labels])
-    positions = F.lit(list(range(1, len(labels) + 1)))
-    return F.try_element_at(F.map_from_arrays(spellings, positions), F.lower(tidy(text)))
+    pairs = (f"{sql_text(label.lower())}, {key}" for key, label in enumerate(labels, 1))
+    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), F.lower(tidy(text)))
 
 
 def label_at(key: ColumnOrName, labels: Sequence[str]) -> Column:
     """The label at a position counted from 1."""
-    return F.try_element_at(F.lit(list(labels)), key)
+    return F.try_element_at(F.expr(f"array({', '.join(map(sql_text, labels))})"), key)
 
 
-def canonical_label(text: ColumnOrName, labels: Sequence[str]) -> Column:
+def canonical_label(text: str, labels: Sequence[str]) -> Column:
     """The label that the text spells in any case and spacing, else null. There are no synonyms."""
-    known = F.lit(list(labels))
-    # Nearly all rows are spelled right, and the first lookup spares them the regular expression.
-    exact = F.try_element_at(F.map_from_arrays(known, known), text)
-    return F.coalesce(exact, F.try_element_at(known, label_key(text, labels)))
+    # Nearly all rows are spelled right, and this test spares them the regular expression.
+    exact = F.expr(f"IF({text} IN ({', '.join(map(sql_text, labels))}), {text}, NULL)")
+    return F.coalesce(exact, label_at(label_key(text, labels), labels))
+
+
+def sql_text(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

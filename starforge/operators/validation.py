@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.functions.text import sql_text
+
 RULE = "_rule"
 REASON = "_reason"
 VERDICT = (RULE, REASON)
@@ -31,7 +33,7 @@ class Rule:
 
 def screen(rows: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
     """Mark each row with the first rule it breaks. A verdict from an earlier screening stands."""
-    cases = [(rule.fails, _quoted(rule.name), _explanation(rule)) for rule in rules]
+    cases = [(rule.fails, sql_text(rule.name), _explanation(rule)) for rule in rules]
     if RULE in rows.columns:
         cases.insert(0, (f"{RULE} IS NOT NULL", RULE, REASON))
     if not cases:
@@ -56,7 +58,7 @@ def failed(screened: DataFrame) -> DataFrame:
 def quarantine(screened: DataFrame, source_table: str, source_id: str) -> DataFrame:
     """Reject-log entries for the failed rows. `source_id` is a SQL expression naming a record."""
     return failed(screened).selectExpr(
-        f"{_quoted(source_table)} AS source_table",
+        f"{sql_text(source_table)} AS source_table",
         f"CAST({source_id} AS string) AS source_id",
         f"{RULE} AS rule_name",
         f"{REASON} AS reason",
@@ -70,10 +72,6 @@ def record_id(key: Sequence[str]) -> str:
 
 def _explanation(rule: Rule) -> str:
     if not rule.details:
-        return _quoted(rule.reason)
+        return sql_text(rule.reason)
     details = ", ".join(f"CAST({detail} AS string)" for detail in rule.details)
-    return f"format_string({_quoted(rule.reason)}, {details})"
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"format_string({sql_text(rule.reason)}, {details})"

@@ -15,10 +15,12 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
-    first, *rest = frames
-    for frame in rest:
-        first = first.unionByName(frame, allowMissingColumns=True)
-    return first
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Spark analyzes every intermediate union whole, so halving beats appending one at a time.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

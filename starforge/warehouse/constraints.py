@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators.history import BEGINNING, FOREVER
 from starforge.operators.integrity import FOREIGN_KEY, NOT_NULL, UNIQUE, Check, count_violations
 from starforge.operators.merge import DELETED
-from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, STAR_TABLES
+from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, LOADED_TABLES, STAR_TABLES
 from starforge.warehouse.store import Run, Snapshot
 from starforge.warehouse.table import Table
 
@@ -24,13 +24,13 @@ def audit(snapshot: Snapshot, tables: Sequence[Table] = STAR_TABLES) -> DataFram
 
 
 def verify(run: Run) -> None:
-    """Raise `IntegrityError` if the rows that a run wrote break a constraint.
+    """Raise `IntegrityError` if the rows that a run loaded break a constraint.
 
     Published rows were verified by their own run, and the merge matched new rows against them. They
     are checked again only if this run deleted from a dimension that they refer to.
     """
     rows = {}
-    for table in STAR_TABLES:
+    for table in LOADED_TABLES:
         parents = (run.written(reference.dimension) for reference in table.references)
         if any(part and part.deleted for part in parents):
             rows[table] = run.read(table)

@@ -357,6 +357,7 @@ FACTS = (
     FACT_CART_ITEM,
 )
 STAR_TABLES = (*DIMENSIONS, BRIDGE_PRODUCT_TAG, *FACTS)
+LOADED_TABLES = tuple(table for table in STAR_TABLES if table not in FIXED_DIMENSIONS)
 
 REJECTED_ROWS = Table(
     "rejected_rows",

@@ -16,7 +16,7 @@ from starforge.operators.merge import ACTION, DELETED, INSERTED, REJECTED, UNCHA
 from starforge.operators.validation import REASON, RULE
 from starforge.runtime.files import Folder
 from starforge.runtime.frames import ddl
-from starforge.runtime.parallel import for_each
+from starforge.runtime.parallel import for_each, once
 from starforge.runtime.scratch import scratch_dir
 from starforge.warehouse.runs import DEFAULT_LEASE_SECONDS, FAILED, MANUAL, SUCCESS, RunLog
 from starforge.warehouse.table import Table
@@ -54,6 +54,7 @@ class Snapshot:
         self.run_id = run_id
         self.parts = dict(parts)
         self.state = dict(state)
+        self._scan = once(self._list_files)
 
     def row_count(self, table: Table) -> int:
         """The table's size, without reading it."""
@@ -93,15 +94,15 @@ class Snapshot:
         same_key = " AND ".join(f"{name} = _later_{name}" for name in table.key)
         return rows.join(later, F.expr(f"{same_key} AND run_id < _later_run_id"), "left_anti")
 
-    def _folders(self, table: Table, parts: Sequence[Part], actions: Sequence[str]) -> list[str]:
-        return [
+    def _folders(self, table: Table, parts: Sequence[Part], actions: Sequence[str]) -> tuple:
+        return tuple(
             f"{self.location}/{table.name}/run_id={part.run_id}/action={action}"
             for part in parts
             for action in actions
             if getattr(part, action)
-        ]
+        )
 
-    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
+    def _list_files(self, table: Table, folders: Sequence[str]) -> DataFrame:
         columns = {**table.columns, "run_id": "bigint", "action": "string"}
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
@@ -193,7 +194,7 @@ class Run(Snapshot):
         verdict = dict.fromkeys(("source_id", "rule_name", "reject_reason"), "string")
         folder = f"{self._own_folder(table)}/action={REJECTED}"
         with_verdict = Table(table.name, {**table.columns, **verdict})
-        return self._scan(with_verdict, [folder] if table in self._rejecting else [])
+        return self._scan(with_verdict, (folder,) if table in self._rejecting else ())
 
     def rejects(self) -> list[DataFrame]:
         """Reject-log entries for everything that this run turned away."""

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.functions.text import ignoring_case_and_accents, label_at
+from starforge.functions.text import ignoring_case_and_accents, label_at, sql_text
 from starforge.operators.joins import lookup, lookup_version
 
 # Supplies a dimension's rows, if the reference turns out to need them.
@@ -104,8 +104,9 @@ class LabelReference(Reference):
     """A link to a label dimension. Its keys are positions in a fixed list, so no join is needed."""
 
     def attach(self, rows: DataFrame, members: Members, attributes: Sequence[str]) -> DataFrame:
-        position = f"find_in_set({self.natural}, '{','.join(self.dimension.labels)}')"
-        return rows.withColumn(self.key, F.expr(f"nullif({position}, 0)"))
+        positions = enumerate(self.dimension.labels, 1)
+        cases = " ".join(f"WHEN {sql_text(label)} THEN {key}" for key, label in positions)
+        return rows.withColumn(self.key, F.expr(f"CASE {self.natural} {cases} END"))
 
     def restore(self, rows: DataFrame, members: Members, attributes: Sequence[str]) -> DataFrame:
         return rows.withColumn(self.natural, label_at(self.key, self.dimension.labels))

@@ -14,7 +14,7 @@ from tests.support.compare import PlainSql, assert_rows, rows_of
 from tests.support.model import WarehouseModel, ledger_entry
 from tests.support.shop import Shop
 
-LOADED_TABLES = [table.name for table in schema.STAR_TABLES if table not in schema.FIXED_DIMENSIONS]
+LOADED_TABLES = [table.name for table in schema.LOADED_TABLES]
 CALENDAR_DAYS = 4018
 
 
