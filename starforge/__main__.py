@@ -16,10 +16,10 @@ from starforge.runtime.session import build_session
 from starforge.sources.database import ShopDatabase
 from starforge.sources.polled import PolledSource
 from starforge.streaming.feed import Feed
-from starforge.streaming.star import FactStream
+from starforge.streaming.star import start_facts
 from starforge.warehouse.constraints import audit
 from starforge.warehouse.runs import CRON, MANUAL
-from starforge.warehouse.schema import PRODUCT_FINGERPRINTS, STAR_TABLES
+from starforge.warehouse.schema import CONTROL_TABLES, STAR_TABLES
 from starforge.warehouse.serving import publish
 from starforge.warehouse.store import Warehouse
 
@@ -52,8 +52,8 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep the facts current as files arrive; the dimensions must be loaded."""
-    job = FactStream(PolledSource(warehouse.spark, options.source), warehouse)
-    job.start(Feed(warehouse.spark, options.source, options.interval)).awaitTermination()
+    feed = Feed(warehouse.spark, options.source, options.interval)
+    start_facts(feed, warehouse, PolledSource(warehouse.spark, options.source)).awaitTermination()
 
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -63,7 +63,7 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Rewrite the tables that are spread over many runs."""
-    warehouse.compact([*STAR_TABLES, PRODUCT_FINGERPRINTS], options.min_parts)
+    warehouse.compact([*STAR_TABLES, *CONTROL_TABLES], options.min_parts)
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -101,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--lookback-minutes", type=float, default=ExtractSettings.lookback / timedelta(minutes=1))
 
     jobs[_backfill].add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
-    jobs[_stream].add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    jobs[_stream].add_argument("--interval", help="such as '1 minute'; by default, catch up once")
     jobs[_publish].add_argument("--url", required=True, help="the target's JDBC URL")
     jobs[_compact].add_argument("--min-parts", type=int, default=60)
     return parser

@@ -11,6 +11,7 @@ from starforge.operators.dedup import latest_per_key
 from starforge.operators.hierarchy import root_paths
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, screen
+from starforge.runtime.session import shuffle_partitions
 from starforge.sources.labels import DISCOUNT_TYPES
 from starforge.sources.tables import POLLED_AT
 
@@ -122,8 +123,9 @@ def clean_stock_spans(states: DataFrame, first_day: date, last_day: date) -> Dat
 
 
 def each_day(spans: DataFrame) -> DataFrame:
-    """Repeat every span for each of its days."""
-    days = spans.withColumn("day", F.explode(F.sequence("day", "last_day")))
+    """Repeat every span for each of its days, on all of the cluster although the spans are few."""
+    spread = spans.repartition(shuffle_partitions(spans.sparkSession), "product_id")
+    days = spread.withColumn("day", F.explode(F.sequence("day", "last_day")))
     return days.withColumn("date_key", date_key("day")).drop("last_day")
 
 

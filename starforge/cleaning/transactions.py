@@ -148,8 +148,8 @@ def clean_sales(
 ) -> DataFrame:
     """Order lines, the valid ones with their `allocated_discount` out of the `order_discount`.
 
-    If the caller has checked that `orders_are_small`, one shuffle by order serves both joins and the
-    allocation. Otherwise every step is one that can split an order over many tasks.
+    If the caller has checked that `orders_are_small`, one shuffle by order serves both joins and
+    the allocation. Otherwise every step is one that can split an order over many tasks.
     """
     rows = _lines_with_sellers(lines, sellers)
     if orders_are_small:

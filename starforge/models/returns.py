@@ -41,7 +41,10 @@ def score_sales(sales: DataFrame, cutoff: date) -> DataFrame:
     record = land(
         sales.where(f"day {before}")
         .groupBy("category_level1", "product_id")
-        .agg(F.expr(f"count_if(returned_on {before}) AS returned"), F.expr(f"sum({watched}) AS days")),
+        .agg(
+            F.expr(f"count_if(returned_on {before}) AS returned"),
+            F.expr(f"sum({watched}) AS days"),
+        ),
         overall=_shrunk_rate("sum(returned)", "sum(days)", "0.5D", prior_sales=1),
     )
     scored = sales.where(f"NOT day {before}").withColumn("rate", F.lit(record.figures["overall"]))

@@ -68,7 +68,9 @@ def drain_schedule(ids: DataFrame, group: str, batch_size: int) -> DataFrame:
         ids.select(group, "id").distinct(), [group], "id", integer_slices("id"), {"place": "1"}
     )
     runs = ranked.groupBy(group, F.expr(f"int(place div {batch_size} + 1) AS run_no")).agg(
-        F.expr("count(*) AS row_count"), F.expr("min(id) AS first_id"), F.expr("max(id) AS watermark")
+        F.expr("count(*) AS row_count"),
+        F.expr("min(id) AS first_id"),
+        F.expr("max(id) AS watermark"),
     )
     backwards = runs.withColumn("countdown", F.expr("-bigint(run_no)"))
     return totals_before(

@@ -1,11 +1,11 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Pairing up whole baskets is quadratic in their size, so this avoids it wherever the threshold allows:
+Pairing up whole baskets is quadratic in their size, so this avoids it where the threshold allows:
 
 * Items in too few baskets cannot be in a frequent pair and are dropped first.
 * A pair needs `min_baskets` shared baskets, so it is still discovered when each item sits out its
-  `min_baskets - 1` largest (prefix filtering; Chaudhuri et al., 2006). A few giant baskets thus make
-  no pairs at all; they are only probed to complete the counts of pairs found elsewhere.
+  `min_baskets - 1` largest (prefix filtering; Chaudhuri et al., 2006). A few giant baskets thus
+  make no pairs at all; they are only probed to complete the counts of pairs found elsewhere.
 * What remains of a large basket is cut into tiles that different tasks work on.
 """
 
@@ -66,7 +66,8 @@ def _pairs(members: DataFrame, tile_items: int) -> DataFrame:
 def _add_skipped_baskets(pairs: DataFrame, sitting_out: DataFrame, large: DataFrame) -> DataFrame:
     """Add to each pair the shared baskets that one or both of its items sat out."""
     pair = ["item_a", "item_b"]
-    either_way = pairs.selectExpr(*pair, "stack(2, item_a, item_b, item_b, item_a) AS (item, other)")
+    both_orders = "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
+    either_way = pairs.selectExpr(*pair, both_orders)
     probes = lookup(either_way, sitting_out, "item", "inner").selectExpr(
         *pair, "basket", "other AS item"
     )

@@ -35,7 +35,9 @@ def latest_noting_copies(rows: DataFrame, key: Sequence[str], order: str) -> Dat
     return latest_per_key(numbered, key, order, repeated.alias(REPEATED)).drop("_row")
 
 
-def first_seen(rows: DataFrame, key: Sequence[str], moment: str, rules: Sequence[Rule]) -> DataFrame:
+def first_seen(
+    rows: DataFrame, key: Sequence[str], moment: str, rules: Sequence[Rule]
+) -> DataFrame:
     """Screen a batch in time order; a key's first row claims it even if that row is invalid.
 
     Every later row is a `dedup` reject. `occurrence` numbers a key's rows from 1.

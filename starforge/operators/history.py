@@ -75,10 +75,9 @@ def version_open_at(
         key, "effective_from", F.lag("_print").over(by_start).alias("_replaced")
     )
     may_open = F.expr(f"explode(array(DATE '{BEGINNING}', to_date({moment})))")
+    candidates = prints.withColumn("effective_from", may_open)
     spans = (
-        lookup(
-            prints.withColumn("effective_from", may_open), versions, [key, "effective_from"], "inner"
-        )
+        lookup(candidates, versions, [key, "effective_from"], "inner")
         .where("_print IS DISTINCT FROM _replaced")
         .groupBy(key, "effective_from")
         .agg(F.expr(f"min({moment}) AS _opened"))
@@ -123,7 +122,11 @@ def merge_snapshot(
         END)
     """
     versions = stored.selectExpr(
-        key, "is_current", f"{surrogate} AS _number", "effective_from AS _since", f"{values} AS _open"
+        key,
+        "is_current",
+        f"{surrogate} AS _number",
+        "effective_from AS _since",
+        f"{values} AS _open",
     )
     return (
         lookup_current(screened, versions, key)

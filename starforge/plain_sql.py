@@ -1,7 +1,7 @@
 """What the queries compute, restated in plain DuckDB SQL over the source tables.
 
-Each `sql/<name>.sql` beside a query's code is one SELECT, written for clarity rather than scale, and
-the tests hold the query against it. A file may select from other files by name, and may use the
+Each `sql/<name>.sql` beside a query's code is one SELECT, written for clarity rather than scale,
+and the tests hold the query against it. A file may select from other files by name, and may use the
 three text shorthands below.
 """
 

@@ -10,7 +10,7 @@ from starforge.runtime.parallel import together
 from starforge.runtime.scratch import scratch_scope
 from starforge.sources.base import Source
 from starforge.warehouse.constraints import verify
-from starforge.warehouse.schema import DIM_DATE, DIMENSIONS, STAR_TABLES
+from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIMENSIONS, STAR_TABLES
 from starforge.warehouse.store import Snapshot, Warehouse
 from starforge.warehouse.table import Table
 
@@ -20,13 +20,16 @@ def backfill(
 ) -> Snapshot:
     """Load `tables` and the dimensions they refer to, and return what was published.
 
-    Unlike a refresh, this reads every record, dates product versions by when each change was
-    polled, and fills in the stock of every day. It therefore also repairs what incremental capture
-    missed. Rows that are already right stay untouched, and surrogate keys never change.
+    Unlike a refresh, this reads every record, rebuilds product versions from when each change was
+    polled (under today's category tree), and fills in the stock of every day. It therefore also
+    repairs what incremental capture missed. Rows that are already right stay untouched, and
+    surrogate keys never change.
 
     It takes one run, or two if stored facts first have to follow a rewritten product history.
     """
     wanted = _with_dimensions(tables)
+    if DIM_PRODUCT in wanted and not source.keeps_history:
+        raise ValueError("a source without old states would erase the stored product versions")
     facts = [table for table in wanted if table not in DIMENSIONS]
     inputs = list({each for table in wanted for each in INPUTS.get(table, ())})
     with source.snapshot(inputs) as stable, scratch_scope(source.spark):

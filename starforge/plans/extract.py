@@ -273,7 +273,8 @@ class Extraction:
         named = union_all(child.selectExpr(f"{reference} AS id") for child in children)
         missing = land_keys(named.join(self._batch.selected[table].rows, "id", "left_anti"))
         rows = _current(table, self._source.states_with(table, "id", missing))
-        fetched = self._land(f"fetched_{table.name}", rows) if missing.count else Landed.nothing(rows)
+        name = f"fetched_{table.name}"
+        fetched = self._land(name, rows) if missing.count else Landed.nothing(rows)
         self._batch.missing_parents[table] = missing
         self._batch.fetched_parents[table] = fetched
         return fetched.rows

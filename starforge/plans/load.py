@@ -1,7 +1,7 @@
 """Merging screened rows into the warehouse.
 
-Each table takes one Spark job that cleans, resolves keys, compares with the stored rows, counts, and
-writes both changes and rejects.
+Each table takes one Spark job that cleans, resolves keys, compares with the stored rows, counts,
+and writes both changes and rejects.
 """
 
 import logging
@@ -20,12 +20,12 @@ from starforge.operators import merge
 from starforge.operators.dedup import DEDUP, latest_per_key, reject_taken_values
 from starforge.operators.history import merge_snapshot, versions_from_states
 from starforge.operators.joins import lookup
-from starforge.operators.validation import RULE, failed, passed
+from starforge.operators.validation import RULE, VERDICT, failed, passed
 from starforge.plans.metrics import LOAD, TRANSFORM, Metric, metrics_frame
 from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
-from starforge.runtime.scratch import materialize
+from starforge.runtime.scratch import land, materialize
 from starforge.sources.tables import POLLED_AT
 from starforge.warehouse import schema
 from starforge.warehouse.fixed import fixed_members
@@ -115,7 +115,8 @@ class Loader:
         """Type 2 from a snapshot: close and open versions of the products that changed."""
         stored = self.stored_like(DIM_PRODUCT, screened.select("product_id"))
         changes = merge_snapshot(screened, stored, "product_id", "product_key", _TRACKED, run_date)
-        self._store(DIM_PRODUCT, self._numbered(DIM_PRODUCT, changes), side_effects="NOT is_current")
+        closed_versions = "NOT is_current"
+        self._store(DIM_PRODUCT, self._numbered(DIM_PRODUCT, changes), closed_versions)
 
     def rebuild_versions(self, screened_states: DataFrame) -> None:
         """Type 2 from history: make the stored versions of these products match all their states.
@@ -130,7 +131,8 @@ class Loader:
         changes = merge.synchronize(
             versions, stored, DIM_PRODUCT.key, _values(DIM_PRODUCT), [DIM_PRODUCT.surrogate]
         )
-        self._store(DIM_PRODUCT, _with_rejects(self._numbered(DIM_PRODUCT, changes), screened_states))
+        numbered = self._numbered(DIM_PRODUCT, changes)
+        self._store(DIM_PRODUCT, _with_rejects(numbered, screened_states))
 
     def repoint_facts(self) -> list[Table]:
         """After `rebuild_versions`, move stored facts to the version that now covers their day.
@@ -161,6 +163,7 @@ class Loader:
         """Resolve a fact's keys and store the rows that are new or differ."""
         resolved = resolve_keys(table, screened, self._members)
         if "last_day" in resolved.columns:
+            # Spans of unchanged stock become days only now, which keeps the joins small.
             resolved = each_day(resolved)
         if table.unique:
             holders = self.stored_like(table, screened.select(table.unique))
@@ -169,7 +172,9 @@ class Loader:
 
     def upsert_latest(self, table: Table, screened_states: DataFrame) -> None:
         """Store each key's latest loadable state, unless a later one is stored already."""
-        resolved = resolve_keys(table, screened_states, self._members)
+        keyed = resolve_keys(table, screened_states, self._members)
+        naturals = [reference.natural for reference in table.references]
+        resolved = materialize(keyed.select(*dict.fromkeys([*table.columns, *naturals]), *VERDICT))
         latest = latest_per_key(passed(resolved).select(*table.columns), table.key, POLLED_AT)
         stored = self.stored_like(table, resolved.select(*table.key))
         changes = merge.upsert_newer(latest, stored, table.key, POLLED_AT)
@@ -191,18 +196,23 @@ class Loader:
         """At least the stored rows that match `keys` in its columns.
 
         An outer join would shuffle a large table whole, however small the batch. Filtering it by
-        the batch's keys first costs a scan and leaves little to shuffle.
+        the batch's keys first leaves little to shuffle. Files are sorted by key, so the range of
+        those keys also lets the scan skip most of each.
         """
         stored = self.run.read(table)
         if self.run.published.row_count(table) <= LARGE_TABLE_ROWS:
             return stored
-        return stored.join(materialize(keys.distinct()), keys.columns, "left_semi")
+        leading = keys.columns[0]
+        wanted = land(keys.distinct(), lowest=F.min(leading), highest=F.max(leading))
+        in_range = F.col(leading).between(wanted.figures["lowest"], wanted.figures["highest"])
+        return stored.where(in_range).join(wanted.rows, keys.columns, "left_semi")
 
     def write_logs(self, other_rejects: Sequence[DataFrame] = ()) -> None:
         """Append the run's rejects and metrics to the logs."""
         run = self.run
         rejects = [*run.rejects(), *other_rejects]
-        steps = [lambda: run.append(schema.TABLE_METRICS, metrics_frame(run.spark, self.metrics))]
+        metrics = metrics_frame(run.spark, run.run_id, self.metrics)
+        steps = [lambda: run.append(schema.TABLE_METRICS, metrics)]
         if rejects:
             steps.append(lambda: run.append(schema.REJECTED_ROWS, union_all(rejects)))
         together(run.spark, *steps)
@@ -236,8 +246,8 @@ class Loader:
             self.metrics.append(
                 Metric(TRANSFORM, step, clean + unclean, clean, unclean, duration_sec=seconds)
             )
-        stored = self.run.row_count(table)
-        metric = Metric(LOAD, table.name, clean, loaded, unresolved, inserted, updated, stored, seconds)
+        effect = (inserted, updated, self.run.row_count(table))
+        metric = Metric(LOAD, table.name, clean, loaded, unresolved, *effect, seconds)
         self.metrics.append(metric)
         log.info("Run %d: %s", self.run.run_id, metric)
 

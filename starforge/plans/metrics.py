@@ -38,9 +38,9 @@ class Metric:
         return round(self.rows_in / self.duration_sec, 2) if self.duration_sec else None
 
 
-def metrics_frame(spark: SparkSession, metrics: Iterable[Metric]) -> DataFrame:
+def metrics_frame(spark: SparkSession, run_id: int, metrics: Iterable[Metric]) -> DataFrame:
     """The metrics as rows of the metrics log."""
-    rows = [(*astuple(metric), metric.rows_per_sec) for metric in metrics]
+    rows = [(run_id, *astuple(metric), metric.rows_per_sec) for metric in metrics]
     return literal_rows(spark, rows, ddl(TABLE_METRICS.columns)).coalesce(1)
 
 

@@ -183,18 +183,17 @@ class Progress:
 
 def product_index(source: Source) -> DataFrame:
     """Each product's fingerprint and small columns. Texts are hashed before the shuffle."""
-    fingerprint = row_fingerprint(
-        "category_id", "seller_id", "current_price", "stock_quantity", "version", "name", "description"
-    )
+    fingerprint = row_fingerprint(*(name for name in PRODUCTS.fields if name != "tags"))
     states = source.states(PRODUCTS).withColumn("fingerprint", fingerprint)
     return latest_per_key(states.drop("name", "description", "version"), PRODUCTS.key, POLLED_AT)
 
 
 def backlog_by_table(source: Source, positions: Positions) -> DataFrame:
     """How many records wait above each id watermark."""
+    watermarks = {table: positions.watermark(table) for table in ID_TABLES}
     return union_all(
-        backlog(source.states(table), positions.watermark(table)).selectExpr(
+        backlog(source.states_above(table, watermark), watermark).selectExpr(
             f"'{table.name}' AS source_table", "*"
         )
-        for table in ID_TABLES
+        for table, watermark in watermarks.items()
     )

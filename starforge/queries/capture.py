@@ -52,6 +52,7 @@ DRAIN_BATCH_SIZE = 5000
 STOCK_READINGS = Table(
     "stock_readings",
     {
+        "run_id": "int",
         "product_id": "bigint",
         "snapshot_date": "date",
         "seller_id": "bigint",
@@ -310,5 +311,4 @@ def daily_snapshot_scan(
                 partial(run.append, STOCK_READINGS, readings),
                 partial(Loader(run).upsert_rows, PRODUCT_FINGERPRINTS, scan.changed.rows),
             )
-    readings = warehouse.read(STOCK_READINGS)
-    return readings.selectExpr("int(run_id) AS run_no", *STOCK_READINGS.columns)
+    return warehouse.read(STOCK_READINGS).withColumnRenamed("run_id", "run_no")

@@ -33,7 +33,7 @@ def keyed_upsert(spark: SparkSession, source_dir: str, since: datetime = PREVIOU
     with warehouse.start() as run:
         Loader(run).upsert_rows(STORED_ORDERS, batch)
     merge_action = f"""
-        CASE WHEN run_id = {run.run_id} THEN action
+        CASE WHEN run = {run.run_id} THEN action
              WHEN in_batch THEN '{UNCHANGED}'
              ELSE 'untouched' END AS merge_action
     """

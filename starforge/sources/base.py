@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ class Source(ABC):
     """The twelve source tables, each with its declared columns."""
 
     spark: SparkSession
+    keeps_history: ClassVar[bool]
 
     @abstractmethod
     def states(self, table: SourceTable) -> DataFrame:
@@ -38,6 +40,10 @@ class Source(ABC):
         """The latest state of each record."""
         return latest_per_key(self.states(table), table.key, POLLED_AT)
 
+    def fetch(self, table: SourceTable, ids: DataFrame) -> DataFrame:
+        """The latest state of the records that a one-column frame names."""
+        return latest_per_key(self.states_with(table, "id", land_keys(ids)), table.key, POLLED_AT)
+
     def states_above(self, table: SourceTable, watermark: int | None) -> DataFrame:
         """The states whose id exceeds the watermark, or all without one."""
         return above_watermark(self.states(table), watermark)

@@ -23,6 +23,8 @@ class MissingColumnsError(ValueError):
 class PolledSource(Source):
     """The tables `<folder>/<name>.parquet`, optionally as they stood at the moment `as_of`."""
 
+    keeps_history = True
+
     spark: SparkSession
     folder: str
     as_of: datetime | None = None

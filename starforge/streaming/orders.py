@@ -17,7 +17,7 @@ from starforge.plans.load import Loader
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
-from starforge.sources.base import Source, land_keys
+from starforge.sources.base import Source
 from starforge.sources.labels import OPEN_ORDER_STATUSES, ORDER_STATUSES, PAYMENT_STATUSES
 from starforge.sources.tables import ORDERS, PAYMENTS, POLLED_AT, TIMESTAMP
 from starforge.streaming.feed import Feed
@@ -155,12 +155,11 @@ def start_order_payment_match(
 
 
 def start_payment_quarantine(feed: Feed, warehouse: Warehouse, source: Source) -> StreamingQuery:
-    """Judge every payment state once, against the orders in `source`, and file it accordingly."""
+    """Screen every payment state once, against the orders in `source`, and file it accordingly."""
 
     def route(loader: Loader, payments: DataFrame) -> None:
         run = loader.run
-        orders = source.states_with(ORDERS, "id", land_keys(payments.select("order_id")))
-        headers = order_headers(latest_per_key(orders, ORDERS.key, POLLED_AT))
+        headers = order_headers(source.fetch(ORDERS, payments.select("order_id")))
         screened = materialize(clean_payments(payments, headers))
         rejects = failed(screened).withColumnsRenamed({RULE: "rule_name", REASON: "reason"})
         together(

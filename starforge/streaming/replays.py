@@ -9,7 +9,6 @@ from starforge.plans.backfill import backfill
 from starforge.plans.star import StoredStar
 from starforge.reports.ledger import fact_ledger
 from starforge.runtime.frames import union_all
-from starforge.runtime.parallel import together
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import (
     CART_ITEMS,
@@ -22,20 +21,17 @@ from starforge.sources.tables import (
 )
 from starforge.streaming import activity, orders, star
 from starforge.streaming.feed import replay
-from starforge.warehouse.schema import DIM_PRODUCT, DIMENSIONS
+from starforge.warehouse.schema import DIM_PRODUCT, DIMENSIONS, TRANSACTION_FACTS
 from starforge.warehouse.store import Warehouse
 
 
 def streaming_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the dimensions, stream in all transactions, and list the seven resulting facts."""
     source, warehouse = PolledSource(spark, source_dir), Warehouse.at_or_temporary(spark)
-    job, _ = together(
-        spark,
-        partial(star.FactStream, source, warehouse),
-        partial(backfill, source, warehouse, DIMENSIONS),
-    )
-    replay(source, star.STREAMED_TABLES, job.start)
-    return fact_ledger(StoredStar(warehouse.snapshot()), star.STREAMED_FACTS)
+    backfill(source, warehouse, DIMENSIONS)
+    job = partial(star.start_facts, warehouse=warehouse, source=source)
+    replay(source, star.STREAMED_TABLES, job)
+    return fact_ledger(StoredStar(warehouse.snapshot()), TRANSACTION_FACTS)
 
 
 def stream_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:

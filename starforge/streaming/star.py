@@ -1,5 +1,6 @@
 """Keeping the star schema itself current from streams: product versions and facts."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,12 @@ from starforge.operators.allocation import groups_fit_a_window
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, quarantine, screen
+from starforge.plans.extract import children_of
 from starforge.plans.load import Loader
 from starforge.runtime.frames import union_all
-from starforge.runtime.parallel import for_each, together
+from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
-from starforge.sources.base import Source
+from starforge.sources.base import Source, land_keys
 from starforge.sources.tables import (
     CART_ITEMS,
     ORDER_COUPONS,
@@ -39,7 +41,6 @@ from starforge.warehouse.store import Warehouse
 from starforge.warehouse.table import Table
 
 STREAMED_TABLES = (ORDERS, PAYMENTS, SHIPMENTS, RETURNS, REVIEWS, CART_ITEMS)
-STREAMED_FACTS = tuple(fact for fact in schema.FACTS if fact is not schema.FACT_INVENTORY_DAILY)
 
 PRODUCT_STATES = Table(
     "product_states",
@@ -62,12 +63,14 @@ def start_product_versions(feed: Feed, warehouse: Warehouse, tree: DataFrame) ->
 
     Valid states are logged, and each micro-batch rebuilds the versions of the products it touches
     from that log. So a late state can add, correct or remove past versions; stored facts follow.
+    Versions that the feed does not bear out are removed too, so it must hold the whole history.
     """
 
     def repair(loader: Loader, arrived: DataFrame) -> None:
         run = loader.run
         screened = catalog.clean_products(arrived, tree)
-        known = _among(run.read(PRODUCT_STATES), "product_id", arrived.select("id"))
+        touched = arrived.selectExpr("id AS product_id").distinct()
+        known = lookup(run.read(PRODUCT_STATES), touched, "product_id", "left_semi")
         together(
             run.spark,
             lambda: run.append(PRODUCT_STATES, passed(screened)),
@@ -80,105 +83,100 @@ def start_product_versions(feed: Feed, warehouse: Warehouse, tree: DataFrame) ->
     return start_stream(feed, warehouse, "product_versions", states, repair)
 
 
-class FactStream:
-    """Upserts seven facts from six streams, against dimensions that are already loaded.
+def start_facts(feed: Feed, warehouse: Warehouse, source: Source) -> StreamingQuery:
+    """Upsert seven facts from six streams, against the dimensions that the warehouse holds.
 
-    A fact row ends up reflecting the latest state under which its record loads. Order lines,
-    coupons and other looked-up records are the current ones of `source` when this is created.
+    A fact row ends up reflecting the latest state under which its record loads. Each micro-batch
+    fetches the lines, coupons and parents it needs from `source`, by key. One query carries all
+    streams, so that a micro-batch is one run and moves all facts at once.
     """
-
-    def __init__(self, source: Source, warehouse: Warehouse):
-        lookups = {
-            ORDERS: source.current(ORDERS).drop(*ORDERS.unused),
-            ORDER_ITEMS: source.current(ORDER_ITEMS),
-            ORDER_COUPONS: source.current(ORDER_COUPONS).drop("coupon"),
-            PRODUCTS: transactions.product_sellers(source.current(PRODUCTS)),
-        }
-        self._static = for_each(source.spark, lookups, lambda table: materialize(lookups[table]))
-        self._orders_are_small = groups_fit_a_window(self._static[ORDER_ITEMS], "order_id")
-        self._warehouse = warehouse
-
-    def start(self, feed: Feed) -> StreamingQuery:
-        """Start or resume. One query carries all streams, so each micro-batch is one run."""
-        arrivals = union_all(
-            feed.states(table).drop(*table.unused).select(F.struct("*").alias(table.name))
-            for table in STREAMED_TABLES
-        )
-        return start_stream(feed, self._warehouse, "facts", arrivals, self._load)
-
-    def _load(self, loader: Loader, arrivals: DataFrame) -> None:
-        arrived = {
-            table: arrivals.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
-            for table in STREAMED_TABLES
-        }
-        reviews = transactions.clean_reviews(arrived[REVIEWS])
-        cart_items = transactions.clean_cart_items(arrived[CART_ITEMS])
-        rejected_orders, *_ = together(
-            loader.run.spark,
-            partial(self._load_orders, loader, arrived[ORDERS]),
-            partial(self._load_follow_ups, loader, arrived),
-            partial(loader.upsert_latest, schema.FACT_REVIEW, reviews),
-            partial(loader.upsert_latest, schema.FACT_CART_ITEM, cart_items),
-        )
-        loader.write_logs([rejected_orders])
-
-    def _load_orders(self, loader: Loader, orders: DataFrame) -> DataFrame:
-        """Load the lines and coupons of arriving orders, and return the rejected order states.
-
-        No rule on a line depends on which state of its order it is paired with. So each order's
-        best state is chosen first, instead of pairing every state with every line.
-        """
-        headers = loader.with_parent_keys(transactions.order_headers(orders))
-        states = materialize(headers.withColumn("date_key", date_key("order_day")))
-        lines, coupons = (
-            _among(self._static[table], "order_id", states.select("order_id"))
-            for table in (ORDER_ITEMS, ORDER_COUPONS)
-        )
-
-        def best(rules: list[Rule]) -> DataFrame:
-            return latest_per_key(passed(screen(states, rules)), ["order_id"], "order_polled_at")
-
+    arrivals = union_all(
+        feed.states(table).drop(*table.unused).select(F.struct("*").alias(table.name))
+        for table in STREAMED_TABLES
+    )
+    return start_stream(feed, warehouse, "facts", arrivals, partial(_load_arrivals, source))
+
+
+def _load_arrivals(source: Source, loader: Loader, arrivals: DataFrame) -> None:
+    arrived = {
+        table: arrivals.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
+        for table in STREAMED_TABLES
+    }
+    reviews = transactions.clean_reviews(arrived[REVIEWS])
+    cart_items = transactions.clean_cart_items(arrived[CART_ITEMS])
+    rejected_orders, *_ = together(
+        source.spark,
+        partial(_load_orders, source, loader, arrived[ORDERS]),
+        partial(_load_follow_ups, source, loader, arrived),
+        partial(loader.upsert_latest, schema.FACT_REVIEW, reviews),
+        partial(loader.upsert_latest, schema.FACT_CART_ITEM, cart_items),
+    )
+    loader.write_logs([rejected_orders])
+
+
+def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame:
+    """Load the lines and coupons of arriving orders, and return the rejected order states.
+
+    No rule on a line depends on which state of its order it is paired with. So each order's best
+    state is chosen first, instead of pairing every state with every line.
+    """
+    order_ids = land_keys(orders.select("id"))
+    headers = loader.with_parent_keys(transactions.order_headers(orders))
+    states, lines, coupons = together(
+        source.spark,
+        lambda: materialize(headers.withColumn("date_key", date_key("order_day"))),
+        lambda: materialize(children_of(source, ORDER_ITEMS, "order_id", order_ids)),
+        lambda: materialize(children_of(source, ORDER_COUPONS, "order_id", order_ids)),
+    )
+    # The children of an order without a loadable state are covered by that order's reject.
+    brought_in = "order_polled_at IS NOT NULL"
+
+    def best(rules: Sequence[Rule]) -> DataFrame:
+        return latest_per_key(passed(screen(states, rules)), ["order_id"], "order_polled_at")
+
+    def load_lines() -> None:
         sales = transactions.clean_sales(
             lines,
             best(_ORDER_RULES_FOR_LINES),
-            self._static[PRODUCTS],
+            _sellers(source, lines),
             transactions.order_discounts(coupons),
-            self._orders_are_small,
+            groups_fit_a_window(lines, "order_id"),
         )
+        loader.upsert_latest(schema.FACT_SALES, sales.where(brought_in))
+
+    def load_coupons() -> None:
         uses = transactions.clean_order_coupons(coupons, best(_ORDER_RULES_FOR_COUPONS))
-        # The children of an order without a loadable state are covered by that order's reject.
-        brought_in = "order_polled_at IS NOT NULL"
-        together(
-            loader.run.spark,
-            partial(loader.upsert_latest, schema.FACT_SALES, sales.where(brought_in)),
-            partial(loader.upsert_latest, schema.FACT_ORDER_COUPON, uses.where(brought_in)),
-        )
-        return quarantine(screen(states, _ORDER_RULES_FOR_LINES), ORDERS.name, "order_id")
-
-    def _load_follow_ups(self, loader: Loader, arrived: dict[SourceTable, DataFrame]) -> None:
-        """Load payments, parcels and returns against the current state of their orders."""
-        static = self._static
-        payments, shipments, returns = arrived[PAYMENTS], arrived[SHIPMENTS], arrived[RETURNS]
-        lines = materialize(_among(static[ORDER_ITEMS], "id", returns.select("order_item_id")))
-        order_ids = union_all(rows.select("order_id") for rows in (payments, shipments, lines))
-        orders = transactions.order_headers(_among(static[ORDERS], "id", order_ids))
-        headers = materialize(loader.with_parent_keys(orders))
-
-        def load_parcels() -> None:
-            parcels = transactions.clean_shipments(shipments, headers)
-            loader.add_carriers(transactions.discover_carriers(parcels))
-            loader.upsert_latest(schema.FACT_SHIPMENT, parcels)
-
-        attempts = transactions.clean_payments(payments, headers)
-        requests = transactions.clean_returns(returns, lines, headers, static[PRODUCTS])
-        together(
-            loader.run.spark,
-            load_parcels,
-            partial(loader.upsert_latest, schema.FACT_PAYMENT, attempts),
-            partial(loader.upsert_latest, schema.FACT_RETURN, requests),
-        )
+        loader.upsert_latest(schema.FACT_ORDER_COUPON, uses.where(brought_in))
+
+    together(source.spark, load_lines, load_coupons)
+    return quarantine(screen(states, _ORDER_RULES_FOR_LINES), ORDERS.name, "order_id")
+
+
+def _load_follow_ups(
+    source: Source, loader: Loader, arrived: Mapping[SourceTable, DataFrame]
+) -> None:
+    """Load payments, parcels and returns against the current state of their orders."""
+    payments, shipments, returns = arrived[PAYMENTS], arrived[SHIPMENTS], arrived[RETURNS]
+    lines = materialize(source.fetch(ORDER_ITEMS, returns.select("order_item_id")))
+    order_ids = union_all(rows.select("order_id") for rows in (payments, shipments, lines))
+    orders = transactions.order_headers(source.fetch(ORDERS, order_ids))
+    headers = materialize(loader.with_parent_keys(orders))
+
+    def load_payments() -> None:
+        loader.upsert_latest(schema.FACT_PAYMENT, transactions.clean_payments(payments, headers))
+
+    def load_parcels() -> None:
+        parcels = transactions.clean_shipments(shipments, headers)
+        loader.add_carriers(transactions.discover_carriers(parcels))
+        loader.upsert_latest(schema.FACT_SHIPMENT, parcels)
+
+    def load_returns() -> None:
+        requests = transactions.clean_returns(returns, lines, headers, _sellers(source, lines))
+        loader.upsert_latest(schema.FACT_RETURN, requests)
+
+    together(source.spark, load_payments, load_parcels, load_returns)
 
 
-def _among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
-    """Cut a large table down to a micro-batch's keys before anything shuffles it."""
-    return lookup(rows, keys.toDF(column).distinct(), column, "left_semi")
+def _sellers(source: Source, lines: DataFrame) -> DataFrame:
+    products = source.fetch(PRODUCTS, lines.select("product_id"))
+    return materialize(transactions.product_sellers(products))

@@ -356,17 +356,25 @@ FACTS = (
     FACT_INVENTORY_DAILY,
     FACT_CART_ITEM,
 )
+TRANSACTION_FACTS = tuple(fact for fact in FACTS if fact is not FACT_INVENTORY_DAILY)
 STAR_TABLES = (*DIMENSIONS, BRIDGE_PRODUCT_TAG, *FACTS)
 LOADED_TABLES = tuple(table for table in STAR_TABLES if table not in FIXED_DIMENSIONS)
 
 REJECTED_ROWS = Table(
     "rejected_rows",
-    {"source_table": "string", "source_id": "string", "rule_name": "string", "reason": "string"},
+    {
+        "run_id": "bigint",
+        "source_table": "string",
+        "source_id": "string",
+        "rule_name": "string",
+        "reason": "string",
+    },
 )
 
 TABLE_METRICS = Table(
     "table_metrics",
     {
+        "run_id": "bigint",
         "stage": "string",
         "table_name": "string",
         "rows_in": "bigint",
@@ -382,9 +390,17 @@ TABLE_METRICS = Table(
 
 BACKLOG_MANIFEST = Table(
     "backlog_manifest",
-    {"source_table": "string", "watermark": "bigint", "pending_rows": "bigint", "max_id": "bigint"},
+    {
+        "run_id": "bigint",
+        "source_table": "string",
+        "watermark": "bigint",
+        "pending_rows": "bigint",
+        "max_id": "bigint",
+    },
 )
 
 PRODUCT_FINGERPRINTS = Table(
     "product_fingerprints", {"id": "bigint", "fingerprint": "bigint"}, key=("id",)
 )
+
+CONTROL_TABLES = (REJECTED_ROWS, TABLE_METRICS, BACKLOG_MANIFEST, PRODUCT_FINGERPRINTS)

@@ -1,6 +1,6 @@
 """Warehouse tables as plain Parquet, written by runs that publish whole or not at all.
 
-A run writes only what it changes, to `<table>/run_id=<id>/action=<inserted|updated|...>/`, and never
+A run writes only what it changes, to `<table>/run=<id>/action=<inserted|updated|...>/`, and never
 touches older files. Its manifest lists the folders of every table and the job's read positions.
 Readers follow the manifest of the last successful run, so data and positions move together.
 """
@@ -61,9 +61,9 @@ class Snapshot:
         return sum(part.inserted - part.deleted for part in self.parts.get(table.name, ()))
 
     def read(self, table: Table) -> DataFrame:
-        """The table's rows. Those of a log also carry the `run_id` that wrote them."""
+        """The table's rows."""
         rows = self._standing(table, self.parts.get(table.name, ()), (INSERTED, UPDATED))
-        return rows.drop("action", "run_id") if table.key else rows.drop("action")
+        return rows.drop("run", "action")
 
     def changed_since(self, table: Table, run_id: int) -> bool:
         """Whether a later run than `run_id` wrote to the table."""
@@ -74,7 +74,7 @@ class Snapshot:
         return all(part.run_id > run_id for part in self.parts.get(table.name, ()))
 
     def changes(self, table: Table, after_run: int) -> DataFrame:
-        """The last change to each key since run `after_run`, with its `run_id` and `action`."""
+        """The last change to each key since run `after_run`, with its `run` and `action`."""
         parts = [part for part in self.parts.get(table.name, ()) if part.run_id > after_run]
         return self._standing(table, parts, _STORED_ACTIONS)
 
@@ -89,21 +89,21 @@ class Snapshot:
         if not replacing:
             return rows
         later = self._scan(table, replacing).selectExpr(
-            *(f"{name} AS _later_{name}" for name in (*table.key, "run_id"))
+            *(f"{name} AS _later_{name}" for name in (*table.key, "run"))
         )
         same_key = " AND ".join(f"{name} = _later_{name}" for name in table.key)
-        return rows.join(later, F.expr(f"{same_key} AND run_id < _later_run_id"), "left_anti")
+        return rows.join(later, F.expr(f"{same_key} AND run < _later_run"), "left_anti")
 
     def _folders(self, table: Table, parts: Sequence[Part], actions: Sequence[str]) -> tuple:
         return tuple(
-            f"{self.location}/{table.name}/run_id={part.run_id}/action={action}"
+            f"{self.location}/{table.name}/run={part.run_id}/action={action}"
             for part in parts
             for action in actions
             if getattr(part, action)
         )
 
     def _list_files(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        columns = {**table.columns, "run_id": "bigint", "action": "string"}
+        columns = {**table.columns, "run": "bigint", "action": "string"}
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
@@ -176,7 +176,9 @@ class Run(Snapshot):
         return counts
 
     def append(self, table: Table, rows: DataFrame) -> dict[str, int]:
-        """Add rows that are known to be new."""
+        """Add rows that are known to be new. A `run_id` that they lack is this run's."""
+        if "run_id" in table.columns and "run_id" not in rows.columns:
+            rows = rows.withColumn("run_id", F.lit(self.run_id))
         return self.write(table, rows.withColumn(ACTION, F.lit(INSERTED)))
 
     def replace(self, table: Table, rows: DataFrame) -> dict[str, int]:
@@ -210,10 +212,8 @@ class Run(Snapshot):
 
     def publish(self) -> None:
         """Make all of the run's tables and its state visible at once."""
-        manifest = {
-            "tables": {name: [asdict(part) for part in parts] for name, parts in self.parts.items()},
-            "state": self.state,
-        }
+        tables = {name: list(map(asdict, parts)) for name, parts in self.parts.items()}
+        manifest = {"tables": tables, "state": self.state}
         self._warehouse.manifests.write(f"{self.run_id}.json", json.dumps(manifest))
         if not self._warehouse.runs.finish(self.run_id, SUCCESS):
             raise RunSupersededError(f"run {self.run_id} was marked failed by a later start")
@@ -223,7 +223,7 @@ class Run(Snapshot):
         self._heartbeat.set()
 
     def _own_folder(self, table: Table) -> str:
-        return f"{self.location}/{table.name}/run_id={self.run_id}"
+        return f"{self.location}/{table.name}/run={self.run_id}"
 
     def _record(self, table: Table, counts: Mapping[str, int]) -> None:
         if any(counts[action] for action in _STORED_ACTIONS):
@@ -271,15 +271,11 @@ class Warehouse:
         return self.snapshot().read(table)
 
     def compact(self, tables: Iterable[Table], min_parts: int = 2) -> list[Table]:
-        """Rewrite keyed tables that are spread over many runs, so that reads need no join again.
+        """Rewrite the tables that are spread over many runs, so that reads need no join again.
 
         The old folders stay, because readers may still be using them.
         """
         with self.start() as run:
-            scattered = [
-                table
-                for table in tables
-                if table.key and len(run.parts.get(table.name, ())) >= min_parts
-            ]
+            scattered = [each for each in tables if len(run.parts.get(each.name, ())) >= min_parts]
             for_each(self.spark, scattered, lambda table: run.replace(table, run.read(table)))
         return scattered

@@ -51,7 +51,7 @@ class _Dice(Random):
 
     def label(self, members: tuple[str, ...]) -> str | None:
         label = self.choice(members)
-        return self.mostly(self.mostly(label, f"　{label.upper()}\x1f"), None, "In Transit")
+        return self.mostly(self.mostly(label, f"\u3000{label.upper()}\x1f"), None, "In Transit")
 
 
 def _values(table: tables.SourceTable, dice: _Dice) -> dict:
@@ -93,7 +93,7 @@ def _values(table: tables.SourceTable, dice: _Dice) -> dict:
                 "order_id": dice.reference(90),
                 "product_id": dice.reference(25),
                 ("quantity", "unit_price", "subtotal"): dice.mostly(
-                    (quantity, price, quantity * price), (None, price, price), (1, 1, None), (3, 1, 1)
+                    (quantity, price, quantity * price), (None, 1, 1), (1, 1, None), (3, 1, 1)
                 ),
             }
         case tables.ORDER_COUPONS:

@@ -1,7 +1,7 @@
 """A warehouse of dictionaries under natural keys, to hold whole runs against.
 
-Cleaning verdicts come from the plain SQL over everything a run can see. The model adds what SQL does
-not state: which records a run reads, and what it remembers from one run to the next.
+Cleaning verdicts come from the plain SQL over everything a run can see. The model adds what SQL
+does not state: which records a run reads, and what it remembers from one run to the next.
 """
 
 from collections import defaultdict
@@ -105,7 +105,8 @@ class WarehouseModel:
 
     def _selection(self, view: Shop, run_date: date) -> dict[str, tuple]:
         """Per cleaning step, the columns and values that pick its batch; no entry means all."""
-        carts, watermark, previous = view.current(tables.CART_ITEMS), self._cart_time, self._previous
+        watermark, previous = self._cart_time, self._previous
+        carts = view.current(tables.CART_ITEMS)
         times = [watermark, *(row["added_at"] for row in carts)]
         self._cart_time = max(filter(None, times), default=None)
         if previous is None:
@@ -189,7 +190,8 @@ class WarehouseModel:
             self.tables["dim_carrier"][row["carrier_name"]] = True
         if "product_id" in row:
             row["product_from"] = self._version_on(row["product_id"], row["date_key"])
-        members = [row[name] in self.tables[dim] for name, dim in _DIMENSION_OF.items() if name in row]
+        named = _DIMENSION_OF.keys() & row.keys()
+        members = [row[name] in self.tables[_DIMENSION_OF[name]] for name in named]
         if not all(members) or not row.get("product_from", True):
             return "orphan_key"
         days = [row[name] for name in row if name.endswith("date_key") and row[name]]

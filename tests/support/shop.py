@@ -20,7 +20,9 @@ _ARROW_TYPES = {
     "string": pa.string(),
     MONEY: _MONEY,
     TIMESTAMP: _MOMENT,
-    tables.PRODUCTS.fields["tags"]: pa.list_(pa.struct({"tag_id": pa.int64(), "name": pa.string()})),
+    tables.PRODUCTS.fields["tags"]: pa.list_(
+        pa.struct({"tag_id": pa.int64(), "name": pa.string()})
+    ),
     tables.ORDER_COUPONS.fields["coupon"]: pa.struct(
         {
             "code": pa.string(),

@@ -32,7 +32,7 @@ def test_tidy_knows_exactly_the_unicode_white_space(spark):
 
 
 def test_tidy_trims_collapses_and_fills(spark):
-    cases = {"  a \t b ": "a b", None: "", "a\xa0 b": "a b", " ": "", "a​b": "a​b"}
+    cases = {"  a \t b ": "a b", None: "", "a\xa0\u2003b": "a b", " ": "", "a\u200bb": "a\u200bb"}
     assert evaluate(spark, cases, "string", text.tidy("value")) == list(cases.values())
 
 
@@ -71,8 +71,8 @@ def test_labels_ignore_case_and_spacing_but_know_no_synonyms(spark):
         text.label_key("value", PAYMENT_METHODS),
     )
     assert found == [("Credit Card", 1), ("Wallet", 2), *[(None, None)] * 3]
-    in_transit = text.canonical_label("value", SHIPMENT_STATUSES)
-    assert evaluate(spark, ["in transit", "in_transit"], "string", in_transit) == [None, "In_Transit"]
+    status = text.canonical_label("value", SHIPMENT_STATUSES)
+    assert evaluate(spark, ["in transit", "in_transit"], "string", status) == [None, "In_Transit"]
 
 
 @pytest.mark.parametrize(
@@ -129,7 +129,7 @@ def test_date_keys_round_trip(spark):
 
 def test_durations_ignore_the_sessions_daylight_saving(spark):
     across_the_change = [[datetime(2026, 3, 8, 1), datetime(2026, 3, 8, 4, 0, 59, 999999)]]
-    lengths = [length("value[0]", "value[1]") for length in (dates.whole_minutes, dates.whole_seconds)]
+    lengths = [unit("value[0]", "value[1]") for unit in (dates.whole_minutes, dates.whole_seconds)]
     assert evaluate(spark, across_the_change, "array<timestamp_ntz>", *lengths) == [(180, 10859)]
 
 

@@ -107,7 +107,8 @@ def test_allocation(spark, method):
     for group, (amount, weights, shares) in enumerate(ALLOCATIONS):
         for weight, share in zip(weights, shares):
             expected.append((len(lines), share and Decimal(share)))
-            lines.append((len(lines), group, amount and Decimal(amount), weight and Decimal(weight)))
+            figures = [text and Decimal(text) for text in (amount, weight)]
+            lines.append((len(lines), group, *figures))
     columns = "id int, owner int, amount decimal(22,2), value decimal(12,2)"
     screened = screen(literal_rows(spark, lines, columns), [Rule("set", "value IS NULL", "unset")])
     allocated = method(Allocation("owner", "id", "amount", "value", "share"), screened)
@@ -203,7 +204,8 @@ def test_merge_actions_treat_null_as_a_value(spark):
 
     upserted = ["unchanged", "updated", "updated", "inserted"]
     assert actions(merge.upsert(batch, stored, ["id"], ["value"])) == upserted
-    assert actions(merge.insert_if_absent(batch, stored, ["id"])) == ["unchanged"] * 3 + ["inserted"]
+    only_added = actions(merge.insert_if_absent(batch, stored, ["id"]))
+    assert only_added == ["unchanged"] * 3 + ["inserted"]
     upserted.insert(3, "deleted")
     assert actions(merge.synchronize(batch, stored, ["id"], ["value"])) == upserted
 

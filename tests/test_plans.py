@@ -49,7 +49,8 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
             "spark.sql.shuffle.partitions": "32",
         }
     )
-    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS parent", "xxhash64(id) AS value")
+    a_third_alike = "IF(id % 3 = 0, 0, id) AS parent"
+    rows = spark.range(300_000).selectExpr(a_third_alike, "xxhash64(id) AS value")
     parents = spark.range(1000).groupBy(F.expr("id % 500 AS parent")).count()
     totals = lookup(rows, parents, "parent").groupBy("parent").max("value", "count")
     totals.toArrow()
@@ -57,7 +58,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure):
 
 
 @pytest.mark.parametrize("fact", [schema.BRIDGE_PRODUCT_TAG, *schema.FACTS], ids=str)
-def test_facts_need_no_python_no_cross_join_and_no_forced_broadcast(spark, messy_dir, configure, fact):
+def test_facts_need_no_python_cross_join_or_forced_broadcast(spark, messy_dir, configure, fact):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(DerivedStar(PolledSource(spark, messy_dir)).screened(fact, "effective_from"))
     assert not re.search("Python|Cartesian|Broadcast", plan)

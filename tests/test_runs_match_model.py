@@ -34,6 +34,25 @@ def test_incremental_refresh(spark, messy_dir, shop):
     assert_rows(runs.incremental_refresh(spark, messy_dir), expected)
 
 
+def test_drift_from_a_full_load(spark, messy_dir, shop):
+    sql, facts = PlainSql(shop), [fact.name for fact in schema.TRANSACTION_FACTS]
+    full = [ledger_entry(fact, row) for fact in facts for row in sql.records(f"{fact}_load")]
+    stored, wanted = (
+        {entry[:2]: (*entry[2:4], entry[5]) for entry in ledger if entry[0] in facts}
+        for ledger in (WarehouseModel(shop, (MONTH_START, MONTH_END)).ledger(), full)
+    )
+    kinds = {(False, True): "missing", (True, False): "unsupported", (True, True): "stale"}
+    absent = (None, None, None)
+    expected = [
+        (*key, kinds[key in stored, key in wanted], *stored.get(key, absent))
+        + wanted.get(key, absent)
+        for key in stored | wanted
+        if stored.get(key) != wanted.get(key)
+    ]
+    assert {row[2] for row in expected} == set(kinds.values())
+    assert_rows(runs.warehouse_drift(spark, messy_dir), expected)
+
+
 def test_refreshing_an_empty_source(spark, empty_dir):
     assert runs.incremental_refresh(spark, empty_dir, ticks=(MONTH_START, MONTH_END)).isEmpty()
 

@@ -121,7 +121,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_leave_with_their_scope(
 
 def test_calendar(spark):
     days = calendar(spark)
-    assert rows_of(days, "count(*)", "min(date_key)", "max(date_key)") == [(4018, 20200101, 20301231)]
+    extent = rows_of(days, "count(*)", "min(date_key)", "max(date_key)")
+    assert extent == [(4018, 20200101, 20301231)]
     leap_day = days.where("date_key = 20200229").drop("date_key", "full_date")
     assert rows_of(leap_day) == [(29, 2, "February", 1, 2020, "Saturday", True)]
     weekend = days.where("is_weekend").select("weekday_name").distinct()

@@ -46,7 +46,7 @@ def test_a_late_state_repairs_history_and_stored_facts_follow(spark, tmp_path, w
     assert rows_of(reviews) == [(1, BEGINNING), (2, earlier), (3, earlier)]
 
 
-def test_a_batch_replayed_after_a_crash_is_not_stored_twice(spark, tmp_path, warehouse, monkeypatch):
+def test_a_batch_replayed_after_a_crash_is_stored_once(spark, tmp_path, warehouse, monkeypatch):
     source = PolledSource(spark, Shop.with_one_of_each().write(tmp_path))
     apply_once = sink.apply_once
 
@@ -68,7 +68,8 @@ def test_a_batch_replayed_after_a_crash_is_not_stored_twice(spark, tmp_path, war
     quarantined = warehouse.read(orders.QUARANTINED_PAYMENTS)
     assert rows_of(quarantined, "rule_name", "reason") == [("type_cast", "the amount reads 'n/a'")]
     query_id = warehouse.snapshot().state["stream:payment_quarantine"].partition("/")[0]
-    assert query_id in Path(warehouse.location, "checkpoints/payment_quarantine/metadata").read_text()
+    checkpoint = Path(warehouse.location, "checkpoints", "payment_quarantine")
+    assert query_id in (checkpoint / "metadata").read_text()
 
 
 def test_a_running_job_moves_orders_and_ignores_older_states(spark, tmp_path, warehouse):
@@ -78,7 +79,8 @@ def test_a_running_job_moves_orders_and_ignores_older_states(spark, tmp_path, wa
     try:
         for number, (day, status) in enumerate(deliveries):
             staged = tmp_path / "staged"
-            Shop().add(tables.ORDERS, status=status, polled_at=march(day)).write(staged, str(number))
+            shop = Shop().add(tables.ORDERS, status=status, polled_at=march(day))
+            shop.write(staged, str(number))
             file = Path("shop_orders.parquet", f"{number}.parquet")
             (tmp_path / file).hardlink_to(staged / file)
             query.processAllAvailable()
