@@ -11,22 +11,28 @@ from starforge.runtime.files import Folder
 from starforge.runtime.frames import ddl
 from starforge.runtime.parallel import for_each
 from starforge.runtime.scratch import scratch_dir
+from starforge.runtime.session import shuffle_partitions
 from starforge.sources.base import Source
 from starforge.sources.tables import SourceTable
 
+# Below this, opening and committing a state store costs more than the rows it handles.
+_MIN_ROWS_PER_STATE_STORE = 25_000
+
 
 @dataclass(frozen=True)
 class Feed:
     """The folders `<folder>/<table>.parquet/`, into which a poller drops new files.
 
     A job on this feed looks for files every `interval`, such as '1 minute'. Without an interval it
-    works off what is there and stops.
+    works off what is there and stops. A job's first start fixes its number of `state_partitions`,
+    by default at the session's shuffle width.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def states(self, table: SourceTable) -> DataFrame:
         """The table's rows as they arrive, under its declared schema."""
@@ -50,16 +56,19 @@ def replay(
     spark = source.spark
     folder = Folder(spark, scratch_dir(spark, "replay"))
 
-    def deal(table: SourceTable) -> None:
+    def deal(table: SourceTable) -> int:
         turn = F.monotonically_increasing_id() % deliveries
-        writer = source.states(table).withColumn("delivery", turn).write.partitionBy("delivery")
-        writer.parquet(f"{folder.location}/waiting/{table.name}")
+        rows = source.states(table).withColumn("delivery", turn)
+        rows.write.partitionBy("delivery").parquet(f"{folder.location}/waiting/{table.name}")
         folder.make_folder(f"{table.name}.parquet")
+        return rows.count()
 
-    for_each(spark, tables, deal)
+    total_rows = sum(for_each(spark, tables, deal).values())
+    state_partitions = min(total_rows // _MIN_ROWS_PER_STATE_STORE + 1, shuffle_partitions(spark))
+    feed = Feed(spark, folder.location, state_partitions=state_partitions)
     for delivery in range(deliveries):
         for table in tables:
             waiting = f"waiting/{table.name}/delivery={delivery}"
             if folder.exists(waiting):
                 folder.move(waiting, f"{table.name}.parquet/delivery-{delivery}")
-        start(Feed(spark, folder.location)).awaitTermination()
+        start(feed).awaitTermination()

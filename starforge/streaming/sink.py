@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans.load import Loader
@@ -46,7 +46,7 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(sink)
     )
-    with _state_on_disk(feed.spark):
+    with _state_settings(feed):
         return writer.start()
 
 
@@ -79,16 +79,23 @@ def _next_turn(warehouse: Warehouse) -> Run:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(feed: Feed) -> Iterator[None]:
     """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen.
 
     A query copies the session's settings when it starts, so they can be put back right away.
     """
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+    conf = feed.spark.conf
+    wanted = {key: conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+    if feed.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
+    before = {key: conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)

@@ -11,7 +11,7 @@ from starforge.plans.backfill import backfill
 from starforge.plans.star import StoredStar
 from starforge.sources import tables
 from starforge.sources.polled import PolledSource
-from starforge.streaming import orders, sink
+from starforge.streaming import activity, orders, sink
 from starforge.streaming.feed import Feed
 from starforge.streaming.star import start_product_versions
 from starforge.warehouse.schema import DIM_PRODUCT, FACT_REVIEW
@@ -89,3 +89,13 @@ def test_a_running_job_moves_orders_and_ignores_older_states(spark, tmp_path, wa
     finally:
         query.stop()
     assert seen == [("Pending", True, 1), *[("Delivered", False, 1)] * 3]
+
+
+def test_state_is_on_disk_and_the_session_keeps_its_settings(spark, tmp_path, warehouse):
+    settings = spark.conf.getAll
+    feed = Feed(spark, Shop.with_one_of_each().write(tmp_path), state_partitions=2)
+    query = activity.start_shipment_milestones(feed, warehouse)
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 2 and "rocksdbPutCount" in state.customMetrics
+    assert spark.conf.getAll == settings
