@@ -14,6 +14,7 @@ from starforge.models import TRAINING_CUTOFF
 from starforge.operators.joins import lookup
 from starforge.operators.ordered import integer_slices, repeat_rows, totals_before
 from starforge.plans.star import open_star
+from starforge.runtime.parallel import together
 from starforge.runtime.scratch import land, materialize
 
 # An average taste counts as much as this many of a customer's own purchases.
@@ -24,7 +25,9 @@ _PRIOR_DAYS = 14
 _PACE_DAYS = 1000
 
 # Every product stands on its category's shelf and on the shelf of the whole shop.
-_SHELVES = "explode(array(array(category), array())) AS shelf"
+_CATEGORY_SHELF = "concat('shop/', category)"
+_SHOP_SHELF = "'shop'"
+_SPOT = ("shelf", "place")
 
 
 def product_recommendations(
@@ -54,43 +57,51 @@ def recommend(sales: DataFrame, cutoff: date, list_length: int) -> DataFrame:
     shares = products.rows.groupBy("category").agg(
         F.expr(f"sum(buyers) / {products.figures['purchases']} AS share")
     )
-    tastes = materialize(
-        lookup(bought, products.rows, "product_id")
-        .groupBy("user_id", "category")
-        .agg(F.expr("count(*) AS owned"))
-    )
-    score = f"pace / {_PACE_DAYS} * (1 + coalesce(owned, 0) / share / {_PRIOR_PURCHASES})"
-    fresh = _candidates(tastes, products.rows, list_length).join(
-        bought, ["user_id", "product_id"], "left_anti"
+    owned = lookup(bought, products.rows, "product_id").groupBy("user_id", "category").count()
+    tastes, shelved = together(
+        sales.sparkSession,
+        lambda: materialize(lookup(owned, shares, "category")),
+        lambda: materialize(_ranked_on_shelves(products.rows)),
     )
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")
     return (
-        lookup(lookup(fresh, tastes, ["user_id", "category"]), shares, "category")
-        .withColumn("score", F.expr(score))
+        _candidates(tastes, shelved, list_length)
+        .join(bought, ["user_id", "product_id"], "left_anti")
         .withColumn("list_rank", F.row_number().over(best_first))
         .where(f"list_rank <= {list_length}")
         .select("user_id", "list_rank", "product_id", "score")
     )
 
 
-def _candidates(tastes: DataFrame, products: DataFrame, list_length: int) -> DataFrame:
-    """The products that can reach a customer's list.
-
-    Someone who owns n products of a shelf finds enough others among its first n + `list_length`.
-    Products of categories they never bought from score by pace alone, as on the shop's shelf.
-    """
-    shelved = totals_before(
-        products.selectExpr("product_id", "category", "pace", _SHELVES),
+def _ranked_on_shelves(products: DataFrame) -> DataFrame:
+    """Each product's `place` by pace, from 0, in its category and in the whole shop."""
+    shelves = f"explode(array({_CATEGORY_SHELF}, {_SHOP_SHELF})) AS shelf"
+    return totals_before(
+        products.selectExpr("product_id", "category", "pace", shelves),
         group=["shelf"],
         order="product_id",
         slices=["-pace", *integer_slices("product_id")],
         totals={"place": "1"},
     )
-    depths = (
-        tastes.selectExpr("user_id", "owned", _SHELVES)
-        .groupBy("user_id", "shelf")
-        .agg(F.expr(f"sum(owned) + {list_length} AS depth"))
+
+
+def _candidates(tastes: DataFrame, shelved: DataFrame, list_length: int) -> DataFrame:
+    """The products that can reach a customer's list, with their scores.
+
+    Someone who owns n products of a shelf finds enough others among its first n + `list_length`.
+    Products of categories they never bought from score by pace alone, as on the shop's shelf.
+    """
+
+    def front_of(visits: DataFrame, shelf: str) -> DataFrame:
+        depths = visits.selectExpr("*", f"{shelf} AS shelf", f"count + {list_length} AS depth")
+        places = repeat_rows(depths, ["user_id", "shelf"], "depth", "place")
+        return lookup(places, shelved.withColumnRenamed("category", "filed_under"), _SPOT, "inner")
+
+    pace = f"pace / {_PACE_DAYS}"
+    familiar = front_of(tastes, _CATEGORY_SHELF).selectExpr(
+        "user_id", "product_id", f"{pace} * (1 + count / share / {_PRIOR_PURCHASES}) AS score"
     )
-    places = repeat_rows(depths, ["user_id", "shelf"], "depth", "place")
-    offered = lookup(places, shelved, ["shelf", "place"], "inner")
-    return offered.select("user_id", "product_id", "category", "pace").distinct()
+    whole_shop = front_of(tastes.groupBy("user_id").agg(F.expr("sum(count) AS count")), _SHOP_SHELF)
+    known = tastes.selectExpr("user_id", "category AS filed_under")
+    unfamiliar = lookup(whole_shop, known, known.columns, "left_anti")
+    return familiar.unionByName(unfamiliar.selectExpr("user_id", "product_id", f"{pace} AS score"))

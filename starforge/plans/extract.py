@@ -3,7 +3,7 @@
 Users, addresses and reviews are read once, when their id passes the watermark. Orders, payments,
 shipments and returns are also read again for as long as they are open, orders together with their
 lines and coupons. Carts follow a timestamp with a short look-back, and the catalog is compared by
-digest and fingerprint. A first run reads everything.
+digest and fingerprint. A first run reads everything, unless it is throttled.
 
 Rows are filtered before they are reduced to current states, so only the batch is shuffled.
 """
@@ -187,7 +187,7 @@ class Extraction:
         self._folder = folder or scratch_dir(source.spark, "batch")
         self._batch = Batch(dict(progress.state))
         self._positions = Positions(self._batch.state)
-        self._first_run = self._positions.is_first_run()
+        self._reads_everything = self._positions.is_first_run() and not settings.batch_size
 
     def select(self) -> Batch:
         """Land the new, open and changed records of every table."""
@@ -204,7 +204,7 @@ class Extraction:
     def select_with_parents(self) -> Batch:
         """Also fetch, by key, the records that the batch refers to but does not contain."""
         batch = self.select()
-        if self._first_run:
+        if self._reads_everything:
             return batch
         rows = {table: landed.rows for table, landed in batch.selected.items()}
         lines = self._fetch(ORDER_ITEMS, "order_item_id", rows[RETURNS])
@@ -230,7 +230,7 @@ class Extraction:
 
     def _orders_with_children(self) -> None:
         source, children = self._source, (ORDER_ITEMS, ORDER_COUPONS)
-        if self._first_run:
+        if self._reads_everything:
             everything = [partial(self._keep_all, table) for table in children]
             together(source.spark, partial(self._new_and_open, ORDERS), *everything)
             return

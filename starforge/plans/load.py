@@ -17,11 +17,11 @@ from starforge.cleaning.catalog import each_day
 from starforge.functions.dates import date_of_key
 from starforge.functions.text import ignoring_case_and_accents
 from starforge.operators import merge
-from starforge.operators.dedup import DEDUP, latest_per_key, reject_taken_values
+from starforge.operators.dedup import latest_per_key, reject_taken_values
 from starforge.operators.history import merge_snapshot, versions_from_states
 from starforge.operators.joins import lookup
-from starforge.operators.validation import RULE, VERDICT, failed, passed
-from starforge.plans.metrics import LOAD, TRANSFORM, Metric, metrics_frame
+from starforge.operators.validation import VERDICT, failed, passed
+from starforge.plans.metrics import Metric, metrics_frame, table_metrics, tallies
 from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
@@ -38,7 +38,6 @@ from starforge.warehouse.table import Reference, Table
 LARGE_TABLE_ROWS = 2_000_000
 
 _TRACKED = list(schema.TRACKED_PRODUCT_COLUMNS)
-_LOAD_RULES = (schema.ORPHAN_KEY, schema.DATE_NOT_IN_DIM, DEDUP)
 
 log = logging.getLogger(__name__)
 
@@ -74,7 +73,7 @@ class Loader:
 
     def load_facts(self, transform: Transform, facts: Iterable[Table]) -> None:
         """Load facts, or the bridge, side by side. Their dimensions must be loaded already."""
-        parents = self.keyed_parents(transform)
+        parents = Parents(transform, lambda rows: materialize(self.with_parent_keys(rows)))
 
         def load(table: Table) -> None:
             if transform.has_input(table):
@@ -84,12 +83,8 @@ class Loader:
 
         for_each(self.run.spark, facts, load)
 
-    def keyed_parents(self, transform: Transform) -> Parents:
-        """Orders and products with their surrogate keys, looked up once for all facts."""
-        return Parents(transform, lambda rows: materialize(self.with_parent_keys(rows)))
-
     def with_parent_keys(self, rows: DataFrame) -> DataFrame:
-        """Resolve the customer and place of orders, or the seller of products."""
+        """Resolve the customer and place of orders, or the seller of products, for all facts."""
         return attach_keys(rows, PARENT_REFERENCES, self._members)
 
     def seed(self, table: Table) -> None:
@@ -232,24 +227,13 @@ class Loader:
     def _store(self, table: Table, changes: DataFrame, side_effects: str = "false") -> None:
         """Write a change set. Rows that meet `side_effects` do not stand for an input row."""
         started = perf_counter()
-        at_load = f"{RULE} IN {_LOAD_RULES}" if table.origin else "false"
-        counts = self.run.write(table, changes, rejected_at_load=at_load, side_effects=side_effects)
+        counts = self.run.write(table, changes, **tallies(table, side_effects))
         self._measure(table, counts, perf_counter() - started)
 
     def _measure(self, table: Table, counts: Mapping[str, int], seconds: float) -> None:
-        inserted, updated = counts[merge.INSERTED], counts[merge.UPDATED]
-        loaded = inserted + updated + counts[merge.UNCHANGED] - counts["side_effects"]
-        unresolved = counts["rejected_at_load"]
-        clean, unclean = loaded + unresolved, counts[merge.REJECTED] - unresolved
-        if table.origin:
-            step = table.origin.step
-            self.metrics.append(
-                Metric(TRANSFORM, step, clean + unclean, clean, unclean, duration_sec=seconds)
-            )
-        effect = (inserted, updated, self.run.row_count(table))
-        metric = Metric(LOAD, table.name, clean, loaded, unresolved, *effect, seconds)
-        self.metrics.append(metric)
-        log.info("Run %d: %s", self.run.run_id, metric)
+        for metric in table_metrics(table, counts, self.run.row_count(table), seconds):
+            self.metrics.append(metric)
+            log.info("Run %d: %s", self.run.run_id, metric)
 
 
 def _values(table: Table) -> list[str]:

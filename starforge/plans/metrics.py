@@ -1,13 +1,17 @@
 """Row counts and timings per run, stage and table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.operators.dedup import DEDUP
+from starforge.operators.merge import INSERTED, REJECTED, UNCHANGED, UPDATED
+from starforge.operators.validation import RULE
 from starforge.runtime.frames import ddl, literal_rows
-from starforge.warehouse.schema import TABLE_METRICS
+from starforge.warehouse.schema import DATE_NOT_IN_DIM, ORPHAN_KEY, TABLE_METRICS
+from starforge.warehouse.table import Table
 
 EXTRACT = "Extract"
 TRANSFORM = "Transform"
@@ -38,6 +42,27 @@ class Metric:
         return round(self.rows_in / self.duration_sec, 2) if self.duration_sec else None
 
 
+def tallies(table: Table, side_effects: str) -> dict[str, str]:
+    """What a write has to count, besides its actions, for `table_metrics`."""
+    at_load = f"{RULE} IN ('{ORPHAN_KEY}', '{DATE_NOT_IN_DIM}', '{DEDUP}')"
+    return {"rejected_at_load": at_load if table.origin else "false", "side_effects": side_effects}
+
+
+def table_metrics(
+    table: Table, counts: Mapping[str, int], rows_stored: int, seconds: float
+) -> list[Metric]:
+    """Split the counts of one write into its Load and, if it cleaned rows, its Transform."""
+    inserted, updated, unresolved = counts[INSERTED], counts[UPDATED], counts["rejected_at_load"]
+    loaded = inserted + updated + counts[UNCHANGED] - counts["side_effects"]
+    clean, unclean = loaded + unresolved, counts[REJECTED] - unresolved
+    effect = (inserted, updated, rows_stored)
+    load = Metric(LOAD, table.name, clean, loaded, unresolved, *effect, seconds)
+    if not table.origin:
+        return [load]
+    step = table.origin.step
+    return [Metric(TRANSFORM, step, clean + unclean, clean, unclean, duration_sec=seconds), load]
+
+
 def metrics_frame(spark: SparkSession, run_id: int, metrics: Iterable[Metric]) -> DataFrame:
     """The metrics as rows of the metrics log."""
     rows = [(run_id, *astuple(metric), metric.rows_per_sec) for metric in metrics]

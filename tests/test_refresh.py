@@ -104,6 +104,17 @@ def test_a_capped_run_leaves_the_rest_of_the_backlog_to_the_next(spark, tmp_path
     assert (progress.state["wm:shop_orders"], batch.state["wm:shop_orders"]) == ("1", "5")
 
 
+def test_a_capped_first_run_fetches_the_parents_beyond_its_cap(spark, tmp_path, warehouse):
+    shop = Shop().add(tables.ORDERS).add(tables.ORDERS, id=2)
+    shop.add(tables.ORDER_ITEMS, order_id=2).add(tables.PAYMENTS, order_id=2)
+    source = PolledSource(spark, shop.write(tmp_path))
+    progress = Progress.of_warehouse(warehouse.snapshot())
+    extraction = Extraction(source, progress, date(2026, 3, 2), ExtractSettings(batch_size=1))
+    batch = extraction.select_with_parents()
+    assert [batch.selected[table].count for table in (tables.ORDERS, tables.ORDER_ITEMS)] == [1, 0]
+    assert rows_of(batch.parents(tables.ORDERS), "id") == [(1,), (2,)]
+
+
 def test_a_stored_carrier_keeps_its_spelling_and_key(spark, tmp_path, warehouse):
     folder = Shop().add(tables.ORDERS).add(tables.SHIPMENTS, carrier_name="ÖkoPost").write(tmp_path)
     before = rows_of(dim_carrier_load(spark, folder, warehouse.location))
