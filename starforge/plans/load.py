@@ -35,7 +35,7 @@ from starforge.warehouse.store import Run
 from starforge.warehouse.table import Reference, Table
 
 # Published tables above this size are cut down to the batch's keys before they are joined.
-LARGE_TABLE_ROWS = 2_000_000
+LARGE_TABLE_ROWS = 500_000
 
 _TRACKED = list(schema.TRACKED_PRODUCT_COLUMNS)
 

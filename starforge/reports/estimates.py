@@ -85,6 +85,7 @@ def approx_hot_products(
             F.expr("count(*) AS row_count"),
         )
     )
+    # Unlike a global aggregate, a constant group yields no row when there are no lines.
     merged = summaries.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(summary, {_TRACKED_ITEMS}) AS summary"),
         F.expr("sum(row_count) AS total_rows"),
