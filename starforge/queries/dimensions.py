@@ -76,7 +76,10 @@ def dim_product_merge(
     warehouse_dir: str | None = None,
     ticks: Sequence[Tick] = THREE_RUNS,
 ) -> DataFrame:
-    """Product versions from successive catalog snapshots, each under its own category tree."""
+    """Product versions from successive catalog snapshots, each under its own category tree.
+
+    Repeating the last tick changes nothing. A change dated before a stored version is an error.
+    """
     warehouse = Warehouse.at_or_temporary(spark, warehouse_dir)
     for as_of, run_date in ticks:
         catalog = CurrentTransform(PolledSource(spark, source_dir, as_of), run_date)

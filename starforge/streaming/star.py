@@ -89,6 +89,9 @@ def start_facts(feed: Feed, warehouse: Warehouse, source: Source) -> StreamingQu
     A fact row ends up reflecting the latest state under which its record loads. Each micro-batch
     fetches the lines, coupons and parents it needs from `source`, by key. One query carries all
     streams, so that a micro-batch is one run and moves all facts at once.
+
+    Shared transaction ids and reviewed lines are not rejected, since the winner would depend on the
+    order of arrival. The constraint audit reports them.
     """
     arrivals = union_all(
         feed.states(table).drop(*table.unused).select(F.struct("*").alias(table.name))

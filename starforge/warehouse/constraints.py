@@ -1,6 +1,6 @@
 """The star schema's constraints, checked before a run may publish."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starforge.operators.history import BEGINNING, FOREVER
 from starforge.operators.integrity import FOREIGN_KEY, NOT_NULL, UNIQUE, Check, count_violations
 from starforge.operators.merge import DELETED
+from starforge.runtime.frames import union_all
 from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, LOADED_TABLES, STAR_TABLES
 from starforge.warehouse.store import Run, Snapshot
 from starforge.warehouse.table import Table
@@ -19,61 +20,66 @@ class IntegrityError(RuntimeError):
 
 def audit(snapshot: Snapshot, tables: Sequence[Table] = STAR_TABLES) -> DataFrame:
     """The number of violations of every constraint, over all stored rows."""
-    rows = {table: snapshot.read(table) for table in tables}
-    return _violations(snapshot, rows, rows.get(DIM_PRODUCT))
+    counts = [_violations(snapshot, {table: snapshot.read(table) for table in tables}, _checks)]
+    if DIM_PRODUCT in tables:
+        counts.append(_broken_histories(snapshot.read(DIM_PRODUCT)))
+    return union_all(counts)
 
 
 def verify(run: Run) -> None:
     """Raise `IntegrityError` if the rows that a run loaded break a constraint.
 
-    Published rows were verified by their own run, and the merge matched new rows against them. They
-    are checked again only if this run deleted from a dimension that they refer to.
+    Published rows were verified by their own run, and the merge matched new rows against them. Only
+    their foreign keys are checked again, if this run deleted from a dimension they refer to.
     """
-    rows = {}
-    for table in LOADED_TABLES:
-        parents = (run.written(reference.dimension) for reference in table.references)
-        if any(part and part.deleted for part in parents):
-            rows[table] = run.read(table)
-        elif run.written(table):
-            rows[table] = run.changes(table, run.published.run_id).where(f"action != '{DELETED}'")
-    if not rows:
+    loaded = {
+        table: run.changes(table, run.published.run_id).where(f"action != '{DELETED}'")
+        for table in LOADED_TABLES
+        if run.written(table)
+    }
+    if not loaded:
         return
-    versions = rows.get(DIM_PRODUCT)
-    if versions is not None and run.published.row_count(DIM_PRODUCT):
-        versions = run.read(DIM_PRODUCT).join(versions, "product_id", "left_semi")
-    broken = _violations(run, rows, versions).where("violations > 0").collect()
-    if broken:
-        raise IntegrityError(
-            "; ".join(f"{row.check_kind} {row.target}: {row.violations}" for row in sorted(broken))
-        )
+    counts = [_violations(run, loaded, _checks)]
+    shrunk = {table for table in loaded if run.written(table).deleted}
+    if exposed := [table for table in LOADED_TABLES if shrunk & set(_parents(table).values())]:
+        counts.append(_violations(run, {each: run.read(each) for each in exposed}, _foreign_keys))
+    if DIM_PRODUCT in loaded:
+        versions = loaded[DIM_PRODUCT]
+        if run.published.row_count(DIM_PRODUCT):
+            versions = run.read(DIM_PRODUCT).join(versions, "product_id", "left_semi")
+        counts.append(_broken_histories(versions))
+    if broken := sorted(union_all(counts).where("violations > 0").collect()):
+        raise IntegrityError("; ".join(f"{kind} {name}: {count}" for kind, name, count in broken))
 
 
 def _violations(
-    snapshot: Snapshot, rows: dict[Table, DataFrame], versions: DataFrame | None
+    snapshot: Snapshot, rows: Mapping[Table, DataFrame], checks_of: Callable[[Table], list[Check]]
 ) -> DataFrame:
-    parents = {parent for table in rows for parent in _foreign_keys(table).values()}
-    counts = count_violations(
-        [check for table in rows for check in _checks(table)],
+    parents = {parent for table in rows for parent in _parents(table).values()}
+    return count_violations(
+        [check for table in rows for check in checks_of(table)],
         {table.name: frame for table, frame in rows.items()},
         {parent.name: snapshot.read(parent).select(parent.surrogate) for parent in parents},
     )
-    return counts if versions is None else counts.unionByName(_broken_histories(versions))
 
 
-def _foreign_keys(table: Table) -> dict[str, Table]:
+def _parents(table: Table) -> dict[str, Table]:
     dimensions = {reference.key: reference.dimension for reference in table.references}
     return dimensions | dict.fromkeys(table.dates, DIM_DATE)
 
 
+def _foreign_keys(table: Table) -> list[Check]:
+    parents = _parents(table).items()
+    return [Check(FOREIGN_KEY, table.name, (column,), parent.name) for column, parent in parents]
+
+
 def _checks(table: Table) -> list[Check]:
-    name = table.name
     unique = [table.key, *((column,) for column in (table.surrogate, table.unique) if column)]
     required = [column for column in table.columns if column not in table.optional]
-    foreign = _foreign_keys(table).items()
     return [
-        *(Check(UNIQUE, name, columns) for columns in unique),
-        *(Check(NOT_NULL, name, (column,)) for column in required),
-        *(Check(FOREIGN_KEY, name, (column,), parent.name) for column, parent in foreign),
+        *(Check(UNIQUE, table.name, columns) for columns in unique),
+        *(Check(NOT_NULL, table.name, (column,)) for column in required),
+        *_foreign_keys(table),
     ]
 
 

@@ -8,8 +8,11 @@ from starforge.warehouse.store import Warehouse
 from tests.support.messy import messy_shop
 from tests.support.shop import Shop
 
-# Tests run thousands of tiny jobs, which a quick compiler and a small young heap serve best.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn768m"
+# Thousands of tiny jobs generate a lot of code and of short-lived garbage.
+JVM_OPTIONS = (
+    "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xmn1g "
+    "-XX:+IgnoreUnrecognizedVMOptions"
+)
 
 
 @pytest.fixture(scope="session")

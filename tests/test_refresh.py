@@ -9,6 +9,7 @@ import pytest
 from starforge.__main__ import main
 from starforge.operators import allocation
 from starforge.operators.history import BEGINNING, FOREVER
+from starforge.operators.merge import ACTION, DELETED
 from starforge.plans import load
 from starforge.plans.backfill import backfill
 from starforge.plans.extract import Extraction, ExtractSettings
@@ -28,6 +29,8 @@ from tests.support.compare import PlainSql, assert_matches_sql, assert_rows, row
 from tests.support.model import WarehouseModel
 from tests.support.shop import Shop
 
+BRIDGE = schema.BRIDGE_PRODUCT_TAG
+
 
 def march(day: int, hour: int = 12) -> datetime:
     return datetime(2026, 3, day, hour)
@@ -55,7 +58,7 @@ def test_a_price_change_a_delivery_and_a_missed_cancellation(spark, tmp_path, wa
     assert rows_of(sale) == [("Delivered", BEGINNING)]
     stock = star.fact(schema.FACT_INVENTORY_DAILY, "date_key", "stock_quantity")
     assert rows_of(stock) == [(20260301, 1), (20260305, 4)]
-    assert star.fact(schema.BRIDGE_PRODUCT_TAG, "effective_from").count() == 2
+    assert star.fact(BRIDGE, "effective_from").count() == 2
     assert warehouse.read(schema.REJECTED_ROWS).isEmpty()
 
     ledger = rows_of(fact_ledger(star))
@@ -79,7 +82,7 @@ def test_plans_for_large_tables_and_huge_orders_give_the_same_warehouse(
 
 def test_backfill_rewrites_history_under_stored_facts_and_then_rests(spark, messy_dir, warehouse):
     source = PolledSource(spark, messy_dir)
-    wanted = [schema.BRIDGE_PRODUCT_TAG, schema.FACT_CART_ITEM]
+    wanted = [BRIDGE, schema.FACT_CART_ITEM]
     first = backfill(source.at(datetime(2026, 2, 1, 9)), warehouse, wanted)
     repaired = backfill(source, warehouse, wanted)
     assert_matches_sql(
@@ -136,7 +139,7 @@ def test_a_run_dated_before_the_open_version_fails(spark, tmp_path, warehouse):
 
 def test_broken_constraints_stop_a_run_from_publishing(spark, warehouse):
     version = (7, 1, *["text"] * 4, None, Decimal(1), date(2026, 1, 1), FOREVER, True)
-    written = {schema.DIM_PRODUCT: [version], schema.BRIDGE_PRODUCT_TAG: [(7, 99), (7, 99)]}
+    written = {schema.DIM_PRODUCT: [version], BRIDGE: [(7, 99), (7, 99)]}
     with pytest.raises(IntegrityError) as error, warehouse.start() as run:
         for table, rows in written.items():
             run.append(table, literal_rows(spark, rows, ddl(table.columns)))
@@ -150,6 +153,19 @@ def test_broken_constraints_stop_a_run_from_publishing(spark, warehouse):
     assert warehouse.snapshot().run_id == 0
 
 
+def test_a_version_cannot_be_deleted_from_under_a_stored_fact(spark, warehouse):
+    version = (7, 1, *["text"] * 5, Decimal(1), BEGINNING, FOREVER, True)
+    versions = literal_rows(spark, [version], ddl(schema.DIM_PRODUCT.columns))
+    with warehouse.start() as run:
+        run.append(schema.DIM_PRODUCT, versions)
+        for table, rows in {schema.DIM_TAG: [(1, 1, "")], BRIDGE: [(7, 1), (7, 1)]}.items():
+            run.append(table, literal_rows(spark, rows, ddl(table.columns)))
+    with pytest.raises(IntegrityError) as error, warehouse.start() as run:
+        run.write(schema.DIM_PRODUCT, versions.selectExpr("*", f"'{DELETED}' AS {ACTION}"))
+        verify(run)
+    assert str(error.value) == "foreign_key bridge_product_tag.product_key: 2"
+
+
 def test_export_replaces_its_copy_and_holds_no_password_hash(spark, tmp_path, warehouse):
     source = PolledSource(spark, Shop.with_one_of_each().write(tmp_path))
     for _ in range(2):
