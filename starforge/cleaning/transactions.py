@@ -19,6 +19,7 @@ from starforge.functions.text import (
 from starforge.operators.allocation import Allocation
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, screen
+from starforge.runtime.scratch import materialize
 from starforge.sources import labels
 from starforge.sources.tables import POLLED_AT
 
@@ -156,7 +157,7 @@ def clean_sales(
         rows = rows.join(headers, "order_id", "left").join(discounts, "order_id", "left")
         sales = _DISCOUNT_SHARES.by_window(_screen_lines(rows))
     else:
-        rows = lookup(rows, headers.join(discounts, "order_id", "left"), "order_id")
+        rows = lookup(rows, materialize(headers.join(discounts, "order_id", "left")), "order_id")
         sales = _DISCOUNT_SHARES.by_aggregates(_screen_lines(rows))
     return screen(sales, [_SHARE_FITS])
 

@@ -46,7 +46,7 @@ class Allocation:
 
     def by_aggregates(self, screened: DataFrame) -> DataFrame:
         """Allocate from partial sums, so that no task ever holds a group, however large."""
-        rows = materialize(self._in_cents(screened))
+        rows = materialize(self._in_cents(screened).repartition(self.key))
         parts = rows.where("_weight IS NOT NULL")
         totals = parts.groupBy(self.group).agg(F.expr("sum(_weight) AS _total"))
         settlements = (
