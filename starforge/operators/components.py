@@ -19,12 +19,18 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     a link shared by n nodes makes n - 1 edges.
     """
     lowest = links.groupBy("link").agg(F.expr("min(node) AS low"))
-    edges = _settled(lookup(links, lowest, "link", "inner").selectExpr("node AS high", "low"))
+    edges = lookup(links, lowest, "link", "inner").select("node", "low")
+    return nodes.join(lowest_reachable(edges), "node", "left").selectExpr(
+        "node", "coalesce(component, node) AS component"
+    )
+
+
+def lowest_reachable(pairs: DataFrame) -> DataFrame:
+    """For a two-column table of edges, each `node` that reaches a lower one, and its `component`."""
+    edges = _settled(pairs.toDF("a", "b").selectExpr("greatest(a, b) high", "least(a, b) low"))
     while not _only_stars(edges):
         edges = _settled(_small_star(_large_star(edges)))
-    return nodes.join(edges.withColumnRenamed("high", "node"), "node", "left").selectExpr(
-        "node", "coalesce(low, node) AS component"
-    )
+    return edges.toDF("node", "component")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
