@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.llm.blocks import ROW_BYTES
-from starforge.llm.corpus import eager, identified_texts, join_few
+from starforge.llm.corpus import eager, identified_texts, join_few, without_documents
 from starforge.llm.jaccard.census import count_shared
-from starforge.llm.jaccard.pigeonhole import build_index
+from starforge.llm.jaccard.pigeonhole import build_index, leading_lists
 from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.components import lowest_reachable
 from starforge.operators.joins import lookup
@@ -25,7 +25,7 @@ _SMALLER = "struct(other.size, other.doc_id) < struct(one.size, one.doc_id)"
 
 
 class JaccardJoin:
-    """The self-join of a corpus. Making one reads the corpus and builds its index.
+    """The self-join of a corpus. Making one reads the corpus and sets aside the texts that can link.
 
     A null text counts as empty, and a text without words is similar to nothing, not even to its
     copies. Null and repeated ids are settled by `corpus.one_row_per_id`. Other columns are ignored,
@@ -39,42 +39,43 @@ class JaccardJoin:
             texts.selectExpr("doc_id", "unhex(sha2(text, 256)) digest", "octet_length(text) bytes"),
             volume=F.expr(f"coalesce(sum(bytes + {ROW_BYTES}L), 0)"),
         )
-        counted = count_shared(texts, similarity, digests.figures["volume"])
-        self._documents = materialize(counted.join(digests.rows.drop("bytes"), "doc_id"))
-        linkable = self._documents.where(f"size > 0 AND 100 * shared >= {similarity.percent} * size")
-        self._sets = materialize(
-            linkable.groupBy("digest").agg(*(F.min(c).alias(c) for c in ("doc_id", "size", "shared")))
-        )
+        lowest = digests.rows.groupBy("digest").agg(F.expr("min(doc_id) AS set_id"))
+        self._copies = materialize(lookup(digests.rows, lowest, "digest").select("doc_id", "set_id"))
+        distinct = without_documents(texts, self._copies.where("doc_id != set_id"))
+        self._counted = materialize(count_shared(distinct, similarity, digests.figures["volume"]))
+        self._sets = self._counted.where(f"size > 0 AND 100 * shared >= {similarity.percent} * size")
         self._texts = materialize(join_few(texts, self._sets.select("doc_id"), ["doc_id"]))
-        self._index = build_index(self._texts, similarity)
 
     def members(self) -> DataFrame:
         """Per document: `n_shingles`, and the `representative_id` that stands for it in `pairs`."""
-        return self._per_document(self._sets.selectExpr("digest", "doc_id AS representative_id"))
+        return self._per_document(None, "representative_id")
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: `doc_id` above `other_id`, `n_common`, `n_union`.
 
         A group of n near copies has up to n * (n - 1) / 2 links. `components` does without them.
         """
-        probes, postings = self._described(self._no_labels())
+        index = build_index(_labelled(self._texts, None), self._similarity)
+        probes, postings = self._described(index.probes.rows, index.postings, None)
         return self._verified(lookup(probes, postings, "list", "inner").where(_SMALLER)).rows
 
     def components(self) -> DataFrame:
         """Per document: `n_shingles`, and as `component_id` the lowest id that links lead to.
 
-        Pairs within a component are never formed. A probe is first held against one pivot of its
-        list, which ties a group of near copies together in linear time. Then it is held against
-        one pivot of each other component on the list, until that merges nothing. Last come the
-        remaining members of those components, so that no link between two components is missed.
+        Pairs within a component are never formed. Each set is first held against one pivot of its
+        leading lists, which ties a group of near copies together in linear time. The full index
+        then only has to find links between components. Its probes are held against one pivot of
+        each other component on their lists until that merges nothing, and last against the other
+        members of those components, so that no link between two components is missed.
         """
-        labels = self._no_labels()
-        probes, postings = self._described(labels)
+        leading = materialize(leading_lists(_labelled(self._texts, None), self._similarity))
+        probes, postings = self._described(leading, leading, None)
         pivots = postings.groupBy("list").agg(F.expr("min(other) AS other"))
-        links = self._verified(lookup(probes, pivots, "list", "inner"))
-        while True:
-            labels = _merged(labels, links)
-            probes, postings = self._described(labels)
+        labels = _merged(None, self._verified(lookup(probes, pivots, "list", "inner")))
+
+        index = build_index(materialize(_labelled(self._texts, labels)), self._similarity)
+        while index.probes.count:
+            probes, postings = self._described(index.probes.rows, index.postings, labels)
             pivots = postings.groupBy("list", "other_label").agg(
                 F.expr("min(other) AS other"), F.expr("count(*) > 1 AS has_more")
             )
@@ -91,26 +92,23 @@ class JaccardJoin:
                 rest = lookup(waiting, postings, ["list", "other_label"], "inner").where(_SMALLER)
                 labels = _merged(labels, self._verified(rest))
                 break
-        return self._per_document(self._labelled(labels).selectExpr("digest", "label component_id"))
-
-    def _no_labels(self) -> DataFrame:
-        return self._sets.selectExpr("doc_id", "doc_id AS label").limit(0)
-
-    def _labelled(self, labels: DataFrame) -> DataFrame:
-        sets = self._sets.join(labels, "doc_id", "left")
-        return sets.withColumn("label", F.coalesce("label", "doc_id"))
+            labels = _merged(labels, links)
+        return self._per_document(labels, "component_id")
 
-    def _described(self, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _described(
+        self, probes: DataFrame, postings: DataFrame, labels: DataFrame | None
+    ) -> tuple[DataFrame, DataFrame]:
         """The probes with their set as `one`, and the postings with theirs as `other`.
 
         Sets order by the shingles that they alone have, so the least is the most typical.
         """
-        sets = self._labelled(labels).selectExpr(
+        sets = _labelled(self._sets, labels).selectExpr(
             "doc_id", "label", "struct(size - shared AS own, size, doc_id, shared) AS one"
         )
-        probes = self._index.probes.join(sets, "doc_id").select("list", "label", "one")
-        postings = self._index.postings.join(sets, "doc_id")
-        return probes, postings.selectExpr("list", "label AS other_label", "one AS other")
+        return (
+            probes.join(sets, "doc_id").select("list", "label", "one"),
+            postings.join(sets, "doc_id").selectExpr("list", "label other_label", "one other"),
+        )
 
     def _overlap_suffices(self) -> str:
         """Whether both sets have enough shared shingles to be similar at their sizes."""
@@ -130,11 +128,11 @@ class JaccardJoin:
         pairs = lookup(pairs, texts.toDF("other_id", "other_text"), "other_id", "inner")
         return land(pairs.mapInArrow(partial(_compare, similarity=self._similarity), _LINKS))
 
-    def _per_document(self, by_digest: DataFrame) -> DataFrame:
-        """Hand an id per text on to its copies; a document without one gets its own."""
-        name = by_digest.columns[-1]
-        return lookup(self._documents, by_digest, "digest").selectExpr(
-            "doc_id", "size AS n_shingles", f"coalesce({name}, doc_id) AS {name}"
+    def _per_document(self, labels: DataFrame | None, name: str) -> DataFrame:
+        """Hand each set's size and label on to all documents with its text."""
+        sets = _labelled(self._counted, labels).withColumnRenamed("doc_id", "set_id")
+        return lookup(self._copies, sets, "set_id").selectExpr(
+            "doc_id", "size AS n_shingles", f"IF(size = 0, doc_id, label) AS {name}"
         )
 
 
@@ -144,11 +142,18 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     return JaccardJoin(documents, similarity).components()
 
 
-def _merged(labels: DataFrame, links: Landed) -> DataFrame:
+def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add `label`: the lowest id that the links so far lead to."""
+    if labels is None:
+        return rows.withColumn("label", F.col("doc_id"))
+    return rows.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+
+
+def _merged(labels: DataFrame | None, links: Landed) -> DataFrame | None:
     if not links.count:
         return labels
-    edges = labels.union(links.rows.select("doc_id", "other_id"))
-    return lowest_reachable(edges).toDF("doc_id", "label")
+    edges = links.rows.select("doc_id", "other_id")
+    return lowest_reachable(edges if labels is None else edges.union(labels)).toDF("doc_id", "label")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,6 @@ partner's greatest distance finds every partner, and the steps can go where the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,58 +19,80 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.blocks import bounds_of, mix, positions_in, text_blocks
+from starforge.llm.corpus import join_few
 from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.joins import lookup
-from starforge.runtime.scratch import materialize
+from starforge.runtime.scratch import Landed, land, materialize
 
-_SIGNATURES = "doc_id long, spare int, segment int, deletion boolean, signature long"
+_SIGNATURES = "doc_id long, label long, spare int, segment int, deletion boolean, signature long"
 # The `spare` of a set in a band above its own, where it is indexed but does not search.
 _GUEST = -1
+# Two similar sets agree in about every second segment, so they rarely miss each other in this many.
+_LEADING_SEGMENTS = 16
 
 
 @dataclass(frozen=True)
 class Index:
     """Two tables of `doc_id` and `list`: who searches which inverted list, and who is on it.
 
-    Of two similar sets, the larger probes a list that has the other; at equal size, both do.
+    Of two similar sets with different labels, the larger probes a list that has the other. At
+    equal size, both do.
     """
 
-    probes: DataFrame
+    probes: Landed
     postings: DataFrame
 
 
+def leading_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id` and `list` for the subsets in the first few segments, which is where to look first."""
+    return _signatures(texts, similarity, leading=True).selectExpr("doc_id", "signature AS list")
+
+
 def build_index(texts: DataFrame, similarity: Similarity) -> Index:
-    """Index texts that have words, keeping only the lists that someone probes."""
-    sign = partial(_sign, similarity=similarity)
-    signatures = texts.select("doc_id", "text").mapInArrow(sign, _SIGNATURES)
-    lengths = signatures.groupBy("signature").agg(
-        F.expr("count_if(NOT deletion) AS subsets"), F.expr("count_if(deletion) AS deletions")
-    )
-    meeting = lengths.where("subsets > 0 AND subsets + deletions > 1")
-    entries = materialize(lookup(signatures, meeting, "signature", "inner"))
-    probes = materialize(_allocate(entries.where(f"spare != {_GUEST}")))
-    postings = entries.selectExpr("doc_id", "IF(deletion, ~signature, signature) AS list")
-    probed = probes.select("list").distinct()
-    return Index(probes, materialize(lookup(postings, probed, "list", "left_semi")))
+    """Index `doc_id`, `label` and `text`, where every text has words.
+
+    Sets with one label need not find each other, so a list costs a set only its other members.
+    """
+    signatures = _signatures(texts, similarity)
+    meets = F.expr("min(label) != max(label) AND NOT every(deletion) AS meets")
+    meeting = materialize(signatures.groupBy("signature").agg(meets).where("meets").drop("meets"))
+    entries = materialize(join_few(signatures, meeting, ["signature"]))
+    postings = entries.selectExpr("doc_id", "label", "IF(deletion, ~signature, signature) AS list")
+    probes = land(_allocate(_priced_lookups(entries.where(f"spare != {_GUEST}"), postings)))
+    probed = probes.rows.select("list").distinct()
+    return Index(probes, materialize(lookup(postings.drop("label"), probed, "list", "left_semi")))
+
+
+def _priced_lookups(entries: DataFrame, postings: DataFrame) -> DataFrame:
+    """The lists that each `step` on a segment would search, and what they `cost`.
+
+    Most sets have enough spare steps to pass over every segment in which they meet another.
+    """
+    pressed = entries.groupBy("doc_id", "spare").count().where("2 * count > spare")
+    searches = """inline(IF(deletion,
+        array(named_struct('step', 2, 'list', signature)),
+        array(named_struct('step', 1, 'list', signature),
+              named_struct('step', 2, 'list', ~signature))))"""
+    lookups = entries.join(pressed.select("doc_id"), "doc_id").selectExpr("*", searches)
+    lengths = postings.groupBy("list").agg(F.expr("count(*) AS length"))
+    known = postings.groupBy("list", "label").agg(F.expr("count(*) AS known"))
+    priced = lookup(lookup(lookups, lengths, "list", "inner"), known, ["list", "label"])
+    return priced.withColumn("cost", F.expr("length - coalesce(known, 0)")).where("cost > 0")
 
 
-def _allocate(entries: DataFrame) -> DataFrame:
-    """Choose each set's probes: all steps but the `spare` ones whose lists are longest.
+def _allocate(lookups: DataFrame) -> DataFrame:
+    """Choose each set's probes: all steps but the `spare` ones that cost most.
 
     A segment's second step needs its first. Where the second is the cheaper, both are priced at
     their mean and leave together. Segments that meet no other set cost nothing and have no rows.
     """
-    lookups = """IF(deletion,
-        array(named_struct('step', 2, 'list', signature, 'cost', subsets)),
-        array(named_struct('step', 1, 'list', signature, 'cost', subsets - 1),
-              named_struct('step', 2, 'list', ~signature, 'cost', deletions)))"""
     segments = (
-        entries.repartition("doc_id")
+        lookups.repartition("doc_id")
         .groupBy("doc_id", "spare", "segment")
         .agg(
-            F.expr("sum(IF(deletion, 0, subsets - 1)) AS first"),
-            F.expr("sum(IF(deletion, subsets, deletions)) AS second"),
-            F.expr(f"flatten(collect_list({lookups})) AS lookups"),
+            F.expr("sum(IF(step = 1, cost, 0)) AS first"),
+            F.expr("sum(IF(step = 2, cost, 0)) AS second"),
+            F.expr("collect_list(struct(step, list)) AS lookups"),
         )
     )
     price = "IF(taken = 1, least(2 * first, first + second), greatest(2 * second, first + second))"
@@ -81,54 +102,64 @@ def _allocate(entries: DataFrame) -> DataFrame:
         .withColumn("rank", F.row_number().over(dearest))
         .where("rank > spare")
         .selectExpr("doc_id", "taken", "inline(lookups)")
-        .where("step = taken AND cost > 0")
+        .where("step = taken")
         .select("doc_id", "list")
     )
 
 
-def _sign(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """Sign each set in the band of its own size and in those of larger partners.
+def _signatures(texts: DataFrame, similarity: Similarity, leading: bool = False) -> DataFrame:
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            subsets, filled, deletions = _sign_block(block, similarity)
+            if leading:
+                yield subsets.filter(filled & (subsets["segment"].to_numpy() < _LEADING_SEGMENTS))
+            else:
+                yield from (subsets, deletions)
+
+    return texts.select("doc_id", "label", "text").mapInArrow(sign, _SIGNATURES)
+
+
+def _sign_block(
+    block: pa.RecordBatch, similarity: Similarity
+) -> tuple[pa.RecordBatch, np.ndarray, pa.RecordBatch]:
+    """The signatures of subsets, which of those are not empty, and the signatures of deletions.
 
-    A band holds the sizes of one bit length.
+    A band holds the sizes of one bit length. A set is signed in the band of its own size and in
+    those of its larger partners.
     """
-    for block in text_blocks(batches):
-        sets = similarity.hashed_sets(block["text"])
-        placed = [
-            (doc_id, shingles, band)
-            for doc_id, shingles in zip(block["doc_id"].to_pylist(), sets)
-            for band in range(
-                len(shingles).bit_length(),
-                similarity.largest_partner(len(shingles)).bit_length() + 1,
-            )
-        ]
-        yield from _signatures(*zip(*placed), similarity)
-
-
-def _signatures(
-    ids: tuple[int, ...], sets: tuple[np.ndarray, ...], bands: tuple[int, ...], similarity: Similarity
-) -> Iterator[pa.RecordBatch]:
-    ids, bands, sizes = np.array(ids), np.array(bands), np.array([len(one) for one in sets])
+    sets = similarity.hashed_sets(block["text"])
+    placed = [
+        (row, size, band)
+        for row, size in enumerate(map(len, sets))
+        for band in range(size.bit_length(), similarity.largest_partner(size).bit_length() + 1)
+    ]
+    rows, sizes, bands = np.array(placed).T
     # One step in every segment is enough for the largest set of the band.
     widths = similarity.max_distance((1 << bands) - 1) + 1
     steps = similarity.max_distance(sizes) + 1
     spare = np.where(2 * sizes >= 1 << bands, 2 * widths - steps, _GUEST)
 
-    shingles, segments = np.concatenate(sets), positions_in(widths)
+    shingles, segments = np.concatenate([sets[row] for row in rows]), positions_in(widths)
     homes = (shingles % np.repeat(widths, sizes).view(np.uint64)).view(np.int64)
     cells = np.repeat(bounds_of(widths)[:-1], sizes) + homes
     # A subset's signature is a sum, so that deleting a shingle is a subtraction.
     subsets = mix((np.repeat(bands, widths) << 48 | segments).view(np.uint64))
     np.add.at(subsets, cells, shingles)
-    for deletion, counts, segment, signature in (
-        (False, widths, segments, subsets),
-        (True, sizes, homes, subsets[cells] - shingles),
-    ):
-        yield pa.record_batch(
+
+    def batch(counts, segment, signature, deletion: bool) -> pa.RecordBatch:
+        return pa.record_batch(
             {
-                "doc_id": np.repeat(ids, counts),
+                "doc_id": np.repeat(block["doc_id"].to_numpy()[rows], counts),
+                "label": np.repeat(block["label"].to_numpy()[rows], counts),
                 "spare": np.repeat(spare, counts).astype(np.int32),
                 "segment": segment.astype(np.int32),
                 "deletion": np.full(len(segment), deletion),
                 "signature": signature.view(np.int64),
             }
         )
+
+    return (
+        batch(widths, segments, subsets, deletion=False),
+        np.bincount(cells, minlength=len(subsets)) > 0,
+        batch(sizes, homes, subsets[cells] - shingles, deletion=True),
+    )
