@@ -56,6 +56,11 @@ def unpack(cells: pa.Array, dtype: np.typing.DTypeLike) -> tuple[np.ndarray, np.
     return values, (bounds - bounds[0]) // values.itemsize
 
 
+def bytes_of(cells: pa.Array) -> list[bytes]:
+    """Binary or string cells as Python bytes, several times faster than `to_pylist` makes them."""
+    return cells.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def byte_class(pattern: bytes) -> bytes:
     """A table for `bytes.translate` that gives 1 for the bytes that match a pattern, else 0."""
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
@@ -99,7 +104,7 @@ def _find_words(
     texts: pa.Array, word_bytes: bytes
 ) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """The lower-cased texts joined by spaces, its words' starts and ends, and words per text."""
-    raw = texts.cast(pa.large_binary()).to_pylist()
+    raw = bytes_of(texts)
     joined = b" ".join([b"", *raw, b" " * 8]).lower()
     inside = np.frombuffer(joined.translate(word_bytes), bool)
     starts, ends = (np.flatnonzero(inside[1:] != inside[:-1]) + 1).reshape(-1, 2).T

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from starforge.llm.blocks import byte_class, pack, text_blocks, unpack
+from starforge.llm.blocks import byte_class, bytes_of, pack, text_blocks, unpack
 from starforge.llm.corpus import text_or_empty
 from starforge.llm.merge_tree import TOKEN_ID, MergeTable
 
@@ -63,7 +63,7 @@ class ByteBpe:
         data, text_bounds = unpack(texts, np.uint8)
         cuts = _chunk_bounds(data, text_bounds)
         chunks = pack(data, cuts).dictionary_encode()
-        encoded = pa.array(self._encode_chunks(chunks.dictionary.to_pylist()), pa.large_binary())
+        encoded = pa.array(self._encode_chunks(bytes_of(chunks.dictionary)), pa.large_binary())
         ids, chunk_bounds = unpack(encoded.take(chunks.indices), TOKEN_ID)
         return ids, chunk_bounds[np.searchsorted(cuts, text_bounds)]
 
@@ -71,12 +71,14 @@ class ByteBpe:
         """The text of each stretch of ids. Unknown ids are skipped; broken UTF-8 gives U+FFFD."""
         tokens = self._tokens.take(np.minimum(ids, len(self._tokens) - 1))
         data, token_bounds = unpack(tokens, np.uint8)
-        texts = pack(data, token_bounds[bounds]).to_pylist()
+        texts = bytes_of(pack(data, token_bounds[bounds]))
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_CHUNKS:
-            self._known.clear()
+            # Common chunks turn up early, so the latest quarter is the one to forget.
+            while 4 * len(self._known) > 3 * _REMEMBERED_CHUNKS:
+                self._known.popitem()
         encoded = list(map(self._known.get, chunks))
         new = {at: self._words(chunks[at]) for at, ids in enumerate(encoded) if ids is None}
         ids_of = self._merges.encode({word for words in new.values() for word in words})

@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
-from starforge.llm.blocks import bounds_of, pack
+from starforge.llm.blocks import bounds_of, bytes_of, pack
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -69,7 +69,7 @@ class _Forest:
         for word in unfinished.tolist():
             self._finish(word)
         left = self._grid != _EMPTY
-        return pack(self._grid[left].astype(TOKEN_ID), bounds_of(left.sum(axis=1))).to_pylist()
+        return bytes_of(pack(self._grid[left].astype(TOKEN_ID), bounds_of(left.sum(axis=1))))
 
     def _leaves(self, at: np.ndarray) -> np.ndarray:
         pairs = self._symbols[at] << 32 | self._symbols[self._after[at]]
