@@ -1,6 +1,6 @@
 """Packing tokenized documents into training sequences by Karmarkar-Karp differencing.
 
-A document is cut only where it is longer than a sequence. The pieces are dealt by hash into pools
+A document is cut only if it is longer than a sequence. The pieces are dealt by hash into pools
 of a few thousand, whatever the size of the corpus, and each pool is packed on its own.
 """
 
@@ -22,6 +22,8 @@ from starforge.runtime.session import shuffle_partitions
 SEQUENCE_TOKENS = 1024
 # A window that fits with less than this share to spare is final.
 _SLACK = 1 / 256
+# The rest of a long document gives up one token in this many as a small piece that evens out windows.
+_FILLER_SHARE = 8
 
 # The tokens in a window, and the numbers of its pieces.
 Window = tuple[int, list[int]]
@@ -33,8 +35,9 @@ def cut_pieces(
     tokenizer: str | None = None,
     end_id: int = 0,
 ) -> DataFrame:
-    """Tokenize each document, append `end_id`, and cut after every `capacity` ids.
+    """Tokenize each document, append `end_id`, and cut it if it has more than `capacity` ids.
 
+    Such a document is cut after every `capacity` ids, and before the last eighth of what remains.
     Returns `doc_id`, `start` (the document's ids before the piece), `length`, `doc_tokens` and the
     packed `ids`. A null or empty text gives one piece that holds `end_id` alone. Null and repeated
     ids are settled by `corpus.one_row_per_id`; other columns are ignored.
@@ -45,15 +48,13 @@ def cut_pieces(
         for block in text_blocks(batches):
             ids, bounds = codec().encode(block["text"])
             tokens = np.diff(bounds) + 1
-            pieces = -(-tokens // capacity)
-            start, doc_tokens = positions_in(pieces) * capacity, np.repeat(tokens, pieces)
-            length = np.minimum(doc_tokens - start, capacity)
+            pieces, start, length = _cuts(tokens, capacity)
             yield pa.record_batch(
                 {
                     "doc_id": np.repeat(block["doc_id"].to_numpy(), pieces),
                     "start": start,
                     "length": length,
-                    "doc_tokens": doc_tokens,
+                    "doc_tokens": np.repeat(tokens, pieces),
                     "ids": pack(np.insert(ids, bounds[1:], end_id), bounds_of(length)),
                 }
             )
@@ -169,3 +170,12 @@ def difference(lengths: Sequence[int], pieces: Sequence[int], count: int) -> lis
         emptiest = windows[0][0] if len(windows) == count else 0
         heapq.heappush(queue, (emptiest - fullest, name, fullest, windows))
     return queue[0][-1]
+
+
+def _cuts(tokens: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each document's pieces, and the start and length of every piece."""
+    filler = np.where(tokens > capacity, tokens % capacity // _FILLER_SHARE, 0)
+    pieces = -(-tokens // capacity) + (filler > 0)
+    start = np.minimum(positions_in(pieces) * capacity, np.repeat(tokens - filler, pieces))
+    bounds = bounds_of(tokens)
+    return pieces, start, np.diff(np.repeat(bounds[:-1], pieces) + start, append=bounds[-1])
