@@ -16,8 +16,7 @@ from starforge.runtime.scratch import land, materialize
 
 FORECAST_START = date(2026, 3, 4)
 
-# Whole weeks of history for the weekday pattern and the shares, and for the shop's level.
-_HISTORY_DAYS = 182
+# The shop's level is its mean over this many days. Pattern and shares come from all history.
 _LEVEL_DAYS = 28
 # A day's weight in a product's share halves every four weeks.
 _DAILY_DECAY = 0.5 ** (1 / 28)
@@ -53,9 +52,10 @@ def forecast_units(daily: DataFrame, start: date, days: int) -> DataFrame:
 
 
 def _shop_units_by_age(history: DataFrame) -> list[int]:
-    """The whole shop's units on each of the last days, most recent first."""
-    totals = dict(history.where(f"age < {_HISTORY_DAYS}").groupBy("age").sum("units").collect())
-    return [totals.get(age, 0) for age in range(_HISTORY_DAYS)]
+    """The shop's units on each day of whole weeks, latest first. The calendar bounds the list."""
+    totals = dict(history.groupBy("age").sum("units").collect())
+    weeks = max([_LEVEL_DAYS, *totals]) // 7 + 1
+    return [totals.get(age, 0) for age in range(7 * weeks)]
 
 
 def _shop_forecast(shop_units: list[int], days: int) -> list[float]:
@@ -69,7 +69,7 @@ def _shares(history: DataFrame, shop_units: list[int]) -> DataFrame:
     """Each product's part of the shop's units, counted only since it has been on sale."""
     weighted = (units * _DAILY_DECAY**age for age, units in enumerate(shop_units))
     shop_since = f"array({', '.join(f'{units}D' for units in accumulate(weighted))})"
-    on_sale = f"least(greatest(max(age) + 1, {_LEVEL_DAYS}), {_HISTORY_DAYS})"
-    own = f"sum(IF(age < {_HISTORY_DAYS}, units * pow({_DAILY_DECAY}, age), 0))"
+    on_sale = f"greatest(max(age) + 1, {_LEVEL_DAYS})"
+    own = f"sum(units * pow({_DAILY_DECAY}, age))"
     share = f"coalesce(try_divide({own}, element_at({shop_since}, {on_sale})), 0)"
     return history.groupBy("product_id").agg(F.expr(f"{share} AS share"))

@@ -168,3 +168,11 @@ def test_forecast_repeats_a_weekly_pattern_whatever_happens_later(spark):
     )
     forecast = demand.forecast_units(daily, start, days=7).orderBy("full_date").collect()
     assert [row[2:] for row in forecast] == [(units, 500) for units in range(7)]
+
+
+def test_a_sale_of_any_age_counts_towards_the_forecast(spark):
+    sales = [(1, date(2026, 3, 3), 50), (2, date(2025, 7, 1), 50)]
+    daily = literal_rows(spark, sales, "product_id bigint, day date, units bigint")
+    forecast = demand.forecast_units(daily, date(2026, 3, 4), days=7)
+    (_, recent), (_, old) = rows_of(forecast.groupBy("product_id").sum("forecast_units"))
+    assert recent > old > 0
