@@ -1,47 +1,74 @@
 """Exact counts of the item pairs that share at least a given number of baskets.
 
-Pairing up whole baskets is quadratic in their size, so this avoids it where the threshold allows:
+Pairing up a basket is quadratic in its size, so only small baskets are paired whole. Large ones
+supply candidates where the threshold leaves no other way, and are then probed for the counts.
 
 * Items in too few baskets cannot be in a frequent pair and are dropped first.
-* A pair needs `min_baskets` shared baskets, so it is still discovered when each item sits out its
-  `min_baskets - 1` largest (prefix filtering; Chaudhuri et al., 2006). A few giant baskets thus
-  make no pairs at all; they are only probed to complete the counts of pairs found elsewhere.
-* What remains of a large basket is cut into tiles that different tasks work on.
+* A pair that shares no small basket shares `min_baskets` large ones. Two of those are left when each
+  item sets aside its `min_baskets - 2` largest (prefix filtering; Chaudhuri et al., 2006). Items
+  therefore meet under pairs of baskets, which few items have in common.
+* An item in so many large baskets that their pairs outnumber their items meets those items instead.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup
-from starforge.runtime.scratch import land, materialize
+from starforge.operators.ordered import totals_before
+from starforge.runtime.frames import union_all
+from starforge.runtime.scratch import materialize
 from starforge.runtime.session import shuffle_partitions
 
+_PAIR = ["item_a", "item_b"]
+
 
 def frequent_pairs(members: DataFrame, min_baskets: int, tile_items: int = 64) -> DataFrame:
     """Pairs `item_a < item_b` with their number of shared `baskets`, if at least `min_baskets`.
 
-    `members` holds distinct (`basket`, `item`) rows. `tile_items` changes the plan, not the result.
+    `members` holds distinct (`basket`, `item`) rows. A basket of more than `tile_items` is large;
+    that changes the plan, not the result.
     """
     frequent = members.groupBy("item").count().where(f"count >= {min_baskets}").drop("count")
-    members = lookup(members, frequent, "item", "inner")
-    sizes = members.groupBy("basket").agg(F.expr("count(*) AS size")).where("size > 1")
-    members = materialize(lookup(members, sizes, "basket", "inner"))
-
+    members = materialize(_with_size(lookup(members, frequent, "item", "inner"), "basket"))
     large = members.where(f"size > {tile_items}")
-    largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    sitting_out = land(
-        large.withColumn("place", F.row_number().over(largest_first))
-        .where(f"place < {min_baskets}")
-        .select("basket", "item")
+    found = [
+        _pairs(members.where(f"size <= {tile_items}"), tile_items).selectExpr(*_PAIR, "1 AS small"),
+        large_basket_candidates(large, min_baskets, tile_items),
+    ]
+    pairs = materialize(union_all(found).groupBy(*_PAIR).agg(F.expr("count(small) AS baskets")))
+    counted = pairs.unionByName(_shared_large_baskets(pairs, large, min_baskets)).groupBy(*_PAIR)
+    return counted.agg(F.expr("sum(baskets) AS baskets")).where(f"baskets >= {min_baskets}")
+
+
+def large_basket_candidates(large: DataFrame, min_baskets: int, tile_items: int) -> DataFrame:
+    """At least the pairs that share `min_baskets` of these baskets, each row with its `size`."""
+    slices = ["-size", "pmod(xxhash64(basket), 1024)"]
+    ranked = totals_before(large, ["item"], "basket", slices, {"larger": "1"})
+    prefix = materialize(ranked.where(f"larger >= {min_baskets - 2}"))
+    probed = f"larger >= {min_baskets - 1}"
+    is_cheaper = f"{min_baskets} > 1 AND count(*) * (count(*) - 1) / 2 <= sum(IF({probed}, size, 0))"
+    prefix = lookup(prefix, prefix.groupBy("item").agg(F.expr(f"{is_cheaper} AS keyed")), "item")
+
+    own_baskets = prefix.where("keyed").selectExpr("item AS basket", "basket AS item")
+    keys = _pairs(_with_size(own_baskets, "basket"), tile_items).selectExpr(
+        "struct(item_a, item_b) AS basket", "basket AS item"
     )
-    pairs = _pairs(members.join(sitting_out.rows, ["basket", "item"], "left_anti"), tile_items)
-    if sitting_out.count:
-        pairs = _add_skipped_baskets(materialize(pairs), sitting_out.rows, large)
-    return pairs.where(f"baskets >= {min_baskets}")
+    under_keys = _pairs(materialize(_with_size(materialize(keys), "basket")), tile_items)
+    others = large.selectExpr("basket", "item AS other")
+    direct = lookup(prefix.where(f"NOT keyed AND {probed}"), others, "basket", "inner")
+    return under_keys.select(*_PAIR).union(
+        direct.where("item != other").selectExpr("least(item, other)", "greatest(item, other)")
+    )
+
+
+def _with_size(rows: DataFrame, group: str) -> DataFrame:
+    """The rows of groups with more than one, each with its group's `size`."""
+    sizes = rows.groupBy(group).agg(F.expr("count(*) AS size")).where("size > 1")
+    return lookup(rows, sizes, group, "inner")
 
 
 def _pairs(members: DataFrame, tile_items: int) -> DataFrame:
-    """Count pairs tile by tile, a tile being two blocks of about `tile_items` from one basket."""
+    """Each basket's pairs, made tile by tile: two blocks of about `tile_items` to a task."""
     tile = ["basket", "block_a", "block_b"]
     width = shuffle_partitions(members.sparkSession)
     blocked = members.withColumn("blocks", F.expr(f"ceil(size / {tile_items})"))
@@ -54,28 +81,20 @@ def _pairs(members: DataFrame, tile_items: int) -> DataFrame:
             f"explode(sequence(0, blocks - 1)) AS block_{other}",
         ).repartition(width, *tile)
 
-    return (
-        side("a", "b")
-        .join(side("b", "a"), tile)
-        .where("item_a < item_b")
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("count(*) AS baskets"))
-    )
+    return side("a", "b").join(side("b", "a"), tile).where("item_a < item_b")
 
 
-def _add_skipped_baskets(pairs: DataFrame, sitting_out: DataFrame, large: DataFrame) -> DataFrame:
-    """Add to each pair the shared baskets that one or both of its items sat out."""
-    pair = ["item_a", "item_b"]
-    both_orders = "stack(2, item_a, item_b, item_b, item_a) AS (item, other)"
-    either_way = pairs.selectExpr(*pair, both_orders)
-    probes = lookup(either_way, sitting_out, "item", "inner").selectExpr(
-        *pair, "basket", "other AS item"
-    )
-    skipped = (
-        lookup(probes, large.select("basket", "item"), ["basket", "item"], "inner")
-        .groupBy(*pair)
-        .agg(F.expr("count(DISTINCT basket) AS skipped"))
+def _shared_large_baskets(pairs: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """A row for each large basket that a pair shares, found from the item that is in fewer."""
+    counts = large.groupBy("item").count()
+    for side in "ab":
+        pairs = lookup(pairs, counts.toDF(f"item_{side}", f"in_{side}"), f"item_{side}", "inner")
+    hopeful = pairs.where(f"baskets + least(in_a, in_b) >= {min_baskets}").selectExpr(
+        *_PAIR, "IF(in_a <= in_b, item_a, item_b) AS item"
     )
-    return pairs.join(skipped, pair, "left").selectExpr(
-        *pair, "baskets + coalesce(skipped, 0) AS baskets"
+    memberships = large.select("basket", "item")
+    probes = lookup(hopeful, memberships, "item", "inner").withColumn(
+        "item", F.expr("IF(item = item_a, item_b, item_a)")
     )
+    shared = lookup(probes, memberships, ["basket", "item"], "inner")
+    return shared.selectExpr(*_PAIR, "1L AS baskets")
