@@ -1,6 +1,9 @@
 """Tidying, recasing and labelling free text."""
 
+import re
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +21,8 @@ _ACRONYM = rf"[^{_LOWER}]{{0,3}}"
 _SINGLE_CASE = rf"\A(?!{_ACRONYM}\z)(?:[^{_LOWER}{_TITLE}]*+|[^{_UPPER}{_TITLE}]*+)\z"
 _CASED_RUN = rf"[{_UPPER}{_LOWER}{_TITLE}]+"
 
+_ACCENT = r"[\u0300-\u036F]"
+
 # Tidied text cannot contain this, and `initcap` starts a word after its space.
 _WORD_MARK = "\x1f "
 
@@ -45,8 +50,9 @@ def or_unknown(tidied: ColumnOrName) -> Column:
 
 
 def ignoring_case_and_accents(text: ColumnOrName) -> Column:
-    """The same text under a collation that groups and joins Éclair with ECLAIR."""
-    return F.collate(text, "UNICODE_CI_AI")
+    """A key that Éclair shares with ECLAIR. Any other difference, as from Æ to Ae, still counts."""
+    unmarked = F.regexp_replace(F.lower(text), _ACCENT, "")
+    return F.translate(unmarked, *_bare_letters())
 
 
 def label_key(text: ColumnOrName, labels: Sequence[str]) -> Column:
@@ -70,3 +76,14 @@ def canonical_label(text: str, labels: Sequence[str]) -> Column:
 def sql_text(value: str) -> str:
     """A Python string as a SQL string literal."""
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+@cache
+def _bare_letters() -> tuple[str, str]:
+    """The small letters that Unicode composes of another and accents, and those others."""
+    bare = {"\N{GREEK SMALL LETTER FINAL SIGMA}": "\N{GREEK SMALL LETTER SIGMA}"}
+    for letter in filter(str.islower, map(chr, range(0x2000))):
+        stripped = re.sub(_ACCENT, "", unicodedata.normalize("NFD", letter))
+        if len(stripped) == 1 and stripped != letter:
+            bare[letter] = stripped
+    return "".join(bare), "".join(bare.values())
