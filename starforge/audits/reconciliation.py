@@ -10,6 +10,7 @@ from starforge.functions.dates import month_key
 from starforge.functions.money import money_total
 from starforge.operators.validation import RULE
 from starforge.plans.star import DerivedStar, open_star
+from starforge.runtime.frames import union_all
 from starforge.sources.polled import PolledSource
 from starforge.warehouse.schema import FACT_ORDER_COUPON, FACT_PAYMENT, FACT_RETURN, FACT_SALES
 
@@ -64,23 +65,21 @@ def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFram
     lines = star.fact(
         FACT_SALES, "order_item_id", "order_id", "order_status", "subtotal", "allocated_discount"
     ).join(refunds, "order_item_id", "left")
-    owed = "sum(subtotal - allocated_discount) FILTER (WHERE order_status != 'Cancelled')"
-    billing = lines.groupBy("order_id").agg(
-        money_total(owed, "billed"), money_total("sum(refund)", "refunded")
-    )
     payments = star.fact(FACT_PAYMENT, "order_id", "payment_status", "amount")
-    paying = payments.groupBy("order_id").agg(
-        money_total("sum(amount) FILTER (WHERE payment_status = 'Success')", "paid"),
-        F.expr("count_if(payment_status = 'Success') AS paid_attempts"),
-    )
+    owed = "sum(subtotal - allocated_discount) FILTER (WHERE order_status != 'Cancelled')"
     verdict = """
         CASE WHEN billed = paid THEN 'settled'
              WHEN billed > paid THEN 'underpaid'
              ELSE 'overpaid' END AS verdict
     """
-    figures = ("billed", "paid", "paid_attempts", "refunded")
     return (
-        billing.join(paying, "order_id", "full")
-        .fillna(0)
-        .select("order_id", *figures, money_total("billed - paid", "balance"), F.expr(verdict))
+        union_all([lines, payments])
+        .groupBy("order_id")
+        .agg(
+            money_total(owed, "billed"),
+            money_total("sum(amount) FILTER (WHERE payment_status = 'Success')", "paid"),
+            F.expr("count_if(payment_status = 'Success') AS paid_attempts"),
+            money_total("sum(refund)", "refunded"),
+        )
+        .select("*", money_total("billed - paid", "balance"), F.expr(verdict))
     )

@@ -27,8 +27,6 @@ TRIGGERS = (MANUAL, CRON, STREAM)
 HEARTBEAT_SECONDS = 10
 DEFAULT_LEASE_SECONDS = 120
 
-_MAX_ERROR_LENGTH = 2000
-
 log = logging.getLogger(__name__)
 
 
@@ -65,7 +63,7 @@ class RunLog:
             "run_id": run_id,
             "finished_at": _now(),
             "status": status,
-            "error_message": error and error[:_MAX_ERROR_LENGTH],
+            "error_message": error,
         }
         return self._folder.create_once(f"finished/{run_id}.json", json.dumps(entry))
 
