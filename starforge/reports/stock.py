@@ -7,6 +7,9 @@ from starforge.functions.dates import month_key
 from starforge.functions.money import money_total
 from starforge.operators.dedup import latest_per_key
 from starforge.plans.star import open_star
+from starforge.runtime.frames import union_all
+from starforge.runtime.parallel import together
+from starforge.warehouse.schema import FACT_INVENTORY_DAILY
 
 
 def monthly_closing_stock(spark: SparkSession, location: str) -> DataFrame:
@@ -49,3 +52,34 @@ def stockout_spells(spark: SparkSession, location: str) -> DataFrame:
             F.expr(f"max_by({next_day_stock}, day) AS restocked_to"),
         )
     )
+
+
+def inventory_turnover(spark: SparkSession, location: str) -> DataFrame:
+    """Each product's mean stock per month against what it sold on the days with a stock reading.
+
+    `turnover` is how often the mean stock was sold, and `days_of_cover` how long it would last. The
+    two facts are stacked and summed per day instead of joined, so neither multiplies the other.
+    """
+    star, day = open_star(spark, location), ["product_id", "date_key"]
+    facts = together(
+        spark,
+        lambda: star.fact(FACT_INVENTORY_DAILY, *day, "stock_quantity"),
+        lambda: star.sales(*day, "quantity"),
+    )
+    return (
+        union_all(facts)
+        .groupBy(*day)
+        .agg(F.expr("max(stock_quantity) AS stock"), F.expr("sum(quantity) AS units"))
+        .where("stock IS NOT NULL")
+        .groupBy(F.expr("int(date_key div 100) AS month_key"), "product_id")
+        .agg(
+            F.expr("count(*) AS stock_days"),
+            F.expr("avg(stock) AS avg_stock"),
+            F.expr("coalesce(sum(units), 0) AS units_sold"),
+        )
+        .selectExpr(
+            "*",
+            "try_divide(units_sold, avg_stock) AS turnover",
+            "IF(units_sold > 0, avg_stock * stock_days / units_sold, NULL) AS days_of_cover",
+        )
+    )
