@@ -11,12 +11,15 @@ from pyspark.sql import SparkSession
 from starforge.plans.backfill import backfill
 from starforge.plans.extract import ExtractSettings
 from starforge.plans.refresh import refresh
+from starforge.plans.retry import retry_quarantined
 from starforge.runtime.jdbc import Database
 from starforge.runtime.session import build_session
 from starforge.sources.database import ShopDatabase
 from starforge.sources.polled import PolledSource
+from starforge.sources.tables import CART_ITEMS, REVIEWS
+from starforge.streaming.assembly import RECEIVED, RECORD_OUTCOMES, start_order_assembly
 from starforge.streaming.feed import Feed
-from starforge.streaming.star import start_facts
+from starforge.warehouse.compaction import compact
 from starforge.warehouse.constraints import audit
 from starforge.warehouse.runs import CRON, MANUAL
 from starforge.warehouse.schema import CONTROL_TABLES, STAR_TABLES
@@ -50,10 +53,16 @@ def _backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     backfill(PolledSource(warehouse.spark, options.source), warehouse, tables)
 
 
+def _retry(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Load the quarantined records whose parents have arrived since."""
+    retry_quarantined(PolledSource(warehouse.spark, options.source), warehouse, options.run_date)
+
+
 def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Keep the facts current as files arrive; the dimensions must be loaded."""
     feed = Feed(warehouse.spark, options.source, options.interval)
-    start_facts(feed, warehouse, PolledSource(warehouse.spark, options.source)).awaitTermination()
+    source = PolledSource(warehouse.spark, options.source)
+    start_order_assembly(feed, warehouse, source, [REVIEWS, CART_ITEMS]).awaitTermination()
 
 
 def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -62,8 +71,9 @@ def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Rewrite the tables that are spread over many runs."""
-    warehouse.compact([*STAR_TABLES, *CONTROL_TABLES], options.min_parts)
+    """Fold the small parts that many runs have added to each table."""
+    tables = [*STAR_TABLES, *CONTROL_TABLES, *RECEIVED.values(), RECORD_OUTCOMES]
+    compact(warehouse, tables, options.min_parts)
 
 
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
@@ -83,18 +93,19 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge")
     commands = parser.add_subparsers(required=True)
     jobs = {}
-    for job in (_refresh, _backfill, _stream, _publish, _compact, _audit):
+    for job in (_refresh, _backfill, _retry, _stream, _publish, _compact, _audit):
         jobs[job] = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].add_argument("--warehouse", required=True, help="the warehouse's folder")
         jobs[job].set_defaults(job=job)
-    for job in (_backfill, _stream):
+    for job in (_backfill, _retry, _stream):
         jobs[job].add_argument("--source", required=True, help="the folder of polled tables")
+    for job in (_refresh, _retry):
+        jobs[job].add_argument("--run-date", type=date.fromisoformat, default=date.today())
     for job in (_refresh, _publish):
         jobs[job].add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
 
     add = jobs[_refresh].add_argument
     add("--source", required=True, help="the folder of polled tables, or a JDBC URL")
-    add("--run-date", type=date.fromisoformat, default=date.today())
     add("--as-of", type=datetime.fromisoformat, help="ignore rows polled after this moment")
     add("--trigger", choices=(CRON, MANUAL), default=CRON)
     add("--batch-size", type=int, help="the most new ids to take per transaction table")

@@ -10,7 +10,7 @@ from starforge.functions.text import canonical_label, tidy
 from starforge.operators.dedup import latest_per_key
 from starforge.operators.hierarchy import root_paths
 from starforge.operators.joins import lookup
-from starforge.operators.validation import Rule, screen
+from starforge.operators.validation import REASON, RULE, Rule, screen
 from starforge.runtime.session import shuffle_partitions
 from starforge.sources.labels import DISCOUNT_TYPES
 from starforge.sources.tables import POLLED_AT
@@ -123,9 +123,14 @@ def clean_stock_spans(states: DataFrame, first_day: date, last_day: date) -> Dat
 
 
 def each_day(spans: DataFrame) -> DataFrame:
-    """Repeat every span for each of its days, on all of the cluster although the spans are few."""
-    spread = spans.repartition(shuffle_partitions(spans.sparkSession), "product_id")
-    days = spread.withColumn("day", F.explode(F.sequence("day", "last_day")))
+    """Repeat every span for each of its days, on all of the cluster although the spans are few.
+
+    A span that was rejected stays one row, and its reason names its first and last day.
+    """
+    spread = screen(spans).repartition(shuffle_partitions(spans.sparkSession), "product_id")
+    days = spread.withColumn(
+        REASON, F.expr(f"concat({REASON}, ' (from ', day, ' to ', last_day, ')')")
+    ).withColumn("day", F.expr(f"explode(sequence(day, IF({RULE} IS NULL, last_day, day)))"))
     return days.withColumn("date_key", date_key("day")).drop("last_day")
 
 

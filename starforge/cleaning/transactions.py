@@ -60,7 +60,6 @@ _DISCOUNT_SHARES = Allocation(
     weight="subtotal",
     share="allocated_discount",
 )
-_SHARE_FITS = Rule("type_cast", "allocated_discount IS NULL", "the discount share is out of range")
 
 ORDER_COUPON_RULES = [
     _order_exists("orphan_or_amount"),
@@ -137,29 +136,23 @@ def order_discounts(order_coupons: DataFrame) -> DataFrame:
 
 def clean_order_lines(lines: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
     """Order lines with their order and seller. Cancelled orders and zero or negative lines pass."""
-    return _screen_lines(lookup(_lines_with_sellers(lines, sellers), headers, "order_id"))
+    own = lines.selectExpr(
+        "id AS order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"
+    )
+    related = lookup(lookup(own, sellers, "product_id"), headers, "order_id")
+    return screen(_as_of_order(related), LINE_RULES)
 
 
 def clean_sales(
-    lines: DataFrame,
-    headers: DataFrame,
-    sellers: DataFrame,
-    discounts: DataFrame,
-    orders_are_small: bool = False,
+    lines: DataFrame, headers: DataFrame, sellers: DataFrame, discounts: DataFrame
 ) -> DataFrame:
     """Order lines, the valid ones with their `allocated_discount` out of the `order_discount`.
 
-    If the caller has checked that `orders_are_small`, one shuffle by order serves both joins and
-    the allocation. Otherwise every step is one that can split an order over many tasks.
+    Where an order's subtotals nearly cancel, a share can exceed the money type. It is then null,
+    and the line stays valid.
     """
-    rows = _lines_with_sellers(lines, sellers)
-    if orders_are_small:
-        rows = rows.join(headers, "order_id", "left").join(discounts, "order_id", "left")
-        sales = _DISCOUNT_SHARES.by_window(_screen_lines(rows))
-    else:
-        rows = lookup(rows, materialize(headers.join(discounts, "order_id", "left")), "order_id")
-        sales = _DISCOUNT_SHARES.by_aggregates(_screen_lines(rows))
-    return screen(sales, [_SHARE_FITS])
+    screened = clean_order_lines(lines, headers, sellers)
+    return _DISCOUNT_SHARES.apply(lookup(screened, discounts, "order_id"))
 
 
 def clean_order_coupons(order_coupons: DataFrame, headers: DataFrame) -> DataFrame:
@@ -240,17 +233,6 @@ def _carrier_name() -> Column:
     return or_unknown(smart_title("raw_carrier"))
 
 
-def _lines_with_sellers(lines: DataFrame, sellers: DataFrame) -> DataFrame:
-    own = lines.selectExpr(
-        "id AS order_item_id", "order_id", "product_id", "quantity", "unit_price", "subtotal"
-    )
-    return lookup(own, sellers, "product_id")
-
-
-def _screen_lines(related: DataFrame) -> DataFrame:
-    return screen(_as_of_order(related), LINE_RULES)
-
-
 def _dated(rows: DataFrame, moment: str) -> DataFrame:
     return rows.withColumn("day", F.to_date(moment)).withColumn("date_key", date_key("day"))
 

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.money import MONEY, proportional_share
@@ -10,15 +10,6 @@ from starforge.operators.joins import lookup
 from starforge.operators.validation import RULE
 from starforge.runtime.scratch import materialize
 
-# The most rows of one group that a window may bring together in one task.
-WINDOW_ROW_LIMIT = 20_000
-
-
-def groups_fit_a_window(rows: DataFrame, group: str) -> bool:
-    """Whether no value of the column `group` occurs more often than `WINDOW_ROW_LIMIT`."""
-    largest = rows.groupBy(group).count().agg(F.max("count")).first()[0]
-    return (largest or 0) <= WINDOW_ROW_LIMIT
-
 
 @dataclass(frozen=True)
 class Allocation:
@@ -27,8 +18,6 @@ class Allocation:
     `amount` is the same in all rows of a `group`. Shares are rounded half to even, and the row with
     the highest `key` takes the remainder, so that they add up exactly. Rejected rows get nothing,
     nor do groups whose weights sum to zero. A share too large for a money column is null.
-
-    Both methods give the same result.
     """
 
     group: str
@@ -37,44 +26,30 @@ class Allocation:
     weight: str
     share: str
 
-    def by_window(self, screened: DataFrame) -> DataFrame:
-        """Allocate in one pass. Only for groups that are known to be small."""
-        group = Window.partitionBy(self.group)
-        totals = {"_total": F.sum("_weight").over(group), "_last": self._last().over(group)}
-        rounded = _rounded(self._in_cents(screened).withColumns(totals))
-        return self._settled(rounded.withColumn("_given", F.try_sum("_rounded").over(group)))
+    def apply(self, screened: DataFrame) -> DataFrame:
+        """Allocate from partial sums, so that no task ever holds a group, however large.
+
+        Only the rows that get a share are shuffled.
+        """
+        rows = materialize(screened)
+        takes_part = F.expr(f"{RULE} IS NULL AND coalesce({self.amount}, 0) != 0")
+        others = rows.where(~takes_part).withColumn(self.share, F.lit(0).cast(MONEY))
+        return others.unionByName(self._shares(rows.where(takes_part)).select(others.columns))
 
-    def by_aggregates(self, screened: DataFrame) -> DataFrame:
-        """Allocate from partial sums, so that no task ever holds a group, however large."""
-        rows = materialize(self._in_cents(screened).repartition(self.key))
-        parts = rows.where("_weight IS NOT NULL")
+    def _shares(self, rows: DataFrame) -> DataFrame:
+        parts = rows.selectExpr(
+            "*", f"bigint({self.amount} * 100) AS _amount", f"bigint({self.weight} * 100) AS _weight"
+        )
         totals = parts.groupBy(self.group).agg(F.expr("sum(_weight) AS _total"))
         settlements = (
-            _rounded(lookup(parts, materialize(totals), self.group))
+            _rounded(lookup(parts, totals, self.group))
             .groupBy(self.group, "_total")
-            .agg(self._last().alias("_last"), F.expr("try_sum(_rounded) AS _given"))
-        )
-        return self._settled(_rounded(lookup(rows, materialize(settlements), self.group)))
-
-    def _in_cents(self, screened: DataFrame) -> DataFrame:
-        """Add amount and weight as whole cents; the weight is null in rows that get nothing."""
-        takes_part = f"{RULE} IS NULL AND {self.amount} != 0"
-        return screened.withColumns(
-            {
-                "_amount": F.expr(f"bigint({self.amount} * 100)"),
-                "_weight": F.expr(f"IF({takes_part}, bigint({self.weight} * 100), NULL)"),
-            }
+            .agg(F.expr(f"max({self.key}) AS _last"), F.expr("try_sum(_rounded) AS _given"))
         )
-
-    def _last(self) -> Column:
-        return F.expr(f"max(IF(_weight IS NULL, NULL, {self.key}))")
-
-    def _settled(self, rows: DataFrame) -> DataFrame:
         remainder = f"IF({self.key} = _last, try_subtract(_amount, _given), 0)"
         share = f"try_cast(try_add(_rounded, {remainder}) * 0.01 AS {MONEY})"
-        nothing = "_weight IS NULL OR _total = 0"
-        settled = rows.withColumn(self.share, F.expr(f"IF({nothing}, 0.00, {share})"))
-        return settled.drop("_amount", "_weight", "_total", "_last", "_rounded", "_given")
+        settled = _rounded(lookup(parts, settlements, self.group))
+        return settled.withColumn(self.share, F.expr(f"IF(_total = 0, 0.00, {share})"))
 
 
 def _rounded(rows: DataFrame) -> DataFrame:

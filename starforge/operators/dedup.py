@@ -27,10 +27,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str, *extras: Col
 def latest_noting_copies(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """Like `latest_per_key`, with a `REPEATED` flag on winners that were delivered more than once.
 
-    Breaking the tie both ways finds different rows exactly if there are copies. That takes one
-    shuffle where counting them would take two.
+    `order` must be an integer. Breaking the tie both ways finds different rows exactly if there are
+    copies, which takes one shuffle where counting them would take two. Order and row number share
+    one decimal, because a struct of them would force Spark to sort.
     """
-    repeated = F.expr(f"max_by(_row, ({order}, _row)) != max_by(_row, ({order}, -_row))")
+    rank = f"CAST({order} AS decimal(18,0)) * {2**63}BD"
+    repeated = F.expr(f"max_by(_row, {rank} + _row) != max_by(_row, {rank} - _row)")
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     return latest_per_key(numbered, key, order, repeated.alias(REPEATED)).drop("_row")
 

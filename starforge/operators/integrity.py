@@ -91,12 +91,13 @@ class _Suite:
         parent_of = " ".join(
             f"WHEN {self._numbers[check]} THEN {parents.index(check.parent)}" for check in checks
         )
-        return (
-            self._value_counts(checks, "bigint({})")
-            .join(known, F.expr(f"parent = CASE number {parent_of} END AND known = col1"), "left")
-            .where("known IS NULL")
-            .selectExpr("number", "count AS violations")
+        values = self._value_counts(checks, "bigint({})").selectExpr(
+            "number", "count", f"CASE number {parent_of} END AS parent", "col1 AS known"
         )
+        # While the values are few, Spark broadcasts them and no parent is shuffled.
+        found = known.join(values, ["parent", "known"], "left_semi")
+        lost = values.join(found, ["parent", "known"], "left_anti")
+        return lost.selectExpr("number", "count AS violations")
 
     def _value_counts(self, checks: Sequence[Check], template: str) -> DataFrame:
         """How often each check's values occur, as the columns `col1`, `col2` and so on."""

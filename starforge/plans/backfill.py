@@ -1,17 +1,25 @@
 """Loading warehouse tables from the source's whole polled history."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from functools import partial
 
+from starforge.plans.extract import changed_coupons, scan_catalog
 from starforge.plans.load import Loader
+from starforge.plans.positions import ID_TABLES, Positions
 from starforge.plans.transform import INPUTS, HistoryTransform
-from starforge.runtime.parallel import together
+from starforge.runtime.parallel import for_each, together
 from starforge.runtime.scratch import scratch_scope
 from starforge.sources.base import Source
+from starforge.sources.tables import CART_ITEMS
 from starforge.warehouse.constraints import verify
-from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIMENSIONS, STAR_TABLES
-from starforge.warehouse.store import Snapshot, Warehouse
+from starforge.warehouse.schema import (
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    PRODUCT_FINGERPRINTS,
+    STAR_TABLES,
+)
+from starforge.warehouse.store import Run, Snapshot, Warehouse
 from starforge.warehouse.table import Table
 
 
@@ -25,32 +33,36 @@ def backfill(
     repairs what incremental capture missed. Rows that are already right stay untouched, and
     surrogate keys never change.
 
-    It takes one run, or two if stored facts first have to follow a rewritten product history.
+    It is one run, in which stored facts also follow the rewritten product versions. A backfill of
+    all tables saves the read positions, so that the next refresh resumes from it.
     """
     wanted = _with_dimensions(tables)
     if DIM_PRODUCT in wanted and not source.keeps_history:
         raise ValueError("a source without old states would erase the stored product versions")
     facts = [table for table in wanted if table not in DIMENSIONS]
     inputs = list({each for table in wanted for each in INPUTS.get(table, ())})
-    with source.snapshot(inputs) as stable, scratch_scope(source.spark):
-        transform = HistoryTransform(stable)
-        with _verified_run(warehouse) as loader:
-            loader.load_dimensions(transform, [table for table in wanted if table in DIMENSIONS])
-            repointed = loader.repoint_facts()
-            if not repointed:
-                loader.load_facts(transform, facts)
-        if repointed and facts:
-            with _verified_run(warehouse) as loader:
-                loader.load_facts(transform, facts)
-    return loader.run
-
-
-@contextmanager
-def _verified_run(warehouse: Warehouse) -> Iterator[Loader]:
-    with warehouse.start() as run:
-        loader = Loader(run)
-        yield loader
-        together(run.spark, partial(verify, run), loader.write_logs)
+    with source.snapshot(inputs) as stable, warehouse.start() as run, scratch_scope(run.spark):
+        transform, loader = HistoryTransform(stable), Loader(run)
+        loader.load_dimensions(transform, [table for table in wanted if table in DIMENSIONS])
+        clean = partial(transform.clean, parents=loader.keyed_parents(transform))
+        for_each(run.spark, facts, lambda fact: loader.rebuild_fact(fact, clean(fact)))
+        loader.repoint_facts(done=facts)
+        closing = [partial(verify, run), loader.write_logs]
+        if len(wanted) == len(STAR_TABLES):
+            closing.append(partial(_save_positions, stable, run))
+        together(run.spark, *closing)
+    return run
+
+
+def _save_positions(source: Source, run: Run) -> None:
+    positions = Positions(run.state)
+    scan, *_ = together(
+        run.spark,
+        partial(scan_catalog, source, positions, run.read(PRODUCT_FINGERPRINTS), None),
+        partial(changed_coupons, source, positions),
+        partial(positions.advance_past, source, (*ID_TABLES, CART_ITEMS)),
+    )
+    Loader(run).upsert_rows(PRODUCT_FINGERPRINTS, scan.relinked.rows)
 
 
 def _with_dimensions(tables: Iterable[Table]) -> list[Table]:

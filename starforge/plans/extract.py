@@ -5,10 +5,11 @@ shipments and returns are also read again for as long as they are open, orders t
 lines and coupons. Carts follow a timestamp with a short look-back, and the catalog is compared by
 digest and fingerprint. A first run reads everything, unless it is throttled.
 
-Rows are filtered before they are reduced to current states, so only the batch is shuffled.
+Rows are filtered before they are reduced to current states, so only the batch is shuffled. A table
+whose edition is the one that the last run read is not searched for anything new.
 """
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
 from functools import partial
 from time import perf_counter
@@ -16,11 +17,12 @@ from time import perf_counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.cleaning.catalog import coupon_definitions
+from starforge.cleaning.catalog import clean_tags
 from starforge.functions.digests import row_fingerprint, table_digest
 from starforge.operators.capture import changed_rows, lowest_ids, since_watermark
 from starforge.operators.dedup import latest_noting_copies
 from starforge.operators.joins import priority_union
+from starforge.operators.ranges import land_keys
 from starforge.plans.metrics import EXTRACT, Metric
 from starforge.plans.positions import (
     ID_TABLES,
@@ -33,7 +35,7 @@ from starforge.plans.positions import (
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
 from starforge.runtime.scratch import Landed, land, scratch_dir
-from starforge.sources.base import Source, land_keys
+from starforge.sources.base import Source
 from starforge.sources.tables import (
     CART_ITEMS,
     CATEGORIES,
@@ -45,6 +47,7 @@ from starforge.sources.tables import (
     PRODUCTS,
     RETURNS,
     SHIPMENTS,
+    SOURCE_TABLES,
     USERS,
     SourceTable,
 )
@@ -64,23 +67,36 @@ class ExtractSettings:
 
 @dataclass(frozen=True)
 class CatalogScan:
-    """The catalog's state, with the products that need reprocessing or a stock reading."""
+    """What has to be read of the catalog.
+
+    `changed` products need reprocessing and `stock` a reading. `relinked` are the changed ones and
+    those with other tags; its figure `links` counts their tag links. `tags` are all tags with their
+    cleaned names, if any of those changed.
+    """
 
     categories: Landed
-    index: Landed
     tree_changed: bool
     changed: Landed
     stock: Landed
-    tag_lists: Landed
+    relinked: Landed
+    tags: Landed
+
+    @classmethod
+    def of_nothing(cls, source: Source) -> "CatalogScan":
+        """The scan of a catalog that is known to be as it was."""
+        index = product_index(source)
+        none = Landed(index.limit(0), 0, {"links": 0})
+        categories, tags = map(Landed.nothing, (source.states(CATEGORIES), clean_tags(index)))
+        return cls(categories, False, none, none, none, tags)
 
 
 def scan_catalog(
-    source: Source, positions: Positions, fingerprints: DataFrame, run_date: date
+    source: Source, positions: Positions, fingerprints: DataFrame, run_date: date | None
 ) -> CatalogScan:
     """Compare the catalog with what earlier runs saw, and move `positions` on.
 
     A changed tree may alter any product's levels, so it marks them all. A changed product may get a
-    new version, which needs its tag links. Stock is read in full once a day.
+    new version, which needs its tag links. Stock is read in full once on every `run_date`.
     """
     categories, index = together(
         source.spark,
@@ -89,28 +105,47 @@ def scan_catalog(
         ),
         lambda: land(
             product_index(source),
-            digest=table_digest(F.xxhash64("id", "fingerprint")),
-            tag_digest=table_digest(row_fingerprint("id", POLLED_AT, "to_json(tags)")),
+            digest=table_digest(F.xxhash64("id", "fingerprint", "link_fingerprint")),
+            links=_count_links(),
         ),
     )
     tree_changed = positions.swap_digest(CATEGORIES.name, categories.figures["digest"])
     products_changed = positions.swap_digest(PRODUCTS.name, index.figures["digest"])
-    tags_changed = positions.swap_digest("product_tags", index.figures["tag_digest"])
-    nothing = Landed.nothing(index.rows)
-    if tree_changed:
-        changed = index
-    elif products_changed:
-        changed = land(changed_rows(index.rows, fingerprints))
-    else:
-        changed = nothing
-    return CatalogScan(
-        categories,
-        index,
-        tree_changed,
-        changed,
-        stock=index if positions.swap_stock_date(run_date) else changed,
-        tag_lists=index if tags_changed or changed.count else nothing,
+    changed = relinked = index
+    if not tree_changed:
+        candidates = index.rows if products_changed else index.rows.limit(0)
+        changed, relinked = _differing_products(candidates, fingerprints)
+    tags = _if_changed(positions, "tags", clean_tags(source.tag_lists(index.rows)))
+    stock = index if run_date and positions.swap_stock_date(run_date) else changed
+    return CatalogScan(categories, tree_changed, changed, stock, relinked, tags)
+
+
+def changed_coupons(source: Source, positions: Positions) -> Landed:
+    """All coupon definitions if any differs from what `positions` has seen, else none."""
+    return _if_changed(positions, "coupons", source.coupons())
+
+
+def _differing_products(index: DataFrame, fingerprints: DataFrame) -> tuple[Landed, Landed]:
+    """The products whose values differ from those stored, and those whose values or links do."""
+    stored = fingerprints.selectExpr("id", "fingerprint AS _values", "link_fingerprint AS _links")
+    differing = land(
+        index.join(stored, "id", "left")
+        .withColumn("_changed", F.expr("fingerprint IS DISTINCT FROM _values"))
+        .where("_changed OR link_fingerprint IS DISTINCT FROM _links"),
+        changed=F.count_if("_changed"),
+        links=_count_links(),
     )
+    return Landed(differing.rows.where("_changed"), differing.figures["changed"]), differing
+
+
+def _count_links() -> Column:
+    return F.expr("coalesce(sum(array_size(array_distinct(array_compact(tags.tag_id)))), 0)")
+
+
+def _if_changed(positions: Positions, name: str, rows: DataFrame) -> Landed:
+    landed = land(rows, digest=table_digest(row_fingerprint(*rows.columns)))
+    changed = positions.swap_digest(name, landed.figures["digest"])
+    return landed if changed else Landed.nothing(landed.rows)
 
 
 def recent_cart_items(source: Source, watermark: datetime | None, lookback: timedelta) -> DataFrame:
@@ -128,10 +163,13 @@ def new_and_open(
     watermark: int | None,
     open_ids: DataFrame | None = None,
     batch_size: int | None = None,
+    may_have_grown: bool = True,
 ) -> DataFrame:
     """Current rows of the records above the watermark and of the open ones at or below it."""
     states = source.states_above(table, watermark)
-    if batch_size:
+    if not may_have_grown:
+        states = states.limit(0)
+    elif batch_size:
         states = source.states_with(table, "id", land_keys(lowest_ids(states, batch_size)))
     if watermark is not None and open_ids is not None:
         still_open = land_keys(open_ids.where(f"id <= {watermark}"))
@@ -151,9 +189,13 @@ def children_of(source: Source, table: SourceTable, reference: str, parents: Lan
 
 @dataclass
 class Batch:
-    """What one run read, landed as Parquet. `state` is a proposal until the run publishes it."""
+    """What one run read, landed as Parquet. `state` is a proposal until the run publishes it.
+
+    `unchanged` are the tables that have not changed since a run last read all that was new in them.
+    """
 
     state: dict[str, str]
+    unchanged: set[SourceTable] = field(default_factory=set)
     selected: dict[SourceTable, Landed] = field(default_factory=dict)
     missing_parents: dict[SourceTable, Landed] = field(default_factory=dict)
     fetched_parents: dict[SourceTable, Landed] = field(default_factory=dict)
@@ -188,6 +230,10 @@ class Extraction:
         self._batch = Batch(dict(progress.state))
         self._positions = Positions(self._batch.state)
         self._reads_everything = self._positions.is_first_run() and not settings.batch_size
+        self.unchanged = self._batch.unchanged
+        for table, edition in for_each(source.spark, SOURCE_TABLES, self._edition).items():
+            if not self._positions.swap_edition(table, edition):
+                self.unchanged.add(table)
 
     def select(self) -> Batch:
         """Land the new, open and changed records of every table."""
@@ -202,8 +248,13 @@ class Extraction:
         return self._batch
 
     def select_with_parents(self) -> Batch:
-        """Also fetch, by key, the records that the batch refers to but does not contain."""
-        batch = self.select()
+        """`select`, then `fetch_parents`."""
+        self.select()
+        return self.fetch_parents()
+
+    def fetch_parents(self) -> Batch:
+        """Fetch, by key, the records that the selected ones refer to but do not include."""
+        batch = self._batch
         if self._reads_everything:
             return batch
         rows = {table: landed.rows for table, landed in batch.selected.items()}
@@ -216,13 +267,23 @@ class Extraction:
         )
         return batch
 
+    def _edition(self, table: SourceTable) -> str | None:
+        """A throttled run may leave rows behind, and another look-back selects other rows."""
+        if self._settings.batch_size and table in TRANSACTION_TABLES:
+            return None
+        edition = self._source.edition(table)
+        return f"{edition}/{self._settings.lookback}" if edition and table is CART_ITEMS else edition
+
     def _new_and_open(self, table: SourceTable) -> Landed:
+        if table in self.unchanged and table not in LIFECYCLES:
+            return self._keep_none(table)
         rows = new_and_open(
             self._source,
             table,
             self._positions.watermark(table),
             self._progress.open_ids(table) if table in LIFECYCLES else None,
             self._settings.batch_size if table in TRANSACTION_TABLES else None,
+            may_have_grown=table not in self.unchanged,
         )
         landed = self._keep(table, rows, lowest=F.min("id"), highest=F.max("id"))
         self._positions.advance_watermark(table, landed.figures["highest"])
@@ -248,26 +309,36 @@ class Extraction:
         self._positions.advance_cart_time(landed.figures["latest"])
 
     def _catalog(self) -> None:
-        started = perf_counter()
-        scan = self._batch.catalog = scan_catalog(
-            self._source, self._positions, self._progress.fingerprints, self._run_date
-        )
-        self._batch.selected[CATEGORIES] = scan.categories
-        self._measure(CATEGORIES.name, scan.categories, started)
-        self._measure("product_fingerprints", scan.index, started)
+        source, started = self._source, perf_counter()
+        if self.unchanged >= {CATEGORIES, PRODUCTS}:
+            scan = CatalogScan.of_nothing(source)
+            if self._positions.swap_stock_date(self._run_date):
+                scan = replace(scan, stock=land(product_index(source)))
+        else:
+            scan = scan_catalog(source, self._positions, self._progress.fingerprints, self._run_date)
+        self._batch.catalog, self._batch.selected[CATEGORIES] = scan, scan.categories
+        for name, count in {
+            CATEGORIES.name: scan.categories.count if scan.changed.count else 0,
+            "tags": scan.tags.count,
+            "product_tags": scan.relinked.figures["links"],
+            "inventory": scan.stock.count,
+        }.items():
+            self._measure(name, count, started)
         if scan.tree_changed:
             self._keep_all(PRODUCTS)
-        else:
-            changed_ids = land_keys(scan.changed.rows.select("id"))
-            states = self._source.states_with(PRODUCTS, "id", changed_ids)
+        elif scan.changed.count:
+            states = source.states_with(PRODUCTS, "id", land_keys(scan.changed.rows.select("id")))
             self._keep(PRODUCTS, _current(PRODUCTS, states))
+        else:
+            self._keep_none(PRODUCTS)
 
     def _coupons(self) -> None:
-        definitions = coupon_definitions(self._source.current(ORDER_COUPONS))
-        digest = table_digest(row_fingerprint(*definitions.columns))
-        landed = self._land("coupons", definitions, digest=digest)
-        changed = self._positions.swap_digest("coupons", landed.figures["digest"])
-        self._batch.coupons = landed if changed else Landed.nothing(landed.rows)
+        started = perf_counter()
+        if ORDER_COUPONS in self.unchanged:
+            self._batch.coupons = Landed.nothing(self._source.coupons())
+        else:
+            self._batch.coupons = changed_coupons(self._source, self._positions)
+        self._measure("coupons", self._batch.coupons.count, started)
 
     def _fetch(self, table: SourceTable, reference: str, *children: DataFrame) -> DataFrame:
         named = union_all(child.selectExpr(f"{reference} AS id") for child in children)
@@ -282,6 +353,11 @@ class Extraction:
     def _keep_all(self, table: SourceTable) -> Landed:
         return self._keep(table, _current(table, self._source.states(table)))
 
+    def _keep_none(self, table: SourceTable) -> Landed:
+        self._batch.selected[table] = Landed.nothing(_current(table, self._source.states(table)))
+        self._measure(table.name, 0, perf_counter())
+        return self._batch.selected[table]
+
     def _keep(self, table: SourceTable, rows: DataFrame, **figures: Column) -> Landed:
         landed = self._batch.selected[table] = self._land(table.name, rows, **figures)
         return landed
@@ -289,14 +365,14 @@ class Extraction:
     def _land(self, name: str, rows: DataFrame, **figures: Column) -> Landed:
         started = perf_counter()
         landed = land(rows, f"{self._folder}/{name}", **figures)
-        self._measure(name, landed, started)
+        self._measure(name, landed.count, started)
         return landed
 
-    def _measure(self, name: str, landed: Landed, started: float) -> None:
-        self._batch.metrics.append(
-            Metric(EXTRACT, name, landed.count, landed.count, duration_sec=perf_counter() - started)
-        )
+    def _measure(self, name: str, count: int, started: float) -> None:
+        seconds = perf_counter() - started
+        self._batch.metrics.append(Metric(EXTRACT, name, count, count, duration_sec=seconds))
 
 
 def _current(table: SourceTable, states: DataFrame) -> DataFrame:
-    return latest_noting_copies(states.drop(*table.unused), table.key, POLLED_AT)
+    moment = f"({POLLED_AT} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND"
+    return latest_noting_copies(states.drop(*table.unused), table.key, moment)

@@ -20,9 +20,10 @@ from starforge.operators import merge
 from starforge.operators.dedup import latest_per_key, reject_taken_values
 from starforge.operators.history import merge_snapshot, versions_from_states
 from starforge.operators.joins import lookup
-from starforge.operators.validation import VERDICT, failed, passed
+from starforge.operators.ranges import covering_ranges
+from starforge.operators.validation import REASON, RULE, VERDICT, failed, passed, record_id
 from starforge.plans.metrics import Metric, metrics_frame, table_metrics, tallies
-from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform
+from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform, main_input
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
 from starforge.runtime.scratch import land, materialize
@@ -34,8 +35,7 @@ from starforge.warehouse.schema import DIM_CARRIER, DIM_PRODUCT
 from starforge.warehouse.store import Run
 from starforge.warehouse.table import Reference, Table
 
-# Published tables above this size are cut down to the batch's keys before they are joined.
-LARGE_TABLE_ROWS = 500_000
+LOADED = "loaded"
 
 _TRACKED = list(schema.TRACKED_PRODUCT_COLUMNS)
 
@@ -73,7 +73,7 @@ class Loader:
 
     def load_facts(self, transform: Transform, facts: Iterable[Table]) -> None:
         """Load facts, or the bridge, side by side. Their dimensions must be loaded already."""
-        parents = Parents(transform, lambda rows: materialize(self.with_parent_keys(rows)))
+        parents = self.keyed_parents(transform)
 
         def load(table: Table) -> None:
             if transform.has_input(table):
@@ -83,6 +83,10 @@ class Loader:
 
         for_each(self.run.spark, facts, load)
 
+    def keyed_parents(self, transform: Transform) -> Parents:
+        """The transform's orders and products, each resolved and landed once for all facts."""
+        return Parents(transform, lambda rows: materialize(self.with_parent_keys(rows)))
+
     def with_parent_keys(self, rows: DataFrame) -> DataFrame:
         """Resolve the customer and place of orders, or the seller of products, for all facts."""
         return attach_keys(rows, PARENT_REFERENCES, self._members)
@@ -95,7 +99,7 @@ class Loader:
 
     def overwrite_members(self, table: Table, screened: DataFrame) -> None:
         """Type 1: add new members and overwrite changed ones, which keep their surrogate keys."""
-        stored = self.stored_like(table, screened.select(*table.key))
+        stored = self.stored_like(table, screened)
         changes = merge.upsert(screened, stored, table.key, _values(table), [table.surrogate])
         self._store(table, self._numbered(table, changes))
 
@@ -108,7 +112,7 @@ class Loader:
 
     def merge_versions(self, screened: DataFrame, run_date: date) -> None:
         """Type 2 from a snapshot: close and open versions of the products that changed."""
-        stored = self.stored_like(DIM_PRODUCT, screened.select("product_id"))
+        stored = self.stored_like(DIM_PRODUCT, screened)
         changes = merge_snapshot(screened, stored, "product_id", "product_key", _TRACKED, run_date)
         closed_versions = "NOT is_current"
         self._store(DIM_PRODUCT, self._numbered(DIM_PRODUCT, changes), closed_versions)
@@ -129,57 +133,85 @@ class Loader:
         numbered = self._numbered(DIM_PRODUCT, changes)
         self._store(DIM_PRODUCT, _with_rejects(numbered, screened_states))
 
-    def repoint_facts(self) -> list[Table]:
+    def repoint_facts(self, done: Iterable[Table] = ()) -> None:
         """After `rebuild_versions`, move stored facts to the version that now covers their day.
 
-        Tag links of removed versions are removed with them. Returns the tables that were written.
+        Tag links of removed versions are removed with them. `done` are the tables that
+        `rebuild_fact` has already seen to.
         """
-        run, part = self.run, self.run.written(DIM_PRODUCT)
-        if not part or not (part.updated or part.deleted):
-            return []
-        altered = run.changes(DIM_PRODUCT, run.published.run_id).where(
-            f"action != '{merge.INSERTED}'"
-        )
-        owners = altered.select("product_key", "product_id", "action")
 
         def repoint(table: Table) -> None:
-            rows = lookup(run.read(table).drop("product_id"), owners, "product_key", "inner")
+            if (strays := self._strays(table)) is None:
+                return
             if table.dates:
-                dated = rows.drop("product_key").withColumn("day", date_of_key("date_key"))
-                self.upsert_rows(table, attach_keys(dated, [schema.PRODUCT], self._members))
+                self.upsert_rows(table, strays)
             else:
-                gone = rows.where(f"action = '{merge.DELETED}'")
-                run.write(table, gone.withColumnRenamed("action", merge.ACTION))
+                self.run.write(table, strays.withColumn(merge.ACTION, F.lit(merge.DELETED)))
 
-        referring = [table for table in schema.STAR_TABLES if schema.PRODUCT in table.references]
-        return list(for_each(run.spark, filter(run.row_count, referring), repoint))
+        for_each(self.run.spark, set(schema.STAR_TABLES) - set(done), repoint)
 
-    def upsert_fact(self, table: Table, screened: DataFrame) -> None:
-        """Resolve a fact's keys and store the rows that are new or differ."""
-        resolved = resolve_keys(table, screened, self._members)
+    def rebuild_fact(self, table: Table, screened: DataFrame) -> None:
+        """After `rebuild_versions`, load a fact or the bridge from the whole source.
+
+        The bridge becomes exactly the links that load. A fact loses no row, and those that do not
+        load again move to the version that now covers their day.
+        """
+        judged, stored = self.judge(table, screened), self.run.read(table)
+        if not table.dates and self.run.row_count(table):
+            judged = materialize(judged)
+            changes = _with_rejects(merge.synchronize(passed(judged), stored, table.key, ()), judged)
+        else:
+            if (strays := self._strays(table)) is not None:
+                judged = materialize(judged)
+                left_over = strays.join(passed(judged), list(table.key), "left_anti")
+                judged = union_all([judged, left_over])
+            changes = merge.upsert(judged, stored, table.key, _values(table))
+        self._store(table, changes)
+
+    def resolve(self, table: Table, screened: DataFrame) -> DataFrame:
+        """Give a fact's rows their surrogate keys, rejecting those that point nowhere."""
+        return resolve_keys(table, screened, self._members)
+
+    def judge(self, table: Table, screened: DataFrame) -> DataFrame:
+        """A fact's rows with their surrogate keys and their final verdict."""
+        resolved = self.resolve(table, screened)
         if "last_day" in resolved.columns:
             # Spans of unchanged stock become days only now, which keeps the joins small.
             resolved = each_day(resolved)
         if table.unique:
-            holders = self.stored_like(table, screened.select(table.unique))
+            holders = self._matching(table, screened.select(table.unique))
             resolved = reject_taken_values(resolved, holders, table.key[0], table.unique)
-        self.upsert_rows(table, resolved)
+        return resolved
+
+    def upsert_fact(self, table: Table, screened: DataFrame) -> None:
+        """Resolve a fact's keys and store the rows that are new or differ."""
+        judged = self.judge(table, screened)
+        stored = self.stored_like(table, screened if table.key[0] in screened.columns else judged)
+        self._store(table, merge.upsert(judged, stored, table.key, _values(table)))
 
     def upsert_latest(self, table: Table, screened_states: DataFrame) -> None:
         """Store each key's latest loadable state, unless a later one is stored already."""
-        keyed = resolve_keys(table, screened_states, self._members)
+        keyed = self.resolve(table, screened_states)
         naturals = [reference.natural for reference in table.references]
         resolved = materialize(keyed.select(*dict.fromkeys([*table.columns, *naturals]), *VERDICT))
         latest = latest_per_key(passed(resolved).select(*table.columns), table.key, POLLED_AT)
-        stored = self.stored_like(table, resolved.select(*table.key))
+        stored = self.stored_like(table, resolved)
         changes = merge.upsert_newer(latest, stored, table.key, POLLED_AT)
         self._store(table, _with_rejects(changes, resolved))
 
     def upsert_rows(self, table: Table, rows: DataFrame) -> None:
         """Store the rows that are new or differ, in a table that needs no keys resolved."""
-        stored = self.stored_like(table, rows.select(*table.key))
+        stored = self.stored_like(table, rows)
         self._store(table, merge.upsert(rows, stored, table.key, _values(table)))
 
+    def restate_rows(self, table: Table, judged: DataFrame) -> None:
+        """Like `upsert_rows`, but a rejected row also removes the one stored under its key."""
+        stored = self.stored_like(table, judged)
+        withdrawn = stored.join(failed(judged), list(table.key), "left_semi")
+        deletions = withdrawn.withColumn(merge.ACTION, F.lit(merge.DELETED))
+        changes = merge.upsert(judged, stored, table.key, _values(table))
+        self._store(table, union_all([changes, deletions]))
+
     def stage(self, table: Table, screened: DataFrame, columns: Sequence[str]) -> Table:
         """Store a table's clean rows under natural keys instead of loading them."""
         types = dict(screened.select(*columns).dtypes)
@@ -187,20 +219,20 @@ class Loader:
         self._store(staged, merge.insert_passing(screened))
         return staged
 
-    def stored_like(self, table: Table, keys: DataFrame) -> DataFrame:
-        """At least the stored rows that match `keys` in its columns.
+    def stored_like(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows that match one of `rows` in the key columns which those have.
 
-        An outer join would shuffle a large table whole, however small the batch. Filtering it by
-        the batch's keys first leaves little to shuffle. Files are sorted by key, so the range of
-        those keys also lets the scan skip most of each.
+        An outer join would shuffle the table whole, however small the batch. Filtering it by the
+        batch's keys first leaves little to shuffle. Files are sorted by key, so the ranges of those
+        keys also let the scan skip other periods, files and pages.
         """
-        stored = self.run.read(table)
-        if self.run.published.row_count(table) <= LARGE_TABLE_ROWS:
-            return stored
-        leading = keys.columns[0]
-        wanted = land(keys.distinct(), lowest=F.min(leading), highest=F.max(leading))
-        in_range = F.col(leading).between(wanted.figures["lowest"], wanted.figures["highest"])
-        return stored.where(in_range).join(wanted.rows, keys.columns, "left_semi")
+        if not self.run.row_count(table):
+            return self.run.read(table)
+        key = [name for name in table.key if name in rows.columns]
+        wanted = land(rows.select(*key), lowest=F.min(key[0]), highest=F.max(key[0]))
+        is_integer = table.columns[key[0]] in ("int", "bigint")
+        nearby = self.run.read(table, covering_ranges(wanted) if is_integer else None)
+        return nearby.join(wanted.rows, key, "left_semi")
 
     def write_logs(self, other_rejects: Sequence[DataFrame] = ()) -> None:
         """Append the run's rejects and metrics to the logs."""
@@ -216,9 +248,33 @@ class Loader:
         dimension = reference.dimension
         if dimension is DIM_CARRIER:
             return self.run.read(dimension)
-        return self.stored_like(
-            dimension, rows.selectExpr(f"{reference.natural} AS {dimension.key[0]}")
-        )
+        named = rows.selectExpr(f"{reference.natural} AS {dimension.key[0]}")
+        return self._matching(dimension, named)
+
+    def _matching(self, table: Table, values: DataFrame) -> DataFrame:
+        """At least the stored rows with these values, which may lie anywhere in the table."""
+        stored = self.run.read(table)
+        if not self.run.published.row_count(table):
+            return stored
+        return stored.join(values.distinct(), values.columns, "left_semi")
+
+    def _strays(self, table: Table) -> DataFrame | None:
+        """Stored links of the versions that this run removed, or facts of those that it altered.
+
+        The facts come with the version that covers their day now. None if there can be no such row.
+        """
+        run, part = self.run, self.run.written(DIM_PRODUCT)
+        refers = schema.PRODUCT in table.references and run.published.row_count(table)
+        if not (refers and part and (part.updated or part.deleted)):
+            return None
+        actions = [merge.DELETED, merge.UPDATED] if table.dates else [merge.DELETED]
+        altered = run.changes(DIM_PRODUCT, run.published.run_id).where(F.col("action").isin(actions))
+        owners = altered.select("product_key", "product_id")
+        rows = lookup(run.read(table).drop("product_id"), owners, "product_key", "inner")
+        if table.dates:
+            dated = rows.drop("product_key").withColumn("day", date_of_key("date_key"))
+            rows = attach_keys(dated, [schema.PRODUCT], self._members)
+        return rows.select(*table.columns)
 
     def _numbered(self, table: Table, changes: DataFrame) -> DataFrame:
         last_key = self.run.last_key(table)
@@ -236,6 +292,18 @@ class Loader:
             log.info("Run %d: %s", self.run.run_id, metric)
 
 
+def outcomes(fact: Table, judged: DataFrame) -> DataFrame:
+    """For each judged record, whether it loads or which rule it breaks first, and why."""
+    source = main_input(fact)
+    return judged.selectExpr(
+        f"'{source.name}' AS source_table",
+        f"{record_id(source.key if len(source.key) > 1 else fact.key)} AS source_id",
+        f"'{fact.name}' AS fact_table",
+        f"coalesce({RULE}, '{LOADED}') AS outcome",
+        f"{REASON} AS reason",
+    )
+
+
 def _values(table: Table) -> list[str]:
     """The columns in which a difference makes an update."""
     return [name for name in table.columns if name not in (*table.key, table.surrogate, POLLED_AT)]

@@ -1,6 +1,6 @@
 """How far earlier runs have read, and what that leaves to read."""
 
-from collections.abc import Callable, Mapping, MutableMapping, Sequence
+from collections.abc import Callable, Collection, Mapping, MutableMapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -11,7 +11,7 @@ from starforge.functions.digests import row_fingerprint, table_digest
 from starforge.functions.text import canonical_label
 from starforge.operators.capture import advance, backlog
 from starforge.operators.dedup import latest_per_key
-from starforge.runtime.frames import union_all
+from starforge.runtime.frames import literal_rows, union_all
 from starforge.sources import labels
 from starforge.sources.base import Source
 from starforge.sources.tables import (
@@ -72,6 +72,10 @@ class Positions:
         """Store a digest and tell whether it differs from the one before."""
         return self._swap(f"digest:{name}", digest)
 
+    def swap_edition(self, table: SourceTable, edition: str | None) -> bool:
+        """Store a table's edition and tell whether the table may have changed since the last."""
+        return self._swap(f"edition:{table.name}", edition or "") or edition is None
+
     def swap_stock_date(self, run_date: date) -> bool:
         """Store the day of the stock snapshot and tell whether this is that day's first."""
         return self._swap(_STOCK_DATE_KEY, run_date.isoformat())
@@ -182,18 +186,24 @@ class Progress:
 
 
 def product_index(source: Source) -> DataFrame:
-    """Each product's fingerprint and small columns. Texts are hashed before the shuffle."""
+    """Each product's two fingerprints and small columns. Texts are hashed before the shuffle."""
     fingerprint = row_fingerprint(*(name for name in PRODUCTS.fields if name != "tags"))
     states = source.states(PRODUCTS).withColumn("fingerprint", fingerprint)
-    return latest_per_key(states.drop("name", "description", "version"), PRODUCTS.key, POLLED_AT)
+    index = latest_per_key(states.drop("name", "description", "version"), PRODUCTS.key, POLLED_AT)
+    return index.withColumn("link_fingerprint", F.expr("xxhash64(sort_array(tags.tag_id))"))
 
 
-def backlog_by_table(source: Source, positions: Positions) -> DataFrame:
-    """How many records wait above each id watermark."""
+def backlog_by_table(
+    source: Source, positions: Positions, unchanged: Collection[SourceTable] = ()
+) -> DataFrame:
+    """How many records wait above each id watermark; none in the tables known to be unchanged."""
     watermarks = {table: positions.watermark(table) for table in ID_TABLES}
-    return union_all(
+    idle = [(table.name, watermarks.pop(table), 0, 0) for table in ID_TABLES if table in unchanged]
+    counted = [
         backlog(source.states_above(table, watermark), watermark).selectExpr(
             f"'{table.name}' AS source_table", "*"
         )
         for table, watermark in watermarks.items()
-    )
+    ]
+    columns = "source_table string, watermark bigint, pending_rows bigint, max_id bigint"
+    return union_all([literal_rows(source.spark, idle, columns), *counted])

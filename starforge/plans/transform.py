@@ -1,16 +1,16 @@
 """Which cleaning step feeds which warehouse table, for a landed batch or for the whole history."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.cleaning import catalog, parties, transactions
-from starforge.operators.allocation import groups_fit_a_window
 from starforge.operators.dedup import DEDUP, REPEATED
 from starforge.operators.history import FOREVER, VALIDITY, version_open_at
+from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, quarantine, record_id, screen
 from starforge.plans.extract import Batch
 from starforge.runtime.parallel import once, together
@@ -118,7 +118,7 @@ class Transform(ABC):
             case schema.DIM_COUPON:
                 return catalog.clean_coupons(rows)
             case schema.DIM_TAG:
-                return catalog.clean_tags(rows)
+                return self._tags(rows)
             case schema.DIM_CARRIER:
                 return transactions.discover_carriers(self.clean(schema.FACT_SHIPMENT, parents))
             case schema.DIM_PRODUCT:
@@ -150,13 +150,11 @@ class Transform(ABC):
             parents.headers,
             parents.sellers,
             lambda: materialize(transactions.order_discounts(self.related(ORDER_COUPONS))),
-            lambda: groups_fit_a_window(self._line_states(), "order_id"),
         )
         return transactions.clean_sales(lines, *prepared)
 
-    @abstractmethod
-    def _line_states(self) -> DataFrame:
-        """At least one row for each order line, at the cost of a plain scan."""
+    def _tags(self, products: DataFrame) -> DataFrame:
+        return catalog.clean_tags(products)
 
     @abstractmethod
     def _tag_links(self, products: DataFrame) -> DataFrame:
@@ -182,15 +180,16 @@ class HistoryTransform(Transform):
     def related(self, table: SourceTable) -> DataFrame:
         return self._source.current(table)
 
-    def _line_states(self) -> DataFrame:
-        return self._source.states(ORDER_ITEMS)
-
     def _tag_links(self, products: DataFrame) -> DataFrame:
         states = passed(self.clean(schema.DIM_PRODUCT))
         tracked = list(schema.TRACKED_PRODUCT_COLUMNS)
         entries = catalog.tag_entries(products)
         links = version_open_at(entries, states, "product_id", POLLED_AT, tracked)
-        return screen(links.selectExpr("product_id", "tag_id", "effective_from AS day").distinct())
+        links = links.selectExpr("product_id", "tag_id", "effective_from AS day").distinct()
+        # A warehouse may still hold a tag that no product carries any more.
+        in_use = self.clean(schema.DIM_TAG).selectExpr("tag_id", "true AS _in_use")
+        retired = Rule(schema.ORPHAN_KEY, "_in_use IS NULL", "unresolved dimensions: tag")
+        return screen(lookup(links, in_use, "tag_id"), [retired]).drop("_in_use")
 
     def _stock(self, products: DataFrame) -> DataFrame:
         return catalog.clean_stock_spans(products, schema.FIRST_DAY, schema.LAST_DAY)
@@ -223,16 +222,37 @@ class CurrentTransform(SnapshotTransform):
     def related(self, table: SourceTable) -> DataFrame:
         return self._source.current(table)
 
-    def _line_states(self) -> DataFrame:
-        return self._source.states(ORDER_ITEMS)
+
+class ChosenTransform(SnapshotTransform):
+    """Records that the caller has picked for some warehouse tables, with those they refer to."""
+
+    def __init__(
+        self,
+        inputs: Mapping[Table, Landed],
+        related: Mapping[SourceTable, DataFrame],
+        run_date: date,
+    ):
+        super().__init__(run_date)
+        self._inputs = inputs
+        self._related = related
+
+    def input(self, table: Table) -> DataFrame:
+        return self._inputs[table].rows
+
+    def related(self, table: SourceTable) -> DataFrame:
+        return self._related[table]
+
+    def has_input(self, table: Table) -> bool:
+        return table in self._inputs and self._inputs[table].count > 0
 
 
 class BatchTransform(SnapshotTransform):
-    """The records of one extracted batch."""
+    """The records of one extracted batch. `settled` tables are known to hold theirs already."""
 
-    def __init__(self, batch: Batch, run_date: date):
+    def __init__(self, batch: Batch, run_date: date, settled: Collection[Table] = ()):
         super().__init__(run_date)
         self._batch = batch
+        self._settled = settled
 
     def input(self, table: Table) -> DataFrame:
         return self._landed(table).rows
@@ -241,19 +261,19 @@ class BatchTransform(SnapshotTransform):
         return self._batch.parents(table)
 
     def has_input(self, table: Table) -> bool:
-        return self._landed(table).count > 0
+        return table not in self._settled and self._landed(table).count > 0
 
     def repeated_deliveries(self) -> list[DataFrame]:
         """Reject-log entries for the surplus copies of records. The first copy still loads.
 
-        Carts and categories are simply overwritten. An invalid user or product claims no key, so
-        its copies fail the same rule and count as no repeat.
+        Orders, carts and categories are simply overwritten. An invalid user or product claims no
+        key, so its copies fail the same rule and count as no repeat.
         """
         repeat = [Rule(DEDUP, "true", "the record was delivered more than once")]
         entries = []
         for table in SOURCE_TABLES:
             landed = self._batch.selected[table]
-            if table in (CATEGORIES, CART_ITEMS) or not landed.count:
+            if table in (ORDERS, CATEGORIES, CART_ITEMS) or not landed.count:
                 continue
             copied = landed.rows.where(REPEATED)
             if table is USERS:
@@ -267,20 +287,25 @@ class BatchTransform(SnapshotTransform):
             entries.append(quarantine(twice, bridge.origin.source_table, bridge.origin.source_id))
         return entries
 
-    def _line_states(self) -> DataFrame:
-        return self._batch.selected[ORDER_ITEMS].rows
+    def _tags(self, tags: DataFrame) -> DataFrame:
+        """The extraction has cleaned them already, to tell whether they changed."""
+        return tags
 
     def _landed(self, table: Table) -> Landed:
         match table:
             case schema.DIM_COUPON:
                 return self._batch.coupons
-            case schema.DIM_TAG | schema.BRIDGE_PRODUCT_TAG:
-                return self._batch.catalog.tag_lists
+            case schema.DIM_TAG:
+                return self._batch.catalog.tags
+            case schema.BRIDGE_PRODUCT_TAG:
+                return self._batch.catalog.relinked
             case schema.FACT_INVENTORY_DAILY:
                 return self._batch.catalog.stock
         return self._batch.selected[main_input(table)]
 
 
 def _current_input(source: Source, table: Table) -> DataFrame:
+    if table is schema.DIM_COUPON:
+        return source.coupons()
     records = source.current(main_input(table))
-    return catalog.coupon_definitions(records) if table is schema.DIM_COUPON else records
+    return source.tag_lists(records) if table is schema.DIM_TAG else records

@@ -12,6 +12,7 @@ from starforge.cleaning.catalog import LEVELS, flatten_categories, with_levels
 from starforge.functions.dates import wall_clock
 from starforge.operators.capture import changed_rows, drain_schedule
 from starforge.operators.dedup import REPEATED
+from starforge.operators.ranges import land_keys
 from starforge.operators.validation import record_id
 from starforge.plans import extract, mirror
 from starforge.plans.backfill import backfill
@@ -30,7 +31,7 @@ from starforge.plans.positions import (
 from starforge.runtime.frames import literal_rows, union_all
 from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
-from starforge.sources.base import Source, land_keys
+from starforge.sources.base import Source
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import (
     CART_ITEMS,

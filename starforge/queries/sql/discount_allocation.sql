@@ -16,7 +16,8 @@ WITH cents AS (
     FROM cents
 )
 SELECT order_item_id, order_id, subtotal, order_discount::DECIMAL(38, 2) AS order_discount,
-       (coalesce(part + IF(order_item_id = max(order_item_id) OVER o, amount - sum(part) OVER o, 0),
-                 0)::BIGINT * 0.01)::DECIMAL(12, 2) AS allocated_discount
+       try_cast(0.01 * try_cast(coalesce(
+           part + IF(order_item_id = max(order_item_id) OVER o, amount - sum(part) OVER o, 0), 0
+       ) AS BIGINT) AS DECIMAL(12, 2)) AS allocated_discount
 FROM rounded
 WINDOW o AS (PARTITION BY order_id)

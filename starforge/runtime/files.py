@@ -67,6 +67,10 @@ class Folder:
         """Time since a file was last written."""
         return time.time() - self._fs.getFileStatus(self._path(name)).getModificationTime() / 1000
 
+    def total_bytes(self) -> int:
+        """The size of everything at or below the location."""
+        return self._fs.getContentSummary(self._path("")).getLength()
+
     def session_child(self, label: str) -> str:
         """Make a uniquely named subfolder that is removed when the Spark application ends."""
         name = self._new_child(label)

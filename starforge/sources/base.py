@@ -8,16 +8,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.cleaning.catalog import coupon_definitions
 from starforge.operators.capture import above_watermark
 from starforge.operators.dedup import latest_per_key
-from starforge.runtime.scratch import Landed, land
-from starforge.sources.tables import POLLED_AT, SOURCE_TABLES, SourceTable
-
-
-def land_keys(keys: DataFrame) -> Landed:
-    """Store a one-column frame as distinct `key` values with their range, for `states_with`."""
-    distinct = keys.toDF("key").distinct()
-    return land(distinct, lowest=F.min("key"), highest=F.max("key"))
+from starforge.operators.ranges import covering_ranges, in_ranges, land_keys
+from starforge.runtime.scratch import Landed
+from starforge.sources.tables import ORDER_COUPONS, POLLED_AT, SOURCE_TABLES, SourceTable
 
 
 class Source(ABC):
@@ -36,6 +32,18 @@ class Source(ABC):
     ) -> AbstractContextManager["Source"]:
         """A view of `tables` that all reads inside the `with` block see unchanged."""
 
+    @abstractmethod
+    def edition(self, table: SourceTable) -> str | None:
+        """A digest that changes whenever the table does and moves no rows, if there is one."""
+
+    def coupons(self) -> DataFrame:
+        """The current definition of every coupon that the source shows."""
+        return coupon_definitions(self.current(ORDER_COUPONS))
+
+    def tag_lists(self, products: DataFrame) -> DataFrame:
+        """Rows whose `tags` name every tag that the source shows, given all current products."""
+        return products
+
     def current(self, table: SourceTable) -> DataFrame:
         """The latest state of each record."""
         return latest_per_key(self.states(table), table.key, POLLED_AT)
@@ -57,6 +65,4 @@ class Source(ABC):
 
     def _states_around(self, table: SourceTable, column: str, keys: Landed) -> DataFrame:
         """A superset of `states_with`, chosen by a filter that reaches the scan."""
-        return self.states(table).where(
-            f"{column} >= {keys.figures['lowest']} AND {column} <= {keys.figures['highest']}"
-        )
+        return self.states(table).where(in_ranges(column, covering_ranges(keys)))

@@ -4,11 +4,13 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import wall_clock
+from starforge.runtime.files import Folder
 from starforge.runtime.frames import ddl
 from starforge.runtime.parallel import for_each
 from starforge.sources.base import Source
@@ -47,6 +49,12 @@ class PolledSource(Source):
         scans = for_each(self.spark, unpinned, self._checked_scan)
         yield replace(self, _pinned={**self._pinned, **scans})
 
+    def edition(self, table: SourceTable) -> str:
+        """A poller only adds files, so their names and total size tell whether it has."""
+        rows = self._pinned[table] if table in self._pinned else self._scan(table)
+        size = Folder(self.spark, self._location(table)).total_bytes()
+        return sha256(repr([self.as_of, size, *sorted(rows.inputFiles())]).encode()).hexdigest()
+
     def _scan(self, table: SourceTable) -> DataFrame:
         return self.spark.read.schema(ddl(table.columns)).parquet(self._location(table))
 

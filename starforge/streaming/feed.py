@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.runtime.files import Folder
-from starforge.runtime.frames import ddl
+from starforge.runtime.frames import ddl, union_all
 from starforge.runtime.parallel import for_each
 from starforge.runtime.scratch import scratch_dir
 from starforge.runtime.session import shuffle_partitions
@@ -41,6 +41,18 @@ class Feed:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(f"{self.folder}/{table.name}.parquet", recursiveFileLookup=True)
 
+    def all_states(self, tables: Sequence[SourceTable]) -> DataFrame:
+        """Several tables as one stream, so that a micro-batch moves them together."""
+        return union_all(
+            self.states(table).drop(*table.unused).select(F.struct("*").alias(table.name))
+            for table in tables
+        )
+
+
+def rows_from(arrivals: DataFrame, table: SourceTable) -> DataFrame:
+    """One table's rows in a micro-batch of `Feed.all_states`."""
+    return arrivals.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
+
 
 def replay(
     source: Source,

@@ -89,7 +89,7 @@ def _move_orders(loader: Loader, arrived: DataFrame) -> None:
     """Take each touched order out of its stored group and put it into its latest one."""
     run, key = loader.run, list(ORDER_STANDINGS.key)
     touched = arrived.select(*key).distinct()
-    before = loader.stored_like(ORDER_STANDINGS, touched).join(touched, key, "left_semi")
+    before = loader.stored_like(ORDER_STANDINGS, touched)
     after = materialize(latest_per_key(arrived.unionByName(before), key, POLLED_AT))
     old_totals = run.read(ORDER_STATUS_TOTALS)
     entries = [

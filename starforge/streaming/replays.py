@@ -19,7 +19,7 @@ from starforge.sources.tables import (
     PRODUCTS,
     SHIPMENTS,
 )
-from starforge.streaming import activity, orders, star
+from starforge.streaming import activity, assembly, orders, star
 from starforge.streaming.feed import replay
 from starforge.warehouse.schema import DIM_PRODUCT, DIMENSIONS, TRANSACTION_FACTS
 from starforge.warehouse.store import Warehouse
@@ -34,6 +34,20 @@ def streaming_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return fact_ledger(StoredStar(warehouse.snapshot()), TRANSACTION_FACTS)
 
 
+def stream_order_assembly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream in orders and their children in any order, and list what became of each child."""
+    source, warehouse = PolledSource(spark, source_dir), Warehouse.at_or_temporary(spark)
+    backfill(source, warehouse, DIMENSIONS)
+    job = partial(assembly.start_order_assembly, warehouse=warehouse, source=source)
+    replay(source, assembly.ORDER_TABLES, job)
+    snapshot = warehouse.snapshot()
+    received = snapshot.read(assembly.RECORD_OUTCOMES)
+    ledger = fact_ledger(StoredStar(snapshot), assembly.ORDER_FACTS)
+    return received.selectExpr("fact_table", "source_id AS record_id", "outcome").join(
+        ledger, ["fact_table", "record_id"], "left"
+    )
+
+
 def stream_product_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The product dimension as maintained from a stream of product states in any order."""
     source, warehouse = PolledSource(spark, source_dir), Warehouse.at_or_temporary(spark)

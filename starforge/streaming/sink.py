@@ -1,14 +1,14 @@
 """The warehouse as an exactly-once sink: each micro-batch is one run."""
 
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.plans.load import Loader
 from starforge.runtime.scratch import scratch_dir, scratch_scope
+from starforge.runtime.session import overridden
 from starforge.streaming.feed import Feed
 from starforge.warehouse.runs import STREAM, RunInProgressError
 from starforge.warehouse.store import Run, Warehouse
@@ -46,7 +46,8 @@ def start_stream(
         .trigger(**trigger)
         .foreachBatch(sink)
     )
-    with _state_settings(feed):
+    # A query copies the session's settings when it starts, so they can be put back right away.
+    with overridden(feed.spark, _state_settings(feed)):
         return writer.start()
 
 
@@ -78,24 +79,9 @@ def _next_turn(warehouse: Warehouse) -> Run:
             time.sleep(_RETRY_SECONDS)
 
 
-@contextmanager
-def _state_settings(feed: Feed) -> Iterator[None]:
-    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen.
-
-    A query copies the session's settings when it starts, so they can be put back right away.
-    """
-    conf = feed.spark.conf
-    wanted = {key: conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
+def _state_settings(feed: Feed) -> dict[str, str]:
+    """State without a watermark outgrows the heap, so use RocksDB unless the session has chosen."""
+    wanted = {key: feed.spark.conf.get(key, None) or value for key, value in _STATE_ON_DISK.items()}
     if feed.state_partitions:
         wanted["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
-    before = {key: conf.get(key, None) for key in wanted}
-    for key, value in wanted.items():
-        conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                conf.unset(key)
-            else:
-                conf.set(key, value)
+    return wanted

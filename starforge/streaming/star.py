@@ -4,21 +4,19 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.cleaning import catalog, transactions
 from starforge.functions.dates import date_key
-from starforge.operators.allocation import groups_fit_a_window
 from starforge.operators.dedup import latest_per_key
-from starforge.operators.joins import lookup
-from starforge.operators.validation import Rule, passed, quarantine, screen
+from starforge.operators.ranges import covering_ranges, in_ranges, land_keys
+from starforge.operators.validation import RULE, VERDICT, Rule, passed, quarantine, screen
 from starforge.plans.extract import children_of
 from starforge.plans.load import Loader
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
-from starforge.sources.base import Source, land_keys
+from starforge.sources.base import Source
 from starforge.sources.tables import (
     CART_ITEMS,
     ORDER_COUPONS,
@@ -33,7 +31,7 @@ from starforge.sources.tables import (
     TIMESTAMP,
     SourceTable,
 )
-from starforge.streaming.feed import Feed
+from starforge.streaming.feed import Feed, rows_from
 from starforge.streaming.sink import start_stream
 from starforge.warehouse import schema
 from starforge.warehouse.keys import key_rules
@@ -69,11 +67,12 @@ def start_product_versions(feed: Feed, warehouse: Warehouse, tree: DataFrame) ->
     def repair(loader: Loader, arrived: DataFrame) -> None:
         run = loader.run
         screened = catalog.clean_products(arrived, tree)
-        touched = arrived.selectExpr("id AS product_id").distinct()
-        known = lookup(run.read(PRODUCT_STATES), touched, "product_id", "left_semi")
+        touched = land_keys(arrived.select("id"))
+        nearby = run.read(PRODUCT_STATES).where(in_ranges("product_id", covering_ranges(touched)))
+        known = nearby.join(touched.rows.toDF("product_id"), "product_id", "left_semi")
         together(
             run.spark,
-            lambda: run.append(PRODUCT_STATES, passed(screened)),
+            lambda: run.append(PRODUCT_STATES, passed(screened).sort("product_id")),
             lambda: loader.rebuild_versions(union_all([screened, known])),
         )
         loader.repoint_facts()
@@ -87,24 +86,18 @@ def start_facts(feed: Feed, warehouse: Warehouse, source: Source) -> StreamingQu
     """Upsert seven facts from six streams, against the dimensions that the warehouse holds.
 
     A fact row ends up reflecting the latest state under which its record loads. Each micro-batch
-    fetches the lines, coupons and parents it needs from `source`, by key. One query carries all
-    streams, so that a micro-batch is one run and moves all facts at once.
+    fetches the lines, coupons and parents it needs from `source`, by key, so those must be there
+    already; `assembly.start_order_assembly` waits for them instead.
 
     Shared transaction ids and reviewed lines are not rejected, since the winner would depend on the
     order of arrival. The constraint audit reports them.
     """
-    arrivals = union_all(
-        feed.states(table).drop(*table.unused).select(F.struct("*").alias(table.name))
-        for table in STREAMED_TABLES
-    )
+    arrivals = feed.all_states(STREAMED_TABLES)
     return start_stream(feed, warehouse, "facts", arrivals, partial(_load_arrivals, source))
 
 
 def _load_arrivals(source: Source, loader: Loader, arrivals: DataFrame) -> None:
-    arrived = {
-        table: arrivals.where(f"{table.name} IS NOT NULL").select(f"{table.name}.*")
-        for table in STREAMED_TABLES
-    }
+    arrived = {table: rows_from(arrivals, table) for table in STREAMED_TABLES}
     reviews = transactions.clean_reviews(arrived[REVIEWS])
     cart_items = transactions.clean_cart_items(arrived[CART_ITEMS])
     rejected_orders, *_ = together(
@@ -121,7 +114,8 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
     """Load the lines and coupons of arriving orders, and return the rejected order states.
 
     No rule on a line depends on which state of its order it is paired with. So each order's best
-    state is chosen first, instead of pairing every state with every line.
+    state is chosen first, instead of pairing every state with every line. If no state of an order
+    can load, its children are rejected under the latest.
     """
     order_ids = land_keys(orders.select("id"))
     headers = loader.with_parent_keys(transactions.order_headers(orders))
@@ -131,11 +125,10 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
         lambda: materialize(children_of(source, ORDER_ITEMS, "order_id", order_ids)),
         lambda: materialize(children_of(source, ORDER_COUPONS, "order_id", order_ids)),
     )
-    # The children of an order without a loadable state are covered by that order's reject.
-    brought_in = "order_polled_at IS NOT NULL"
 
     def best(rules: Sequence[Rule]) -> DataFrame:
-        return latest_per_key(passed(screen(states, rules)), ["order_id"], "order_polled_at")
+        preference = f"({RULE} IS NULL, order_polled_at)"
+        return latest_per_key(screen(states, rules), ["order_id"], preference).drop(*VERDICT)
 
     def load_lines() -> None:
         sales = transactions.clean_sales(
@@ -143,13 +136,12 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
             best(_ORDER_RULES_FOR_LINES),
             _sellers(source, lines),
             transactions.order_discounts(coupons),
-            groups_fit_a_window(lines, "order_id"),
         )
-        loader.upsert_latest(schema.FACT_SALES, sales.where(brought_in))
+        loader.upsert_latest(schema.FACT_SALES, sales)
 
     def load_coupons() -> None:
         uses = transactions.clean_order_coupons(coupons, best(_ORDER_RULES_FOR_COUPONS))
-        loader.upsert_latest(schema.FACT_ORDER_COUPON, uses.where(brought_in))
+        loader.upsert_latest(schema.FACT_ORDER_COUPON, uses)
 
     together(source.spark, load_lines, load_coupons)
     return quarantine(screen(states, _ORDER_RULES_FOR_LINES), ORDERS.name, "order_id")

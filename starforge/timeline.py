@@ -17,6 +17,8 @@ PREVIOUS_RUN = datetime(2026, 3, 1)
 MONTH_START = Tick(PREVIOUS_RUN, PREVIOUS_RUN.date())
 LAST_MORNING = Tick(datetime(2026, 3, 31, 6), REPORT_DATE)
 MONTH_END = Tick(None, REPORT_DATE)
+MID_MONTH = Tick(datetime(2026, 3, 16), date(2026, 3, 16))
+NEXT_DAY = Tick(None, date(2026, 4, 1))
 
 # A first run, a run on a later day, and a second run on that same day.
 THREE_RUNS = (MONTH_START, LAST_MORNING, MONTH_END)

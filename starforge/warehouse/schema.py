@@ -194,6 +194,7 @@ FACT_SALES = Table(
         POLLED_AT: TIMESTAMP,
     },
     key=("order_item_id",),
+    optional=("allocated_discount",),
     references=(CUSTOMER, SELLER, GEOGRAPHY, _label(DIM_ORDER_STATUS), PRODUCT),
     dates=("date_key",),
     origin=Origin("sales", "order_items", "order_item_id"),
@@ -314,6 +315,7 @@ FACT_INVENTORY_DAILY = Table(
         POLLED_AT: TIMESTAMP,
     },
     key=("date_key", "product_id"),
+    period_span=100,
     references=(SELLER, PRODUCT),
     dates=("date_key",),
     origin=Origin("inventory", "products", "product_id"),
@@ -400,7 +402,24 @@ BACKLOG_MANIFEST = Table(
 )
 
 PRODUCT_FINGERPRINTS = Table(
-    "product_fingerprints", {"id": "bigint", "fingerprint": "bigint"}, key=("id",)
+    "product_fingerprints",
+    {"id": "bigint", "fingerprint": "bigint", "link_fingerprint": "bigint"},
+    key=("id",),
 )
 
-CONTROL_TABLES = (REJECTED_ROWS, TABLE_METRICS, BACKLOG_MANIFEST, PRODUCT_FINGERPRINTS)
+# What became of a source record: 'loaded', or the rule that it broke and why.
+OUTCOME_COLUMNS = dict.fromkeys(
+    ("source_table", "source_id", "fact_table", "outcome", "reason"), "string"
+)
+
+RETRIED_RECORDS = Table(
+    "retried_records", {"run_id": "bigint", **OUTCOME_COLUMNS, "cause": "string"}
+)
+
+CONTROL_TABLES = (
+    REJECTED_ROWS,
+    RETRIED_RECORDS,
+    TABLE_METRICS,
+    BACKLOG_MANIFEST,
+    PRODUCT_FINGERPRINTS,
+)

@@ -6,21 +6,26 @@ Readers follow the manifest of the last successful run, so data and positions mo
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.operators.merge import ACTION, DELETED, INSERTED, REJECTED, UNCHANGED, UPDATED
+from starforge.operators.ranges import Range, in_ranges
 from starforge.operators.validation import REASON, RULE
 from starforge.runtime.files import Folder
 from starforge.runtime.frames import ddl
-from starforge.runtime.parallel import for_each, once
+from starforge.runtime.parallel import once
 from starforge.runtime.scratch import scratch_dir
 from starforge.warehouse.runs import DEFAULT_LEASE_SECONDS, FAILED, MANUAL, SUCCESS, RunLog
 from starforge.warehouse.table import Table
 
+# In a folded part, the run that last changed each row.
+CHANGED_IN = "changed_in"
+
+_PERIOD = "period"
 _STORED_ACTIONS = (INSERTED, UPDATED, DELETED)
 
 
@@ -30,12 +35,30 @@ class RunSupersededError(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """How many rows one run wrote to one table."""
+    """How many rows one run wrote to one table, and by how many the table grew.
+
+    They are the changes of the runs from `first_change` to `last_change`: the run's own, unless it
+    folded earlier parts.
+    """
 
     run_id: int
     inserted: int
     updated: int
     deleted: int
+    growth: int
+    first_change: int
+    last_change: int
+
+    @classmethod
+    def of_run(cls, run_id: int, inserted: int, updated: int, deleted: int, **folded) -> "Part":
+        """A part with the changes of its own run, unless `folded` says otherwise."""
+        own = {"growth": inserted - deleted, "first_change": run_id, "last_change": run_id}
+        return cls(run_id, inserted, updated, deleted, **own | folded)
+
+    @property
+    def rows(self) -> int:
+        """The rows in the part's files."""
+        return self.inserted + self.updated + self.deleted
 
 
 class Snapshot:
@@ -58,25 +81,38 @@ class Snapshot:
 
     def row_count(self, table: Table) -> int:
         """The table's size, without reading it."""
-        return sum(part.inserted - part.deleted for part in self.parts.get(table.name, ()))
+        return sum(part.growth for part in self.parts.get(table.name, ()))
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows."""
+    def read(self, table: Table, within: Sequence[Range] | None = None) -> DataFrame:
+        """The table's rows, or those whose first key column lies `within` one of the ranges."""
         rows = self._standing(table, self.parts.get(table.name, ()), (INSERTED, UPDATED))
-        return rows.drop("run", "action")
+        if within is not None:
+            rows = rows.where(in_ranges(table.key[0], within))
+            if span := table.period_span:
+                periods = [(start // span, end // span) for start, end in within]
+                rows = rows.where(in_ranges(_PERIOD, periods))
+        return rows.drop("run", "action", _PERIOD)
 
     def changed_since(self, table: Table, run_id: int) -> bool:
-        """Whether a later run than `run_id` wrote to the table."""
-        return any(part.run_id > run_id for part in self.parts.get(table.name, ()))
+        """Whether a later run than `run_id` changed the table."""
+        return any(part.last_change > run_id for part in self.parts.get(table.name, ()))
 
     def rewritten_since(self, table: Table, run_id: int) -> bool:
         """Whether nothing is left of the table as of `run_id`, so that `changes` is all of it."""
-        return all(part.run_id > run_id for part in self.parts.get(table.name, ()))
+        return all(part.first_change > run_id for part in self.parts.get(table.name, ()))
 
     def changes(self, table: Table, after_run: int) -> DataFrame:
         """The last change to each key since run `after_run`, with its `run` and `action`."""
-        parts = [part for part in self.parts.get(table.name, ()) if part.run_id > after_run]
-        return self._standing(table, parts, _STORED_ACTIONS)
+        parts = [part for part in self.parts.get(table.name, ()) if part.last_change > after_run]
+        return self._standing(table, parts, _STORED_ACTIONS).where(f"run > {after_run}")
+
+    def rows_of(self, table: Table, parts: Sequence[Part]) -> DataFrame:
+        """All rows in the files of some parts, replaced ones too, with `run` and `action`."""
+        return self._scan(table, self._folders(table, parts, _STORED_ACTIONS))
+
+    def file_count(self, table: Table) -> int:
+        """The number of data files that the table consists of."""
+        return len(self.rows_of(table, self.parts.get(table.name, ())).inputFiles())
 
     def _standing(self, table: Table, parts: Sequence[Part], actions: Sequence[str]) -> DataFrame:
         """Rows that no later run replaced.
@@ -85,7 +121,10 @@ class Snapshot:
         broadcasts them and the table itself is not shuffled.
         """
         rows = self._scan(table, self._folders(table, parts, actions))
-        replacing = self._folders(table, parts[1:], (UPDATED, DELETED))
+        # An insert replaces nothing but the record of an earlier deletion.
+        shows_deletions = DELETED in actions and any(part.deleted for part in parts[:-1])
+        replacers = _STORED_ACTIONS if shows_deletions else (UPDATED, DELETED)
+        replacing = self._folders(table, parts[1:], replacers)
         if not replacing:
             return rows
         later = self._scan(table, replacing).selectExpr(
@@ -104,11 +143,15 @@ class Snapshot:
 
     def _list_files(self, table: Table, folders: Sequence[str]) -> DataFrame:
         columns = {**table.columns, "run": "bigint", "action": "string"}
+        if table.period_span:
+            columns[_PERIOD] = "bigint"
         if not folders:
             nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns.items()]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns))
-        return reader.option("basePath", f"{self.location}/{table.name}").parquet(*folders)
+        reader = self.spark.read.schema(ddl({CHANGED_IN: "bigint", **columns}))
+        rows = reader.option("basePath", f"{self.location}/{table.name}").parquet(*folders)
+        last_change = f"coalesce({CHANGED_IN}, run) AS run"
+        return rows.selectExpr(*(last_change if name == "run" else name for name in columns))
 
 
 class Run(Snapshot):
@@ -162,13 +205,18 @@ class Run(Snapshot):
                 f"{RULE} AS rule_name",
                 f"{REASON} AS reject_reason",
             ]
+        if CHANGED_IN in changes.columns:
+            columns.append(CHANGED_IN)
+        folders = {"action": ACTION}
+        if table.period_span:
+            folders[_PERIOD] = f"{table.key[0]} div {table.period_span}"
         observation = Observation()
         (
             changes.observe(observation, *map(F.expr, figures))
             .where(f"{ACTION} != '{UNCHANGED}'")
-            .selectExpr(*columns, f"{ACTION} AS action")
-            .sortWithinPartitions("action", *table.key)
-            .write.partitionBy("action")
+            .selectExpr(*columns, *(f"{value} AS {name}" for name, value in folders.items()))
+            .sortWithinPartitions(*folders, *table.key)
+            .write.partitionBy(*folders)
             .parquet(self._own_folder(table))
         )
         counts = dict(observation.get)
@@ -186,6 +234,18 @@ class Run(Snapshot):
         self.parts[table.name] = []
         return self.append(table, rows)
 
+    def supersede(self, table: Table, parts: Sequence[Part], net_changes: DataFrame) -> None:
+        """Store the net changes of a table's latest parts in their place."""
+        older = self.parts[table.name][: -len(parts)]
+        self.write(table, net_changes)
+        folded = replace(
+            self.written(table),
+            growth=sum(part.growth for part in parts),
+            first_change=parts[0].first_change,
+            last_change=parts[-1].last_change,
+        )
+        self.parts[table.name] = [*older, folded]
+
     def written(self, table: Table) -> Part | None:
         """What this run changed in a table, if anything."""
         parts = self.parts.get(table.name, ())
@@ -227,7 +287,7 @@ class Run(Snapshot):
 
     def _record(self, table: Table, counts: Mapping[str, int]) -> None:
         if any(counts[action] for action in _STORED_ACTIONS):
-            part = Part(self.run_id, counts[INSERTED], counts[UPDATED], counts[DELETED])
+            part = Part.of_run(self.run_id, counts[INSERTED], counts[UPDATED], counts[DELETED])
             self.parts[table.name] = [*self.parts.get(table.name, ()), part]
         if table.surrogate:
             self.state[f"key:{table.name}"] = str(max(self.last_key(table), counts["last_key"]))
@@ -261,21 +321,10 @@ class Warehouse:
         if run_id is None:
             return Snapshot(self.spark, self.location, 0, {}, {})
         manifest = json.loads(self.manifests.read(f"{run_id}.json"))
-        parts = {
-            name: [Part(**part) for part in parts] for name, parts in manifest["tables"].items()
-        }
+        tables = manifest["tables"]
+        parts = {name: [Part.of_run(**part) for part in tables[name]] for name in tables}
         return Snapshot(self.spark, self.location, run_id, parts, manifest["state"])
 
     def read(self, table: Table) -> DataFrame:
         """The published rows of one table. Take a `snapshot` to read several consistently."""
         return self.snapshot().read(table)
-
-    def compact(self, tables: Iterable[Table], min_parts: int = 2) -> list[Table]:
-        """Rewrite the tables that are spread over many runs, so that reads need no join again.
-
-        The old folders stay, because readers may still be using them.
-        """
-        with self.start() as run:
-            scattered = [each for each in tables if len(run.parts.get(each.name, ())) >= min_parts]
-            for_each(self.spark, scattered, lambda table: run.replace(table, run.read(table)))
-        return scattered

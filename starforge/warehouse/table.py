@@ -27,7 +27,8 @@ class Table:
     """A stored table. Loads match rows on `key`; a table without one is an append-only log.
 
     `unique` names a second unique column, `optional` the columns that may be null, `dates` the
-    foreign keys into the calendar, and `labels` the fixed members of a label dimension.
+    foreign keys into the calendar, and `labels` the fixed members of a label dimension. With a
+    `period_span`, files are partitioned by the first key column divided by it.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Table:
     dates: tuple[str, ...] = ()
     labels: tuple[str, ...] = ()
     origin: Origin | None = None
+    period_span: int | None = None
 
     def __repr__(self) -> str:
         return self.name

@@ -31,6 +31,14 @@ FACTS = {
     "fact_inventory_daily": ("inventory", "products", ("date_key", "product_id"), "stock_quantity"),
     "fact_cart_item": ("cart_items", "cart_items", ("cart_id", "product_id"), "quantity"),
 }
+# Per overwritten dimension: its cleaning step, and where its rejects are logged.
+_DIMENSIONS = [
+    ("dim_customer", "customers", "shop_users"),
+    ("dim_seller", "sellers", "products"),
+    ("dim_geography", "geography", "addresses"),
+    ("dim_coupon", "coupons", "coupons"),
+    ("dim_tag", "tags", "tags"),
+]
 _UNIQUE = {"fact_payment": "provider_transaction_id", "fact_review": "order_item_id"}
 _DIMENSION_OF = {
     "user_id": "dim_customer",
@@ -75,13 +83,7 @@ class WarehouseModel:
             columns, keys = wanted[step]
             return [row for row in rows if tuple(row[name] for name in columns) in keys]
 
-        for table, step, origin in [
-            ("dim_customer", "customers", "shop_users"),
-            ("dim_seller", "sellers", "products"),
-            ("dim_geography", "geography", "addresses"),
-            ("dim_coupon", "coupons", "coupons"),
-            ("dim_tag", "tags", "tags"),
-        ]:
+        for table, step, origin in _DIMENSIONS:
             for row in batch(step):
                 member = next(iter(row.values()))
                 if self._accept(origin, [member], row["rule_name"]):
@@ -103,6 +105,43 @@ class WarehouseModel:
         self._previous, self._stock_date = view, tick.run_date
         self.history.append(defaultdict(dict, {k: dict(v) for k, v in self.tables.items()}))
 
+    def retry(self, run_date: date) -> list[tuple]:
+        """Load the waiting records again; returns each with its cause, outcome and measure."""
+        sql, report = PlainSql(self._shop), []
+        waiting = {(origin, name) for origin, name, rule in self.rejects if "orphan" in rule}
+        for table, step, _ in _DIMENSIONS:
+            for row in sql.records(f"clean_{step}"):
+                if not row["rule_name"]:
+                    self.tables[table].setdefault(next(iter(row.values())), row)
+        for row in sql.records("clean_products"):
+            if not row.pop("rule_name") and not self._version_on(row["product_id"], 99991231):
+                self._version(row, run_date)
+        for fact, (step, origin, key, _) in FACTS.items():
+            rows = {_joined(map(row.get, key)): row for row in sql.records(f"clean_{step}")}
+            causes = {name: "quarantined" for name in rows if (origin, name) in waiting}
+            if fact == "fact_sales":
+                orders = {rows[name]["order_id"] for name in causes}
+                causes = {name: "sibling" for name in rows if rows[name]["order_id"] in orders} | causes
+            rules = self._load_fact(fact, [rows[name] for name in causes])
+            for identity, rule in rules.items():
+                name, stored = _joined(identity), self.tables[fact].get(identity)
+                measure = stored and ledger_entry(fact, stored)[-1]
+                report.append((fact, name, causes[name], rule or "loaded", measure))
+        return report
+
+    def backfill(self) -> None:
+        """Rebuild the product history, load every record, and let the stored facts follow."""
+        sql = PlainSql(self._shop)
+        for table, *_ in _DIMENSIONS:
+            self.tables[table] |= {next(iter(r.values())): r for r in sql.records(f"{table}_load")}
+        versions = sql.records("dim_product_load")
+        self.tables["dim_product"] = {(r["product_id"], r["effective_from"]): r for r in versions}
+        for fact, (step, *_) in FACTS.items():
+            statement = f"{fact}_load" if step == "inventory" else f"clean_{step}"
+            self._load_fact(fact, [{"rule_name": None} | row for row in sql.records(statement)])
+            for row in self.tables[fact].values():
+                self._resolve(row)
+
     def _selection(self, view: Shop, run_date: date) -> dict[str, tuple]:
         """Per cleaning step, the columns and values that pick its batch; no entry means all."""
         watermark, previous = self._cart_time, self._previous
@@ -169,9 +208,9 @@ class WarehouseModel:
         starts = [start for owner, start in self.tables["dim_product"] if owner == product]
         return max((day for day in starts if int(f"{day:%Y%m%d}") <= date_key), default=None)
 
-    def _load_fact(self, fact: str, rows: list[dict]) -> None:
+    def _load_fact(self, fact: str, rows: list[dict]) -> dict[tuple, str | None]:
         _, origin, key, _ = FACTS[fact]
-        stored, unique = self.tables[fact], _UNIQUE.get(fact)
+        stored, unique, rules = self.tables[fact], _UNIQUE.get(fact), {}
         owners = {row[unique]: identity for identity, row in stored.items() if unique}
         for row in sorted(rows, key=lambda row: row[key[0]]):
             identity = tuple(row[name] for name in key)
@@ -183,6 +222,8 @@ class WarehouseModel:
                 named = named[:1]
             if self._accept(origin, named, rule):
                 stored[identity] = row
+            rules[identity] = rule
+        return rules
 
     def _resolve(self, row: dict) -> str | None:
         if "carrier_name" in row:

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge.operators import capture, dedup, history, integrity, joins, merge, ordered
-from starforge.operators.allocation import WINDOW_ROW_LIMIT, Allocation, groups_fit_a_window
+from starforge.operators.allocation import Allocation
 from starforge.operators.components import connected_components
-from starforge.operators.cooccurrence import frequent_pairs
+from starforge.operators.cooccurrence import frequent_pairs, large_basket_candidates
 from starforge.operators.hierarchy import root_paths
+from starforge.operators.ranges import covering_ranges, land_keys
 from starforge.operators.validation import RULE, Rule, quarantine, screen
 from starforge.runtime.frames import literal_rows
 from tests.support.compare import assert_rows, rows_of
@@ -101,8 +102,7 @@ ALLOCATIONS = [
 ]
 
 
-@pytest.mark.parametrize("method", [Allocation.by_window, Allocation.by_aggregates])
-def test_allocation(spark, method):
+def test_allocation(spark):
     lines, expected = [], []
     for group, (amount, weights, shares) in enumerate(ALLOCATIONS):
         for weight, share in zip(weights, shares):
@@ -111,14 +111,20 @@ def test_allocation(spark, method):
             lines.append((len(lines), group, *figures))
     columns = "id int, owner int, amount decimal(22,2), value decimal(12,2)"
     screened = screen(literal_rows(spark, lines, columns), [Rule("set", "value IS NULL", "unset")])
-    allocated = method(Allocation("owner", "id", "amount", "value", "share"), screened)
+    allocated = Allocation("owner", "id", "amount", "value", "share").apply(screened)
     assert rows_of(allocated, "id", "share") == expected
 
 
-def test_a_huge_group_is_kept_out_of_windows(spark):
-    rows = spark.range(WINDOW_ROW_LIMIT + 1).selectExpr("id", "0 AS owner")
-    assert groups_fit_a_window(rows, "id") and groups_fit_a_window(rows.limit(0), "id")
-    assert not groups_fit_a_window(rows, "owner")
+def test_ranges_cover_every_key_and_leave_out_the_widest_gaps(spark):
+    keys = [-(2**63), 5, 6, 7, 2**60, 2**62, 2**63 - 1]
+    landed = land_keys(literal_rows(spark, zip([*keys, None]), "id bigint"))
+    for most in (1, 2, 32):
+        ranges = covering_ranges(landed, most)
+        assert len(ranges) == min(most, 5)
+        assert all(sum(start <= key <= end for start, end in ranges) == 1 for key in keys)
+    near = land_keys(literal_rows(spark, zip([1, 2, 4, 90, 91]), "id bigint"))
+    assert covering_ranges(near, 2) == [(1, 4), (90, 91)]
+    assert covering_ranges(land_keys(spark.range(0))) == []
 
 
 def test_paths_through_deep_chains_cycles_and_missing_parents(spark):
@@ -146,7 +152,7 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     assert_rows(labelled, enumerate(lowest))
 
 
-@pytest.mark.parametrize("min_baskets, tile_items", [(3, 64), (3, 4), (1, 4), (4, 1)])
+@pytest.mark.parametrize("min_baskets, tile_items", [(3, 64), (3, 4), (1, 4), (2, 2), (4, 1)])
 def test_frequent_pairs_equal_brute_force(spark, min_baskets, tile_items):
     dice = Random(5)
     baskets = [sorted(dice.sample(range(30), dice.choice([1, 2, 3, 6, 20]))) for _ in range(25)]
@@ -164,6 +170,17 @@ def test_giant_baskets_are_counted_without_being_paired_up(spark):
     assert rows_of(pairs.groupBy(F.expr("item_b - item_a"), "baskets").count()) == [(1, 3, 50_000)]
 
 
+def test_a_grid_of_large_baskets_yields_only_the_planted_candidates(spark):
+    side = 151
+    cell = f"id % {side * side}"
+    row, column = f"{cell} div {side}", f"{cell} % {side}"
+    lines = f"{row}, {side} + {column}, {2 * side} + ({row} + {column}) % {side}"
+    members = spark.range(side * side + 1).selectExpr(f"explode(array({lines})) basket", "id item")
+    candidates = large_basket_candidates(members.withColumn("size", F.lit(side)), 3, 64)
+    assert rows_of(candidates) == [(0, side * side)]
+    assert rows_of(frequent_pairs(members, 3)) == [(0, side * side, 3)]
+
+
 STATES = [
     *[(1, at(1, 8), "a"), (1, at(1, 9), "b"), (1, at(3), "b"), (1, at(5, 8), "b")],
     *[(1, at(5, 9), "c"), (1, at(5, 10), "b"), (1, at(7), None), (2, at(4), "x")],

@@ -1,24 +1,46 @@
 """What must hold of the physical plans for the jobs to scale."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup
-from starforge.plans.extract import new_and_open
+from starforge.operators.ranges import land_keys
+from starforge.plans.extract import children_of, new_and_open
+from starforge.plans.load import Loader
 from starforge.plans.star import DerivedStar
 from starforge.sources import tables
 from starforge.sources.polled import PolledSource
 from starforge.warehouse import schema
+from starforge.warehouse.fixed import calendar
+from tests.support.shop import Shop
 
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scanned(frame: DataFrame, table: str, metric: str) -> int:
+    """The sum of a metric over the scans of a table, once the frame has been collected."""
+    total, nodes = 0, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == "FileSourceScanExec" and table in node.relation().inputFiles()[0]:
+            total += node.metrics().apply(metric).value()
+        nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return total
+
+
 def test_watermark_and_snapshot_moment_reach_the_scan(spark, messy_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     source = PolledSource(spark, messy_dir, datetime(2026, 3, 1))
@@ -63,3 +85,38 @@ def test_facts_need_no_python_cross_join_or_forced_broadcast(spark, messy_dir, c
     plan = plan_of(DerivedStar(PolledSource(spark, messy_dir)).screened(fact, "effective_from"))
     assert not re.search("Python|Cartesian|Broadcast", plan)
     assert not re.search(r"Sort .*\n.*SinglePartition", plan)
+
+
+def test_current_order_lines_and_their_copies_are_found_without_a_sort(spark, messy_dir):
+    plan = plan_of(new_and_open(PolledSource(spark, messy_dir), tables.ORDER_ITEMS, None))
+    assert "HashAggregate" in plan and "Sort" not in plan and plan.count("Exchange") == 1
+
+
+def test_one_stuck_order_does_not_make_a_fetch_read_closed_history(spark, tmp_path):
+    rows_read = []
+    for orders in (20_000, 200_000):
+        folder = tmp_path / str(orders)
+        lines = Shop().add(tables.ORDER_ITEMS).arrow(tables.ORDER_ITEMS).take([0] * orders)
+        for place, column in enumerate(["id", "order_id"]):
+            lines = lines.set_column(place, column, pa.array(range(orders)))
+        folder.mkdir()
+        pq.write_table(lines, folder / "order_items.parquet", row_group_size=1000)
+        open_orders = land_keys(spark.range(orders - 100, orders).union(spark.range(7, 8)))
+        source = PolledSource(spark, str(folder))
+        fetched = children_of(source, tables.ORDER_ITEMS, "order_id", open_orders)
+        assert len(fetched.toArrow()) == 101
+        rows_read.append(scanned(fetched, "order_items.parquet", "numOutputRows"))
+    assert rows_read == [2000, 2000]
+
+
+def test_merging_one_day_of_stock_opens_only_its_month(spark, warehouse):
+    stock = schema.FACT_INVENTORY_DAILY
+    days = calendar(spark, date(2025, 1, 1), date(2025, 12, 31)).select("date_key")
+    rows = days.withColumns({name: F.lit(None) for name in list(stock.columns)[1:]})
+    rows = rows.withColumn("product_id", F.lit(1))
+    with warehouse.start() as run:
+        run.append(stock, rows)
+    with warehouse.start() as run:
+        target = Loader(run).stored_like(stock, rows.where("date_key = 20250704"))
+        assert len(target.toArrow()) == 1
+    assert (run.file_count(stock), scanned(target, stock.name, "numFiles")) == (12, 1)

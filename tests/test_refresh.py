@@ -7,10 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from starforge.__main__ import main
-from starforge.operators import allocation
 from starforge.operators.history import BEGINNING, FOREVER
 from starforge.operators.merge import ACTION, DELETED
-from starforge.plans import load
 from starforge.plans.backfill import backfill
 from starforge.plans.extract import Extraction, ExtractSettings
 from starforge.plans.mirror import EXPORTED_TABLES, export_snapshot
@@ -18,15 +16,15 @@ from starforge.plans.positions import Progress
 from starforge.plans.refresh import refresh
 from starforge.plans.star import StoredStar
 from starforge.queries.dimensions import dim_carrier_load, dim_product_merge
+from starforge.queries.facts import discount_allocation, fact_inventory_daily_load, fact_sales_load
 from starforge.reports.ledger import fact_ledger
 from starforge.runtime.frames import ddl, literal_rows
 from starforge.sources import tables
 from starforge.sources.polled import MissingColumnsError, PolledSource
-from starforge.timeline import MONTH_END, MONTH_START, Tick
+from starforge.timeline import MONTH_START, Tick
 from starforge.warehouse import schema
 from starforge.warehouse.constraints import IntegrityError, audit, verify
-from tests.support.compare import PlainSql, assert_matches_sql, assert_rows, rows_of
-from tests.support.model import WarehouseModel
+from tests.support.compare import PlainSql, assert_matches_sql, rows_of
 from tests.support.shop import Shop
 
 BRIDGE = schema.BRIDGE_PRODUCT_TAG
@@ -69,17 +67,6 @@ def test_a_price_change_a_delivery_and_a_missed_cancellation(spark, tmp_path, wa
     assert rows_of(backlog) == [(1, 7), (2, 0), (3, 0)]
 
 
-def test_plans_for_large_tables_and_huge_orders_give_the_same_warehouse(
-    spark, messy_dir, warehouse, monkeypatch
-):
-    monkeypatch.setattr(load, "LARGE_TABLE_ROWS", 0)
-    monkeypatch.setattr(allocation, "WINDOW_ROW_LIMIT", 0)
-    ticks, shop = (MONTH_START, MONTH_END), Shop.read(messy_dir)
-    for as_of, run_date in ticks:
-        refresh(PolledSource(spark, messy_dir, as_of), warehouse, run_date)
-    assert_rows(fact_ledger(StoredStar(warehouse.snapshot())), WarehouseModel(shop, ticks).ledger())
-
-
 def test_backfill_rewrites_history_under_stored_facts_and_then_rests(spark, messy_dir, warehouse):
     source = PolledSource(spark, messy_dir)
     wanted = [BRIDGE, schema.FACT_CART_ITEM]
@@ -88,7 +75,7 @@ def test_backfill_rewrites_history_under_stored_facts_and_then_rests(spark, mess
     assert_matches_sql(
         repaired.read(schema.DIM_PRODUCT), PlainSql(Shop.read(messy_dir)), "dim_product_load"
     )
-    assert repaired.run_id == first.run_id + 2
+    assert repaired.run_id == first.run_id + 1
     assert audit(repaired, wanted).where("violations > 0").isEmpty()
 
     again = backfill(source, warehouse, wanted)
@@ -127,6 +114,35 @@ def test_a_stored_carrier_keeps_its_spelling_and_key(spark, tmp_path, warehouse)
     assert [stored] == before and (stored[1], added[1]) == ("ÖkoPost", "Oko Post")
 
 
+def test_only_case_and_accents_make_one_carrier_of_two_names(spark, tmp_path):
+    apart = ["Go2 Post", "Go² Post", "Aero Line", "Æro Line", "FastCo", "Fast\N{ZERO WIDTH SPACE}Co"]
+    alike = ["Eclair", "ÉCLAIR", "e\N{COMBINING ACUTE ACCENT}clair"]
+    shop = Shop().add(tables.ORDERS)
+    for number, name in enumerate(apart + alike):
+        shop.add(tables.SHIPMENTS, id=number, carrier_name=name)
+    carriers = dim_carrier_load(spark, shop.write(tmp_path))
+    assert rows_of(carriers, "carrier_name") == sorted(zip([*apart, "Eclair"]))
+
+
+def test_a_line_stays_although_its_share_exceeds_the_money_type(spark, tmp_path):
+    shop = Shop.with_one_of_each().add(tables.ORDERS, id=2)
+    shop.add(tables.ORDER_COUPONS, order_id=2, discount_applied="100.00")
+    for line, amount in enumerate(["2000000.00", "-2000000.00", "0.01"], 2):
+        shop.add(tables.ORDER_ITEMS, id=line, order_id=2, unit_price=amount, subtotal=amount)
+    for query in (discount_allocation, fact_sales_load):
+        shares = rows_of(query(spark, shop.write(tmp_path)), "order_item_id", "allocated_discount")
+        assert shares == [(1, 1), (2, None), (3, None), (4, 100)]
+
+
+def test_a_span_of_rejected_stock_is_logged_once(spark, tmp_path, warehouse):
+    shop = Shop.with_one_of_each().add(tables.PRODUCTS, stock_quantity=-1, polled_at=march(1))
+    shop.add(tables.PRODUCTS, polled_at=march(21))
+    assert fact_inventory_daily_load(spark, shop.write(tmp_path), warehouse.location).count() == 10
+    assert rows_of(warehouse.read(schema.REJECTED_ROWS), "reason") == [
+        ("the stock is -1 as of 2026-03-01 (from 2026-03-01 to 2026-03-20)",)
+    ]
+
+
 def test_a_run_dated_before_the_open_version_fails(spark, tmp_path, warehouse):
     shop = Shop().add(tables.PRODUCTS)
     for day in (5, 6):

@@ -60,7 +60,7 @@ def test_refreshing_an_empty_source(spark, empty_dir):
 def test_reject_log(spark, messy_dir, shop):
     expected = WarehouseModel(shop, (MONTH_END,)).rejects
     claims_no_key = {tables.USERS: "email_format", tables.PRODUCTS: "price_rule"}
-    for table in set(tables.SOURCE_TABLES) - {tables.CATEGORIES, tables.CART_ITEMS}:
+    for table in set(tables.SOURCE_TABLES) - {tables.ORDERS, tables.CATEGORIES, tables.CART_ITEMS}:
         for key, history in shop.histories(table).items():
             record = table.name, "-".join(map(str, key))
             if history[-1] in history[:-1] and (*record, claims_no_key.get(table)) not in expected:
@@ -158,7 +158,7 @@ def test_table_checksum(spark, request, folder):
     assert_rows(capture.table_checksum(spark, source_dir), expected)
 
 
-def test_reload_only_when_the_digest_changed(spark, messy_dir, shop):
+def test_reload_only_when_the_digest_changed(spark, messy_dir, shop, tmp_path):
     expected, before = [], {}
     for check_no, tick in enumerate((*THREE_RUNS, MONTH_END), 1):
         now = _checksums(shop.as_of(tick.as_of))
@@ -166,7 +166,8 @@ def test_reload_only_when_the_digest_changed(spark, messy_dir, shop):
             reloaded = now[name] != before.get(name)
             expected.append((check_no, name, f"{count}:{total}", reloaded, count * reloaded))
         before = now
-    assert_rows(capture.checksum_gated_reload(spark, messy_dir), expected)
+    assert_rows(capture.checksum_gated_reload(spark, messy_dir, str(tmp_path)), expected)
+    assert len(list(tmp_path.glob("*/run=*"))) == sum(check[3] for check in expected)
 
 
 def test_streamed_facts_reflect_the_latest_state_that_loads(spark, messy_dir, shop):

@@ -10,8 +10,9 @@ from starforge.runtime.frames import ddl, literal_rows
 from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize, scratch_scope
 from starforge.warehouse import runs
+from starforge.warehouse.compaction import compact
 from starforge.warehouse.fixed import calendar
-from starforge.warehouse.store import RunSupersededError, Warehouse
+from starforge.warehouse.store import Run, RunSupersededError, Warehouse
 from starforge.warehouse.table import Table
 from tests.support.compare import rows_of
 
@@ -38,7 +39,7 @@ def test_readers_see_the_latest_row_per_key_through_deletes_and_compaction(wareh
     for rows in versions:
         publish(warehouse, *rows)
         snapshots.append(warehouse.snapshot())
-    assert warehouse.compact([COLOURS]) == [COLOURS]
+    assert compact(warehouse, [COLOURS]) == [COLOURS]
     snapshots.append(warehouse.snapshot())
 
     assert [rows_of(each.read(COLOURS)) for each in snapshots] == [*versions, versions[-1]]
@@ -51,6 +52,30 @@ def test_readers_see_the_latest_row_per_key_through_deletes_and_compaction(wareh
     ]
 
 
+def test_compaction_leaves_a_large_part_alone_and_is_no_change(warehouse, monkeypatch):
+    bulk = [(number, "grey") for number in range(10, 200)]
+    publish(warehouse, *bulk, (1, "red"), (2, "red"))
+    publish(warehouse, *bulk, (2, "blue"), (3, "red"), (4, "red"))
+    publish(warehouse, *bulk, (1, "green"), (2, "blue"), (3, "blue"))
+    before = warehouse.snapshot()
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Run, "written", lambda *_: 1 / 0)
+        compact(warehouse, [COLOURS])
+    assert warehouse.snapshot().parts == before.parts
+    with warehouse.start(), pytest.raises(runs.RunInProgressError):
+        compact(warehouse, [COLOURS])
+
+    compact(warehouse, [COLOURS])
+    after = warehouse.snapshot()
+    assert after.parts[COLOURS.name][:-1] == before.parts[COLOURS.name][:1]
+    assert rows_of(after.read(COLOURS)) == rows_of(before.read(COLOURS))
+    assert after.row_count(COLOURS) == 193 and after.file_count(COLOURS) < before.file_count(COLOURS)
+    assert not after.changed_since(COLOURS, before.run_id)
+    for run_id in (1, 2, 3):
+        changes = [rows_of(each.changes(COLOURS, run_id), "id", "run") for each in (before, after)]
+        assert changes[0] == changes[1]
+
+
 def test_storing_the_same_rows_again_writes_none(warehouse):
     publish(warehouse, (1, "red"), (2, None))
     counts = publish(warehouse, (1, "red"), (2, None))

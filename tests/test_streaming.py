@@ -5,17 +5,21 @@ from pathlib import Path
 
 import pytest
 
+from starforge.__main__ import main
 from starforge.cleaning.catalog import flatten_categories
 from starforge.operators.history import BEGINNING
 from starforge.plans.backfill import backfill
 from starforge.plans.star import StoredStar
+from starforge.reports.ledger import fact_ledger
 from starforge.sources import tables
 from starforge.sources.polled import PolledSource
-from starforge.streaming import activity, orders, sink
+from starforge.streaming import activity, assembly, orders, sink
 from starforge.streaming.feed import Feed
+from starforge.streaming.replays import stream_order_assembly
 from starforge.streaming.star import start_product_versions
-from starforge.warehouse.schema import DIM_PRODUCT, FACT_REVIEW
-from tests.support.compare import rows_of
+from starforge.warehouse.schema import DIM_PRODUCT, DIMENSIONS, FACT_REVIEW, REJECTED_ROWS
+from tests.support.compare import PlainSql, assert_rows, rows_of
+from tests.support.model import FACTS, WarehouseModel, ledger_entry
 from tests.support.shop import Shop
 
 
@@ -46,6 +50,49 @@ def test_a_late_state_repairs_history_and_stored_facts_follow(spark, tmp_path, w
     assert rows_of(reviews) == [(1, BEGINNING), (2, earlier), (3, earlier)]
 
 
+def test_the_live_job_loses_no_early_or_late_record(spark, tmp_path, warehouse):
+    shop = Shop.with_one_of_each()
+    shop.rows[tables.ORDERS].clear()
+    backfill(PolledSource(spark, shop.write(tmp_path)), warehouse, DIMENSIONS)
+
+    def deliver(name: str, rows: Shop) -> dict:
+        rows.write(tmp_path, name)
+        assert main(["stream", "--source", str(tmp_path), "--warehouse", warehouse.location]) == 0
+        ledger = fact_ledger(StoredStar(warehouse.snapshot()))
+        return dict(rows_of(ledger, "concat(substr(fact_table, 6), ' ', record_id)", "measure"))
+
+    standalone = {"review 1": 1, "cart_item 1-1": 1}
+    followers = standalone | {"payment 1": 9, "shipment 1": 0, "return 1": 10}
+    assert deliver("no order yet", Shop()) == standalone
+    loaded = followers | {"order_coupon 1-1": 1, "sales 1": 9}
+    assert deliver("order", Shop().add(tables.ORDERS)) == loaded
+    late_line = Shop().add(tables.ORDER_ITEMS, id=2)
+    assert deliver("line", late_line) == loaded | {"sales 1": 9.5, "sales 2": 9.5}
+    assert deliver("bad", Shop().add(tables.ORDERS, status="Lost", polled_at=march(2))) == {
+        **followers,
+        "order_coupon 1-1": 1,
+    }
+    rejects = warehouse.read(REJECTED_ROWS).where("rule_name = 'type_cast'")
+    assert rows_of(rejects, "source_table", "source_id") == [("order_items", "1"), ("order_items", "2")]
+
+
+def test_assembled_facts_equal_a_full_load_and_the_rest_has_its_rule(spark, messy_dir):
+    shop = Shop.read(messy_dir)
+    sql, model = PlainSql(shop), WarehouseModel(shop)
+    model.backfill()
+    rules, expected = {reject[:2]: reject[2] for reject in model.rejects}, {}
+    for fact in (each.name for each in assembly.ORDER_FACTS):
+        step, origin, key, _ = FACTS[fact]
+        for row in sql.records(f"clean_{step}"):
+            name = "-".join(str(row[column]) for column in key)
+            rule = rules.get((origin, name)) or rules.get((origin, str(row[key[0]])))
+            expected[fact, name] = (fact, name, rule, None, None, None, None)
+        for row in sql.records(f"{fact}_load"):
+            entry = ledger_entry(fact, row)
+            expected[entry[:2]] = (*entry[:2], "loaded", *entry[2:])
+    assert_rows(stream_order_assembly(spark, messy_dir), expected.values())
+
+
 def test_a_batch_replayed_after_a_crash_is_stored_once(spark, tmp_path, warehouse, monkeypatch):
     source = PolledSource(spark, Shop.with_one_of_each().write(tmp_path))
     apply_once = sink.apply_once
