@@ -19,7 +19,6 @@ from starforge.functions.text import (
 from starforge.operators.allocation import Allocation
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, screen
-from starforge.runtime.scratch import materialize
 from starforge.sources import labels
 from starforge.sources.tables import POLLED_AT
 

@@ -37,9 +37,8 @@ class Allocation:
         return others.unionByName(self._shares(rows.where(takes_part)).select(others.columns))
 
     def _shares(self, rows: DataFrame) -> DataFrame:
-        parts = rows.selectExpr(
-            "*", f"bigint({self.amount} * 100) AS _amount", f"bigint({self.weight} * 100) AS _weight"
-        )
+        cents = {"_amount": self.amount, "_weight": self.weight}
+        parts = rows.withColumns({name: F.expr(f"bigint({cents[name]} * 100)") for name in cents})
         totals = parts.groupBy(self.group).agg(F.expr("sum(_weight) AS _total"))
         settlements = (
             _rounded(lookup(parts, totals, self.group))

@@ -26,7 +26,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def lowest_reachable(pairs: DataFrame) -> DataFrame:
-    """For a two-column table of edges, each `node` that reaches a lower one, and its `component`."""
+    """From two columns of edges: each `node` that reaches a lower one, and its `component`."""
     edges = _settled(pairs.toDF("a", "b").selectExpr("greatest(a, b) high", "least(a, b) low"))
     while not _only_stars(edges):
         edges = _settled(_small_star(_large_star(edges)))

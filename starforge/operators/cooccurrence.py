@@ -4,13 +4,13 @@ Pairing up a basket is quadratic in its size, so only small baskets are paired w
 supply candidates where the threshold leaves no other way, and are then probed for the counts.
 
 * Items in too few baskets cannot be in a frequent pair and are dropped first.
-* A pair that shares no small basket shares `min_baskets` large ones. Two of those are left when each
-  item sets aside its `min_baskets - 2` largest (prefix filtering; Chaudhuri et al., 2006). Items
-  therefore meet under pairs of baskets, which few items have in common.
+* A pair that shares no small basket shares `min_baskets` large ones. Two of those are left when
+  each item sets aside its `min_baskets - 2` largest (prefix filtering; Chaudhuri et al., 2006).
+  Items therefore meet under pairs of baskets, which few items have in common.
 * An item in so many large baskets that their pairs outnumber their items meets those items instead.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.operators.joins import lookup
@@ -46,7 +46,8 @@ def large_basket_candidates(large: DataFrame, min_baskets: int, tile_items: int)
     ranked = totals_before(large, ["item"], "basket", slices, {"larger": "1"})
     prefix = materialize(ranked.where(f"larger >= {min_baskets - 2}"))
     probed = f"larger >= {min_baskets - 1}"
-    is_cheaper = f"{min_baskets} > 1 AND count(*) * (count(*) - 1) / 2 <= sum(IF({probed}, size, 0))"
+    basket_pairs, basket_items = "count(*) * (count(*) - 1D) / 2", f"sum(IF({probed}, size, 0))"
+    is_cheaper = f"{min_baskets} > 1 AND {basket_pairs} <= {basket_items}"
     prefix = lookup(prefix, prefix.groupBy("item").agg(F.expr(f"{is_cheaper} AS keyed")), "item")
 
     own_baskets = prefix.where("keyed").selectExpr("item AS basket", "basket AS item")

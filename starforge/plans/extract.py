@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starforge.cleaning.catalog import clean_tags
 from starforge.functions.digests import row_fingerprint, table_digest
-from starforge.operators.capture import changed_rows, lowest_ids, since_watermark
+from starforge.operators.capture import lowest_ids, since_watermark
 from starforge.operators.dedup import latest_noting_copies
 from starforge.operators.joins import priority_union
 from starforge.operators.ranges import land_keys
@@ -272,7 +272,9 @@ class Extraction:
         if self._settings.batch_size and table in TRANSACTION_TABLES:
             return None
         edition = self._source.edition(table)
-        return f"{edition}/{self._settings.lookback}" if edition and table is CART_ITEMS else edition
+        if edition and table is CART_ITEMS:
+            return f"{edition}/{self._settings.lookback}"
+        return edition
 
     def _new_and_open(self, table: SourceTable) -> Landed:
         if table in self.unchanged and table not in LIFECYCLES:
@@ -315,7 +317,8 @@ class Extraction:
             if self._positions.swap_stock_date(self._run_date):
                 scan = replace(scan, stock=land(product_index(source)))
         else:
-            scan = scan_catalog(source, self._positions, self._progress.fingerprints, self._run_date)
+            known = self._progress.fingerprints
+            scan = scan_catalog(source, self._positions, known, self._run_date)
         self._batch.catalog, self._batch.selected[CATEGORIES] = scan, scan.categories
         for name, count in {
             CATEGORIES.name: scan.categories.count if scan.changed.count else 0,

@@ -159,7 +159,8 @@ class Loader:
         judged, stored = self.judge(table, screened), self.run.read(table)
         if not table.dates and self.run.row_count(table):
             judged = materialize(judged)
-            changes = _with_rejects(merge.synchronize(passed(judged), stored, table.key, ()), judged)
+            links = merge.synchronize(passed(judged), stored, table.key, compared=())
+            changes = _with_rejects(links, judged)
         else:
             if (strays := self._strays(table)) is not None:
                 judged = materialize(judged)
@@ -268,8 +269,8 @@ class Loader:
         if not (refers and part and (part.updated or part.deleted)):
             return None
         actions = [merge.DELETED, merge.UPDATED] if table.dates else [merge.DELETED]
-        altered = run.changes(DIM_PRODUCT, run.published.run_id).where(F.col("action").isin(actions))
-        owners = altered.select("product_key", "product_id")
+        altered = run.changes(DIM_PRODUCT, run.published.run_id)
+        owners = altered.where(F.col("action").isin(actions)).select("product_key", "product_id")
         rows = lookup(run.read(table).drop("product_id"), owners, "product_key", "inner")
         if table.dates:
             dated = rows.drop("product_key").withColumn("day", date_of_key("date_key"))

@@ -62,11 +62,12 @@ def sales_star_export(
 
 def _flat_sales(star: Star, spark: SparkSession) -> DataFrame:
     renamed = {"day": "full_date", "name": "product_name", "current_price": "list_price"}
-    own = ["order_item_id", "order_id", "order_status", "quantity", "subtotal", "allocated_discount"]
-    parties = ["user_id", "seller_id", "city", "state", "country"]
+    keys = ["order_item_id", "order_id", "user_id", "seller_id", *_VERSION]
+    described = ["order_status", "city", "state", "country", *LEVELS, *renamed]
+    measures = ["quantity", "subtotal", "allocated_discount"]
     lines, customers, sellers, tags = together(
         spark,
-        lambda: star.fact(schema.FACT_SALES, *own, *parties, *_VERSION, *LEVELS, *renamed),
+        lambda: star.fact(schema.FACT_SALES, *keys, *described, *measures),
         lambda: materialize(star.dimension(schema.DIM_CUSTOMER).select("user_id", "full_name")),
         lambda: materialize(star.dimension(schema.DIM_SELLER).select("user_id", "full_name")),
         lambda: materialize(_version_tags(star)),

@@ -1,8 +1,8 @@
 """Assembling the order facts from streams in which any record may come before or after its parent.
 
-The warehouse keeps the latest received state of every record. A micro-batch judges again each record
-whose verdict or values its arrivals can affect, so that afterwards the facts are what a full load of
-everything received would give.
+The warehouse keeps the latest received state of every record. A micro-batch judges again each
+record whose verdict or values its arrivals can affect, so that afterwards the facts are what a full
+load of everything received would give.
 """
 
 from collections.abc import Sequence
@@ -72,9 +72,9 @@ def start_order_assembly(
 ) -> StreamingQuery:
     """Keep five facts current from six streams, and `also` those of reviews or cart items.
 
-    Products come from `source`, and the dimensions must be loaded; only carriers are added. A record
-    loads when its parent arrives, a late line or coupon spreads its order's discount anew, and a
-    record that stops passing leaves its fact for quarantine.
+    Products come from `source`, and the dimensions must be loaded; only carriers are added. A
+    record loads when its parent arrives, a late line or coupon spreads its order's discount anew,
+    and a record that stops passing leaves its fact for quarantine.
     """
     arrivals = feed.all_states([*ORDER_TABLES, *also])
     return start_stream(feed, warehouse, "order_assembly", arrivals, partial(_load, source, also))

@@ -121,7 +121,8 @@ class WarehouseModel:
             causes = {name: "quarantined" for name in rows if (origin, name) in waiting}
             if fact == "fact_sales":
                 orders = {rows[name]["order_id"] for name in causes}
-                causes = {name: "sibling" for name in rows if rows[name]["order_id"] in orders} | causes
+                siblings = [name for name in rows if rows[name]["order_id"] in orders]
+                causes = dict.fromkeys(siblings, "sibling") | causes
             rules = self._load_fact(fact, [rows[name] for name in causes])
             for identity, rule in rules.items():
                 name, stored = _joined(identity), self.tables[fact].get(identity)

@@ -115,7 +115,7 @@ def test_a_stored_carrier_keeps_its_spelling_and_key(spark, tmp_path, warehouse)
 
 
 def test_only_case_and_accents_make_one_carrier_of_two_names(spark, tmp_path):
-    apart = ["Go2 Post", "Go² Post", "Aero Line", "Æro Line", "FastCo", "Fast\N{ZERO WIDTH SPACE}Co"]
+    apart = ["Go2 Post", "Go² Post", "Aero Line", "Æro Line", "GoCo", "Go\N{ZERO WIDTH SPACE}Co"]
     alike = ["Eclair", "ÉCLAIR", "e\N{COMBINING ACUTE ACCENT}clair"]
     shop = Shop().add(tables.ORDERS)
     for number, name in enumerate(apart + alike):

@@ -69,7 +69,8 @@ def test_compaction_leaves_a_large_part_alone_and_is_no_change(warehouse, monkey
     after = warehouse.snapshot()
     assert after.parts[COLOURS.name][:-1] == before.parts[COLOURS.name][:1]
     assert rows_of(after.read(COLOURS)) == rows_of(before.read(COLOURS))
-    assert after.row_count(COLOURS) == 193 and after.file_count(COLOURS) < before.file_count(COLOURS)
+    assert after.row_count(COLOURS) == 193
+    assert after.file_count(COLOURS) < before.file_count(COLOURS)
     assert not after.changed_since(COLOURS, before.run_id)
     for run_id in (1, 2, 3):
         changes = [rows_of(each.changes(COLOURS, run_id), "id", "run") for each in (before, after)]

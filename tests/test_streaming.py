@@ -73,7 +73,7 @@ def test_the_live_job_loses_no_early_or_late_record(spark, tmp_path, warehouse):
         "order_coupon 1-1": 1,
     }
     rejects = warehouse.read(REJECTED_ROWS).where("rule_name = 'type_cast'")
-    assert rows_of(rejects, "source_table", "source_id") == [("order_items", "1"), ("order_items", "2")]
+    assert rows_of(rejects, "source_table", "source_id") == [("order_items", line) for line in "12"]
 
 
 def test_assembled_facts_equal_a_full_load_and_the_rest_has_its_rule(spark, messy_dir):

@@ -94,7 +94,8 @@ def test_compaction_changes_no_row_and_no_later_run(spark, messy_dir, shop, fill
     expected = []
     for name in (table.name for table in schema.LOADED_TABLES):
         changed = sum(before[name].get(key) != row for key, row in last[name].items())
-        for stage, held, count in [("before", before, None), ("after", before, 0), ("refreshed", last, changed)]:
+        stages = [("before", before, None), ("after", before, 0), ("refreshed", last, changed)]
+        for stage, held, count in stages:
             rows = held[name].values()
             total = sum(ledger_entry(name, row)[-1] or 0 for row in rows if name in FACTS)
             expected.append((stage, name, len(rows), total, count))
