@@ -40,25 +40,24 @@ def jump_hash(key: Column, shards: int) -> Column:
     return F.aggregate(jumps, walk(key, zero, zero), jump)["shard"].cast("int")
 
 
-def shard_of(key: Column | str, shards: int) -> Column:
-    """The shard of a stable key of any type. Keys count by their text, so 7 and 7L go together."""
-    key = F.col(key) if isinstance(key, str) else key
-    return jump_hash(F.xxhash64(key.cast("string")), shards)
+def shard_of(key: str, shards: int) -> Column:
+    """The shard for a key column. Keys count by their text, so widening its type moves no row."""
+    return jump_hash(F.xxhash64(F.col(key).cast("string")), shards)
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """Add each row's `shard`, and its `slot` there: gapless from 0, in a fixed shuffled order.
 
-    Every row and column is kept, except that columns named `shard` or `slot` are replaced. Null is
-    a key like any other. Rows that share a key get neighbouring slots of one shard, and are sorted
-    by one task; `corpus.one_row_per_id` rules that out. No rows give no rows.
+    Rows with one `key`, such as a source, share a shard. Slots follow a hash of `doc_id`, so even a
+    key with most of the rows is numbered by many tasks. Every row and column is kept, except that
+    columns named `shard` or `slot` are replaced. Null is a key and an id like any other, and rows
+    that repeat both get neighbouring slots. No rows give no rows.
     """
-    carried = rows.drop("shard", "slot")
-    placed = carried.select(
-        F.struct("*").alias("row"), F.col(key).alias("key"), shard_of(key, shards).alias("shard")
+    placed = rows.drop("shard", "slot").select(
+        F.struct("*").alias("row"), "doc_id", shard_of(key, shards).alias("shard")
     )
-    slices = [f"pmod(xxhash64('slot', string(key)), {_SLICES})"]
-    numbered = totals_before(placed, ["shard"], "key", slices, {"slot": "1L"})
+    slices = [f"pmod(xxhash64('slot', string(doc_id)), {_SLICES})"]
+    numbered = totals_before(placed, ["shard"], "doc_id", slices, {"slot": "1L"})
     return numbered.select("row.*", "shard", "slot")
 
 

@@ -41,12 +41,13 @@ def test_shards_are_even_slots_gapless_and_growth_moves_little(spark, corpus_dir
     manifest, texts = queries.shard_manifest(spark, corpus_dir), texts_in(corpus_dir)
     rows, slots = manifest.collect(), defaultdict(list)
     assert {row.doc_id: (row.size, row.text_crc32) for row in rows} == {
-        doc_id: (len(text.encode()) + 8, zlib.crc32(text.encode())) for doc_id, text in texts.items()
+        at: (len(text.encode()) + 8, zlib.crc32(text.encode())) for at, text in texts.items()
     }
     for row in rows:
         slots[row.shard].append(row.slot)
     assert sorted(slots) == list(range(24)) and len(rows) == len(texts)
-    assert all(sorted(own) == list(range(len(own))) and 20 < len(own) < 70 for own in slots.values())
+    assert all(sorted(own) == list(range(len(own))) for own in slots.values())
+    assert all(20 < len(own) < 70 for own in slots.values())
     moved = Counter(row.grown_shard for row in rows if row.grown_shard != row.shard)
     assert list(moved) == [24] and 20 < moved[24] < 70
     assert "Python" not in plan_of(manifest) and "SinglePartition" not in plan_of(manifest)
@@ -60,3 +61,11 @@ def test_null_and_repeated_keys_keep_their_rows_through_to_the_files(spark, tmp_
     assert_rows(written.select("doc_id", "text", "key"), [(*row, "extra") for row in rows])
     assert written.select("shard", "slot").distinct().count() == len(rows)
     assert written.select("doc_id", "shard").distinct().count() == len(rows) - 2
+
+
+def test_a_key_with_a_third_of_the_rows_stays_in_one_shard(spark):
+    rows = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 0, id) AS source")
+    sharded = assign_shards(rows, 5, key="source")
+    assert sharded.where("source = 0").select("shard").distinct().count() == 1
+    slots = sharded.groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot") + 1)
+    assert all(len(set(counts)) == 1 for _, *counts in rows_of(slots))
