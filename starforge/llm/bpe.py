@@ -131,7 +131,8 @@ def encode_texts(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             ids, bounds = codec().encode(block["text"])
-            rows = {"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), "ids": pack(ids, bounds)}
+            packed = pack(ids, bounds)
+            rows = {"doc_id": block["doc_id"], "n_tokens": np.diff(bounds), "ids": packed}
             if round_trip:
                 rows["decoded"] = codec().decode(ids, bounds)
             yield pa.record_batch(rows)

@@ -108,7 +108,8 @@ class ExactDeduplicator:
             batch.write.parquet(location := scratch_dir(self.spark, "batch"))
             rows = self.spark.read.schema(batch.schema).parquet(location)
             hits = rows.where("first IS NOT NULL").select("digest", "first")
-            arrivals = materialize(lookup(rows.where("first IS NULL").drop("first"), hits, "digest"))
+            arrivals = rows.where("first IS NULL").drop("first")
+            arrivals = materialize(lookup(arrivals, hits, "digest"))
             is_hit = F.expr("first IS NOT NULL AND first.locator != locator")
             entries = self._compared(arrivals.where(is_hit)).unionByName(
                 arrivals.where(~is_hit), allowMissingColumns=True

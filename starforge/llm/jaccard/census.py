@@ -39,7 +39,7 @@ def count_shared(texts: DataFrame, similarity: Similarity, text_bytes: int) -> D
         return pa.Table.from_batches(list(_match_bucket(parcels, buckets)))
 
     return (
-        # In a fixed order, a task that is run again forms the same blocks and sends the same parcels.
+        # In a fixed order, a retried task forms the same blocks and sends the same parcels.
         texts.sortWithinPartitions("doc_id")
         .mapInArrow(partial(_deal, similarity=similarity, buckets=buckets), _PARCELS)
         .groupBy("bucket")

@@ -25,7 +25,7 @@ _SMALLER = "struct(other.size, other.doc_id) < struct(one.size, one.doc_id)"
 
 
 class JaccardJoin:
-    """The self-join of a corpus. Making one reads the corpus and sets aside the texts that can link.
+    """The self-join of a corpus. Making one reads it and sets aside the texts that can link.
 
     A null text counts as empty, and a text without words is similar to nothing, not even to its
     copies. Null and repeated ids are settled by `corpus.one_row_per_id`. Other columns are ignored,
@@ -40,10 +40,11 @@ class JaccardJoin:
             volume=F.expr(f"coalesce(sum(bytes + {ROW_BYTES}L), 0)"),
         )
         lowest = digests.rows.groupBy("digest").agg(F.expr("min(doc_id) AS set_id"))
-        self._copies = materialize(lookup(digests.rows, lowest, "digest").select("doc_id", "set_id"))
+        self._copies = materialize(lookup(digests.rows, lowest, "digest").drop("digest", "bytes"))
         distinct = without_documents(texts, self._copies.where("doc_id != set_id"))
         self._counted = materialize(count_shared(distinct, similarity, digests.figures["volume"]))
-        self._sets = self._counted.where(f"size > 0 AND 100 * shared >= {similarity.percent} * size")
+        can_link = f"size > 0 AND 100 * shared >= {similarity.percent} * size"
+        self._sets = self._counted.where(can_link)
         self._texts = materialize(join_few(texts, self._sets.select("doc_id"), ["doc_id"]))
 
     def members(self) -> DataFrame:
@@ -153,7 +154,9 @@ def _merged(labels: DataFrame | None, links: Landed) -> DataFrame | None:
     if not links.count:
         return labels
     edges = links.rows.select("doc_id", "other_id")
-    return lowest_reachable(edges if labels is None else edges.union(labels)).toDF("doc_id", "label")
+    if labels is not None:
+        edges = edges.union(labels)
+    return lowest_reachable(edges).toDF("doc_id", "label")
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:

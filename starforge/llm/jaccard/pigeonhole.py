@@ -44,7 +44,7 @@ class Index:
 
 
 def leading_lists(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id` and `list` for the subsets in the first few segments, which is where to look first."""
+    """`doc_id` and `list` for the subsets of the first few segments that are not empty."""
     return _signatures(texts, similarity, leading=True).selectExpr("doc_id", "signature AS list")
 
 

@@ -22,7 +22,7 @@ from starforge.runtime.session import shuffle_partitions
 SEQUENCE_TOKENS = 1024
 # A window that fits with less than this share to spare is final.
 _SLACK = 1 / 256
-# The rest of a long document gives up one token in this many as a small piece that evens out windows.
+# The rest of a long document gives up one token in this many, as a small piece to fill gaps with.
 _FILLER_SHARE = 8
 
 # The tokens in a window, and the numbers of its pieces.

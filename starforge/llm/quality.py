@@ -58,7 +58,7 @@ RULES = (
         bad="n_capitals + n_digits + n_punctuation > 0.25 * word_chars",
         good="n_capitals + n_digits + n_punctuation < 0.1 * word_chars",
     ),
-    Rule("sentences", bad="n_sentence_lines < 0.1 * n_lines", good="n_sentence_lines > n_lines / 2"),
+    Rule("sentences", bad="n_sentence_lines < n_lines / 10", good="n_sentence_lines > n_lines / 2"),
 )
 
 
@@ -119,8 +119,8 @@ def judge_quality(
     """
     votes = F.array(*(rule.vote() for rule in rules)).cast("array<int>")
     voted = materialize(text_measures(documents)).withColumn("votes", votes)
-    patterns = {tuple(pattern): count for pattern, count in voted.groupBy("votes").count().collect()}
-    model = LabelModel.fit(patterns, len(rules))
+    counted = voted.groupBy("votes").count().collect()
+    model = LabelModel.fit({tuple(pattern): count for pattern, count in counted}, len(rules))
     verdicts = voted.withColumns(
         {"quality": model.posterior(F.col("votes")), "base_failed": F.expr(_BASE_FAILURE)}
     )

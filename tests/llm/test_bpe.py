@@ -55,7 +55,8 @@ def test_long_words_new_characters_and_a_full_cache(codec, library_tokenizer, mo
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 0)
     letters = "".join(random.Random(1).choices("etaoin", k=50_000))
     points = [*range(0x500, 0x2200), *range(0x10D00, 0x11000), *range(0x32300, 0x32400)]
-    texts = [letters, "=" * 50_000, " " * 9_999 + "a", *(f"a{chr(at)}'s 1{chr(at)}" for at in points)]
+    texts = [letters, "=" * 50_000, " " * 9_999 + "a"]
+    texts += [f"a{chr(point)}'s 1{chr(point)}" for point in points]
     assert encoded(codec, texts) == expected_ids(library_tokenizer, texts)
 
 
@@ -68,9 +69,10 @@ def test_any_ids_decode_as_in_the_library(codec, library_tokenizer, ids):
 
 def test_query_digests(spark, corpus_dir, library_tokenizer):
     texts = texts_in(corpus_dir)
+    all_ids = expected_ids(library_tokenizer, list(texts.values()))
     expected = [
         (doc_id, len(ids), *(sha256(b).hexdigest() for b in (np.array(ids, "<u4"), text.encode())))
-        for (doc_id, text), ids in zip(texts.items(), expected_ids(library_tokenizer, [*texts.values()]))
+        for (doc_id, text), ids in zip(texts.items(), all_ids)
     ]
     assert_rows(queries.token_round_trip(spark, corpus_dir), expected)
 

@@ -44,7 +44,8 @@ def test_state_outlives_restarts_and_colliding_digests_merge_nothing(spark, sour
         job = ExactDeduplicator(spark, str(source), str(tmp_path / "job"), digest=length_alone)
         job.catch_up()
 
-    copies = {at: [other for other, same in rows if (same or "") == (text or "")] for at, text in rows}
+    texts = {doc_id: text or "" for doc_id, text in rows}
+    copies = {at: [other for other in texts if texts[other] == texts[at]] for at in texts}
     expected = [(at, max(group), len(group), at == max(group)) for at, group in copies.items()]
     assert_rows(job.groups().drop("digest"), expected)
     first_ids = rows_of(job.ledger().select("first_id").distinct())

@@ -42,12 +42,12 @@ EXAMPLES = {
         "<table><td rowspan=2>a<td>b<td>c<tr><td colspan=2>a wide one<td>d<tr><td>漢字<td>e<br>f",
         "a     b  c\n      a wide one  d\n漢字  e\n      f",
     ),
-    "nested table": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e", "a  b   c  e\n   dd"),
+    "nested": ("<table><td>a<td><table><td>b<td>c<tr><td>dd</table><td>e", "a  b   c  e\n   dd"),
     "strays": ("<table><tr><td>a</td>b</tr></table><td>c", "b\na\n\nc"),
 }
 
-SHOWN_TAGS = "a b blockquote br caption dd div dl h1 li ol option p pre table tbody td tr ul".split()
-TAGS = st.sampled_from([f"<{slash}{tag}>" for tag in SHOWN_TAGS for slash in ("", "/")])
+SHOWN = "a b blockquote br caption dd div dl h1 li ol option p pre table tbody td tr ul".split()
+TAGS = st.sampled_from([f"<{slash}{tag}>" for tag in SHOWN for slash in ("", "/")])
 
 
 @pytest.mark.parametrize("name", EXAMPLES)

@@ -28,8 +28,8 @@ def families(seed: int) -> list[str]:
         for _ in range(12):
             texts.append(" ".join(words))
             at = rng.choice([0, len(words), rng.randrange(len(words) + 1)])
-            reach = length // 8 + 1
-            words = words[:at] + prose(rng, rng.randint(0, reach)) + words[at + rng.randint(0, reach) :]
+            added = prose(rng, rng.randint(0, length // 8 + 1))
+            words = words[:at] + added + words[at + rng.randint(0, length // 8 + 1) :]
     texts = sorted(set(texts))
     rng.shuffle(texts)
     return texts
@@ -39,7 +39,7 @@ def test_query_matches_its_sql(spark, corpus_dir):
     assert_rows(queries.near_duplicates(spark, corpus_dir), sql_rows(corpus_dir, "near_duplicates"))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 40), Similarity(2, 90)], ids=str)
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 40), Similarity(2, 90)])
 def test_pairs_and_components_equal_brute_force(spark, similarity):
     texts = families(similarity.percent)
     sets = [shingles(text, similarity.words) for text in texts]

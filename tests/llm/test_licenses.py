@@ -28,8 +28,8 @@ def named_licenses(text: str) -> tuple:
         for label, name in NAMES.items()
         if words[at : at + len(name)] == name
     ]
-    starts = [at for at, _ in found] or [None]
-    return len(words), len(found), starts[0], starts[-1], ",".join(sorted({one for _, one in found}))
+    starts, labels = [at for at, _ in found] or [None], {label for _, label in found}
+    return len(words), len(found), starts[0], starts[-1], ",".join(sorted(labels))
 
 
 def test_named_licenses_equal_a_plain_search(spark, corpus_dir):

@@ -19,14 +19,15 @@ def test_a_thread_with_nested_quotes_and_a_branch(spark):
     rows = [
         (1, 0, "ann", f"Hello all. {QUESTION}"),
         (1, 1, "cy", "Unrelated: 2 > 1, as someone wrote:"),
-        (1, 2, "bo", f"On Monday, Ann wrote:\r\n> HOW long should\r\n> green tea steep\r\n{ANSWER}"),
+        (1, 2, "bo", f"Today, Ann wrote:\r\n> HOW long should\r\n> green tea steep\r\n{ANSWER}"),
         (1, 3, "di", f"Use cooler water.\n\nAnn wrote:\n\n>{QUESTION}"),
         (1, 4, "ann", f"> Ann wrote:\n> > {QUESTION}\n> {ANSWER}\n\nThanks!"),
         (1, 5, "ed", f">> {ANSWER}\n> This message is not in the archive.\nAgreed."),
         (2, 9, "flo", f"> {QUESTION}\nAnother topic."),
     ]
     linked = link_replies(frame(spark, rows, MESSAGES))
-    assert rows_of(linked, "turn", "reply_to", "quote_level", "dialogue.turn", "position", "text") == [
+    columns = ["turn", "reply_to", "quote_level", "dialogue.turn", "position", "text"]
+    assert rows_of(linked, *columns) == [
         (0, None, None, 0, 0, rows[0][3]),
         (1, None, None, 1, 0, rows[1][3]),
         (2, 0, 1, 0, 1, ANSWER),
@@ -57,7 +58,8 @@ def test_a_random_reply_tree_is_recovered_from_its_quotes(spark):
     for at, parent in enumerate(parents):
         continues = parent is not None and parents.index(parent) == at
         places.append((places[parent][0], places[parent][1] + 1) if continues else (at, 0))
-    linked = link_replies(frame(spark, [(7, at, "user", written(at, 3)) for at in range(150)], MESSAGES))
+    archive = [(7, at, "user", written(at, 3)) for at in range(150)]
+    linked = link_replies(frame(spark, archive, MESSAGES))
     assert_rows(
         linked.select("turn", "text", "reply_to", "dialogue.turn", "position").toDF(*"abcde"),
         [(at, own[at], parents[at], *places[at]) for at in range(150)],
