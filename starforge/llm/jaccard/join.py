@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from starforge.llm.blocks import ROW_BYTES
 from starforge.llm.corpus import eager, identified_texts, join_few, without_documents
 from starforge.llm.jaccard.census import count_shared
-from starforge.llm.jaccard.pigeonhole import build_index, leading_lists
+from starforge.llm.jaccard.crowds import thin_out
+from starforge.llm.jaccard.pigeonhole import Index, build_index, leading_lists
 from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.components import lowest_reachable
 from starforge.operators.joins import lookup
@@ -56,8 +57,7 @@ class JaccardJoin:
 
         A group of n near copies has up to n * (n - 1) / 2 links. `components` does without them.
         """
-        index = build_index(_labelled(self._texts, None), self._similarity)
-        probes, postings = self._described(index.probes.rows, index.postings, None)
+        probes, postings = self._described(self._index(None), None)
         return self._verified(lookup(probes, postings, "list", "inner").where(_SMALLER)).rows
 
     def components(self) -> DataFrame:
@@ -70,20 +70,22 @@ class JaccardJoin:
         members of those components, so that no link between two components is missed.
         """
         leading = materialize(leading_lists(_labelled(self._texts, None), self._similarity))
-        probes, postings = self._described(leading, leading, None)
+        probes, postings = self._described(Index(leading, leading), None)
         pivots = postings.groupBy("list").agg(F.expr("min(other) AS other"))
         labels = _merged(None, self._verified(lookup(probes, pivots, "list", "inner")))
 
-        index = build_index(materialize(_labelled(self._texts, labels)), self._similarity)
-        while index.probes.count:
-            probes, postings = self._described(index.probes.rows, index.postings, labels)
+        index = self._index(labels)
+        while True:
+            probes, postings = self._described(index, labels)
             pivots = postings.groupBy("list", "other_label").agg(
-                F.expr("min(other) AS other"), F.expr("count(*) > 1 AS has_more")
+                F.expr("min(other) AS other"),
+                F.expr("count(*) > 1 AS has_more"),
+                F.expr("struct(min(other.size) AS size, max(other.shared) AS shared) AS best"),
             )
             crossings = land(
                 lookup(probes, pivots, "list", "inner")
-                .where("label != other_label")
-                .where(f"has_more OR {self._overlap_suffices()}")
+                .where(f"label != other_label AND {self._overlap_suffices('best')}")
+                .drop("best")
             )
             if not crossings.count:
                 break
@@ -96,26 +98,32 @@ class JaccardJoin:
             labels = _merged(labels, links)
         return self._per_document(labels, "component_id")
 
-    def _described(
-        self, probes: DataFrame, postings: DataFrame, labels: DataFrame | None
-    ) -> tuple[DataFrame, DataFrame]:
+    def _index(self, labels: DataFrame | None) -> Index:
+        index = build_index(materialize(_labelled(self._texts, labels)), self._similarity)
+        return thin_out(index, self._texts, self._similarity)
+
+    def _described(self, index: Index, labels: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The probes with their set as `one`, and the postings with theirs as `other`.
 
-        Sets order by the shingles that they alone have, so the least is the most typical.
+        Sets order by the shingles that they cannot share, so the least is the most typical.
         """
-        sets = _labelled(self._sets, labels).selectExpr(
-            "doc_id", "label", "struct(size - shared AS own, size, doc_id, shared) AS one"
-        )
+
+        def describe(entries: DataFrame) -> DataFrame:
+            shared = "least(shared, ceiling)" if "ceiling" in entries.columns else "shared"
+            return entries.join(_labelled(self._sets, labels), "doc_id").selectExpr(
+                "list", "label", f"struct(size - {shared} AS own, size, doc_id, {shared} AS shared)"
+            )
+
         return (
-            probes.join(sets, "doc_id").select("list", "label", "one"),
-            postings.join(sets, "doc_id").selectExpr("list", "label other_label", "one other"),
+            describe(index.probes).toDF("list", "label", "one"),
+            describe(index.postings).toDF("list", "other_label", "other"),
         )
 
-    def _overlap_suffices(self) -> str:
+    def _overlap_suffices(self, other: str = "other") -> str:
         """Whether both sets have enough shared shingles to be similar at their sizes."""
         percent = self._similarity.percent
-        most = "least(one.shared, other.shared)"
-        return f"{100 + percent} * {most} >= {percent} * (one.size + other.size)"
+        most = f"least(one.shared, {other}.shared)"
+        return f"{100 + percent} * {most} >= {percent} * (one.size + {other}.size)"
 
     def _verified(self, candidates: DataFrame) -> Landed:
         ids = "one.doc_id, other.doc_id"

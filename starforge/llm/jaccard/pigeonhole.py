@@ -22,7 +22,7 @@ from starforge.llm.blocks import bounds_of, mix, positions_in, text_blocks
 from starforge.llm.corpus import join_few
 from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.joins import lookup
-from starforge.runtime.scratch import Landed, land, materialize
+from starforge.runtime.scratch import materialize
 
 _SIGNATURES = "doc_id long, label long, spare int, segment int, deletion boolean, signature long"
 # The `spare` of a set in a band above its own, where it is indexed but does not search.
@@ -36,10 +36,10 @@ class Index:
     """Two tables of `doc_id` and `list`: who searches which inverted list, and who is on it.
 
     Of two similar sets with different labels, the larger probes a list that has the other. At
-    equal size, both do.
+    equal size, both do. A probe's `cost` is the number of candidates on its list.
     """
 
-    probes: Landed
+    probes: DataFrame
     postings: DataFrame
 
 
@@ -58,8 +58,8 @@ def build_index(texts: DataFrame, similarity: Similarity) -> Index:
     meeting = materialize(signatures.groupBy("signature").agg(meets).where("meets").drop("meets"))
     entries = materialize(join_few(signatures, meeting, ["signature"]))
     postings = entries.selectExpr("doc_id", "label", "IF(deletion, ~signature, signature) AS list")
-    probes = land(_allocate(_priced_lookups(entries.where(f"spare != {_GUEST}"), postings)))
-    probed = probes.rows.select("list").distinct()
+    probes = materialize(_allocate(_priced_lookups(entries.where(f"spare != {_GUEST}"), postings)))
+    probed = probes.select("list").distinct()
     return Index(probes, materialize(lookup(postings.drop("label"), probed, "list", "left_semi")))
 
 
@@ -92,7 +92,7 @@ def _allocate(lookups: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(IF(step = 1, cost, 0)) AS first"),
             F.expr("sum(IF(step = 2, cost, 0)) AS second"),
-            F.expr("collect_list(struct(step, list)) AS lookups"),
+            F.expr("collect_list(struct(step, list, cost)) AS lookups"),
         )
     )
     price = "IF(taken = 1, least(2 * first, first + second), greatest(2 * second, first + second))"
@@ -103,7 +103,7 @@ def _allocate(lookups: DataFrame) -> DataFrame:
         .where("rank > spare")
         .selectExpr("doc_id", "taken", "inline(lookups)")
         .where("step = taken")
-        .select("doc_id", "list")
+        .select("doc_id", "list", "cost")
     )
 
 

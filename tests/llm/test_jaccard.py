@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from starforge.llm import queries
-from starforge.llm.jaccard import join
+from starforge.llm.jaccard import crowds, join
 from starforge.llm.jaccard.census import count_shared
 from starforge.llm.jaccard.join import JaccardJoin, near_duplicate_groups
 from starforge.llm.jaccard.similarity import Similarity
@@ -35,13 +35,27 @@ def families(seed: int) -> list[str]:
     return texts
 
 
+def variants(count: int, most_edits: int) -> list[str]:
+    """One text with a few words replaced, so that now and then two variants share an edit."""
+    rng, texts = random.Random(count), set()
+    base = prose(rng, 150)
+    while len(texts) < count:
+        edits = dict(zip(rng.sample(range(150), rng.randint(0, most_edits)), prose(rng, 99, 30)))
+        texts.add(" ".join(edits.get(at, word) for at, word in enumerate(base)))
+    return sorted(texts)
+
+
 def test_query_matches_its_sql(spark, corpus_dir):
     assert_rows(queries.near_duplicates(spark, corpus_dir), sql_rows(corpus_dir, "near_duplicates"))
 
 
-@pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 40), Similarity(2, 90)])
-def test_pairs_and_components_equal_brute_force(spark, similarity):
-    texts = families(similarity.percent)
+@pytest.mark.parametrize(
+    "similarity, crowded_cost",
+    [(Similarity(), 4), (Similarity(), 10**9), (Similarity(1, 40), 0), (Similarity(2, 90), 4)],
+)
+def test_pairs_and_components_equal_brute_force(spark, monkeypatch, similarity, crowded_cost):
+    monkeypatch.setattr(crowds, "_CROWDED_COST", crowded_cost)
+    texts = families(similarity.percent) + variants(150, most_edits=7)
     sets = [shingles(text, similarity.words) for text in texts]
     links = [
         (high, low, len(a & b), len(a | b))
@@ -81,9 +95,9 @@ def test_shared_shingles_are_counted_within_and_across_blocks(spark, configure):
     assert_rows(count_shared(documents, Similarity(), 0), expected)
 
 
-def test_a_large_group_of_near_copies_is_verified_in_linear_time(spark, monkeypatch):
-    rng, compared = random.Random(5), spark.sparkContext.accumulator(0)
-    base, compare = prose(rng, 200), join._compare
+@pytest.mark.parametrize("most_edits", [2, 8], ids=["all alike", "with many strays"])
+def test_a_large_group_of_near_copies_is_verified_in_linear_time(spark, monkeypatch, most_edits):
+    compare, compared = join._compare, spark.sparkContext.accumulator(0)
 
     def counting(batches, similarity):
         for batch in batches:
@@ -91,8 +105,8 @@ def test_a_large_group_of_near_copies_is_verified_in_linear_time(spark, monkeypa
             yield from compare([batch], similarity)
 
     monkeypatch.setattr(join, "_compare", counting)
-    edits = ((rng.randrange(200), f"edit{at}") for at in range(1500))
-    texts = [" ".join([*base[:at], word, *base[at + 1 :]]) for at, word in edits]
+    texts = variants(1500, most_edits)
     groups = near_duplicate_groups(frame(spark, enumerate(texts)))
-    assert rows_of(groups.groupBy("component_id").count()) == [(0, 1500)]
+    *strays, (largest,) = rows_of(groups.groupBy("component_id").count(), "count")
+    assert largest == 1500 if most_edits == 2 else largest > 600 and len(strays) > 400
     assert compared.value < 10 * len(texts)
