@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from starforge.runtime.scratch import land, scratch_dir, scratch_scope
 from starforge.runtime.session import overridden
 
-# The sieve has 2 ** 20 words of 64 bits at most, however many keys it is built from.
-_SIEVE_WORD_BITS = 20
+# The sieve has 2 ** 18 words of 64 bits at most (2 MB), however many keys it is built from.
+_SIEVE_WORD_BITS = 18
 # Once a table is in the shared folder, nothing reads the shuffle files behind it again.
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
