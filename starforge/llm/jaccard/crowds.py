@@ -21,6 +21,7 @@ from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.joins import lookup
 from starforge.runtime.frames import union_all
 from starforge.runtime.scratch import land, materialize
+from starforge.runtime.session import shuffle_partitions
 
 # A set is crowded if the lists that it probes hold more than this many candidates on average.
 _CROWDED_COST = 4
@@ -50,7 +51,9 @@ def thin_out(index: Index, texts: DataFrame, similarity: Similarity) -> Index:
 def _rarest_shingles(crowd: DataFrame, similarity: Similarity) -> DataFrame:
     """Each set's shingles, rarest first, for as long as the rest could still make it similar."""
     unfold = partial(_unfold, similarity=similarity)
-    held = crowd.mapInArrow(unfold, "doc_id long, size long, list long")
+    # Few texts unfold into many rows, so they are dealt out evenly first.
+    dealt = crowd.repartitionByRange(shuffle_partitions(crowd.sparkSession), "doc_id")
+    held = dealt.mapInArrow(unfold, "doc_id long, size long, list long")
     lists = held.groupBy("list").agg(F.expr("count(*) AS holders"), F.expr("min(size) AS smallest"))
     commonest = Window.partitionBy("doc_id").orderBy(F.desc("holders"), "list")
     percent = similarity.percent
