@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.runtime.frames import literal_rows, union_all
+from starforge.runtime.scratch import materialize
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
@@ -91,13 +92,13 @@ class _Suite:
         parent_of = " ".join(
             f"WHEN {self._numbers[check]} THEN {parents.index(check.parent)}" for check in checks
         )
-        values = self._value_counts(checks, "bigint({})").selectExpr(
-            "number", "count", f"CASE number {parent_of} END AS parent", "col1 AS known"
+        # Orphans are all values less those found. Unlike an outer join, that lets Spark broadcast
+        # the values while they are few, so that no parent is shuffled.
+        values = materialize(self._value_counts(checks, "bigint({})"))
+        found = values.join(known, F.expr(f"parent = CASE number {parent_of} END AND known = col1"))
+        return values.selectExpr("number", "count AS violations").union(
+            found.distinct().selectExpr("number", "-count")
         )
-        # While the values are few, Spark broadcasts them and no parent is shuffled.
-        found = known.join(values, ["parent", "known"], "left_semi")
-        lost = values.join(found, ["parent", "known"], "left_anti")
-        return lost.selectExpr("number", "count AS violations")
 
     def _value_counts(self, checks: Sequence[Check], template: str) -> DataFrame:
         """How often each check's values occur, as the columns `col1`, `col2` and so on."""

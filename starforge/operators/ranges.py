@@ -21,26 +21,32 @@ def land_keys(keys: DataFrame) -> Landed:
 
 
 def covering_ranges(keys: Landed, most: int = 32) -> list[Range]:
-    """At most so many disjoint ranges that hold all keys, leaving out the widest gaps.
+    """At most so many disjoint ranges that hold all of `land_keys`, leaving out the widest gaps.
 
-    `keys` has the keys in its first column and the figures of `land_keys`. One very old key thus
-    adds a narrow range of its own, instead of stretching a single range over all history.
+    One very old key thus adds a narrow range, instead of stretching a single one over all history.
     """
-    lowest, highest = keys.figures["lowest"], keys.figures["highest"]
-    if lowest == highest:
-        return [] if lowest is None else [(lowest, highest)]
+    span = keys.figures["lowest"], keys.figures["highest"]
+    return occupied_ranges(keys.rows, "key", span, most) if keys.count else []
+
+
+def occupied_ranges(rows: DataFrame, column: str, span: Range, most: int = 32) -> list[Range]:
+    """Like `covering_ranges`, for those values of a column that lie within a known span."""
+    lowest, highest = span
     shift = ((highest - lowest) // _CELLS).bit_length()
-    survey = Observation()
-    occupied = F.expr(f"collect_set(shiftright(bigint({keys.rows.columns[0]}), {shift})) AS cells")
+    cell = f"IF({in_ranges(column, [span])}, shiftright(bigint({column}), {shift}), NULL)"
     # As one text, the cells cross to Python in a single call.
-    listed = F.concat_ws(",", occupied.cast("array<string>")).alias("cells")
-    keys.rows.observe(survey, listed).write.format("noop").mode("overwrite").save()
-    cells = sorted(map(int, survey.get["cells"].split(",")))
+    listed = F.expr(f"concat_ws(' ', CAST(collect_set({cell}) AS array<string>)) AS cells")
+    survey = Observation()
+    rows.select(column).observe(survey, listed).write.format("noop").mode("overwrite").save()
+    cells = sorted(map(int, survey.get["cells"].split()))
     gaps = [(before, after) for before, after in pairwise(cells) if after - before > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
-    starts = [lowest, *(after << shift for _, after in widest)]
-    ends = [*((before + 1 << shift) - 1 for before, _ in widest), highest]
-    return list(zip(starts, ends))
+    firsts = [*cells[:1], *(after for _, after in widest)]
+    lasts = [*(before for before, _ in widest), *cells[-1:]]
+    return [
+        (max(first << shift, lowest), min(((last + 1) << shift) - 1, highest))
+        for first, last in zip(firsts, lasts)
+    ]
 
 
 def in_ranges(column: str, ranges: Sequence[Range]) -> str:

@@ -378,4 +378,5 @@ class Extraction:
 
 def _current(table: SourceTable, states: DataFrame) -> DataFrame:
     moment = f"({POLLED_AT} - TIMESTAMP_NTZ '1970-01-01 00:00:00') div INTERVAL 1 MICROSECOND"
-    return latest_noting_copies(states.drop(*table.unused), table.key, moment)
+    timed = states.drop(*table.unused).withColumn("_moment", F.expr(moment))
+    return latest_noting_copies(timed, table.key, "_moment").drop("_moment")

@@ -20,13 +20,13 @@ from starforge.operators import merge
 from starforge.operators.dedup import latest_per_key, reject_taken_values
 from starforge.operators.history import merge_snapshot, versions_from_states
 from starforge.operators.joins import lookup
-from starforge.operators.ranges import covering_ranges
+from starforge.operators.ranges import occupied_ranges
 from starforge.operators.validation import REASON, RULE, VERDICT, failed, passed, record_id
 from starforge.plans.metrics import Metric, metrics_frame, table_metrics, tallies
 from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform, main_input
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
-from starforge.runtime.scratch import land, materialize
+from starforge.runtime.scratch import materialize
 from starforge.sources.tables import POLLED_AT
 from starforge.warehouse import schema
 from starforge.warehouse.fixed import fixed_members
@@ -229,11 +229,9 @@ class Loader:
         """
         if not self.run.row_count(table):
             return self.run.read(table)
-        key = [name for name in table.key if name in rows.columns]
-        wanted = land(rows.select(*key), lowest=F.min(key[0]), highest=F.max(key[0]))
-        is_integer = table.columns[key[0]] in ("int", "bigint")
-        nearby = self.run.read(table, covering_ranges(wanted) if is_integer else None)
-        return nearby.join(wanted.rows, key, "left_semi")
+        key, span = [name for name in table.key if name in rows.columns], self.run.key_span(table)
+        nearby = self.run.read(table, span and occupied_ranges(rows, table.key[0], span))
+        return nearby.join(rows.select(*key), key, "left_semi")
 
     def write_logs(self, other_rejects: Sequence[DataFrame] = ()) -> None:
         """Append the run's rejects and metrics to the logs."""

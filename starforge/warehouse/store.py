@@ -38,7 +38,7 @@ class Part:
     """How many rows one run wrote to one table, and by how many the table grew.
 
     They are the changes of the runs from `first_change` to `last_change`: the run's own, unless it
-    folded earlier parts.
+    folded earlier parts. `span` is the range of the first key column, if that is an integer.
     """
 
     run_id: int
@@ -48,12 +48,13 @@ class Part:
     growth: int
     first_change: int
     last_change: int
+    span: Sequence[int] = ()
 
     @classmethod
-    def of_run(cls, run_id: int, inserted: int, updated: int, deleted: int, **folded) -> "Part":
-        """A part with the changes of its own run, unless `folded` says otherwise."""
+    def of_run(cls, run_id: int, inserted: int, updated: int, deleted: int, **more) -> "Part":
+        """A part with the changes of its own run, unless `more` says otherwise."""
         own = {"growth": inserted - deleted, "first_change": run_id, "last_change": run_id}
-        return cls(run_id, inserted, updated, deleted, **own | folded)
+        return cls(run_id, inserted, updated, deleted, **own | more)
 
     @property
     def rows(self) -> int:
@@ -83,6 +84,11 @@ class Snapshot:
         """The table's size, without reading it."""
         return sum(part.growth for part in self.parts.get(table.name, ()))
 
+    def key_span(self, table: Table) -> Range | None:
+        """Bounds of the table's first key column, if they are known without reading it."""
+        spans = [part.span for part in self.parts.get(table.name, ())]
+        return (min(map(min, spans)), max(map(max, spans))) if spans and all(spans) else None
+
     def read(self, table: Table, within: Sequence[Range] | None = None) -> DataFrame:
         """The table's rows, or those whose first key column lies `within` one of the ranges."""
         rows = self._standing(table, self.parts.get(table.name, ()), (INSERTED, UPDATED))
@@ -198,6 +204,8 @@ class Run(Snapshot):
         figures = [f"count_if({test}) AS {name}" for name, test in (conditions | tallies).items()]
         if table.surrogate:
             figures.append(f"coalesce(max({table.surrogate}), 0) AS last_key")
+        if table.key and table.columns[table.key[0]] in ("int", "bigint"):
+            figures += [f"min({table.key[0]}) AS lowest", f"max({table.key[0]}) AS highest"]
         columns = [f"CAST({name} AS {kind}) AS {name}" for name, kind in table.columns.items()]
         if table.origin and RULE in changes.columns:
             columns += [
@@ -287,7 +295,8 @@ class Run(Snapshot):
 
     def _record(self, table: Table, counts: Mapping[str, int]) -> None:
         if any(counts[action] for action in _STORED_ACTIONS):
-            part = Part.of_run(self.run_id, counts[INSERTED], counts[UPDATED], counts[DELETED])
+            span = [counts[end] for end in ("lowest", "highest") if counts.get(end) is not None]
+            part = Part.of_run(self.run_id, *map(counts.get, _STORED_ACTIONS), span=span)
             self.parts[table.name] = [*self.parts.get(table.name, ()), part]
         if table.surrogate:
             self.state[f"key:{table.name}"] = str(max(self.last_key(table), counts["last_key"]))

@@ -190,6 +190,7 @@ def test_report(spark, source_dir, warehouse_dir, report):
 def test_integrity_audit(spark, source_dir):
     assert rows_of(source.integrity_audit(spark, source_dir).where("violations > 0")) == [
         ("foreign_key", "order_items.order_id", 1),
+        ("foreign_key", "products.category_id", 1),
         ("unique", "shop_users.email", 1),
     ]
 
