@@ -89,7 +89,7 @@ class ByteBpe:
 
     def _words(self, chunk: bytes) -> list[bytes]:
         """A chunk's added tokens, and the words between them."""
-        text = chunk.decode()
+        text = chunk.decode(errors="replace")
         parts = self._added_pattern.split(text) if len(text) >= self._shortest_added else [text]
         if len(parts) == 1 and text.removeprefix(" ").isalpha():
             return [chunk]

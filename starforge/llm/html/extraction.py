@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starforge.llm.blocks import text_blocks
+from starforge.llm.blocks import bytes_of, text_blocks
 from starforge.llm.corpus import text_or_empty
 from starforge.llm.html.layout import render
 from starforge.llm.html.tree import visible_tree
@@ -38,7 +38,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            texts = [visible_text(html) for html in block["text"].to_pylist()]
+            texts = [visible_text(raw.decode(errors="replace")) for raw in bytes_of(block["text"])]
             yield block.drop_columns("text").append_column("text", pa.array(texts, pa.string()))
 
     marked_up = pages.drop("text").withColumn("text", text_or_empty("html")).drop("html")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from starforge.llm.blocks import (
     bounds_of,
     byte_class,
+    bytes_of,
     positions_in,
     rolling_hashes,
     text_blocks,
@@ -67,7 +68,7 @@ def scan_licenses(
     A null or empty text has no words and no matches. Null and repeated ids are settled by
     `corpus.one_row_per_id`. Other columns are ignored, and no rows give no rows.
     """
-    wordings = [_words(template.wording) for template in templates]
+    wordings = [_words(template.wording.encode()) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > _MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need a word each, and {_MAX_TEMPLATE_WORDS} at most in all")
     texts = identified_texts(documents)
@@ -130,9 +131,9 @@ def _roll(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> Iterator[p
 def _verify(
     batches: Iterator[pa.RecordBatch], templates: Sequence[Template], min_score: float
 ) -> Iterator[pa.RecordBatch]:
-    wordings = [_words(template.wording) for template in templates]
+    wordings = [_words(template.wording.encode()) for template in templates]
 
-    def matches_in(text: str, spans: list[dict]) -> list[tuple]:
+    def matches_in(text: bytes, spans: list[dict]) -> list[tuple]:
         words, found = _words(text), set()
         for span in spans:
             number, offset = span["template"], span["start"]
@@ -143,8 +144,8 @@ def _verify(
 
     for block in text_blocks(batches):
         matches = [
-            matches_in(block["text"][row].as_py(), spans) if spans else []
-            for row, spans in enumerate(block["spans"].to_pylist())
+            matches_in(text, spans) if spans else []
+            for text, spans in zip(bytes_of(block["text"]), block["spans"].to_pylist())
         ]
         yield pa.record_batch(
             {
@@ -171,5 +172,5 @@ def _align(span: list[bytes], wording: list[bytes]) -> tuple[int, int, float]:
     return best
 
 
-def _words(text: str) -> list[bytes]:
-    return _WORD.findall(text.encode().lower())
+def _words(text: bytes) -> list[bytes]:
+    return _WORD.findall(text.lower())

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.blocks import bounds_of, positions_in, text_blocks
+from starforge.llm.blocks import bounds_of, bytes_of, positions_in, text_blocks
 from starforge.llm.corpus import attach_few, eager, identified_texts
 from starforge.runtime.scratch import materialize
 from starforge.runtime.session import shuffle_partitions
@@ -120,7 +120,7 @@ def _hash_lines(batches: Iterator[pa.RecordBatch], min_chars: int) -> Iterator[p
         n_lines = pc.list_value_length(lines).to_numpy().astype(np.int64)
         keys = pc.ascii_trim_whitespace(lines.flatten())
         long_enough = np.flatnonzero(pc.utf8_length(keys).to_numpy() >= min_chars)
-        raw = keys.take(long_enough).cast(pa.large_binary()).to_pylist()
+        raw = bytes_of(keys.take(long_enough))
         halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, raw)), np.int64)
         positions = positions_in(n_lines)[long_enough].astype(np.int32)
         hashes = pa.StructArray.from_arrays(

@@ -8,6 +8,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starforge.llm import blocks, corpus, queries
+from starforge.llm.bpe import encode_texts
+from starforge.llm.html.extraction import extract_text
+from starforge.llm.licenses import scan_licenses
 from starforge.runtime.scratch import materialize
 from tests.llm.support import frame, write_documents
 from tests.support.compare import rows_of
@@ -61,6 +64,15 @@ def test_blocks_are_bounded_and_keep_every_text_whole():
     assert pa.Table.from_batches(cut)["text"].to_pylist() == texts
 
 
+def test_bytes_that_are_no_utf8_stop_no_task(spark):
+    # Deliberately corrupted for the test.
+    broken = spark.sql("SELECT 1L AS doc_id, concat('MIT license ', string(X'FF')) AS text")
+    mended = [("MIT license \N{REPLACEMENT CHARACTER}",)]
+    assert rows_of(encode_texts(broken, round_trip=True), "decoded") == mended
+    assert rows_of(extract_text(broken.toDF("page_id", "html")), "text") == mended
+    assert rows_of(scan_licenses(broken), "n_words", "matches.label") == [(3, ["mit"])]
+
+
 @pytest.mark.parametrize("query", DOCUMENT_QUERIES)
 def test_no_documents_give_no_rows(spark, tmp_path, query):
     assert rows_of(query(spark, write_documents(tmp_path, []))) == []
