@@ -40,7 +40,7 @@ def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     first_answers = links.groupBy("parent").agg(F.expr("min(message) AS message"))
     return (
         parsed.select("message", "role", "text")
-        .distinct()
+        .dropDuplicates(["message"])
         .join(links, "message", "left")
         .join(_positions(first_answers), "message", "left")
         .selectExpr(
@@ -90,7 +90,7 @@ def _parse(messages: DataFrame, min_chars: int) -> DataFrame:
     # Lines of other levels turn blank, and so end a passage.
     at_level = r"array_join(transform(lines, line -> IF(line.level = level, line.body, '')), '\n')"
     normalised = rf"""transform(split({at_level}, r'{_PASSAGE_END}'),
-        sentence -> lower(regexp_replace(sentence, r'[^\p{{L}}\p{{N}}]+', '')))"""
+        sentence -> lower(regexp_replace(replace(sentence, ' '), r'[^\p{{L}}\p{{N}}]+', '')))"""
     passages = f"""flatten(transform(array_distinct(lines.level), level -> transform(
         filter({normalised}, passage -> length(passage) >= {min_chars}),
         passage -> named_struct(
