@@ -15,8 +15,12 @@ from starforge.runtime.session import overridden
 
 # The sieve has 2 ** 18 words of 64 bits at most (2 MB), however many keys it is built from.
 _SIEVE_WORD_BITS = 18
-# Once a table is in the shared folder, nothing reads the shuffle files behind it again.
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    # Once a table is in the shared folder, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on 2 MB of text at a time, so larger batches only hold memory outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def eager(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -26,7 +30,7 @@ def eager(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         spark = rows.sparkSession
         location = f"{scratch_dir(spark, operator.__name__.strip('_'))}/rows"
-        with scratch_scope(spark), overridden(spark, _RELEASE_SHUFFLE_FILES):
+        with scratch_scope(spark), overridden(spark, _FRUGAL_SETTINGS):
             return land(operator(rows, *arguments, **options), location).rows
 
     return run
