@@ -55,17 +55,19 @@ def coupon_discount_reconciliation(spark: SparkSession, location: str) -> DataFr
 
 def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """What each order was billed, paid and refunded. Refunds do not enter the balance."""
-    star = open_star(spark, location)
+    billed = ["order_item_id", "order_id", "order_status", "subtotal", "allocated_discount"]
+    lines, returns, payments = open_star(spark, location).facts(
+        {
+            FACT_SALES: billed,
+            FACT_RETURN: ["order_item_id", "return_status", "refund_amount"],
+            FACT_PAYMENT: ["order_id", "payment_status", "amount"],
+        }
+    )
     refunds = (
-        star.fact(FACT_RETURN, "order_item_id", "return_status", "refund_amount")
-        .where("return_status = 'Refunded'")
+        returns.where("return_status = 'Refunded'")
         .groupBy("order_item_id")
         .agg(F.expr("sum(refund_amount) AS refund"))
     )
-    lines = star.fact(
-        FACT_SALES, "order_item_id", "order_id", "order_status", "subtotal", "allocated_discount"
-    ).join(refunds, "order_item_id", "left")
-    payments = star.fact(FACT_PAYMENT, "order_id", "payment_status", "amount")
     owed = "sum(subtotal - allocated_discount) FILTER (WHERE order_status != 'Cancelled')"
     verdict = """
         CASE WHEN billed = paid THEN 'settled'
@@ -73,7 +75,7 @@ def order_payment_reconciliation(spark: SparkSession, location: str) -> DataFram
              ELSE 'overpaid' END AS verdict
     """
     return (
-        union_all([lines, payments])
+        union_all([lines.join(refunds, "order_item_id", "left"), payments])
         .groupBy("order_id")
         .agg(
             money_total(owed, "billed"),

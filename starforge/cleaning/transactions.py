@@ -19,6 +19,7 @@ from starforge.functions.text import (
 from starforge.operators.allocation import Allocation
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, screen
+from starforge.runtime.scratch import materialize
 from starforge.sources import labels
 from starforge.sources.tables import POLLED_AT
 
@@ -127,10 +128,11 @@ def product_sellers(products: DataFrame) -> DataFrame:
     return products.selectExpr("id AS product_id", "seller_id")
 
 
-def order_discounts(order_coupons: DataFrame) -> DataFrame:
-    """The discount on each order: all its coupon amounts as charged, valid or not."""
+def with_discounts(headers: DataFrame, order_coupons: DataFrame) -> DataFrame:
+    """Land orders with their `order_discount`: all coupon amounts as charged, valid or not."""
     total = F.expr("coalesce(sum(discount_applied), 0) AS order_discount")
-    return order_coupons.groupBy("order_id").agg(total)
+    discounts = order_coupons.groupBy("order_id").agg(total)
+    return materialize(headers.join(discounts, "order_id", "left"))
 
 
 def clean_order_lines(lines: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -142,16 +144,13 @@ def clean_order_lines(lines: DataFrame, headers: DataFrame, sellers: DataFrame)
     return screen(_as_of_order(related), LINE_RULES)
 
 
-def clean_sales(
-    lines: DataFrame, headers: DataFrame, sellers: DataFrame, discounts: DataFrame
-) -> DataFrame:
-    """Order lines, the valid ones with their `allocated_discount` out of the `order_discount`.
+def clean_sales(lines: DataFrame, headers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Order lines, the valid ones with their `allocated_discount`, given headers `with_discounts`.
 
     Where an order's subtotals nearly cancel, a share can exceed the money type. It is then null,
     and the line stays valid.
     """
-    screened = clean_order_lines(lines, headers, sellers)
-    return _DISCOUNT_SHARES.apply(lookup(screened, discounts, "order_id"))
+    return _DISCOUNT_SHARES.apply(clean_order_lines(lines, headers, sellers))
 
 
 def clean_order_coupons(order_coupons: DataFrame, headers: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ def backfill(
     inputs = list({each for table in wanted for each in INPUTS.get(table, ())})
     with source.snapshot(inputs) as stable, warehouse.start() as run, scratch_scope(run.spark):
         transform, loader = HistoryTransform(stable), Loader(run)
+        transform.expect(facts)
         loader.load_dimensions(transform, [table for table in wanted if table in DIMENSIONS])
         clean = partial(transform.clean, parents=loader.keyed_parents(transform))
         for_each(run.spark, facts, lambda fact: loader.rebuild_fact(fact, clean(fact)))

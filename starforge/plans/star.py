@@ -5,7 +5,7 @@ attributes of its dimensions such as `country`. Only the joins that supply them
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,10 @@ class Star(ABC):
     def stock_spans(self, *columns: str) -> DataFrame:
         """Daily stock, with each row standing for all days from `day` to `last_day`."""
 
+    def facts(self, columns: Mapping[Table, Sequence[str]]) -> list[DataFrame]:
+        """Several facts at once, which lets them share work."""
+        return [self.fact(table, *wanted) for table, wanted in columns.items()]
+
     def sales(self, *columns: str) -> DataFrame:
         """Order lines that were not cancelled, with their `net` revenue after discounts."""
         needed = dict.fromkeys([*columns, "order_status", "subtotal", "allocated_discount"])
@@ -107,6 +111,11 @@ class DerivedStar(Star):
         rows = passed(self.screened(table, *columns))
         return (each_day(rows) if table is FACT_INVENTORY_DAILY else rows).select(*columns)
 
+    def facts(self, columns: Mapping[Table, Sequence[str]]) -> list[DataFrame]:
+        self.transform.expect(columns)
+        steps = (partial(self.fact, table, *wanted) for table, wanted in columns.items())
+        return together(self._source.spark, *steps)
+
     def stock_spans(self, *columns: str) -> DataFrame:
         spans = passed(self.screened(FACT_INVENTORY_DAILY, *columns))
         return spans.select("day", *columns, "last_day")

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -147,9 +148,8 @@ class Transform(ABC):
     def _sales(self, lines: DataFrame, parents: Parents) -> DataFrame:
         prepared = together(
             lines.sparkSession,
-            parents.headers,
+            lambda: transactions.with_discounts(parents.headers(), self.related(ORDER_COUPONS)),
             parents.sellers,
-            lambda: materialize(transactions.order_discounts(self.related(ORDER_COUPONS))),
         )
         return transactions.clean_sales(lines, *prepared)
 
@@ -171,14 +171,20 @@ class HistoryTransform(Transform):
     def __init__(self, source: Source):
         super().__init__()
         self._source = source
+        self._lines = partial(source.current, ORDER_ITEMS)
+
+    def expect(self, tables: Collection[Table]) -> None:
+        """Announce the tables to be cleaned, so that sales and returns can share their lines."""
+        if schema.FACT_SALES in tables and schema.FACT_RETURN in tables:
+            self._lines = once(lambda: materialize(self._source.current(ORDER_ITEMS)))
 
     def input(self, table: Table) -> DataFrame:
         if main_input(table) is PRODUCTS and table is not schema.DIM_TAG:
             return self._source.states(PRODUCTS)
-        return _current_input(self._source, table)
+        return self._lines() if table is schema.FACT_SALES else _current_input(self._source, table)
 
     def related(self, table: SourceTable) -> DataFrame:
-        return self._source.current(table)
+        return self._lines() if table is ORDER_ITEMS else self._source.current(table)
 
     def _tag_links(self, products: DataFrame) -> DataFrame:
         states = passed(self.clean(schema.DIM_PRODUCT))

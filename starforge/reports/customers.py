@@ -71,12 +71,16 @@ def cart_to_purchase_funnel(spark: SparkSession, location: str, within_days: int
 def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
     """Orders, customers, revenue, cancellations, late deliveries and refunds for every seller."""
     star, order = open_star(spark, location), ["seller_id", "user_id", "order_id"]
-    orders = (
-        star.fact(schema.FACT_SALES, *order, "order_status", "subtotal", "allocated_discount")
-        .groupBy(*order, F.expr("order_status != 'Cancelled' AS sold"))
-        .agg(F.expr("sum(subtotal - allocated_discount) AS net"))
+    lines, parcels, returns = star.facts(
+        {
+            schema.FACT_SALES: [*order, "order_status", "subtotal", "allocated_discount"],
+            schema.FACT_SHIPMENT: ["order_id", "days_late"],
+            schema.FACT_RETURN: ["seller_id", "return_status", "refund_amount"],
+        }
+    )
+    orders = lines.groupBy(*order, F.expr("order_status != 'Cancelled' AS sold")).agg(
+        F.expr("sum(subtotal - allocated_discount) AS net")
     )
-    parcels = star.fact(schema.FACT_SHIPMENT, "order_id", "days_late")
     late = parcels.where("days_late > 0").selectExpr("order_id", "true AS late").distinct()
     selling = (
         lookup(orders, late, "order_id")
@@ -90,8 +94,7 @@ def seller_scorecard(spark: SparkSession, location: str) -> DataFrame:
         )
     )
     refunding = (
-        star.fact(schema.FACT_RETURN, "seller_id", "return_status", "refund_amount")
-        .where("return_status = 'Refunded'")
+        returns.where("return_status = 'Refunded'")
         .groupBy("seller_id")
         .agg(money_total("sum(refund_amount)", "refunded"))
     )

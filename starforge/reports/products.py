@@ -7,6 +7,7 @@ from starforge.functions.money import money_total
 from starforge.operators.cooccurrence import frequent_pairs
 from starforge.operators.joins import lookup, lookup_current
 from starforge.plans.star import open_star
+from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
 from starforge.warehouse.schema import DIM_PRODUCT, FACT_RETURN, FACT_REVIEW
 
@@ -15,12 +16,15 @@ def top_products_per_category(spark: SparkSession, location: str, top: int = 10)
     """The best sellers per quarter in each of today's top-level categories, beside its total."""
     star, group = open_star(spark, location), ["quarter_key", "category_level1"]
     figures = ["product_id", "name", "units", "net_revenue"]
-    sold = (
-        star.sales("product_id", "day", "quantity")
-        .groupBy(F.expr("year(day) * 10 + quarter(day) AS quarter_key"), "product_id")
-        .agg(F.expr("sum(quantity) AS units"), money_total("sum(net)", "net_revenue"))
+    sales, versions = together(
+        spark,
+        lambda: star.sales("product_id", "day", "quantity"),
+        lambda: star.dimension(DIM_PRODUCT),
+    )
+    sold = sales.groupBy(F.expr("year(day) * 10 + quarter(day) AS quarter_key"), "product_id").agg(
+        F.expr("sum(quantity) AS units"), money_total("sum(net)", "net_revenue")
     )
-    restated = lookup_current(sold, star.dimension(DIM_PRODUCT), "product_id")
+    restated = lookup_current(sold, versions, "product_id")
     products = materialize(restated.select(*group, *figures))
     totals = products.groupBy(*group).agg(money_total("sum(net_revenue)", "category_revenue"))
     # Spark applies this limit before the shuffle too, so a large category sends few rows.

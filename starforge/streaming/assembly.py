@@ -124,7 +124,7 @@ class _Assembly:
         sales, _ = together(
             spark,
             lambda: transactions.clean_sales(
-                lines, headers, sellers, transactions.order_discounts(coupons)
+                lines, transactions.with_discounts(headers, coupons), sellers
             ),
             lambda: loader.add_carriers(transactions.discover_carriers(shipments)),
         )

@@ -131,12 +131,8 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
         return latest_per_key(screen(states, rules), ["order_id"], preference).drop(*VERDICT)
 
     def load_lines() -> None:
-        sales = transactions.clean_sales(
-            lines,
-            best(_ORDER_RULES_FOR_LINES),
-            _sellers(source, lines),
-            transactions.order_discounts(coupons),
-        )
+        discounted = transactions.with_discounts(best(_ORDER_RULES_FOR_LINES), coupons)
+        sales = transactions.clean_sales(lines, discounted, _sellers(source, lines))
         loader.upsert_latest(schema.FACT_SALES, sales)
 
     def load_coupons() -> None:
