@@ -65,16 +65,14 @@ class JaccardJoin:
 
         Pairs within a component are never formed. Each set is first held against one pivot of its
         leading lists, which ties a group of near copies together in linear time. The full index
-        then only has to find links between components. Its probes are held against one pivot of
-        each other component on their lists until that merges nothing, and last against the other
-        members of those components, so that no link between two components is missed.
+        then only has to find links between components. Its probes are held against the pivot of
+        their list, then against one pivot of each other component there until that merges nothing,
+        and last against the other members of those components, so that no link is missed.
         """
         leading = materialize(leading_lists(_labelled(self._texts, None), self._similarity))
-        probes, postings = self._described(Index(leading, leading), None)
-        pivots = postings.groupBy("list").agg(F.expr("min(other) AS other"))
-        labels = _merged(None, self._verified(lookup(probes, pivots, "list", "inner")))
-
+        labels = self._linked_to_pivots(Index(leading, leading), None)
         index = self._index(labels)
+        labels = self._linked_to_pivots(index, labels)
         while True:
             probes, postings = self._described(index, labels)
             pivots = postings.groupBy("list", "other_label").agg(
@@ -98,6 +96,12 @@ class JaccardJoin:
             labels = _merged(labels, links)
         return self._per_document(labels, "component_id")
 
+    def _linked_to_pivots(self, index: Index, labels: DataFrame | None) -> DataFrame | None:
+        probes, postings = self._described(index, labels)
+        pivots = postings.groupBy("list").agg(F.expr("min(struct(other, other_label)) AS pivot"))
+        candidates = lookup(probes, pivots.select("list", "pivot.*"), "list", "inner")
+        return _merged(labels, self._verified(candidates.where("label != other_label")))
+
     def _index(self, labels: DataFrame | None) -> Index:
         index = build_index(materialize(_labelled(self._texts, labels)), self._similarity)
         return thin_out(index, self._texts, self._similarity)
