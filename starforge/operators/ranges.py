@@ -10,7 +10,7 @@ from starforge.runtime.scratch import Landed, land
 
 Range = tuple[int, int]
 
-# The span of the keys is surveyed in this many cells, which bounds what is collected.
+# The span of the keys is divided into this many cells, which bounds what is collected.
 _CELLS = 1 << 14
 
 
@@ -36,9 +36,9 @@ def occupied_ranges(rows: DataFrame, column: str, span: Range, most: int = 32) -
     cell = f"IF({in_ranges(column, [span])}, shiftright(bigint({column}), {shift}), NULL)"
     # As one text, the cells cross to Python in a single call.
     listed = F.expr(f"concat_ws(' ', CAST(collect_set({cell}) AS array<string>)) AS cells")
-    survey = Observation()
-    rows.select(column).observe(survey, listed).write.format("noop").mode("overwrite").save()
-    cells = sorted(map(int, survey.get["cells"].split()))
+    seen = Observation()
+    rows.select(column).observe(seen, listed).write.format("noop").mode("overwrite").save()
+    cells = sorted(map(int, seen.get["cells"].split()))
     gaps = [(before, after) for before, after in pairwise(cells) if after - before > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: most - 1])
     firsts = [*cells[:1], *(after for _, after in widest)]
