@@ -14,9 +14,10 @@ Range = tuple[int, int]
 _CELLS = 1 << 14
 
 
-def land_keys(keys: DataFrame) -> Landed:
+def land_keys(keys: DataFrame, may_repeat: bool = True) -> Landed:
     """Store a one-column frame of integers as distinct `key`s, with the `lowest` and `highest`."""
-    distinct = keys.toDF("key").dropna().distinct()
+    present = keys.toDF("key").dropna()
+    distinct = present.distinct() if may_repeat else present
     return land(distinct, lowest=F.min("key"), highest=F.max("key"))
 
 

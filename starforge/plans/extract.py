@@ -172,7 +172,8 @@ def new_and_open(
     elif batch_size:
         states = source.states_with(table, "id", land_keys(lowest_ids(states, batch_size)))
     if watermark is not None and open_ids is not None:
-        still_open = land_keys(open_ids.where(f"id <= {watermark}"))
+        # An order is open through each of its lines; any other record has one row.
+        still_open = land_keys(open_ids.where(f"id <= {watermark}"), may_repeat=table is ORDERS)
         states = states.unionByName(source.states_with(table, "id", still_open))
     return _current(table, states)
 

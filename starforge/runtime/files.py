@@ -4,11 +4,20 @@ import os
 import time
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def parquet_columns(spark: SparkSession, uri: str) -> list[str]:
+    """The column names in one Parquet file's footer, read without starting a Spark job."""
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    path = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return [field.getName() for field in reader.getFileMetaData().getSchema().getFields()]
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 

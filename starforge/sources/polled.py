@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starforge.functions.dates import wall_clock
-from starforge.runtime.files import Folder
+from starforge.runtime.files import Folder, parquet_columns
 from starforge.runtime.frames import ddl
 from starforge.runtime.parallel import for_each
 from starforge.sources.base import Source
@@ -60,11 +60,13 @@ class PolledSource(Source):
 
     def _checked_scan(self, table: SourceTable) -> DataFrame:
         # Spark would fill a declared column that the files lack with nulls.
-        present = self.spark.read.parquet(self._location(table)).columns
+        rows = self._scan(table)
+        files = rows.inputFiles()
+        present = parquet_columns(self.spark, min(files)) if files else table.columns
         missing = [name for name in table.columns if name not in present]
         if missing:
             raise MissingColumnsError(f"{table.name} lacks {', '.join(missing)}")
-        return self._scan(table)
+        return rows
 
     def _location(self, table: SourceTable) -> str:
         return f"{self.folder}/{table.name}.parquet"
