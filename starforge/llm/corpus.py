@@ -40,14 +40,17 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     """Make `doc_id` a key.
 
     Rows without an id are left out. Of rows that share an id, the one with the greatest text
-    stands; the other columns break ties. When the ids are unique, only they are shuffled.
+    stands; the other columns break ties. The texts of the other ids stay where they are.
     """
     rows = documents.where(F.col("doc_id").isNotNull())
-    if not rows.groupBy("doc_id").count().where("count > 1").count():
+    repeated = land(rows.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if not repeated.count:
         return rows
     whole = F.struct("*")
     standing = F.max_by(whole, F.struct("text", F.to_json(whole))).alias("standing")
-    return rows.groupBy("doc_id").agg(standing).select("standing.*")
+    suspects = _sieve(rows, repeated.rows, ["doc_id"], "left_semi")
+    settled = suspects.groupBy("doc_id").agg(standing).select("standing.*")
+    return _sieve(rows, repeated.rows, ["doc_id"], "left_anti").union(settled)
 
 
 def identified_texts(documents: DataFrame) -> DataFrame:

@@ -27,6 +27,14 @@ DOCUMENT_QUERIES = [
 ]
 
 
+@pytest.mark.parametrize("word_bits", [1, 20], ids=["saturated", "sparse"])
+def test_unique_ids_pass_once_whether_or_not_the_sieve_suspects_them(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(corpus, "_SIEVE_WORD_BITS", word_bits)
+    rows = [(at, "first") for at in range(600)] + [(at, "second") for at in range(0, 600, 7)]
+    settled = corpus.one_row_per_id(frame(spark, rows))
+    assert rows_of(settled, "doc_id", "text") == sorted(dict(rows).items())
+
+
 def test_null_ids_go_and_the_greatest_text_of_an_id_stands(spark):
     rows = [(None, "lost"), (1, "a"), (1, "b"), (1, None), (2, None), (2, None), (3, "c")]
     documents = frame(spark, rows)
