@@ -21,7 +21,7 @@ from starforge.operators.components import lowest_reachable
 from starforge.operators.joins import lookup
 from starforge.runtime.scratch import Landed, land, materialize
 
-_LINKS = "doc_id long, other_id long, n_common long, n_union long"
+_LINKS = "doc_id long, other_id long, high_label long, low_label long, n_common long, n_union long"
 _SMALLER = "struct(other.size, other.doc_id) < struct(one.size, one.doc_id)"
 
 
@@ -58,7 +58,8 @@ class JaccardJoin:
         A group of n near copies has up to n * (n - 1) / 2 links. `components` does without them.
         """
         probes, postings = self._described(self._index(None), None)
-        return self._verified(lookup(probes, postings, "list", "inner").where(_SMALLER)).rows
+        links = self._verified(lookup(probes, postings, "list", "inner").where(_SMALLER))
+        return links.rows.drop("high_label", "low_label")
 
     def components(self) -> DataFrame:
         """Per document: `n_shingles`, and as `component_id` the lowest id that links lead to.
@@ -133,7 +134,12 @@ class JaccardJoin:
         ids = "one.doc_id, other.doc_id"
         pairs = (
             candidates.where(f"one.doc_id != other.doc_id AND {self._overlap_suffices()}")
-            .selectExpr(f"greatest({ids}) AS doc_id", f"least({ids}) AS other_id")
+            .selectExpr(
+                f"greatest({ids}) AS doc_id",
+                f"least({ids}) AS other_id",
+                "greatest(label, other_label) AS high_label",
+                "least(label, other_label) AS low_label",
+            )
             .distinct()
         )
         texts = self._texts.selectExpr("doc_id", "binary(text) AS text")
@@ -163,12 +169,14 @@ def _labelled(rows: DataFrame, labels: DataFrame | None) -> DataFrame:
 
 
 def _merged(labels: DataFrame | None, links: Landed) -> DataFrame | None:
+    """The labels after more links. A component takes part as one node, however large it is."""
     if not links.count:
         return labels
-    edges = links.rows.select("doc_id", "other_id")
-    if labels is not None:
-        edges = edges.union(labels)
-    return lowest_reachable(edges).toDF("doc_id", "label")
+    absorbed = lowest_reachable(links.rows.select("high_label", "low_label"))
+    if labels is None:
+        return absorbed.toDF("doc_id", "label")
+    members = lookup(labels, absorbed.toDF("label", "lower"), "label")
+    return materialize(members.selectExpr("doc_id", "coalesce(lower, label) label").union(absorbed))
 
 
 def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
@@ -181,7 +189,7 @@ def _compare(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Itera
             common.append(len(one & other))
             union.append(len(one) + len(other) - common[-1])
         yield (
-            batch.select(["doc_id", "other_id"])
+            batch.select(["doc_id", "other_id", "high_label", "low_label"])
             .append_column("n_common", pa.array(common, pa.int64()))
             .append_column("n_union", pa.array(union, pa.int64()))
             .filter([100 * both >= similarity.percent * any_ for both, any_ in zip(common, union)])
