@@ -12,13 +12,7 @@ from starforge.runtime.scratch import scratch_scope
 from starforge.sources.base import Source
 from starforge.sources.tables import CART_ITEMS
 from starforge.warehouse.constraints import verify
-from starforge.warehouse.schema import (
-    DIM_DATE,
-    DIM_PRODUCT,
-    DIMENSIONS,
-    PRODUCT_FINGERPRINTS,
-    STAR_TABLES,
-)
+from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIMENSIONS, PRODUCT_INDEX, STAR_TABLES
 from starforge.warehouse.store import Run, Snapshot, Warehouse
 from starforge.warehouse.table import Table
 
@@ -59,11 +53,11 @@ def _save_positions(source: Source, run: Run) -> None:
     positions = Positions(run.state)
     scan, *_ = together(
         run.spark,
-        partial(scan_catalog, source, positions, run.read(PRODUCT_FINGERPRINTS), None),
+        partial(scan_catalog, source, positions, run.read(PRODUCT_INDEX), None),
         partial(changed_coupons, source, positions),
         partial(positions.advance_past, source, (*ID_TABLES, CART_ITEMS)),
     )
-    Loader(run).upsert_rows(PRODUCT_FINGERPRINTS, scan.relinked.rows)
+    Loader(run).index_products(scan.unsaved)
 
 
 def _with_dimensions(tables: Iterable[Table]) -> list[Table]:

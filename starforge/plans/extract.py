@@ -11,7 +11,7 @@ whose edition is the one that the last run read is not searched for anything new
 
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime, timedelta
-from functools import partial
+from functools import cache, partial
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +30,7 @@ from starforge.plans.positions import (
     TRANSACTION_TABLES,
     Positions,
     Progress,
+    fold_products,
     product_index,
 )
 from starforge.runtime.frames import union_all
@@ -71,7 +72,7 @@ class CatalogScan:
 
     `changed` products need reprocessing and `stock` a reading. `relinked` are the changed ones and
     those with other tags; its figure `links` counts their tag links. `tags` are all tags with their
-    cleaned names, if any of those changed.
+    cleaned names, if any of those changed. `unsaved` is what the stored index must take over.
     """
 
     categories: Landed
@@ -80,6 +81,7 @@ class CatalogScan:
     stock: Landed
     relinked: Landed
     tags: Landed
+    unsaved: Landed
 
     @classmethod
     def of_nothing(cls, source: Source) -> "CatalogScan":
@@ -87,37 +89,46 @@ class CatalogScan:
         index = product_index(source)
         none = Landed(index.limit(0), 0, {"links": 0})
         categories, tags = map(Landed.nothing, (source.states(CATEGORIES), clean_tags(index)))
-        return cls(categories, False, none, none, none, tags)
+        return cls(categories, False, none, none, none, tags, none)
 
 
 def scan_catalog(
-    source: Source, positions: Positions, fingerprints: DataFrame, run_date: date | None
+    source: Source, positions: Positions, known: DataFrame, run_date: date | None
 ) -> CatalogScan:
-    """Compare the catalog with what earlier runs saw, and move `positions` on.
+    """Compare the catalog with the `known` index of earlier runs, and move `positions` on.
 
+    Where the source can tell which states are new, only those are read and folded into the index.
     A changed tree may alter any product's levels, so it marks them all. A changed product may get a
     new version, which needs its tag links. Stock is read in full once on every `run_date`.
     """
-    categories, index = together(
+    cursor = positions.cursor(PRODUCTS)
+    positions.move_cursor(PRODUCTS, source.cursor(PRODUCTS))
+    arrived = source.states_since(PRODUCTS, cursor) if cursor else None
+    if arrived is None:
+        before, now = known, product_index(source)
+    else:
+        before = known.join(land_keys(arrived.select("id")).rows, F.expr("id = key"), "left_semi")
+        now = fold_products(arrived, before)
+    categories, polled = together(
         source.spark,
         lambda: land(
             source.current(CATEGORIES), digest=table_digest(row_fingerprint(*CATEGORIES.fields))
         ),
-        lambda: land(
-            product_index(source),
-            digest=table_digest(F.xxhash64("id", "fingerprint", "link_fingerprint")),
-            links=_count_links(),
-        ),
+        lambda: land(now, links=_count_links()),
     )
+    index = polled.rows if arrived is None else priority_union(polled.rows, known, PRODUCTS.key)
+    whole = cache(lambda: polled if arrived is None else land(index, links=_count_links()))
+
     tree_changed = positions.swap_digest(CATEGORIES.name, categories.figures["digest"])
-    products_changed = positions.swap_digest(PRODUCTS.name, index.figures["digest"])
-    changed = relinked = index
-    if not tree_changed:
-        candidates = index.rows if products_changed else index.rows.limit(0)
-        changed, relinked = _differing_products(candidates, fingerprints)
-    tags = _if_changed(positions, "tags", clean_tags(source.tag_lists(index.rows)))
-    stock = index if run_date and positions.swap_stock_date(run_date) else changed
-    return CatalogScan(categories, tree_changed, changed, stock, relinked, tags)
+    if tree_changed:
+        changed = relinked = whole()
+    else:
+        changed, relinked = _differing_products(polled.rows, before)
+    tags = _if_changed(positions, "tags", clean_tags(source.tag_lists(index)))
+    stock = whole() if run_date and positions.swap_stock_date(run_date) else changed
+    # Folding needs the time of every product's last poll; a comparison needs only its fingerprints.
+    unsaved = polled if positions.cursor(PRODUCTS) else relinked
+    return CatalogScan(categories, tree_changed, changed, stock, relinked, tags, unsaved)
 
 
 def changed_coupons(source: Source, positions: Positions) -> Landed:
@@ -318,8 +329,7 @@ class Extraction:
             if self._positions.swap_stock_date(self._run_date):
                 scan = replace(scan, stock=land(product_index(source)))
         else:
-            known = self._progress.fingerprints
-            scan = scan_catalog(source, self._positions, known, self._run_date)
+            scan = scan_catalog(source, self._positions, self._progress.products, self._run_date)
         self._batch.catalog, self._batch.selected[CATEGORIES] = scan, scan.categories
         for name, count in {
             CATEGORIES.name: scan.categories.count if scan.changed.count else 0,

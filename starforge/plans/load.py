@@ -26,7 +26,7 @@ from starforge.plans.metrics import Metric, metrics_frame, table_metrics, tallie
 from starforge.plans.transform import PARENT_REFERENCES, Parents, Transform, main_input
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
-from starforge.runtime.scratch import materialize
+from starforge.runtime.scratch import Landed, materialize
 from starforge.sources.tables import POLLED_AT
 from starforge.warehouse import schema
 from starforge.warehouse.fixed import fixed_members
@@ -205,6 +205,13 @@ class Loader:
         stored = self.stored_like(table, rows)
         self._store(table, merge.upsert(rows, stored, table.key, _values(table)))
 
+    def index_products(self, entries: Landed) -> None:
+        """Store entries of the product index. Here a new poll counts even if it shows no change."""
+        if entries.count:
+            table = schema.PRODUCT_INDEX
+            stored, compared = self.stored_like(table, entries.rows), [*_values(table), POLLED_AT]
+            self.run.write(table, merge.upsert(entries.rows, stored, table.key, compared))
+
     def restate_rows(self, table: Table, judged: DataFrame) -> None:
         """Like `upsert_rows`, but a rejected row also removes the one stored under its key."""
         stored = self.stored_like(table, judged)

@@ -68,6 +68,14 @@ class Positions:
         """Move the cart watermark up to a time that was just read."""
         self._set(CART_TIME_KEY, advance(self.cart_time(), latest_read))
 
+    def cursor(self, table: SourceTable) -> str | None:
+        """How far the table had been delivered when it was last read."""
+        return self.state.get(f"cursor:{table.name}") or None
+
+    def move_cursor(self, table: SourceTable, cursor: str | None) -> None:
+        """Store how far the table has been read now, or that this is not known."""
+        self.state[f"cursor:{table.name}"] = cursor or ""
+
     def swap_digest(self, name: str, digest: str) -> bool:
         """Store a digest and tell whether it differs from the one before."""
         return self._swap(f"digest:{name}", digest)
@@ -156,10 +164,10 @@ LIFECYCLES: Mapping[SourceTable, Lifecycle] = {
 
 @dataclass(frozen=True)
 class Progress:
-    """All that an extraction needs to know about the runs before it."""
+    """What an extraction must know of earlier runs. `products` is their last `product_index`."""
 
     state: Mapping[str, str]
-    fingerprints: DataFrame
+    products: DataFrame
     open_ids: Callable[[SourceTable], DataFrame]
 
     @classmethod
@@ -167,7 +175,7 @@ class Progress:
         """Resume from what a warehouse has stored."""
         return cls(
             snapshot.state,
-            snapshot.read(schema.PRODUCT_FINGERPRINTS),
+            snapshot.read(schema.PRODUCT_INDEX),
             lambda table: LIFECYCLES[table].open_in_warehouse(snapshot),
         )
 
@@ -187,9 +195,16 @@ class Progress:
 
 def product_index(source: Source) -> DataFrame:
     """Each product's two fingerprints and small columns. Texts are hashed before the shuffle."""
+    return fold_products(source.states(PRODUCTS))
+
+
+def fold_products(states: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The `product_index` of some states, in which a `known` entry stands unless one is later."""
     fingerprint = row_fingerprint(*(name for name in PRODUCTS.fields if name != "tags"))
-    states = source.states(PRODUCTS).withColumn("fingerprint", fingerprint)
-    index = latest_per_key(states.drop("name", "description", "version"), PRODUCTS.key, POLLED_AT)
+    entries = states.withColumn("fingerprint", fingerprint).drop("name", "description", "version")
+    if known is not None:
+        entries = entries.union(known.select(*entries.columns))
+    index = latest_per_key(entries, PRODUCTS.key, POLLED_AT)
     return index.withColumn("link_fingerprint", F.expr("xxhash64(sort_array(tags.tag_id))"))
 
 

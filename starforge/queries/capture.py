@@ -44,12 +44,15 @@ from starforge.sources.tables import (
     USERS,
 )
 from starforge.timeline import PREVIOUS_RUN, REPORT_DATE, THREE_RUNS, Tick
-from starforge.warehouse.schema import BACKLOG_MANIFEST, PRODUCT_FINGERPRINTS
+from starforge.warehouse.schema import BACKLOG_MANIFEST, PRODUCT_INDEX
 from starforge.warehouse.store import Warehouse
 from starforge.warehouse.table import Table
 
 DRAIN_BATCH_SIZE = 5000
 
+PRODUCT_FINGERPRINTS = Table(
+    "product_fingerprints", {"id": "bigint", "fingerprint": "bigint"}, key=("id",)
+)
 STOCK_READINGS = Table(
     "stock_readings",
     {
@@ -276,12 +279,12 @@ def change_cascade(
     positions = Positions(dict(progress.state))
     scan, old_tree, new_tree = together(
         spark,
-        partial(extract.scan_catalog, source, positions, progress.fingerprints, REPORT_DATE),
+        partial(extract.scan_catalog, source, positions, progress.products, REPORT_DATE),
         partial(flatten_categories, source.at(since).current(CATEGORIES)),
         partial(flatten_categories, source.current(CATEGORIES)),
     )
     levels = f"struct({', '.join(LEVELS)})"
-    before = with_levels(progress.fingerprints, old_tree).selectExpr(
+    before = with_levels(progress.products, old_tree).selectExpr(
         "id", "fingerprint AS fingerprint_before", f"{levels} AS levels_before"
     )
     cause = """
@@ -302,14 +305,14 @@ def daily_snapshot_scan(
     for as_of, run_date in ticks:
         with warehouse.start() as run:
             source = PolledSource(spark, source_dir, as_of)
-            fingerprints = run.read(PRODUCT_FINGERPRINTS)
-            scan = extract.scan_catalog(source, Positions(run.state), fingerprints, run_date)
+            known = run.read(PRODUCT_INDEX)
+            scan = extract.scan_catalog(source, Positions(run.state), known, run_date)
             readings = scan.stock.rows.withColumns(
                 {"product_id": F.col("id"), "snapshot_date": F.lit(run_date)}
             )
             together(
                 spark,
                 partial(run.append, STOCK_READINGS, readings),
-                partial(Loader(run).upsert_rows, PRODUCT_FINGERPRINTS, scan.changed.rows),
+                partial(Loader(run).index_products, scan.unsaved),
             )
     return warehouse.read(STOCK_READINGS).withColumnRenamed("run_id", "run_no")

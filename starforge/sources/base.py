@@ -36,6 +36,14 @@ class Source(ABC):
     def edition(self, table: SourceTable) -> str | None:
         """A digest that changes whenever the table does and moves no rows, if there is one."""
 
+    def cursor(self, table: SourceTable) -> str | None:
+        """A mark of how far the table has been delivered, if `states_since` can resume from one."""
+        return None
+
+    def states_since(self, table: SourceTable, cursor: str) -> DataFrame | None:
+        """The states delivered after `cursor`, late ones too. None if they cannot be told apart."""
+        return None
+
     def coupons(self) -> DataFrame:
         """The current definition of every coupon that the source shows."""
         return coupon_definitions(self.current(ORDER_COUPONS))

@@ -1,10 +1,12 @@
 """A folder of Parquet tables to which a poller appends the states it sees."""
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +39,7 @@ class PolledSource(Source):
         return replace(self, as_of=moment)
 
     def states(self, table: SourceTable) -> DataFrame:
-        rows = self._pinned[table] if table in self._pinned else self._scan(table)
+        rows = self._delivered(table)
         if self.as_of is None:
             return rows
         return rows.where(F.col(POLLED_AT) <= wall_clock(self.as_of))
@@ -50,13 +52,41 @@ class PolledSource(Source):
         yield replace(self, _pinned={**self._pinned, **scans})
 
     def edition(self, table: SourceTable) -> str:
-        """A poller only adds files, so their names and total size tell whether it has."""
-        rows = self._pinned[table] if table in self._pinned else self._scan(table)
-        size = Folder(self.spark, self._location(table)).total_bytes()
-        return sha256(repr([self.as_of, size, *sorted(rows.inputFiles())]).encode()).hexdigest()
-
-    def _scan(self, table: SourceTable) -> DataFrame:
-        return self.spark.read.schema(ddl(table.columns)).parquet(self._location(table))
+        return self.cursor(table)
+
+    def cursor(self, table: SourceTable) -> str:
+        """A poller only adds files, so their names and total size tell how far it has come."""
+        files = sorted(self._delivered(table).inputFiles())
+        digest = _digest(files, self._bytes(self._location(table)))
+        return json.dumps([self.as_of and self.as_of.isoformat(), len(files), digest])
+
+    def states_since(self, table: SourceTable, cursor: str) -> DataFrame | None:
+        """The rows of the new files, and those that an earlier `as_of` hid in the old ones.
+
+        The names of new files must sort after those of the old, as times and serial numbers do.
+        None if they do not, if old files have changed, or if `as_of` has moved back.
+        """
+        moment, count, digest = json.loads(cursor)
+        seen_until = datetime.fromisoformat(moment) if moment else datetime.max
+        files = sorted(self._delivered(table).inputFiles())
+        old, new = files[:count], [unquote(uri) for uri in files[count:]]
+        old_bytes = self._bytes(self._location(table)) - sum(map(self._bytes, new))
+        if _digest(old, old_bytes) != digest or (self.as_of or datetime.max) < seen_until:
+            return None
+        added = self._scan(table, *new) if new else self._delivered(table).limit(0)
+        if not moment:
+            return added
+        was_hidden = F.col(POLLED_AT) > wall_clock(seen_until)
+        return self.states(table).where(was_hidden).union(added.where(~was_hidden))
+
+    def _delivered(self, table: SourceTable) -> DataFrame:
+        return self._pinned[table] if table in self._pinned else self._scan(table)
+
+    def _scan(self, table: SourceTable, *files: str) -> DataFrame:
+        return self.spark.read.schema(ddl(table.columns)).parquet(*files or [self._location(table)])
+
+    def _bytes(self, location: str) -> int:
+        return Folder(self.spark, location).total_bytes()
 
     def _checked_scan(self, table: SourceTable) -> DataFrame:
         # Spark would fill a declared column that the files lack with nulls.
@@ -70,3 +100,7 @@ class PolledSource(Source):
 
     def _location(self, table: SourceTable) -> str:
         return f"{self.folder}/{table.name}.parquet"
+
+
+def _digest(files: Sequence[str], total_bytes: int) -> str:
+    return sha256(repr([total_bytes, *files]).encode()).hexdigest()

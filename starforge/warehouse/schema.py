@@ -5,7 +5,7 @@ from datetime import date
 from starforge.functions.money import MONEY
 from starforge.operators.validation import RULE, record_id
 from starforge.sources import labels
-from starforge.sources.tables import POLLED_AT, TIMESTAMP
+from starforge.sources.tables import POLLED_AT, PRODUCTS, TIMESTAMP
 from starforge.warehouse.table import (
     LabelReference,
     Origin,
@@ -401,9 +401,20 @@ BACKLOG_MANIFEST = Table(
     },
 )
 
-PRODUCT_FINGERPRINTS = Table(
-    "product_fingerprints",
-    {"id": "bigint", "fingerprint": "bigint", "link_fingerprint": "bigint"},
+# Every product's latest state, with fingerprints in place of its texts.
+PRODUCT_INDEX = Table(
+    "product_index",
+    {
+        "id": "bigint",
+        "category_id": "bigint",
+        "seller_id": "bigint",
+        "current_price": MONEY,
+        "stock_quantity": "bigint",
+        "tags": PRODUCTS.fields["tags"],
+        POLLED_AT: TIMESTAMP,
+        "fingerprint": "bigint",
+        "link_fingerprint": "bigint",
+    },
     key=("id",),
 )
 
@@ -421,5 +432,5 @@ CONTROL_TABLES = (
     RETRIED_RECORDS,
     TABLE_METRICS,
     BACKLOG_MANIFEST,
-    PRODUCT_FINGERPRINTS,
+    PRODUCT_INDEX,
 )
