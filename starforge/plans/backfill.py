@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import partial
 
-from starforge.plans.extract import changed_coupons, scan_catalog
+from starforge.plans.extract import scan_catalog, scan_coupons
 from starforge.plans.load import Loader
 from starforge.plans.positions import ID_TABLES, Positions
 from starforge.plans.transform import INPUTS, HistoryTransform
@@ -12,7 +12,14 @@ from starforge.runtime.scratch import scratch_scope
 from starforge.sources.base import Source
 from starforge.sources.tables import CART_ITEMS
 from starforge.warehouse.constraints import verify
-from starforge.warehouse.schema import DIM_DATE, DIM_PRODUCT, DIMENSIONS, PRODUCT_INDEX, STAR_TABLES
+from starforge.warehouse.schema import (
+    COUPON_INDEX,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIMENSIONS,
+    PRODUCT_INDEX,
+    STAR_TABLES,
+)
 from starforge.warehouse.store import Run, Snapshot, Warehouse
 from starforge.warehouse.table import Table
 
@@ -50,14 +57,15 @@ def backfill(
 
 
 def _save_positions(source: Source, run: Run) -> None:
-    positions = Positions(run.state)
-    scan, *_ = together(
+    positions, loader = Positions(run.state), Loader(run)
+    catalog, coupons, _ = together(
         run.spark,
         partial(scan_catalog, source, positions, run.read(PRODUCT_INDEX), None),
-        partial(changed_coupons, source, positions),
+        partial(scan_coupons, source, positions, run.read(COUPON_INDEX)),
         partial(positions.advance_past, source, (*ID_TABLES, CART_ITEMS)),
     )
-    Loader(run).index_products(scan.unsaved)
+    loader.index_products(catalog.unsaved)
+    loader.index_coupons(coupons.unsaved)
 
 
 def _with_dimensions(tables: Iterable[Table]) -> list[Table]:

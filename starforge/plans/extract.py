@@ -17,7 +17,7 @@ from time import perf_counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.cleaning.catalog import clean_tags
+from starforge.cleaning.catalog import clean_tags, coupon_definitions
 from starforge.functions.digests import row_fingerprint, table_digest
 from starforge.operators.capture import lowest_ids, since_watermark
 from starforge.operators.dedup import latest_noting_copies
@@ -101,9 +101,7 @@ def scan_catalog(
     A changed tree may alter any product's levels, so it marks them all. A changed product may get a
     new version, which needs its tag links. Stock is read in full once on every `run_date`.
     """
-    cursor = positions.cursor(PRODUCTS)
-    positions.move_cursor(PRODUCTS, source.cursor(PRODUCTS))
-    arrived = source.states_since(PRODUCTS, cursor) if cursor else None
+    arrived = _arrived_states(source, positions, PRODUCTS)
     if arrived is None:
         before, now = known, product_index(source)
     else:
@@ -124,16 +122,53 @@ def scan_catalog(
         changed = relinked = whole()
     else:
         changed, relinked = _differing_products(polled.rows, before)
-    tags = _if_changed(positions, "tags", clean_tags(source.tag_lists(index)))
+    tags = _if_changed(positions, "tags", _digested(clean_tags(source.tag_lists(index))))
     stock = whole() if run_date and positions.swap_stock_date(run_date) else changed
     # Folding needs the time of every product's last poll; a comparison needs only its fingerprints.
     unsaved = polled if positions.cursor(PRODUCTS) else relinked
     return CatalogScan(categories, tree_changed, changed, stock, relinked, tags, unsaved)
 
 
-def changed_coupons(source: Source, positions: Positions) -> Landed:
-    """All coupon definitions if any differs from what `positions` has seen, else none."""
-    return _if_changed(positions, "coupons", source.coupons())
+@dataclass(frozen=True)
+class CouponScan:
+    """`definitions` are all coupons, if any changed. `unsaved` must replace the stored index."""
+
+    definitions: Landed
+    unsaved: DataFrame | None = None
+
+
+def scan_coupons(source: Source, positions: Positions, known: DataFrame) -> CouponScan:
+    """Compare the coupons with the `known` definitions of earlier runs, and move `positions` on.
+
+    A coupon is defined by its latest use, so a new use that repeats the known definition changes
+    nothing. Only a coupon that some new state describes otherwise is worked out from its history.
+    """
+    arrived = _arrived_states(source, positions, ORDER_COUPONS)
+    if arrived is None:
+        definitions = source.coupons()
+    else:
+        disputed = land_keys(_disputed_coupons(arrived, known))
+        if not disputed.count:
+            return CouponScan(Landed.nothing(known))
+        uses = children_of(source, ORDER_COUPONS, "coupon_id", disputed)
+        others = known.join(disputed.rows, F.expr("coupon_id = key"), "left_anti")
+        definitions = coupon_definitions(uses).unionByName(others)
+    landed = _digested(definitions)
+    unsaved = landed.rows if positions.cursor(ORDER_COUPONS) else None
+    return CouponScan(_if_changed(positions, "coupons", landed), unsaved)
+
+
+def _arrived_states(source: Source, positions: Positions, table: SourceTable) -> DataFrame | None:
+    """The states delivered since the table's cursor, if the source can tell. Moves the cursor."""
+    cursor = positions.cursor(table)
+    positions.move_cursor(table, source.cursor(table))
+    return source.states_since(table, cursor) if cursor else None
+
+
+def _disputed_coupons(uses: DataFrame, known: DataFrame) -> DataFrame:
+    stored = known.select("coupon_id", F.struct(*known.drop("coupon_id").columns).alias("_known"))
+    described = uses.select("coupon_id", "coupon").distinct().join(stored, "coupon_id", "left")
+    return described.where("coupon IS DISTINCT FROM _known").select("coupon_id")
 
 
 def _differing_products(index: DataFrame, fingerprints: DataFrame) -> tuple[Landed, Landed]:
@@ -153,8 +188,11 @@ def _count_links() -> Column:
     return F.expr("coalesce(sum(array_size(array_distinct(array_compact(tags.tag_id)))), 0)")
 
 
-def _if_changed(positions: Positions, name: str, rows: DataFrame) -> Landed:
-    landed = land(rows, digest=table_digest(row_fingerprint(*rows.columns)))
+def _digested(rows: DataFrame) -> Landed:
+    return land(rows, digest=table_digest(row_fingerprint(*rows.columns)))
+
+
+def _if_changed(positions: Positions, name: str, landed: Landed) -> Landed:
     changed = positions.swap_digest(name, landed.figures["digest"])
     return landed if changed else Landed.nothing(landed.rows)
 
@@ -212,7 +250,7 @@ class Batch:
     missing_parents: dict[SourceTable, Landed] = field(default_factory=dict)
     fetched_parents: dict[SourceTable, Landed] = field(default_factory=dict)
     catalog: CatalogScan | None = None
-    coupons: Landed | None = None
+    coupons: CouponScan | None = None
     metrics: list[Metric] = field(default_factory=list)
 
     def parents(self, table: SourceTable) -> DataFrame:
@@ -327,7 +365,7 @@ class Extraction:
         if self.unchanged >= {CATEGORIES, PRODUCTS}:
             scan = CatalogScan.of_nothing(source)
             if self._positions.swap_stock_date(self._run_date):
-                scan = replace(scan, stock=land(product_index(source)))
+                scan = replace(scan, stock=land(self._progress.products))
         else:
             scan = scan_catalog(source, self._positions, self._progress.products, self._run_date)
         self._batch.catalog, self._batch.selected[CATEGORIES] = scan, scan.categories
@@ -347,12 +385,12 @@ class Extraction:
             self._keep_none(PRODUCTS)
 
     def _coupons(self) -> None:
-        started = perf_counter()
+        known, started = self._progress.coupons, perf_counter()
         if ORDER_COUPONS in self.unchanged:
-            self._batch.coupons = Landed.nothing(self._source.coupons())
+            self._batch.coupons = CouponScan(Landed.nothing(known))
         else:
-            self._batch.coupons = changed_coupons(self._source, self._positions)
-        self._measure("coupons", self._batch.coupons.count, started)
+            self._batch.coupons = scan_coupons(self._source, self._positions, known)
+        self._measure("coupons", self._batch.coupons.definitions.count, started)
 
     def _fetch(self, table: SourceTable, reference: str, *children: DataFrame) -> DataFrame:
         named = union_all(child.selectExpr(f"{reference} AS id") for child in children)

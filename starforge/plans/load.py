@@ -212,6 +212,11 @@ class Loader:
             stored, compared = self.stored_like(table, entries.rows), [*_values(table), POLLED_AT]
             self.run.write(table, merge.upsert(entries.rows, stored, table.key, compared))
 
+    def index_coupons(self, definitions: DataFrame | None) -> None:
+        """Replace the coupon index, if the definitions have been worked out anew."""
+        if definitions is not None:
+            self.run.replace(schema.COUPON_INDEX, definitions)
+
     def restate_rows(self, table: Table, judged: DataFrame) -> None:
         """Like `upsert_rows`, but a rejected row also removes the one stored under its key."""
         stored = self.stored_like(table, judged)

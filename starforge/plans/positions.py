@@ -164,10 +164,14 @@ LIFECYCLES: Mapping[SourceTable, Lifecycle] = {
 
 @dataclass(frozen=True)
 class Progress:
-    """What an extraction must know of earlier runs. `products` is their last `product_index`."""
+    """What an extraction must know of earlier runs.
+
+    `products` is their last `product_index`, and `coupons` are the definitions that they last saw.
+    """
 
     state: Mapping[str, str]
     products: DataFrame
+    coupons: DataFrame
     open_ids: Callable[[SourceTable], DataFrame]
 
     @classmethod
@@ -176,6 +180,7 @@ class Progress:
         return cls(
             snapshot.state,
             snapshot.read(schema.PRODUCT_INDEX),
+            snapshot.read(schema.COUPON_INDEX),
             lambda table: LIFECYCLES[table].open_in_warehouse(snapshot),
         )
 
@@ -189,6 +194,7 @@ class Progress:
         return cls(
             positions.state,
             product_index(earlier),
+            earlier.coupons(),
             lambda table: LIFECYCLES[table].open_in_source(earlier.current(table)),
         )
 

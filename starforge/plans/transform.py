@@ -300,7 +300,7 @@ class BatchTransform(SnapshotTransform):
     def _landed(self, table: Table) -> Landed:
         match table:
             case schema.DIM_COUPON:
-                return self._batch.coupons
+                return self._batch.coupons.definitions
             case schema.DIM_TAG:
                 return self._batch.catalog.tags
             case schema.BRIDGE_PRODUCT_TAG:

@@ -418,6 +418,20 @@ PRODUCT_INDEX = Table(
     key=("id",),
 )
 
+# Every coupon's definition as the source gives it, before any cleaning.
+COUPON_INDEX = Table(
+    "coupon_index",
+    {
+        "coupon_id": "bigint",
+        "code": "string",
+        "discount_type": "string",
+        "discount_value": MONEY,
+        "valid_from": TIMESTAMP,
+        "valid_until": TIMESTAMP,
+    },
+    key=("coupon_id",),
+)
+
 # What became of a source record: 'loaded', or the rule that it broke and why.
 OUTCOME_COLUMNS = dict.fromkeys(
     ("source_table", "source_id", "fact_table", "outcome", "reason"), "string"
@@ -433,4 +447,5 @@ CONTROL_TABLES = (
     TABLE_METRICS,
     BACKLOG_MANIFEST,
     PRODUCT_INDEX,
+    COUPON_INDEX,
 )

@@ -4,9 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
-from starforge.plans.extract import CatalogScan, scan_catalog
+from starforge.plans import extract
+from starforge.plans.extract import CatalogScan, Extraction, scan_catalog
 from starforge.plans.load import Loader
-from starforge.plans.positions import Positions, product_index
+from starforge.plans.positions import Positions, Progress, product_index
+from starforge.runtime.scratch import land
 from starforge.sources.polled import PolledSource
 from starforge.sources.tables import CATEGORIES, PRODUCTS
 from starforge.warehouse.schema import PRODUCT_INDEX
@@ -85,3 +87,24 @@ def test_folding_new_states_equals_reading_all_history(spark, tmp_path, warehous
 
     polls(6).write(tmp_path, "earlier-name")
     assert rows_of(scan(source, warehouse, 7).changed.rows, "id") == [(6,)]
+
+
+def test_an_unchanged_catalog_is_not_opened_for_a_new_day(spark, tmp_path, warehouse, monkeypatch):
+    shop = polls(2, 3).add(PRODUCTS, id=3, stock_quantity=7, polled_at=march(4))
+    source = PolledSource(spark, shop.write(tmp_path))
+    with warehouse.start() as run:
+        batch = Extraction(source, Progress.of_warehouse(run.published), date(2026, 3, 4)).select()
+        Loader(run).index_products(batch.catalog.unsaved)
+        run.state.update(batch.state)
+
+    opened = []
+
+    def noting_files(rows, *location, **figures):
+        opened.extend(rows.inputFiles())
+        return land(rows, *location, **figures)
+
+    monkeypatch.setattr(extract, "land", noting_files)
+    progress = Progress.of_warehouse(warehouse.snapshot())
+    stock = Extraction(source, progress, date(2026, 3, 5)).select().catalog.stock
+    assert rows_of(stock.rows, "id", "stock_quantity") == [(2, 1), (3, 7)]
+    assert opened and not any("products.parquet" in file for file in opened)
