@@ -19,7 +19,7 @@ from starforge.sources.polled import PolledSource
 from starforge.sources.tables import CART_ITEMS, REVIEWS
 from starforge.streaming.assembly import RECEIVED, RECORD_OUTCOMES, start_order_assembly
 from starforge.streaming.feed import Feed
-from starforge.warehouse.compaction import compact
+from starforge.warehouse.compaction import compact, recluster
 from starforge.warehouse.constraints import audit
 from starforge.warehouse.runs import CRON, MANUAL
 from starforge.warehouse.schema import CONTROL_TABLES, STAR_TABLES
@@ -76,6 +76,11 @@ def _compact(warehouse: Warehouse, options: argparse.Namespace) -> None:
     compact(warehouse, tables, options.min_parts)
 
 
+def _recluster(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """After a first load or a large backfill, sort tables into files that merges can skip."""
+    recluster(warehouse, {_TABLES[name] for name in options.tables})
+
+
 def _audit(warehouse: Warehouse, options: argparse.Namespace) -> int:
     """Check every constraint over all stored rows; print and fail on violations."""
     broken = audit(warehouse.snapshot()).where("violations > 0").collect()
@@ -93,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starforge")
     commands = parser.add_subparsers(required=True)
     jobs = {}
-    for job in (_refresh, _backfill, _retry, _stream, _publish, _compact, _audit):
+    for job in (_refresh, _backfill, _retry, _stream, _publish, _compact, _recluster, _audit):
         jobs[job] = commands.add_parser(job.__name__.lstrip("_"), help=job.__doc__)
         jobs[job].add_argument("--warehouse", required=True, help="the warehouse's folder")
         jobs[job].set_defaults(job=job)
@@ -103,6 +108,8 @@ def _parser() -> argparse.ArgumentParser:
         jobs[job].add_argument("--run-date", type=date.fromisoformat, default=date.today())
     for job in (_refresh, _publish):
         jobs[job].add_argument("--jdbc-properties", type=Path, help="a file of name=value lines")
+    for job in (_backfill, _recluster):
+        jobs[job].add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
 
     add = jobs[_refresh].add_argument
     add("--source", required=True, help="the folder of polled tables, or a JDBC URL")
@@ -111,7 +118,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--batch-size", type=int, help="the most new ids to take per transaction table")
     add("--lookback-minutes", type=float, default=ExtractSettings.lookback / timedelta(minutes=1))
 
-    jobs[_backfill].add_argument("--tables", nargs="+", choices=_TABLES, default=list(_TABLES))
     jobs[_stream].add_argument("--interval", help="such as '1 minute'; by default, catch up once")
     jobs[_publish].add_argument("--url", required=True, help="the target's JDBC URL")
     jobs[_compact].add_argument("--min-parts", type=int, default=60)

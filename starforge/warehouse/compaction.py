@@ -31,6 +31,18 @@ def compact(warehouse: Warehouse, tables: Iterable[Table], min_parts: int = 2) -
     return scattered
 
 
+def recluster(warehouse: Warehouse, tables: Iterable[Table]) -> None:
+    """Rewrite whole tables into files that each hold one range of keys.
+
+    A first load or a large backfill saves a shuffle by writing files that each span all keys, so
+    every later merge has to open them all. Run this once afterwards. Like `compact`, it publishes
+    whole or not at all, leaves the old files in place and counts as no change.
+    """
+    with warehouse.start() as run:
+        stored = [table for table in tables if run.parts.get(table.name)]
+        for_each(run.spark, stored, lambda table: _fold(run, table, run.parts[table.name]))
+
+
 def _recent_parts(parts: Sequence[Part]) -> Sequence[Part]:
     later = sum(part.rows for part in parts)
     for at, part in enumerate(parts):
@@ -44,14 +56,13 @@ def _fold(run: Run, table: Table, parts: Sequence[Part]) -> None:
     """Each new file holds one range of keys, so that later merges can skip the others."""
     written = run.rows_of(table, parts)
     files = min(sum(part.rows for part in parts) // _ROWS_PER_FILE + 1, len(written.inputFiles()))
-    net = _net_changes(table, written).withColumnsRenamed({"run": CHANGED_IN, "action": ACTION})
+    net = _net_changes(table, written) if table.key and len(parts) > 1 else written
+    net = net.withColumnsRenamed({"run": CHANGED_IN, "action": ACTION})
     run.supersede(table, parts, net.repartitionByRange(files, ACTION, *table.key or [CHANGED_IN]))
 
 
 def _net_changes(table: Table, written: DataFrame) -> DataFrame:
     """Each key's last row. It is an update, unless no older part can hold the key."""
-    if not table.key:
-        return written
     latest = latest_per_key(written, table.key, "run", F.expr("min_by(action, run) AS _opening"))
     action = f"""
         CASE WHEN action = '{DELETED}' THEN action

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.__main__ import main
 from starforge.operators.joins import lookup
 from starforge.operators.ranges import land_keys
 from starforge.plans.extract import children_of, new_and_open
@@ -16,8 +17,9 @@ from starforge.plans.load import Loader
 from starforge.plans.star import DerivedStar
 from starforge.sources import tables
 from starforge.sources.polled import PolledSource
-from starforge.warehouse import schema
+from starforge.warehouse import compaction, schema
 from starforge.warehouse.fixed import calendar
+from tests.support.compare import rows_of
 from tests.support.shop import Shop
 
 
@@ -120,3 +122,25 @@ def test_merging_one_day_of_stock_opens_only_its_month(spark, warehouse):
         target = Loader(run).stored_like(stock, rows.where("date_key = 20250704"))
         assert len(target.toArrow()) == 1
     assert (run.file_count(stock), scanned(target, stock.name, "numFiles")) == (12, 1)
+
+
+def test_reclustering_lets_a_merge_skip_files_and_is_no_change(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(compaction, "_ROWS_PER_FILE", 1000)
+    monkeypatch.setattr("starforge.__main__.build_session", lambda: spark)
+    sales = schema.FACT_SALES
+    rows = spark.range(4000).withColumns({name: F.lit(None) for name in sales.columns})
+    rows = rows.withColumn("order_item_id", F.col("id")).repartition(4, "id")
+    with warehouse.start() as run:
+        run.append(sales, rows)
+    before = warehouse.snapshot()
+    assert main(["recluster", "--warehouse", warehouse.location]) == 0
+    after = warehouse.snapshot()
+
+    rows_read = []
+    for snapshot in (before, after):
+        recent = snapshot.read(sales, [(3900, 3999)])
+        assert len(recent.toArrow()) == 100
+        rows_read.append(scanned(recent, sales.name, "numOutputRows"))
+    assert rows_read[0] == 4000 and rows_read[1] < 1500
+    assert rows_of(after.read(sales)) == rows_of(before.read(sales))
+    assert after.row_count(sales) == 4000 and not after.changed_since(sales, before.run_id)
