@@ -4,7 +4,7 @@ Quoted and original passages are normalised and hashed alike, and joined to find
 answers. The quotes are then dropped, and the messages are strung together in the order of reply.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starforge.llm.corpus import eager, text_or_empty
@@ -15,6 +15,8 @@ from starforge.runtime.scratch import land, materialize
 _ATTRIBUTION = r"(?iu)\b(wrote|writes|schrieb[^:]{0,80}|a écrit|escribió) ?:\s*$"
 # A passage ends with its sentence or paragraph, but not with its line, which quoting may rewrap.
 _PASSAGE_END = r"[.!?]\s|\n[ \t]*\n"
+# Equal texts are sorted in stretches of 2 ** 8 turns, which spreads a common one over many tasks.
+_STRETCH_BITS = 8
 
 
 @eager
@@ -22,10 +24,15 @@ def link_replies(messages: DataFrame, min_chars: int = 12) -> DataFrame:
     """Find whom each message answers, and where that puts it in a dialogue.
 
     `messages` has `conv_id` (the topic that they were posted in), `turn` (their order there),
-    `role` and `text`. Lines that start with n marks `>` quote at level n. A passage is a sentence
-    of at least `min_chars` letters and digits, whatever their case, and its original is the topic's
-    first message that has it unquoted. A message answers the earlier original that it quotes at the
-    lowest level; ties go to the one quoted most, then to the latest.
+    `role` and `text`. Lines that start with n marks `>` quote at level n. Texts are compared by
+    their letters and digits, whatever their case, or by their symbols if they have neither.
+
+    If a level, or one unbroken block of it, repeats all that a message says itself, however little,
+    its original is the topic's latest such message before the quote. Excerpts are traced by their
+    passages: each sentence, with as many of the next ones as it takes to reach `min_chars` letters
+    and digits. A passage's original is the topic's first message that has it unquoted. A message
+    answers the earlier original that it quotes at the lowest level; ties go to the one quoted most,
+    then to the latest.
 
     The first answer to a message continues its dialogue, and any other message opens one. Returns
     `conv_id`, `turn`, `role`, `text` without quotes and attribution lines, `reply_to` (a turn, or
@@ -80,21 +87,43 @@ def format_dialogues(linked: DataFrame, part_messages: int = 64) -> DataFrame:
 
 
 def _parse(messages: DataFrame, min_chars: int) -> DataFrame:
-    """Each `message` with its `role`, its own `text` and the hashed `passages` of every level."""
+    """Each `message` with its `role`, own `text` and every level's `passages` and `wholes`."""
     levelled = r"""transform(split(replace(text, '\r\n', '\n'), '\n'), line -> named_struct(
         'level', regexp_count(regexp_extract(line, r'^[ \t>]*', 0), '>'),
         'body', regexp_replace(line, r'^[ \t>]*> ?', '')))"""
     unattributed = f"""filter(lines, (line, at) -> NOT (
         coalesce(get(lines, at + IF(get(lines, at + 1).body = '', 2, 1)).level, 0) > line.level
         AND line.body RLIKE r'{_ATTRIBUTION}'))"""
-    # Lines of other levels turn blank, and so end a passage.
-    at_level = r"array_join(transform(lines, line -> IF(line.level = level, line.body, '')), '\n')"
-    normalised = rf"""transform(split({at_level}, r'{_PASSAGE_END}'),
-        sentence -> lower(regexp_replace(replace(sentence, ' '), r'[^\p{{L}}\p{{N}}]+', '')))"""
-    passages = f"""flatten(transform(array_distinct(lines.level), level -> transform(
-        filter({normalised}, passage -> length(passage) >= {min_chars}),
+    # Lines of other levels turn into `>`, with which no body starts, and so end a block.
+    at_level = r"array_join(transform(lines, line -> IF(line.level = level, line.body, '>')), '\n')"
+    sentences = rf"""array_remove(transform(split(block, r'{_PASSAGE_END}'), sentence ->
+        lower(regexp_replace(replace(sentence, ' '), r'[^\p{{L}}\p{{N}}]+', ''))), '')"""
+    blocks = rf"""transform(array_remove(split({at_level}, r'(?md)^>[>\n]*'), ''),
+        block -> named_struct('raw', block, 'sentences', {sentences}))"""
+    parts = f"""transform(
+        transform(array_distinct(lines.level),
+            level -> named_struct('level', level, 'blocks', {blocks})),
+        part -> named_struct('level', part.level, 'blocks', part.blocks, 'joined', named_struct(
+            'raw', array_join(part.blocks.raw, ''),
+            'sentences', flatten(part.blocks.sentences))))"""
+    extended = f"""IF(length(sentence) >= {min_chars}, sentence,
+        aggregate(slice(part.joined.sentences, at + 1, {min_chars}), '',
+            (run, next) -> IF(length(run) < {min_chars}, concat(run, next), run)))"""
+    # Passages overlap, so each weighs only as much as its first sentence.
+    passages = f"""flatten(transform(parts, part -> transform(
+        filter(
+            transform(part.joined.sentences,
+                (sentence, at) -> named_struct('wording', {extended}, 'chars', length(sentence))),
+            passage -> length(passage.wording) >= {min_chars}),
         passage -> named_struct(
-            'level', level, 'hash', xxhash64(passage), 'chars', length(passage)))))"""
+            'level', part.level, 'hash', xxhash64(passage.wording), 'chars', passage.chars))))"""
+    wordings = r"""transform(array_append(IF(part.level > 0, part.blocks, array()), part.joined),
+        block -> IF(size(block.sentences) > 0,
+            array_join(block.sentences, ''), regexp_replace(block.raw, r'(?U)\s+', '')))"""
+    wholes = f"""flatten(transform(parts, part -> transform(
+        array_remove(array_distinct({wordings}), ''),
+        wording -> named_struct(
+            'level', part.level, 'hash', xxhash64(wording), 'chars', length(wording)))))"""
     own = r"btrim(array_join(filter(lines, line -> line.level = 0).body, '\n'), '\n')"
     return (
         messages.select("conv_id", "turn", "role", text_or_empty())
@@ -104,24 +133,63 @@ def _parse(messages: DataFrame, min_chars: int) -> DataFrame:
             f"{levelled} AS lines",
         )
         .withColumn("lines", F.expr(unattributed))
-        .selectExpr("message", "role", f"{own} AS text", f"{passages} AS passages")
+        .selectExpr("message", "role", f"{own} AS text", f"{parts} AS parts")
+        .selectExpr("message", "role", "text", f"{passages} AS passages", f"{wholes} AS wholes")
     )
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
     """The `parent` of each `message` that quotes an earlier one, and the `level` of that quote."""
-    passages = parsed.selectExpr("message", "inline(passages)").selectExpr(
-        "struct(message.conv_id, hash) AS passage", "message", "level", "chars"
+    return (
+        _excerpted(parsed)
+        .unionByName(_quoted_whole(parsed))
+        .groupBy("message")
+        .agg(F.expr("max(struct(-level AS nearness, chars, parent)) AS best"))
+        .selectExpr("message", "best.parent", "-best.nearness AS level")
+    )
+
+
+def _excerpted(parsed: DataFrame) -> DataFrame:
+    """How many `chars` of a `parent`'s passages each `message` quotes at each `level`."""
+    passages = parsed.selectExpr("message", "posexplode(passages) AS (place, one)").selectExpr(
+        "struct(message.conv_id, one.hash) AS passage", "message", "place", "one.level", "one.chars"
     )
     originals = passages.where("level = 0").groupBy("passage").agg(F.expr("min(message) AS parent"))
+    # Copies of a row must not add to its weight.
+    chars = "aggregate(collect_set(struct(place, chars)), 0L, (total, one) -> total + one.chars)"
     return (
         lookup(passages.where("level > 0"), originals, "passage", "inner")
         .where("parent < message")
         .groupBy("message", "level", "parent")
-        .agg(F.expr("sum(chars) AS chars"))
-        .groupBy("message")
-        .agg(F.expr("max(struct(-level AS nearness, chars, parent)) AS best"))
-        .selectExpr("message", "best.parent", "-best.nearness AS level")
+        .agg(F.expr(f"{chars} AS chars"))
+    )
+
+
+def _quoted_whole(parsed: DataFrame) -> DataFrame:
+    """The latest earlier `parent` all of whose `chars` a `message` quotes at a `level`."""
+    wholes = parsed.selectExpr("message", "inline(wholes)").selectExpr(
+        f"""struct(message.conv_id, hash, shiftright(message.turn, {_STRETCH_BITS}) AS number)
+            AS stretch""",
+        "message",
+        "level",
+        "chars",
+        "IF(level = 0, message, NULL) AS holder",
+    )
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across = before.partitionBy("stretch.conv_id", "stretch.hash").orderBy("stretch.number")
+    # A message's quotes sort before its own text, so that it never answers itself.
+    within = before.partitionBy("stretch").orderBy("message", F.desc("level"))
+    carried = (
+        wholes.groupBy("stretch")
+        .agg(F.expr("max(holder) AS holder"))
+        .select("stretch", F.max("holder").over(across).alias("far"))
+        .where("far IS NOT NULL")
+    )
+    quotes = wholes.withColumn("near", F.max("holder").over(within)).where("level > 0")
+    return (
+        lookup(quotes, carried, "stretch")
+        .selectExpr("message", "level", "coalesce(near, far) AS parent", "chars")
+        .where("parent IS NOT NULL")
     )
 
 

@@ -66,6 +66,35 @@ def test_a_random_reply_tree_is_recovered_from_its_quotes(spark):
     )
 
 
+def test_a_parent_of_short_sentences_is_found(spark):
+    texts = [
+        QUESTION,
+        f"> {QUESTION}\nNo idea. Ask Bo.",
+        f"> > {QUESTION}\n> no idea.\n> Ask\n> Bo.\nOK",
+        "> OK\n👍",
+        "> 👍\nWarm it. Fill it. Wait. Pour. Sip.",
+        "> Fill it. Wait. Pour.\nWhy?",
+        "> OK\nGood.\n> Why?\nHabit.",
+        "> Good.\nYes.\n> Habit.\nNo.",
+        "> 👎\n>> Sip.\n>>>\nWho said so?",
+    ]
+    rows = [(1, turn, "ann", text) for turn, text in enumerate(texts)]
+    linked = link_replies(frame(spark, [*rows, (2, 9, "bo", "> OK\nElsewhere.")], MESSAGES))
+    parents = [None, 0, 1, 2, 3, 4, 5, 6, None, None]
+    assert rows_of(linked, "turn", "reply_to") == list(enumerate(parents))
+
+
+def test_a_whole_quote_answers_its_latest_earlier_holder(spark):
+    rng, rows, expected, latest = random.Random(3), [], [], {}
+    for turn in [None, *sorted(rng.sample(range(-3000, 3000), 80))]:
+        quote, own = rng.choices(["Yes.", "No.", "+1", ANSWER], k=2)
+        rows += [(None, turn, "ann", f"> {quote}\n{own}")] * 2
+        expected.append((turn, latest.get(quote), 1 if quote in latest else None))
+        latest[own] = turn
+    linked = link_replies(frame(spark, rows, MESSAGES))
+    assert_rows(linked.select("turn", "reply_to", "quote_level"), expected)
+
+
 def test_odd_rows_have_a_result(spark):
     long = sentences(random.Random(2), 4000)
     rows = [
