@@ -3,12 +3,14 @@
 Every word k-gram of every text is joined to the places where a template has it. A copy of a
 template puts its hits on one diagonal, the position in the text minus the position in the
 template, and added or missing words shift the rest to a diagonal nearby. Bands of diagonals with
-enough votes are then verified against the words themselves.
+enough votes are then verified against the words themselves. A band's width, its votes and k follow
+from the score that is asked for, so that no span which reaches it is passed over.
 """
 
+import heapq
 import re
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
 from functools import partial
 
 import numpy as np
@@ -63,7 +65,8 @@ def scan_licenses(
     Case (A-Z) and ASCII punctuation are ignored. A match has the number of its `template`, its
     `label`, the words from `start` up to `stop`, and a `score`: twice the aligned words over the
     words of span and template. An exact template needs the score 1 and is reported at every place,
-    overlapping ones too; the others need `min_score`.
+    overlapping ones too. The others need `min_score`, and of one template's overlapping spans the
+    best stands. `gram_words` is the longest gram that votes, and has no effect on the result.
 
     A null or empty text has no words and no matches. Null and repeated ids are settled by
     `corpus.one_row_per_id`. Other columns are ignored, and no rows give no rows.
@@ -71,9 +74,15 @@ def scan_licenses(
     wordings = [_words(template.wording.encode()) for template in templates]
     if not wordings or not all(wordings) or sum(map(len, wordings)) > _MAX_TEMPLATE_WORDS:
         raise ValueError(f"templates need a word each, and {_MAX_TEMPLATE_WORDS} at most in all")
+    if not 0 < min_score <= 1:
+        raise ValueError("min_score must be above 0, and 1 at most")
     texts = identified_texts(documents)
-    index = _template_index(templates, min_score, gram_words)
-    sizes = sorted({min(gram_words, len(wording)) for wording in wordings})
+    rules = [
+        _voting_rule(len(wording), 1 if template.exact else min_score, gram_words)
+        for template, wording in zip(templates, wordings)
+    ]
+    index = _template_index(templates, rules)
+    sizes = sorted({size for size, _, _ in rules})
     hits = (
         texts.mapInArrow(partial(_roll, sizes=sizes), "doc_id long, grams array<long>")
         .selectExpr("doc_id", "posexplode(grams) AS (position, gram)")
@@ -83,17 +92,31 @@ def scan_licenses(
     return attach_few(texts, materialize(_elected(hits)), ["doc_id"]).mapInArrow(verify, _SCANNED)
 
 
+def _voting_rule(words: int, min_score: float, gram_words: int) -> tuple[int, int, int]:
+    """The gram size, slack and votes that elect every span able to reach `min_score`.
+
+    With `edits` words added or lost, the score is 2 * aligned / (2 * aligned + edits). Each edit
+    shifts the diagonal by one and may end a run of aligned words, and a run has `size - 1` fewer
+    votes than words. Grams are shortened until at least one vote is certain.
+    """
+    aligned = np.arange(1, words + 1)
+    # The small addend keeps rounding from excluding a span that scores exactly `min_score`.
+    edits = (2 * aligned * (1 - min_score) / min_score + 1e-6).astype(np.int64)
+    reachable = edits >= words - aligned
+    runs = np.minimum(edits + 1, aligned)
+    size = min(gram_words, words)
+    while (votes := (aligned - runs * (size - 1))[reachable].min()) < 1:
+        size -= 1
+    return size, int(edits[-1]), int(votes)
+
+
 def _template_index(
-    templates: Sequence[Template], min_score: float, gram_words: int
+    templates: Sequence[Template], rules: Sequence[tuple[int, int, int]]
 ) -> Iterator[tuple]:
-    for number, template in enumerate(templates):
+    for number, (template, (size, slack, min_votes)) in enumerate(zip(templates, rules)):
         words, _ = word_hashes(pa.array([template.wording]), _WORD_BYTES)
-        grams = rolling_hashes(words, min(gram_words, len(words))).view(np.int64).tolist()
-        # An edited word shifts the diagonal by one at most, and spoils `gram_words` votes.
-        edits = 0 if template.exact else round(len(words) * (1 - min_score))
-        min_votes = max(len(grams) - edits * gram_words, 1)
-        for place, gram in enumerate(grams):
-            yield gram, number, place, len(words), edits, min_votes
+        for place, gram in enumerate(rolling_hashes(words, size).view(np.int64).tolist()):
+            yield gram, number, place, len(words), slack, min_votes
 
 
 def _elected(hits: DataFrame) -> DataFrame:
@@ -134,12 +157,21 @@ def _verify(
     wordings = [_words(template.wording.encode()) for template in templates]
 
     def matches_in(text: bytes, spans: list[dict]) -> list[tuple]:
-        words, found = _words(text), set()
-        for span in spans:
-            number, offset = span["template"], span["start"]
-            start, stop, score = _align(words[offset : span["stop"]], wordings[number])
-            if score >= (1 if templates[number].exact else min_score):
-                found.add((number, templates[number].label, offset + start, offset + stop, score))
+        words, found, regions = _words(text), [], []
+        for span in sorted(spans, key=lambda span: (span["template"], span["start"])):
+            number, start, stop = span["template"], span["start"], span["stop"]
+            if templates[number].exact:
+                if words[start:stop] == wordings[number]:
+                    found.append((number, templates[number].label, start, stop, 1.0))
+            elif regions and regions[-1][0] == number and start < regions[-1][2]:
+                regions[-1][2] = max(regions[-1][2], stop)
+            else:
+                regions.append([number, start, stop])
+        for number, offset, end in regions:
+            found += [
+                (number, templates[number].label, offset + start, offset + stop, score)
+                for start, stop, score in _align(words[offset:end], wordings[number], min_score)
+            ]
         return sorted(found, key=lambda match: (match[2], match))
 
     for block in text_blocks(batches):
@@ -156,20 +188,41 @@ def _verify(
         )
 
 
-def _align(span: list[bytes], wording: list[bytes]) -> tuple[int, int, float]:
-    """The start, stop and score of the stretch of `span` that agrees best with a wording."""
-    if span == wording:
-        return 0, len(span), 1.0
-    runs = SequenceMatcher(None, span, wording, autojunk=False).get_matching_blocks()[:-1]
-    best = (0, 0, 0.0)
-    for at, first in enumerate(runs):
-        aligned = 0
-        for last in runs[at:]:
-            aligned, stop = aligned + last.size, last.a + last.size
-            score = 2 * aligned / (stop - first.a + len(wording))
-            if score > best[2]:
-                best = (first.a, stop, score)
-    return best
+def _align(
+    span: list[bytes], wording: list[bytes], min_score: float
+) -> Iterator[tuple[int, int, float]]:
+    """The start, stop and score of disjoint stretches that reach `min_score`, the best first."""
+    size, places = len(wording), defaultdict(int)
+    for place, word in enumerate(wording):
+        places[word] |= 1 << place
+    shared = [(at, places[word]) for at, word in enumerate(span) if word in places]
+    taken, all_places = bytearray(len(span)), (1 << size) - 1
+
+    def best_from(first: int) -> tuple[float, int]:
+        # Bit-parallel longest common subsequence: each cleared bit stands for an aligned word.
+        start, unaligned, best = shared[first][0], all_places, (0.0, 0)
+        for last in range(first, len(shared)):
+            at, bits = shared[last]
+            both = at + 1 - start + size
+            if taken[at] or 2 * size / both < max(min_score, best[0]):
+                break
+            hits = unaligned & bits
+            unaligned = ((unaligned + hits) | (unaligned - hits)) & all_places
+            if (score := 2 * (size - unaligned.bit_count()) / both) > best[0]:
+                best = (score, at + 1)
+        return best
+
+    # Starts wait under an upper bound of their score: at first, that of the wording's rest.
+    rests = [size + 1 - (bits & -bits).bit_length() for _, bits in shared]
+    waiting = sorted((-2 * rest / (rest + size), first) for first, rest in enumerate(rests))
+    while waiting and -waiting[0][0] >= min_score:
+        bound, first = heapq.heappop(waiting)
+        start, (score, stop) = shared[first][0], best_from(first)
+        if score >= -bound:
+            taken[start:stop] = b"\1" * (stop - start)
+            yield start, stop, score
+        else:
+            heapq.heappush(waiting, (-score, first))
 
 
 def _words(text: bytes) -> list[bytes]:

@@ -32,6 +32,21 @@ def named_licenses(text: str) -> tuple:
     return len(words), len(found), starts[0], starts[-1], ",".join(sorted(labels))
 
 
+def best_spans(words: list[str], wording: list[str], min_score: float) -> list[tuple]:
+    scored, chosen = [], []
+    for start in range(len(words)):
+        row = [0] * (len(wording) + 1)
+        for stop, word in enumerate(words[start:], start + 1):
+            above, row = row, [0]
+            for at, other in enumerate(wording):
+                row.append(above[at] + 1 if word == other else max(row[at], above[at + 1]))
+            scored.append((start, stop, 2 * row[-1] / (stop - start + len(wording))))
+    for start, stop, score in sorted(scored, key=lambda span: -span[2]):
+        if score >= min_score and all(stop <= first or start >= end for first, end, _ in chosen):
+            chosen.append((start, stop, score))
+    return sorted(chosen)
+
+
 def test_named_licenses_equal_a_plain_search(spark, corpus_dir):
     labelled = queries.license_labels(spark, corpus_dir)
     expected = [(doc_id, *named_licenses(text)) for doc_id, text in texts_in(corpus_dir).items()]
@@ -58,6 +73,47 @@ def test_notices_are_found_whole_or_edited_but_not_from_a_fragment(spark):
     assert found == [(doc_id, *match) for doc_id, match in expected.items()]
 
 
+def test_notices_are_found_with_as_many_edits_as_the_score_allows(spark):
+    (notice,) = [notice for notice in NOTICES if notice.label == "mit"]
+    rng, words = random.Random(2), re.findall("[A-Za-z0-9]+", notice.wording)
+    # Made up for the test: one long insertion, one long deletion, and a word after every second.
+    copies = [
+        [*words[:25], *prose(rng, 20), *words[25:]],
+        [*words[:17], *words[33:]],
+        " filler ".join(" ".join(words[at : at + 2]) for at in range(0, 49, 2)).split(),
+    ]
+    texts = [" ".join([*prose(rng, 40), *copy, *prose(rng, 40)]) for copy in copies]
+    scanned = scan_licenses(frame(spark, list(enumerate(texts))), [notice])
+    found = scanned.selectExpr("doc_id", "inline(matches)")
+    assert rows_of(found, "doc_id", "start", "stop", "score") == [
+        (0, 40, 109, pytest.approx(98 / 118)),
+        (1, 40, 73, pytest.approx(66 / 82)),
+        (2, 40, 113, pytest.approx(98 / 122)),
+    ]
+
+
+@pytest.mark.parametrize("min_score", [0.6, 0.8, 0.9])
+def test_matches_equal_those_of_scoring_every_span(spark, min_score):
+    rng = random.Random(3)
+    # Made up for the test: wordings with repeated words, in runs of randomly edited copies.
+    wordings, texts = [prose(rng, size, 12) for size in (1, 3, 6, 10, 17)], []
+    for _ in range(60):
+        rate, text = rng.random() * 0.3, []
+        for word in rng.choice(wordings) * rng.randint(1, 3):
+            text += [word] * (rng.random() > rate) + prose(rng, 2 * (rng.random() < rate), 20)
+        texts.append(text)
+    templates = [Template("made-up", " ".join(wording)) for wording in wordings]
+    documents = frame(spark, list(enumerate(map(" ".join, texts))))
+    found = scan_licenses(documents, templates, min_score).selectExpr("doc_id", "inline(matches)")
+    expected = [
+        (doc_id, number, *span)
+        for doc_id, text in enumerate(texts)
+        for number, wording in enumerate(wordings)
+        for span in best_spans(text, wording, min_score)
+    ]
+    assert_rows(found.drop("label"), expected)
+
+
 def test_overlapping_places_and_odd_rows(spark):
     rows = [(1, "No, no: NO no"), (1, "No, no: NO no"), (2, None), (3, "no"), (None, "no no")]
     scanned = scan_licenses(frame(spark, rows), [Template("refusal", "no no", exact=True)])
@@ -68,3 +124,5 @@ def test_overlapping_places_and_odd_rows(spark):
     ]
     with pytest.raises(ValueError, match="a word each"):
         scan_licenses(frame(spark, rows), [Template("blank", "...")])
+    with pytest.raises(ValueError, match="min_score"):
+        scan_licenses(frame(spark, rows), min_score=0)
