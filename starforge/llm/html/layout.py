@@ -1,11 +1,12 @@
 """Laying a tree out as lines of plain text."""
 
 import re
-import unicodedata
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass
+from typing import Any
 
+from starforge.llm.html.lines import Lines, text_width
 from starforge.llm.html.tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element
 
 # Blocks that a blank line sets apart, those that keep their white space, and indented ones.
@@ -21,32 +22,49 @@ _MAX_COLUMN_WIDTH = 120
 _MAX_COLUMN_SPAN = 1000
 _RUN_OF_SPACES = re.compile("  +")
 
+# A step yields the steps that it would otherwise call, and is sent their results.
+type _Step[Result] = Generator[_Step[Any], Any, Result]
+
 
 def render(body: Element) -> str:
     """The text of a tree, without blank lines at its ends."""
-    return "\n".join(_lines(body.children))
+    lines = _run(_lines(body.children))
+    return "\n".join(lines.take(len(lines)))
+
+
+def _run[Result](step: _Step[Result]) -> Result:
+    """Run nested steps on an explicit stack, which holds a tree of any depth."""
+    stack, result = [step], None
+    while stack:
+        try:
+            stack.append(stack[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            stack.pop()
+            result = finished.value
+    return result
 
 
 class _Flow:
     """Lines so far, and the inline text that will become the next one."""
 
     def __init__(self, in_list: bool):
-        self.lines: list[str] = []
+        self.lines = Lines()
         self._inline: list[str] = []
         self._in_list = in_list
         self._preformatted = self._gap = False
         self._number: int | None = None
 
-    def add(self, nodes: list[Element | str]) -> None:
+    def add(self, nodes: list[Element | str]) -> _Step[None]:
         for node in nodes:
             if isinstance(node, str):
                 self._inline.append(node)
             elif node.tag == "br":
                 self._break_line()
             elif _is_block(node):
-                self._add_block(node)
+                yield self._add_block(node)
             else:
-                self.add(node.children)
+                yield self.add(node.children)
 
     def end_line(self) -> bool:
         """Finish the pending line. Returns whether there was one."""
@@ -59,7 +77,8 @@ class _Flow:
             text = text.replace("\n", " ").replace("\t", " ").replace("\f", " ")
             text = _RUN_OF_SPACES.sub(" ", text).strip(" ")
         if text:
-            self._extend(text.replace("\xa0", " ").split("\n"))
+            self._close_gap()
+            self.lines.extend(text.replace("\xa0", " ").split("\n"))
         return bool(text)
 
     def _break_line(self) -> None:
@@ -68,53 +87,58 @@ class _Flow:
         elif not self.end_line():
             self._gap = True
 
-    def _add_block(self, block: Element) -> None:
+    def _add_block(self, block: Element) -> _Step[None]:
         tag = block.tag
         spaced = tag in _SPACED and not (self._in_list and tag in LISTS)
         self.end_line()
         self._gap |= spaced
         if tag == "table":
-            self._extend(_table_lines(block))
+            self._extend((yield _table_lines(block)))
         elif tag == "li":
-            self._add_item(block)
+            yield self._add_item(block)
         elif tag in _INDENTED:
-            self._extend(_hanging("  ", _lines(block.children)))
+            self._extend((yield _lines(block.children)).hang("  "))
         else:
             outside = self._preformatted, self._number
             if tag in _PREFORMATTED or block.style.get("white-space") in ("pre", "pre-wrap"):
                 self._preformatted = True
             if tag in LISTS:
                 self._number = _integer(block, "start", 1) if tag == "ol" else None
-            self.add(block.children)
+            yield self.add(block.children)
             self.end_line()
             self._preformatted = outside[0]
             self._number = outside[1] if tag in LISTS else self._number
         self._gap |= spaced
 
-    def _add_item(self, item: Element) -> None:
+    def _add_item(self, item: Element) -> _Step[None]:
         marker = "* "
         if self._number is not None:
             number = _integer(item, "value", self._number)
             marker, self._number = f"{number}. ", number + 1
-        self._extend(_hanging(marker, _lines(item.children, in_list=True)))
+        self._extend((yield _lines(item.children, in_list=True)).hang(marker))
 
-    def _extend(self, lines: list[str]) -> None:
+    def _extend(self, lines: Lines) -> None:
         if lines:
-            self.lines += ["", *lines] if self._gap and self.lines else lines
-            self._gap = False
+            self._close_gap()
+            self.lines = self.lines.followed_by(lines)
+
+    def _close_gap(self) -> None:
+        if self._gap and self.lines:
+            self.lines.extend([""])
+        self._gap = False
 
 
 @dataclass(frozen=True)
 class _Cell:
     first: int
     stop: int
-    lines: list[str]
+    lines: Lines
     align: str
 
 
-def _lines(nodes: list[Element | str], in_list: bool = False) -> list[str]:
+def _lines(nodes: list[Element | str], in_list: bool = False) -> _Step[Lines]:
     flow = _Flow(in_list)
-    flow.add(nodes)
+    yield flow.add(nodes)
     flow.end_line()
     return flow.lines
 
@@ -126,28 +150,31 @@ def _is_block(element: Element) -> bool:
     return display in _BLOCK_DISPLAYS or (display != "inline" and element.tag in _ON_OWN_LINE)
 
 
-def _hanging(marker: str, lines: list[str]) -> list[str]:
-    indent = " " * len(marker)
-    return [line and (indent if at else marker) + line for at, line in enumerate(lines)]
-
-
-def _table_lines(table: Element) -> list[str]:
+def _table_lines(table: Element) -> _Step[Lines]:
     """The caption and any stray content, then the rows with their columns aligned."""
     strays: list[Element | str] = []
-    rows = _grid(list(_rows(table, strays)))
+    rows = yield _grid(list(_rows(table, strays)))
     starts = _column_starts([cell for row in rows for cell in row])
-    lines = _lines(strays)
-    for row in rows:
+    lines = yield _lines(strays)
+    for row in filter(None, rows):
+        *others, tallest = sorted(row, key=lambda cell: len(cell.lines))
+        # Below its neighbours, the tallest cell moves as a whole unless its lines need adjusting.
+        height = len(others[-1].lines) if others else 0
+        if tallest.align in ("right", "center") or tallest.lines.has_trailing_space:
+            height = len(tallest.lines)
         parts, ends = defaultdict(list), defaultdict(lambda: -_COLUMN_GAP)
         for cell in row:
             room = starts[cell.stop] - starts[cell.first] - _COLUMN_GAP
-            for at, text in enumerate(cell.lines):
-                spare = max(room - _width(text), 0)
+            for at, text in enumerate(cell.lines.take(height)):
+                width = text_width(text)
+                spare = max(room - width, 0)
                 shift = {"right": spare, "center": spare // 2}.get(cell.align, 0)
                 start = max(starts[cell.first] + shift, ends[at] + _COLUMN_GAP)
                 parts[at] += [" " * (start - max(ends[at], 0)), text]
-                ends[at] = start + _width(text)
-        lines += ["".join(line).rstrip() for line in parts.values()]
+                ends[at] = start + width
+        lines.extend("".join(line).rstrip() for line in parts.values())
+        if tallest.lines:
+            lines = lines.followed_by(tallest.lines.hang(" " * starts[tallest.first]))
     return lines
 
 
@@ -164,7 +191,7 @@ def _rows(parent: Element, strays: list[Element | str]) -> Iterator[list[Element
         yield cells
 
 
-def _grid(rows: list[list[Element]]) -> list[list[_Cell]]:
+def _grid(rows: list[list[Element]]) -> _Step[list[list[_Cell]]]:
     """Give each cell its columns, passing over those that a cell above still spans."""
     grid, spanned = [], {}
     for number, elements in enumerate(rows):
@@ -176,7 +203,7 @@ def _grid(rows: list[list[Element]]) -> list[list[_Cell]]:
             stop = column + min(max(_integer(element, "colspan", 1), 1), _MAX_COLUMN_SPAN)
             spanned[column] = (number + (_integer(element, "rowspan", 1) or len(rows)), stop)
             align = element.style.get("text-align") or element.attributes.get("align", "").lower()
-            grid[-1].append(_Cell(column, stop, _lines(element.children), align))
+            grid[-1].append(_Cell(column, stop, (yield _lines(element.children)), align))
             column = stop
     return grid
 
@@ -189,20 +216,12 @@ def _column_starts(cells: list[_Cell]) -> dict[int, int]:
     starts, position = {}, 0
     for edge in sorted({cell.first for cell in cells}.union(ending)):
         for cell in ending[edge]:
-            if width := min(max(map(_width, cell.lines), default=0), _MAX_COLUMN_WIDTH):
+            if width := min(cell.lines.width(), _MAX_COLUMN_WIDTH):
                 position = max(position, starts[cell.first] + width + _COLUMN_GAP)
         starts[edge] = position
     return starts
 
 
-def _width(text: str) -> int:
-    """Columns in a terminal: two for a wide character and none for a combining one."""
-    if text.isascii():
-        return len(text)
-    spacing = (char for char in text if not unicodedata.combining(char))
-    return sum(1 + (unicodedata.east_asian_width(char) in "WF") for char in spacing)
-
-
 def _integer(element: Element, attribute: str, default: int) -> int:
     digits = re.match(r"\s*(-?[0-9]{1,9})", element.attributes.get(attribute, ""))
     return int(digits[1]) if digits else default

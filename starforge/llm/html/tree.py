@@ -35,8 +35,6 @@ _ENDS = {
     "rp": ({"rp", "rt"}, {"ruby"}),
     "rt": ({"rp", "rt"}, {"ruby"}),
 }
-# Elements nested deeper than this hand their content to their parent, as they do in browsers.
-_MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<(?: (/?) ([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | = )*+) >?
@@ -143,11 +141,7 @@ class _Builder:
     def _open(self, element: Element) -> None:
         tag, parent, depth = element.tag, self._stack[-1], len(self._stack)
         if _is_displayed(element) and (not parent.folded or tag == "summary"):
-            if depth <= _MAX_DEPTH or tag in _VOID:
-                parent.element.children.append(element)
-            else:
-                element.children = parent.element.children
-                self._mark_flattened(element)
+            parent.element.children.append(element)
         visibility = element.style.get("visibility")
         self._depths[tag].append(depth)
         self._stack.append(
@@ -171,14 +165,7 @@ class _Builder:
 
     def _close(self, depth: int) -> None:
         while len(self._stack) > depth:
-            element = self._stack.pop().element
-            if self._depths[element.tag].pop() > _MAX_DEPTH:
-                self._mark_flattened(element)
-
-    @staticmethod
-    def _mark_flattened(element: Element) -> None:
-        if element.tag in BLOCKS or element.tag in _TABLE_PARTS:
-            element.children.append(Element("div"))
+            self._depths[self._stack.pop().element.tag].pop()
 
 
 def _element(tag: str, rest: str) -> Element:

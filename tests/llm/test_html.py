@@ -56,6 +56,20 @@ def test_example(name):
     assert visible_text(html) == text
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>"])
+@pytest.mark.parametrize("name", ["lists", "table", "spans", "nested", "preformatted", "quote"])
+def test_layout_is_the_same_below_many_unclosed_elements(name, opening):
+    html, text = EXAMPLES[name]
+    assert visible_text(opening * 3000 + html) == text
+
+
+def test_deep_lists_and_tables_keep_every_level():
+    items = [f"{'  ' * depth}* a" for depth in range(1500)]
+    assert visible_text("<ul><li>a" * 1500).split("\n") == items
+    rows = [f"{'   ' * depth}a  b" for depth in range(1500)]
+    assert visible_text("<table><td>a<td>b" * 1500).split("\n\n") == rows
+
+
 @settings(max_examples=400, deadline=None)
 @given(st.lists(TAGS | st.just("<td rowspan=2 colspan=3>"), max_size=60))
 def test_any_tag_soup_shows_every_word_once(tags):
