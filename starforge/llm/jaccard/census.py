@@ -9,6 +9,7 @@ hash bucket. Fingerprints that collide can only raise a count, so the bound alwa
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,10 @@ _SHARED = 3  # a number of the owner's shingles that were found elsewhere
 
 
 def count_shared(texts: DataFrame, similarity: Similarity, text_bytes: int) -> DataFrame:
-    """Per `doc_id`, which must be unique: its set's `size`, and an upper bound on `shared` ones."""
+    """Per `doc_id`: its set's `size`, and an upper bound on the shingles `shared` with other ids.
+
+    Texts under one id count as the union of their sets, whose `size` is then an upper bound too.
+    """
     partitions = shuffle_partitions(texts.sparkSession)
     buckets = max(text_bytes // _TEXT_BYTES_PER_BUCKET + 1, partitions)
 
@@ -54,7 +58,7 @@ def _deal(
 ) -> Iterator[pa.RecordBatch]:
     """Settle the shingles that repeat within a block, so that no common one floods its bucket."""
     for block in text_blocks(batches):
-        ids, sets = block["doc_id"].to_numpy(), similarity.hashed_sets(block["text"])
+        ids, sets = _sets_by_id(block, similarity)
         sizes = np.array([len(shingles) for shingles in sets])
         rows = np.repeat(np.arange(len(sets), dtype=np.uint64), sizes)
         entries = np.sort(np.concatenate(sets) << 16 | rows)
@@ -70,13 +74,24 @@ def _deal(
         yield _parcels(_SHARED, relay, ids, np.bincount(rows[repeated], minlength=len(ids)))
 
 
+def _sets_by_id(
+    block: pa.RecordBatch, similarity: Similarity
+) -> tuple[np.ndarray, list[np.ndarray]]:
+    ids, sets = block["doc_id"].to_numpy(), similarity.hashed_sets(block["text"])
+    bounds = run_bounds(ids)
+    return ids[bounds[:-1]], [
+        sets[start] if stop - start == 1 else np.unique(np.concatenate(sets[start:stop]))
+        for start, stop in pairwise(bounds)
+    ]
+
+
 def _match_bucket(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Find the fingerprints that several blocks sent, and forward all counts to their owners."""
+    """Find the fingerprints that several owners have, and forward all counts to their owners."""
     owners, unmatched = _contents(parcels, _UNMATCHED)
     prints = np.concatenate([unmatched, _contents(parcels, _MATCHED)[1]])
     entries = np.sort(prints.astype(np.int64) << 32 | np.arange(len(prints)))
-    found = entries[_runs(entries >> 32)[1]] & 0xFFFFFFFF
-    credited = np.unique(owners[found[found < len(owners)]], return_counts=True)
+    found = _owners_in_company(entries[_runs(entries >> 32)[1]], owners)
+    credited = np.unique(found, return_counts=True)
     relayed = [(kind, _contents(parcels, kind)) for kind in (_SIZE, _SHARED)]
     for kind, (ids, counts) in [(_SHARED, credited), *relayed]:
         homes = _home(ids, buckets)
@@ -84,13 +99,26 @@ def _match_bucket(parcels: pa.Table, buckets: int) -> Iterator[pa.RecordBatch]:
         yield _parcels(kind, homes[order], ids[order], counts[order])
 
 
+def _owners_in_company(entries: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The owner of each unmatched entry, unless that owner alone has sent its fingerprint.
+
+    Entries are sorted, and hold a fingerprint above a place. Places beyond `owners` are matched.
+    """
+    prints, places = entries >> 32, entries & 0xFFFFFFFF
+    unmatched = places < len(owners)
+    matched, prints, holders = prints[~unmatched], prints[unmatched], owners[places[unmatched]]
+    contested = prints[1:][(prints[1:] == prints[:-1]) & (holders[1:] != holders[:-1])]
+    return holders[np.isin(prints, np.concatenate([matched, contested]))]
+
+
 def _add_up(parcels: pa.Table) -> pa.Table:
-    ids, sizes = _contents(parcels, _SIZE)
-    owners, counts = _contents(parcels, _SHARED)
-    order = np.argsort(ids)
-    shared = np.zeros(len(ids), np.int64)
-    np.add.at(shared, order[np.searchsorted(ids[order], owners)], counts.astype(np.int64))
-    return pa.table({"doc_id": ids, "size": sizes.astype(np.int64), "shared": shared})
+    ids = np.unique(_contents(parcels, _SIZE)[0])
+
+    def totals(kind: int) -> np.ndarray:
+        owners, counts = _contents(parcels, kind)
+        return np.bincount(np.searchsorted(ids, owners), counts, len(ids)).astype(np.int64)
+
+    return pa.table({"doc_id": ids, "size": totals(_SIZE), "shared": totals(_SHARED)})
 
 
 def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -20,9 +20,11 @@ from starforge.llm.jaccard.similarity import Similarity
 from starforge.operators.components import lowest_reachable
 from starforge.operators.joins import lookup
 from starforge.runtime.scratch import Landed, land, materialize
+from starforge.runtime.session import shuffle_partitions
 
 _LINKS = "doc_id long, other_id long, high_label long, low_label long, n_common long, n_union long"
 _SMALLER = "struct(other.size, other.doc_id) < struct(one.size, one.doc_id)"
+_TEXT_BYTES_PER_TASK = 32 << 20
 
 
 class JaccardJoin:
@@ -46,7 +48,11 @@ class JaccardJoin:
         self._counted = materialize(count_shared(distinct, similarity, digests.figures["volume"]))
         can_link = f"size > 0 AND 100 * shared >= {similarity.percent} * size"
         self._sets = self._counted.where(can_link)
-        self._texts = materialize(join_few(texts, self._sets.select("doc_id"), ["doc_id"]))
+        linkable = land(
+            join_few(texts, self._sets.select("doc_id"), ["doc_id"]),
+            volume=F.expr(f"coalesce(sum(octet_length(text) + {ROW_BYTES}L), 0)"),
+        )
+        self._texts, self._volume = linkable.rows, linkable.figures["volume"]
 
     def members(self) -> DataFrame:
         """Per document: `n_shingles`, and the `representative_id` that stands for it in `pairs`."""
@@ -57,8 +63,9 @@ class JaccardJoin:
 
         A group of n near copies has up to n * (n - 1) / 2 links. `components` does without them.
         """
-        probes, postings = self._described(self._index(None), None)
-        links = self._verified(lookup(probes, postings, "list", "inner").where(_SMALLER))
+        probes, postings = self._described(self._index(_labelled(self._texts, None)), None)
+        candidates = lookup(probes, postings, "list", "inner").where(_SMALLER)
+        links = self._verified(candidates, self._texts)
         return links.rows.drop("high_label", "low_label")
 
     def components(self) -> DataFrame:
@@ -66,14 +73,40 @@ class JaccardJoin:
 
         Pairs within a component are never formed. Each set is first held against one pivot of its
         leading lists, which ties a group of near copies together in linear time. The full index
-        then only has to find links between components. Its probes are held against the pivot of
-        their list, then against one pivot of each other component there until that merges nothing,
-        and last against the other members of those components, so that no link is missed.
+        then only has to find links between components, and holds just the sets that can have one.
+        Its probes are held against the pivot of their list, then against one pivot of each other
+        component there until that merges nothing, and last against the other members of those
+        components, so that no link is missed.
         """
         leading = materialize(leading_lists(_labelled(self._texts, None), self._similarity))
-        labels = self._linked_to_pivots(Index(leading, leading), None)
-        index = self._index(labels)
-        labels = self._linked_to_pivots(index, labels)
+        labels = self._linked_to_pivots(Index(leading, leading), None, self._texts)
+        unsettled = self._unsettled(labels)
+        if unsettled.count:
+            labels = self._linked_across(unsettled.rows, labels)
+        return self._per_document(labels, "component_id")
+
+    def _unsettled(self, labels: DataFrame | None) -> Landed:
+        """The labelled texts whose component shares enough with other components to link them.
+
+        Near copies mostly share their shingles with each other alone, so few texts are left.
+        """
+        texts = _labelled(self._texts, labels)
+        if labels is None:
+            return land(texts)
+        tasks = max(self._volume // _TEXT_BYTES_PER_TASK, shuffle_partitions(texts.sparkSession))
+        # Side by side, a component's texts count their common shingles once.
+        grouped = texts.repartitionByRange(tasks, "label", "doc_id")
+        unions = grouped.selectExpr("label AS doc_id", "text")
+        counted = count_shared(unions, self._similarity, self._volume)
+        reach = counted.selectExpr("doc_id AS label", "shared AS reach")
+        sets = lookup(_labelled(self._sets, labels), reach, "label", "inner")
+        can_link = sets.where(f"100 * reach >= {self._similarity.percent} * size")
+        chosen = materialize(can_link.select("doc_id", "label"))
+        return land(join_few(self._texts, chosen, ["doc_id"]))
+
+    def _linked_across(self, texts: DataFrame, labels: DataFrame | None) -> DataFrame | None:
+        index = self._index(texts)
+        labels = self._linked_to_pivots(index, labels, texts)
         while True:
             probes, postings = self._described(index, labels)
             pivots = postings.groupBy("list", "other_label").agg(
@@ -87,25 +120,25 @@ class JaccardJoin:
                 .drop("best")
             )
             if not crossings.count:
-                break
-            links = self._verified(crossings.rows)
+                return labels
+            links = self._verified(crossings.rows, texts)
             if not links.count:
                 waiting = crossings.rows.where("has_more").drop("other")
                 rest = lookup(waiting, postings, ["list", "other_label"], "inner").where(_SMALLER)
-                labels = _merged(labels, self._verified(rest))
-                break
+                return _merged(labels, self._verified(rest, texts))
             labels = _merged(labels, links)
-        return self._per_document(labels, "component_id")
 
-    def _linked_to_pivots(self, index: Index, labels: DataFrame | None) -> DataFrame | None:
+    def _linked_to_pivots(
+        self, index: Index, labels: DataFrame | None, texts: DataFrame
+    ) -> DataFrame | None:
         probes, postings = self._described(index, labels)
         pivots = postings.groupBy("list").agg(F.expr("min(struct(other, other_label)) AS pivot"))
         candidates = lookup(probes, pivots.select("list", "pivot.*"), "list", "inner")
-        return _merged(labels, self._verified(candidates.where("label != other_label")))
+        return _merged(labels, self._verified(candidates.where("label != other_label"), texts))
 
-    def _index(self, labels: DataFrame | None) -> Index:
-        index = build_index(materialize(_labelled(self._texts, labels)), self._similarity)
-        return thin_out(index, self._texts, self._similarity)
+    def _index(self, labelled: DataFrame) -> Index:
+        index = build_index(labelled, self._similarity)
+        return thin_out(index, labelled.drop("label"), self._similarity)
 
     def _described(self, index: Index, labels: DataFrame | None) -> tuple[DataFrame, DataFrame]:
         """The probes with their set as `one`, and the postings with theirs as `other`.
@@ -130,7 +163,7 @@ class JaccardJoin:
         most = f"least(one.shared, {other}.shared)"
         return f"{100 + percent} * {most} >= {percent} * (one.size + {other}.size)"
 
-    def _verified(self, candidates: DataFrame) -> Landed:
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> Landed:
         ids = "one.doc_id, other.doc_id"
         pairs = (
             candidates.where(f"one.doc_id != other.doc_id AND {self._overlap_suffices()}")
@@ -142,7 +175,7 @@ class JaccardJoin:
             )
             .distinct()
         )
-        texts = self._texts.selectExpr("doc_id", "binary(text) AS text")
+        texts = texts.selectExpr("doc_id", "binary(text) AS text")
         pairs = lookup(pairs, texts, "doc_id", "inner")
         pairs = lookup(pairs, texts.toDF("other_id", "other_text"), "other_id", "inner")
         return land(pairs.mapInArrow(partial(_compare, similarity=self._similarity), _LINKS))

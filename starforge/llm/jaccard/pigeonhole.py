@@ -58,26 +58,37 @@ def build_index(texts: DataFrame, similarity: Similarity) -> Index:
     meeting = materialize(signatures.groupBy("signature").agg(meets).where("meets").drop("meets"))
     entries = materialize(join_few(signatures, meeting, ["signature"]))
     postings = entries.selectExpr("doc_id", "label", "IF(deletion, ~signature, signature) AS list")
-    probes = materialize(_allocate(_priced_lookups(entries.where(f"spare != {_GUEST}"), postings)))
+    probes = materialize(_allocate(_priced_lookups(entries)))
     probed = probes.select("list").distinct()
     return Index(probes, materialize(lookup(postings.drop("label"), probed, "list", "left_semi")))
 
 
-def _priced_lookups(entries: DataFrame, postings: DataFrame) -> DataFrame:
+def _priced_lookups(entries: DataFrame) -> DataFrame:
     """The lists that each `step` on a segment would search, and what they `cost`.
 
     Most sets have enough spare steps to pass over every segment in which they meet another.
+    Lists are priced once for each label, so that the many entries take part in a single join.
     """
-    pressed = entries.groupBy("doc_id", "spare").count().where("2 * count > spare")
+    known = materialize(
+        entries.groupBy("signature", "label").agg(
+            F.expr("count_if(NOT deletion) AS whole"), F.expr("count_if(deletion) AS cut")
+        )
+    )
+    lengths = known.groupBy("signature").agg(
+        F.expr("sum(whole) AS all_whole"), F.expr("sum(cut) AS all_cut")
+    )
+    costs = lookup(known, lengths, "signature", "inner").selectExpr(
+        "signature", "label", "all_whole - whole AS whole", "all_cut - cut AS cut"
+    )
+    searching = entries.where(f"spare != {_GUEST}")
+    pressed = searching.groupBy("doc_id", "spare").count().where("2 * count > spare")
+    lookups = searching.join(materialize(pressed.select("doc_id")), "doc_id")
     searches = """inline(IF(deletion,
-        array(named_struct('step', 2, 'list', signature)),
-        array(named_struct('step', 1, 'list', signature),
-              named_struct('step', 2, 'list', ~signature))))"""
-    lookups = entries.join(pressed.select("doc_id"), "doc_id").selectExpr("*", searches)
-    lengths = postings.groupBy("list").agg(F.expr("count(*) AS length"))
-    known = postings.groupBy("list", "label").agg(F.expr("count(*) AS known"))
-    priced = lookup(lookup(lookups, lengths, "list", "inner"), known, ["list", "label"])
-    return priced.withColumn("cost", F.expr("length - coalesce(known, 0)")).where("cost > 0")
+        array(named_struct('step', 2, 'list', signature, 'cost', whole)),
+        array(named_struct('step', 1, 'list', signature, 'cost', whole),
+              named_struct('step', 2, 'list', ~signature, 'cost', cut))))"""
+    priced = lookup(lookups, costs, ["signature", "label"], "inner")
+    return priced.selectExpr("*", searches).where("cost > 0")
 
 
 def _allocate(lookups: DataFrame) -> DataFrame:

@@ -166,16 +166,28 @@ def text_measures(documents: DataFrame) -> DataFrame:
 def _with_repeats(parts: DataFrame) -> DataFrame:
     """Add `repeats`: the ascending starts of the three-word windows that occur more than once.
 
-    Sorting a text's windows puts equal ones side by side, in n log n steps for any text.
+    Sorting a text's windows puts equal ones side by side, in n log n steps for any text. They are
+    first sorted as numbers, a hash above the start, which is far cheaper. Only those that share a
+    hash are then sorted and compared by their words.
     """
-    windows = """sort_array(transform(
+    hashed = """sort_array(transform(
         slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, at) -> named_struct(
-            'phrase', concat(word, ' ', words[at + 1], ' ', words[at + 2]), 'at', at)))"""
+        (word, at) -> shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 32) | at))"""
+    suspects = """transform(
+        filter(hashed, (one, rank) ->
+            shiftright(one ^ get(hashed, rank - 1), 32) = 0
+            OR shiftright(one ^ get(hashed, rank + 1), 32) = 0),
+        one -> int(one & 4294967295))"""
+    windows = f"""sort_array(transform({suspects}, at -> named_struct(
+        'phrase', concat(words[at], ' ', words[at + 1], ' ', words[at + 2]), 'at', at)))"""
     repeats = """sort_array(filter(windows, (one, rank) ->
         one.phrase <=> get(windows, rank - 1).phrase
         OR one.phrase <=> get(windows, rank + 1).phrase).at)"""
-    return parts.selectExpr("*", f"{windows} AS windows").selectExpr("*", f"{repeats} AS repeats")
+    return (
+        parts.selectExpr("*", f"{hashed} AS hashed")
+        .selectExpr("*", f"{windows} AS windows")
+        .selectExpr("*", f"{repeats} AS repeats")
+    )
 
 
 def _logit(chance: float) -> float:

@@ -95,6 +95,31 @@ def test_shared_shingles_are_counted_within_and_across_blocks(spark, configure):
     assert_rows(count_shared(documents, Similarity(), 0), expected)
 
 
+@pytest.mark.parametrize("texts_per_batch", ["1", "100"])
+def test_texts_under_one_id_share_nothing_with_each_other(spark, configure, texts_per_batch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": texts_per_batch})
+    texts = frame(spark, [(1, "a b c"), (1, "a b d"), (2, "d e"), (3, "f")]).coalesce(1)
+    counted = count_shared(texts.select("doc_id", "text"), Similarity(words=1), 0)
+    assert rows_of(counted, "doc_id", "shared") == [(1, 1), (2, 1), (3, 0)]
+
+
+def test_groups_that_cannot_link_to_others_stay_out_of_the_full_index(spark, monkeypatch):
+    build_index, indexed = join.build_index, []
+
+    def noting(texts, similarity):
+        indexed.extend(rows_of(texts, "doc_id"))
+        return build_index(texts, similarity)
+
+    monkeypatch.setattr(join, "build_index", noting)
+    rng = random.Random(5)
+    originals = [prose(rng, 100) for _ in range(20)]
+    texts = [" ".join(words + ending) for words in originals for ending in ([], ["end"])]
+    excerpt = " ".join(originals[0][:30])
+    groups = near_duplicate_groups(frame(spark, enumerate([*texts, excerpt])))
+    assert rows_of(groups, "doc_id", "component_id") == [(at, at - at % 2) for at in range(41)]
+    assert indexed == [(40,)]
+
+
 @pytest.mark.parametrize("most_edits", [2, 8], ids=["all alike", "with many strays"])
 def test_a_large_group_of_near_copies_is_verified_in_linear_time(spark, monkeypatch, most_edits):
     compare, compared = join._compare, spark.sparkContext.accumulator(0)

@@ -44,6 +44,16 @@ def test_measures_equal_brute_force(spark, corpus_dir):
     assert verdicts.where("base_failed AND kept").isEmpty()
 
 
+def test_different_phrases_with_the_same_hash_are_no_repeats(spark):
+    words = spark.range(300_000).selectExpr("concat('w', id) AS word")
+    hashed = words.selectExpr("word", "shiftleft(xxhash64(word, 'a', 'b'), 32) AS hash")
+    pairs = hashed.join(hashed.toDF("other", "hash"), "hash").where("word < other")
+    one, other = rows_of(pairs, "word", "other")[0]
+    texts = [f"{one} a b {other} a b", f"{one} a b x {other} a b y {one} a b"]
+    measures = text_measures(frame(spark, enumerate(texts)))
+    assert rows_of(measures, "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").toDF("doc_id", "good", "toxic")
     verdicts = queries.quality_verdicts(spark, f"{data_root}/sf0.1").where("NOT base_failed")
