@@ -122,15 +122,31 @@ def clean_stock_spans(states: DataFrame, first_day: date, last_day: date) -> Dat
     return _screen_stock(spans)
 
 
+def each_month(spans: DataFrame) -> DataFrame:
+    """Cut spans from `day` to `last_day` into pieces that each lie within one month."""
+    months = F.expr("explode(sequence(trunc(day, 'month'), last_day, INTERVAL 1 MONTH))")
+    ends = {
+        "day": F.greatest("day", "_month"),
+        "last_day": F.least("last_day", F.last_day("_month")),
+    }
+    return spans.withColumn("_month", months).withColumns(ends).drop("_month")
+
+
 def each_day(spans: DataFrame) -> DataFrame:
     """Repeat every span for each of its days, on all of the cluster although the spans are few.
 
-    A span that was rejected stays one row, and its reason names its first and last day.
+    A task gets few months, so that it writes few files however many tasks there are. A span that
+    was rejected stays one row, and its reason names its first and last day.
     """
-    spread = screen(spans).repartition(shuffle_partitions(spans.sparkSession), "product_id")
-    days = spread.withColumn(
+    explained = screen(spans).withColumn(
         REASON, F.expr(f"concat({REASON}, ' (from ', day, ' to ', last_day, ')')")
-    ).withColumn("day", F.expr(f"explode(sequence(day, IF({RULE} IS NULL, last_day, day)))"))
+    )
+    pieces = each_month(
+        explained.withColumn("last_day", F.expr(f"IF({RULE} IS NULL, last_day, day)"))
+    )
+    tasks = shuffle_partitions(spans.sparkSession)
+    spread = pieces.repartitionByRange(tasks, F.trunc("day", "month"), "product_id")
+    days = spread.withColumn("day", F.expr("explode(sequence(day, last_day))"))
     return days.withColumn("date_key", date_key("day")).drop("last_day")
 
 

@@ -1,7 +1,8 @@
 """Counting violations of the constraints that Parquet does not enforce.
 
 Checks of the same kind and value types share one scan per table and one shuffle, however many there
-are.
+are. Integers are gathered as bits, 64 neighbours to a word, so that ids, surrogate keys and dates
+take a fraction of the memory and shuffle that a row for each would.
 """
 
 from collections import defaultdict
@@ -11,13 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starforge.operators.joins import lookup
 from starforge.runtime.frames import literal_rows, union_all
-from starforge.runtime.scratch import materialize
+from starforge.runtime.scratch import land
 
 UNIQUE = "unique"
 NOT_NULL = "not_null"
 FOREIGN_KEY = "foreign_key"
 
+_WORD = "shiftright(col1, 6) AS word"
+_BIT = "shiftleft(1L, int(col1 & 63))"
+
 
 @dataclass(frozen=True)
 class Check:
@@ -80,28 +85,40 @@ class _Suite:
         return suspects.selectExpr(f"stack({len(tests)}, {cells}) AS (number, violations)")
 
     def repeats(self, checks: Sequence[Check]) -> DataFrame:
-        counted = self._value_counts(checks, "{}")
-        return counted.selectExpr("number", "count - 1 AS violations")
+        values = self._values(checks, "{}")
+        if self.types(checks[0])[0] in ("int", "bigint"):
+            groups = values.groupBy(*values.drop("col1").columns, F.expr(_WORD))
+            distinct = f"bit_count(bit_or({_BIT}))"
+        else:
+            groups, distinct = values.groupBy(*values.columns), "1"
+        counted = groups.agg(F.expr(f"count(*) - {distinct} AS violations"))
+        return counted.select("number", "violations")
 
     def orphans(self, checks: Sequence[Check], parent_keys: Mapping[str, DataFrame]) -> DataFrame:
         parents = sorted({check.parent for check in checks})
-        known = union_all(
-            parent_keys[name].toDF("known").selectExpr(f"{at} AS parent", "bigint(known) AS known")
+        keys = union_all(
+            parent_keys[name].toDF("col1").selectExpr(f"{at} AS parent", "bigint(col1) AS col1")
             for at, name in enumerate(parents)
         )
         parent_of = " ".join(
             f"WHEN {self._numbers[check]} THEN {parents.index(check.parent)}" for check in checks
         )
-        # Orphans are all values less those found. Unlike an outer join, that lets Spark broadcast
-        # the values while they are few, so that no parent is shuffled.
-        values = materialize(self._value_counts(checks, "bigint({})"))
-        found = values.join(known, F.expr(f"parent = CASE number {parent_of} END AND known = col1"))
-        return values.selectExpr("number", "count AS violations").union(
-            found.distinct().selectExpr("number", "-count")
+        values = self._values(checks, "bigint({})").selectExpr("*", _WORD)
+        known = keys.groupBy("parent", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS known"))
+        used = values.groupBy("number", "word").agg(F.expr(f"bit_or({_BIT}) AS used"))
+        unknown = land(
+            used.withColumn("parent", F.expr(f"CASE number {parent_of} END"))
+            .join(known, ["parent", "word"], "left")
+            .selectExpr("number", "word", "used & ~coalesce(known, 0) AS bits")
+            .where("bits != 0")
         )
+        # Rows are read again, to be counted, only if some value has no parent.
+        suspects = values if unknown.count else values.limit(0)
+        marked = lookup(suspects, unknown.rows, ["number", "word"], "inner")
+        return marked.where(f"(bits & {_BIT}) != 0").selectExpr("number", "1L AS violations")
 
-    def _value_counts(self, checks: Sequence[Check], template: str) -> DataFrame:
-        """How often each check's values occur, as the columns `col1`, `col2` and so on."""
+    def _values(self, checks: Sequence[Check], template: str) -> DataFrame:
+        """Each check's values, as the columns `col1`, `col2` and so on."""
         frames = []
         for name, own in _grouped(checks, _table).items():
             cells = ", ".join(
@@ -109,8 +126,7 @@ class _Suite:
                 for check in own
             )
             frames.append(self._tables[name].selectExpr(f"stack({len(own)}, {cells})"))
-        values = union_all(frames).withColumnRenamed("col0", "number").dropna()
-        return values.groupBy(*values.columns).count()
+        return union_all(frames).withColumnRenamed("col0", "number").dropna()
 
 
 def _table(check: Check) -> str:
