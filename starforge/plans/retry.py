@@ -15,6 +15,7 @@ from starforge.plans.transform import ChosenTransform, main_input
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import for_each, together
 from starforge.runtime.scratch import Landed, land, materialize, scratch_scope
+from starforge.runtime.session import sized_for
 from starforge.sources.base import Source
 from starforge.sources.tables import (
     ADDRESSES,
@@ -43,7 +44,11 @@ def retry_quarantined(source: Source, warehouse: Warehouse, run_date: date) -> S
     members that they lack are added first. Read positions stay as they are. Every record taken is
     entered in `retried_records` with its outcome; one that fails again is quarantined again.
     """
-    with warehouse.start() as run, scratch_scope(run.spark):
+    with (
+        warehouse.start() as run,
+        scratch_scope(run.spark),
+        sized_for(run.spark, source.total_bytes()),
+    ):
         waiting = materialize(_waiting(run))
         with source.snapshot() as stable:
             transform = _gather(stable, run, waiting, run_date)
