@@ -9,6 +9,7 @@ from starforge.operators.joins import lookup
 from starforge.plans.star import Star, open_star
 from starforge.runtime.parallel import together
 from starforge.runtime.scratch import materialize
+from starforge.runtime.session import sized_for
 from starforge.warehouse import schema
 from starforge.warehouse.store import Warehouse
 from starforge.warehouse.table import Table
@@ -54,28 +55,38 @@ def sales_star_export(
 
     An export replaces the one before it in a single step, so readers never see a part of one.
     """
-    lines = _flat_sales(open_star(spark, location), spark)
-    with Warehouse.at_or_temporary(spark, target_dir).start() as run:
-        run.replace(FLAT_SALES, lines)
+    star = open_star(spark, location)
+    with sized_for(spark, star.total_bytes()):
+        lines = _flat_sales(star, spark)
+        with Warehouse.at_or_temporary(spark, target_dir).start() as run:
+            run.replace(FLAT_SALES, lines)
     return run.read(FLAT_SALES)
 
 
 def _flat_sales(star: Star, spark: SparkSession) -> DataFrame:
-    renamed = {"day": "full_date", "name": "product_name", "current_price": "list_price"}
-    keys = ["order_item_id", "order_id", "user_id", "seller_id", *_VERSION]
-    described = ["order_status", "city", "state", "country", *LEVELS, *renamed]
+    """A version's texts and tags are most of a line, so they join last and are never shuffled."""
+    keys = ["order_item_id", "order_id", "user_id", "seller_id", "day", *star.version_columns]
+    described = ["order_status", "city", "state", "country"]
     measures = ["quantity", "subtotal", "allocated_discount"]
-    lines, customers, sellers, tags = together(
+    lines, customers, sellers, versions = together(
         spark,
-        lambda: star.fact(schema.FACT_SALES, *keys, *described, *measures),
+        lambda: star.fact(schema.FACT_SALES, *dict.fromkeys(keys), *described, *measures),
         lambda: materialize(star.dimension(schema.DIM_CUSTOMER).select("user_id", "full_name")),
         lambda: materialize(star.dimension(schema.DIM_SELLER).select("user_id", "full_name")),
-        lambda: materialize(_version_tags(star)),
+        lambda: materialize(_described_versions(star)),
     )
-    lines = lookup(lines.withColumnsRenamed(renamed), star.dimension(schema.DIM_DATE), "full_date")
     lines = lookup(lines, customers.toDF("user_id", "customer_name"), "user_id")
     lines = lookup(lines, sellers.toDF("seller_id", "seller_name"), "seller_id")
-    return lookup(lines, tags, _VERSION).withColumn("tags", F.expr("coalesce(tags, array())"))
+    lines = star.with_version(lines, versions).withColumnRenamed("day", "full_date")
+    lines = lookup(lines, star.dimension(schema.DIM_DATE), "full_date")
+    return lines.withColumn("tags", F.expr("coalesce(tags, array())"))
+
+
+def _described_versions(star: Star) -> DataFrame:
+    versions = star.dimension(schema.DIM_PRODUCT).selectExpr(
+        *_VERSION, "effective_to", "name AS product_name", "current_price AS list_price", *LEVELS
+    )
+    return versions.join(_version_tags(star), _VERSION, "left")
 
 
 def _version_tags(star: Star) -> DataFrame:
