@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starforge.cleaning.catalog import each_month
 from starforge.functions.dates import month_key
 from starforge.functions.money import money_total
 from starforge.operators.dedup import latest_per_key
 from starforge.plans.star import open_star
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import together
-from starforge.warehouse.schema import FACT_INVENTORY_DAILY
 
 
 def monthly_closing_stock(spark: SparkSession, location: str) -> DataFrame:
@@ -58,23 +58,26 @@ def inventory_turnover(spark: SparkSession, location: str) -> DataFrame:
     """Each product's mean stock per month against what it sold on the days with a stock reading.
 
     `turnover` is how often the mean stock was sold, and `days_of_cover` how long it would last. The
-    two facts are stacked and summed per day instead of joined, so neither multiplies the other.
+    two facts are stacked instead of joined, so neither multiplies the other. Stock stays in spans,
+    weighed by their days, and sales are summed per day, so the calendar bounds each window.
     """
-    star, day = open_star(spark, location), ["product_id", "date_key"]
-    facts = together(
+    star = open_star(spark, location)
+    spans, sales = together(
         spark,
-        lambda: star.fact(FACT_INVENTORY_DAILY, *day, "stock_quantity"),
-        lambda: star.sales(*day, "quantity"),
+        lambda: each_month(star.stock_spans("product_id", "stock_quantity")),
+        lambda: star.sales("product_id", "day", "quantity"),
     )
+    sold = sales.groupBy("product_id", "day").agg(F.expr("sum(quantity) AS units"))
+    read_until = F.max("last_day").over(Window.partitionBy("product_id").orderBy("day"))
     return (
-        union_all(facts)
-        .groupBy(*day)
-        .agg(F.expr("max(stock_quantity) AS stock"), F.expr("sum(quantity) AS units"))
-        .where("stock IS NOT NULL")
-        .groupBy(F.expr("int(date_key div 100) AS month_key"), "product_id")
+        union_all([spans, sold])
+        .withColumn("read_until", read_until)
+        .where("day <= read_until")
+        .withColumn("days", F.expr("datediff(last_day, day) + 1"))
+        .groupBy(month_key("day").alias("month_key"), "product_id")
         .agg(
-            F.expr("count(*) AS stock_days"),
-            F.expr("avg(stock) AS avg_stock"),
+            F.expr("sum(days) AS stock_days"),
+            F.expr("sum(double(stock_quantity) * days) / sum(days) AS avg_stock"),
             F.expr("coalesce(sum(units), 0) AS units_sold"),
         )
         .selectExpr(
