@@ -17,6 +17,8 @@ from starforge.sources.tables import SourceTable
 
 # Below this, opening and committing a state store costs more than the rows it handles.
 _MIN_ROWS_PER_STATE_STORE = 25_000
+# Once every core has a store, another is only opened for so many rows.
+_ROWS_PER_FULL_STATE_STORE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -76,11 +78,16 @@ def replay(
         return rows.count()
 
     total_rows = sum(for_each(spark, tables, deal).values())
-    state_partitions = min(total_rows // _MIN_ROWS_PER_STATE_STORE + 1, shuffle_partitions(spark))
-    feed = Feed(spark, folder.location, state_partitions=state_partitions)
+    feed = Feed(spark, folder.location, state_partitions=_state_partitions(spark, total_rows))
     for delivery in range(deliveries):
         for table in tables:
             waiting = f"waiting/{table.name}/delivery={delivery}"
             if folder.exists(waiting):
                 folder.move(waiting, f"{table.name}.parquet/delivery-{delivery}")
         start(feed).awaitTermination()
+
+
+def _state_partitions(spark: SparkSession, rows: int) -> int:
+    """Each task reports figures for all stores, so the driver gets the square of their number."""
+    per_core = min(rows // _MIN_ROWS_PER_STATE_STORE + 1, spark.sparkContext.defaultParallelism)
+    return min(max(per_core, rows // _ROWS_PER_FULL_STATE_STORE + 1), shuffle_partitions(spark))
