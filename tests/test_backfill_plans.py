@@ -30,6 +30,6 @@ def test_reloaded_facts_are_not_broadcast(spark, tmp_path, warehouse, monkeypatc
         (20260222, date(2026, 2, 22)),
         (20260223, date(2026, 2, 23)),
     ]
-    for fact in facts:
-        anti_joins = re.findall(rf"(\w+) \[(?:{'|'.join(fact.key)})#.*LeftAnti", plans[fact])
+    for fact, other_key in zip(facts, ["_owner", "review_id"]):
+        anti_joins = re.findall(rf"(\w+Join) .*, \[{other_key}#\w+\], LeftAnti", plans[fact])
         assert set(anti_joins) == {"SortMergeJoin"}
