@@ -150,7 +150,9 @@ def clean_sales(lines: DataFrame, headers: DataFrame, sellers: DataFrame) -> Dat
     Where an order's subtotals nearly cancel, a share can exceed the money type. It is then null,
     and the line stays valid.
     """
-    return _DISCOUNT_SHARES.apply(clean_order_lines(lines, headers, sellers))
+    # Allocating lands and shuffles the lines, so what follows from their order is added after it.
+    undated = clean_order_lines(lines, headers, sellers).drop("day", "date_key", POLLED_AT)
+    return _as_of_order(_DISCOUNT_SHARES.apply(undated))
 
 
 def clean_order_coupons(order_coupons: DataFrame, headers: DataFrame) -> DataFrame:

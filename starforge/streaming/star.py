@@ -1,9 +1,11 @@
 """Keeping the star schema itself current from streams: product versions and facts."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starforge.cleaning import catalog, transactions
@@ -15,7 +17,7 @@ from starforge.plans.extract import children_of
 from starforge.plans.load import Loader
 from starforge.runtime.frames import union_all
 from starforge.runtime.parallel import together
-from starforge.runtime.scratch import materialize
+from starforge.runtime.scratch import Landed, land, materialize
 from starforge.sources.base import Source
 from starforge.sources.tables import (
     CART_ITEMS,
@@ -119,10 +121,10 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
     """
     order_ids = land_keys(orders.select("id"))
     headers = loader.with_parent_keys(transactions.order_headers(orders))
-    states, lines, coupons = together(
+    states, (lines, sellers), coupons = together(
         source.spark,
         lambda: materialize(headers.withColumn("date_key", date_key("order_day"))),
-        lambda: materialize(children_of(source, ORDER_ITEMS, "order_id", order_ids)),
+        partial(_lines_ever_in, source, loader, order_ids),
         lambda: materialize(children_of(source, ORDER_COUPONS, "order_id", order_ids)),
     )
 
@@ -132,8 +134,9 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
 
     def load_lines() -> None:
         discounted = transactions.with_discounts(best(_ORDER_RULES_FOR_LINES), coupons)
-        sales = transactions.clean_sales(lines, discounted, _sellers(source, lines))
-        loader.upsert_latest(schema.FACT_SALES, sales)
+        sales = transactions.clean_sales(lines, discounted, sellers)
+        # A line without a header has since moved to an order that did not arrive.
+        loader.upsert_newer(schema.FACT_SALES, sales.where("order_polled_at IS NOT NULL"))
 
     def load_coupons() -> None:
         uses = transactions.clean_order_coupons(coupons, best(_ORDER_RULES_FOR_COUPONS))
@@ -143,14 +146,34 @@ def _load_orders(source: Source, loader: Loader, orders: DataFrame) -> DataFrame
     return quarantine(screen(states, _ORDER_RULES_FOR_LINES), ORDERS.name, "order_id")
 
 
+def _lines_ever_in(source: Source, loader: Loader, orders: Landed) -> list[DataFrame]:
+    """The current rows of the lines that were ever in one of the orders, and their sellers.
+
+    Only ids are landed. The join with the headers tells which lines are still in these orders.
+    """
+    states = source.states_with(ORDER_ITEMS, "order_id", orders)
+    named = land(
+        states.selectExpr("id AS key", "product_id").dropna(subset="key"),
+        lowest=F.min("key"),
+        highest=F.max("key"),
+    )
+    ids = replace(named, rows=named.rows.select("key"))
+    return together(
+        source.spark,
+        lambda: latest_per_key(source.states_with(ORDER_ITEMS, "id", ids), ["id"], POLLED_AT),
+        partial(_sellers, source, loader, named.rows),
+    )
+
+
 def _load_follow_ups(
     source: Source, loader: Loader, arrived: Mapping[SourceTable, DataFrame]
 ) -> None:
     """Load payments, parcels and returns against the current state of their orders."""
     payments, shipments, returns = arrived[PAYMENTS], arrived[SHIPMENTS], arrived[RETURNS]
-    lines = materialize(source.fetch(ORDER_ITEMS, returns.select("order_item_id")))
+    returned = source.fetch(ORDER_ITEMS, returns.select("order_item_id"))
+    lines = materialize(returned.select("id", "order_id", "product_id", "subtotal"))
     order_ids = union_all(rows.select("order_id") for rows in (payments, shipments, lines))
-    orders = transactions.order_headers(source.fetch(ORDERS, order_ids))
+    orders = materialize(transactions.order_headers(source.fetch(ORDERS, order_ids)))
     headers = materialize(loader.with_parent_keys(orders))
 
     def load_payments() -> None:
@@ -162,12 +185,13 @@ def _load_follow_ups(
         loader.upsert_latest(schema.FACT_SHIPMENT, parcels)
 
     def load_returns() -> None:
-        requests = transactions.clean_returns(returns, lines, headers, _sellers(source, lines))
+        sellers = _sellers(source, loader, lines)
+        requests = transactions.clean_returns(returns, lines, headers, sellers)
         loader.upsert_latest(schema.FACT_RETURN, requests)
 
     together(source.spark, load_payments, load_parcels, load_returns)
 
 
-def _sellers(source: Source, lines: DataFrame) -> DataFrame:
+def _sellers(source: Source, loader: Loader, lines: DataFrame) -> DataFrame:
     products = source.fetch(PRODUCTS, lines.select("product_id"))
-    return materialize(transactions.product_sellers(products))
+    return materialize(loader.with_parent_keys(transactions.product_sellers(products)))

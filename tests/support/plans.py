@@ -1,6 +1,6 @@
 """Watching the plans that jobs write their tables from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from starforge.warehouse.store import Run
 from starforge.warehouse.table import Table
@@ -20,3 +20,15 @@ def written_plans(monkeypatch) -> dict[Table, str]:
 
     monkeypatch.setattr(Run, "write", noting)
     return plans
+
+
+def written_frames(monkeypatch) -> list[DataFrame]:
+    """From now on, every frame that is written, as a table or as an intermediate result."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return frames
