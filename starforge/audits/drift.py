@@ -5,35 +5,54 @@ facts, and so when a backfill is due.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from starforge.functions.money import MONEY_TOTAL
+from starforge.operators.validation import record_id
 from starforge.plans.star import Star
-from starforge.reports.ledger import fact_ledger
+from starforge.reports.ledger import ledger_inputs, ledger_values, natural_key
+from starforge.runtime.frames import union_all
+from starforge.runtime.parallel import for_each
+from starforge.runtime.scratch import materialize
 from starforge.warehouse.schema import TRANSACTION_FACTS
+from starforge.warehouse.table import Table
 
-_RECORD = ["fact_table", "record_id"]
+_SIDES = ("stored", "expected")
 # Product versions are left out: a refresh dates them by its runs, and a full load by the polls.
-_COMPARED = ["date_key", "status", "measure"]
+_COMPARED = {"date_key": "int", "status": "string", "measure": MONEY_TOTAL}
 
 
 def drift(stored: Star, expected: Star) -> DataFrame:
     """The fact rows that differ, with their date, status and measure on both sides.
 
     A row is `missing` from the stored star, `stale`, or `unsupported`: stored, although its record
-    would not load any more.
+    would not load any more. The facts are compared right away, side by side.
     """
+    wanted = {fact: ledger_inputs(fact) for fact in TRANSACTION_FACTS}
+    found = list(map(_differences, wanted, stored.facts(wanted), expected.facts(wanted)))
+    return union_all(for_each(found[0].sparkSession, found, materialize).values())
+
+
+def _differences(fact: Table, stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows meet under their numeric keys; only those that differ are given an id in text."""
+    key, compared = natural_key(fact), ", ".join(ledger_values(fact))
     left, right = (
-        fact_ledger(star, TRANSACTION_FACTS).selectExpr(
-            *_RECORD, f"struct({', '.join(_COMPARED)}) AS {side}"
-        )
-        for side, star in (("stored", stored), ("expected", expected))
+        rows.selectExpr(*(f"{name} AS {side}_{name}" for name in key), f"({compared}) AS {side}")
+        for side, rows in zip(_SIDES, (stored, expected))
     )
+    same_key = " AND ".join(f"stored_{name} <=> expected_{name}" for name in key)
+    either_key = [f"coalesce(stored_{name}, expected_{name})" for name in key]
     kind = """
         CASE WHEN stored IS NULL THEN 'missing'
              WHEN expected IS NULL THEN 'unsupported'
              ELSE 'stale' END AS drift
     """
     values = [
-        f"{side}.{name} AS {side}_{name}" for side in ("stored", "expected") for name in _COMPARED
+        f"CAST({side}.{name} AS {reported}) AS {side}_{name}"
+        for side in _SIDES
+        for name, reported in _COMPARED.items()
     ]
-    differing = left.join(right, _RECORD, "full").where("stored IS DISTINCT FROM expected")
-    return differing.selectExpr(*_RECORD, kind, *values)
+    differing = left.join(right, F.expr(same_key), "full").where("stored IS DISTINCT FROM expected")
+    return differing.selectExpr(
+        f"'{fact.name}' AS fact_table", f"{record_id(either_key)} AS record_id", kind, *values
+    )
