@@ -3,6 +3,7 @@
 import pytest
 
 from starforge.plans.refresh import refresh
+from starforge.queries import runs
 from starforge.runtime.session import overridden, shuffle_partitions, sized_for
 from starforge.sources.polled import PolledSource
 from starforge.timeline import REPORT_DATE
@@ -28,3 +29,14 @@ def test_a_refresh_widens_with_its_source(spark, empty_dir, warehouse, monkeypat
     with pytest.raises(RuntimeError, match="641 partitions"):
         refresh(PolledSource(spark, empty_dir), warehouse, REPORT_DATE)
     assert shuffle_partitions(spark) == 8
+
+
+def test_the_abandoned_run_of_a_drill_widens_too(spark, empty_dir, warehouse, monkeypatch):
+    def report_width(*_):
+        raise RuntimeError(f"{shuffle_partitions(spark)} partitions")
+
+    monkeypatch.setattr(PolledSource, "total_bytes", lambda _: 10 << 30)
+    monkeypatch.setattr(runs, "refreshed_warehouse", lambda *_: warehouse)
+    monkeypatch.setattr(runs, "RefreshSteps", report_width)
+    with pytest.raises(RuntimeError, match="641 partitions"):
+        runs.refresh_restart(spark, empty_dir)
