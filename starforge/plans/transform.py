@@ -13,7 +13,7 @@ from starforge.operators.dedup import DEDUP, REPEATED
 from starforge.operators.history import FOREVER, VALIDITY, version_open_at
 from starforge.operators.joins import lookup
 from starforge.operators.validation import Rule, passed, quarantine, record_id, screen
-from starforge.plans.extract import Batch
+from starforge.plans.extract import OVERWRITTEN_TABLES, Batch
 from starforge.runtime.parallel import once, together
 from starforge.runtime.scratch import Landed, materialize
 from starforge.sources.base import Source
@@ -279,7 +279,7 @@ class BatchTransform(SnapshotTransform):
         entries = []
         for table in SOURCE_TABLES:
             landed = self._batch.selected[table]
-            if table in (ORDERS, CATEGORIES, CART_ITEMS) or not landed.count:
+            if table in OVERWRITTEN_TABLES or not landed.count:
                 continue
             copied = landed.rows.where(REPEATED)
             if table is USERS:
