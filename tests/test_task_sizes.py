@@ -1,12 +1,17 @@
 """More input means more tasks instead of larger ones."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starforge.plans.refresh import refresh
 from starforge.queries import runs
 from starforge.runtime.session import overridden, shuffle_partitions, sized_for
 from starforge.sources.polled import PolledSource
 from starforge.timeline import REPORT_DATE
+from starforge.warehouse.schema import REJECTED_ROWS
+from tests.support.compare import rows_of
+from tests.support.plans import plan_of
+from tests.support.stored import store
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 
@@ -40,3 +45,18 @@ def test_the_abandoned_run_of_a_drill_widens_too(spark, empty_dir, warehouse, mo
     monkeypatch.setattr(runs, "RefreshSteps", report_width)
     with pytest.raises(RuntimeError, match="641 partitions"):
         runs.refresh_restart(spark, empty_dir)
+
+
+def test_rejects_are_grouped_in_bounded_tasks(spark, empty_dir, warehouse, monkeypatch):
+    store(warehouse, {REJECTED_ROWS: [{"run_id": 1, "reason": reason} for reason in "ba"]})
+    splits, write = [], DataFrameWriter.parquet
+
+    def noting(writer, path):
+        splits.append(spark.conf.get(SPLIT))
+        write(writer, path)
+
+    monkeypatch.setattr(runs, "refreshed_warehouse", lambda *_: warehouse)
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    rejects = runs.reject_log(spark, empty_dir)
+    assert rows_of(rejects, "reason") == [("a",)]
+    assert splits == ["16777216"] and "Aggregate" not in plan_of(rejects)
